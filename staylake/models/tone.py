@@ -1,0 +1,37 @@
+"""Whether a sentence of a review praises or complains, by English word lists."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Words with which guests praise a stay.
+PRAISE = """
+    affordable amazing attentive beautiful bright calm central charming cheap clean clear comfortable comfy
+    complete convenient cosy cozy delightful easy enjoyed excellent fair fantastic fresh friendly generous
+    gleaming good great handy helpful honest immaculate kind lively loved lovely modern modest nice peaceful
+    perfect pleasant practical prompt quiet reasonable recommend relaxing responsive restful roomy safe scenic
+    snug soft spacious spotless stocked superb thoughtful tidy warm welcoming wonderful worth
+""".split()
+
+# Words with which guests complain about one.
+COMPLAINT = """
+    awful bad bare broken careless cold confusing cramped creaky damp dark dirty disappointing drafty draughty
+    dull dusty excessive expensive filthy gloomy grimy hard hidden horrible inflated leaking loud lumpy
+    misleading moldy mouldy noisy overpriced poor remote rude rusty shabby slow smelly stained steep sticky
+    stuffy terrible unclear uncomfortable unfair unfriendly unhelpful unresponsive unsafe worn worst
+""".split()
+
+# Words that turn the tone of what follows them, as does the ending "n't".
+NEGATIONS = ("hardly", "never", "no", "not")
+
+_NEGATED = rf"(?:\b(?:{'|'.join(NEGATIONS)})|n['’]t)(?: \p{{L}}+){{0,2}}? (?:{'|'.join(PRAISE + COMPLAINT)})\b"
+
+
+def word_tone(word: Column) -> Column:
+    """1 for a word of praise, -1 for one of complaint, else 0."""
+    return F.when(word.isin(PRAISE), 1).when(word.isin(COMPLAINT), -1).otherwise(0)
+
+
+def sentence_tone(sentence: Column, words: Column) -> Column:
+    """1, -1 or 0 for a lower-case sentence with the given words. A negation before a toned word turns it."""
+    balance = F.aggregate(words, F.lit(0), lambda so_far, word: so_far + word_tone(word))
+    return (F.signum(balance) * F.when(sentence.rlike(_NEGATED), -1).otherwise(1)).cast("int")

@@ -1,0 +1,53 @@
+"""Merge batches into a partitioned table, rewriting only the partitions that a batch concerns."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from staylake.sources.warehouse import PartitionedTable
+
+
+def partitions_of(rows: DataFrame, table: PartitionedTable) -> set[str]:
+    """The values that the rows have in the table's first partition column. Each names a catalog entry."""
+    return {name for (name,) in rows.select(table.partition_by[0]).distinct().collect()}
+
+
+def merge_into(
+    table: PartitionedTable, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Insert the new keys of `changes` into a table with one partition column, and update the known ones.
+
+    `combine` reduces rows of the table's shape to one per key. If its result depends neither on the order
+    nor on repeats of its rows, batches may come in any order and a failed one is simply merged again.
+    """
+    if not table.exists():
+        table.overwrite_partitions(combine(changes))
+        return
+
+    (partition,) = table.partition_by
+    concerned = changes.select(partition)
+    keys_can_move = partition not in keys
+    if keys_can_move:
+        holders = table.read().join(changes.select(*keys).distinct(), list(keys), "left_semi")
+        concerned = concerned.union(holders.select(partition))
+    names = partitions_of(concerned, table)
+    if not names:
+        return
+
+    merged = combine(table.read_partitions(names).unionByName(changes))
+    if not keys_can_move:
+        table.overwrite_partitions(merged)
+        return
+    written = Observation()
+    table.overwrite_partitions(merged.observe(written, F.collect_set(partition).alias("names")))
+    for deserted in names - set(written.get["names"]):
+        table.overwrite_with_nothing([deserted])
+
+
+def snapshot_batches(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Split rows into up to `count` batches of whole snapshots, oldest first. There is always one batch."""
+    # There is at most one snapshot date per day, whatever the size of the table.
+    days = sorted(day for (day,) in rows.select("snapshot_date").distinct().collect())
+    groups = (days[index * len(days) // count : (index + 1) * len(days) // count] for index in range(count))
+    return [rows.where(F.col("snapshot_date").between(group[0], group[-1])) for group in groups if group] or [rows]

@@ -1,0 +1,137 @@
+"""The three datasets of a snapshot: their delivered columns, and what kind of value each holds."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from enum import Enum, auto
+
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+SNAPSHOT_KEYS = ("city", "snapshot_date")
+PROCESSED_DATE = "processed_date"
+
+
+class Kind(Enum):
+    """How the text of a column is read."""
+
+    ID = auto()
+    WHOLE_NUMBER = auto()
+    NUMBER = auto()
+    PRICE = auto()
+    DATE = auto()
+    FLAG = auto()
+    FREE_TEXT = auto()
+    VERBATIM = auto()
+
+
+@dataclass(frozen=True, eq=False)
+class Dataset:
+    """One kind of delivered file, and the table that it is loaded into.
+
+    Attributes:
+        name: the table's name. A file belongs to the dataset if the file's name contains it.
+        columns: the kind of each known column, by its delivered name.
+        listing_key: the column that holds the listing's id.
+        dated_by: the stored column that dates a row.
+        renames: stored names that differ from the delivered ones.
+        stamped: whether rows record the day on which they were processed.
+        single_line: text columns whose line breaks a re-run flattens.
+    """
+
+    name: str
+    columns: Mapping[str, Kind]
+    listing_key: str
+    dated_by: str
+    renames: Mapping[str, str] = field(default_factory=dict)
+    stamped: bool = False
+    single_line: tuple[str, ...] = ()
+
+    @property
+    def stored_columns(self) -> dict[str, Kind]:
+        """The kind of each known column, by its stored name."""
+        return {self.renames.get(name, name): kind for name, kind in self.columns.items()}
+
+    @property
+    def table_columns(self) -> list[str]:
+        """The columns that the stored table always has."""
+        return [*self.stored_columns, *([PROCESSED_DATE] if self.stamped else []), *SNAPSHOT_KEYS]
+
+    @property
+    def raw_schema(self) -> StructType:
+        """The schema of the raw history: typed ids, and all else as delivered."""
+        types = {name: LongType() if kind is Kind.ID else StringType() for name, kind in self.columns.items()}
+        types.update(dict.fromkeys(SNAPSHOT_KEYS, StringType()))
+        return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
+LISTINGS = Dataset(
+    name="listings",
+    columns={
+        "id": Kind.ID,
+        "last_scraped": Kind.DATE,
+        "name": Kind.FREE_TEXT,
+        "description": Kind.FREE_TEXT,
+        "neighborhood_overview": Kind.FREE_TEXT,
+        "host_id": Kind.ID,
+        "host_name": Kind.VERBATIM,
+        "host_since": Kind.DATE,
+        "host_about": Kind.FREE_TEXT,
+        "host_is_superhost": Kind.VERBATIM,
+        "neighbourhood_cleansed": Kind.VERBATIM,
+        "latitude": Kind.VERBATIM,
+        "longitude": Kind.VERBATIM,
+        "property_type": Kind.VERBATIM,
+        "room_type": Kind.VERBATIM,
+        "accommodates": Kind.WHOLE_NUMBER,
+        "bathrooms": Kind.NUMBER,
+        "bedrooms": Kind.NUMBER,
+        "beds": Kind.WHOLE_NUMBER,
+        "amenities": Kind.VERBATIM,
+        "price": Kind.PRICE,
+        "minimum_nights": Kind.WHOLE_NUMBER,
+        "maximum_nights": Kind.WHOLE_NUMBER,
+        "number_of_reviews": Kind.WHOLE_NUMBER,
+        "first_review": Kind.DATE,
+        "last_review": Kind.DATE,
+        "review_scores_rating": Kind.NUMBER,
+        "license": Kind.VERBATIM,
+        "reviews_per_month": Kind.NUMBER,
+    },
+    listing_key="id",
+    dated_by="last_scraped",
+    stamped=True,
+)
+
+CALENDAR = Dataset(
+    name="calendar",
+    columns={
+        "listing_id": Kind.ID,
+        "date": Kind.DATE,
+        "available": Kind.FLAG,
+        "price": Kind.PRICE,
+        "adjusted_price": Kind.PRICE,
+        "minimum_nights": Kind.VERBATIM,
+        "maximum_nights": Kind.VERBATIM,
+    },
+    listing_key="listing_id",
+    dated_by="calendar_date",
+    renames={"date": "calendar_date"},
+)
+
+REVIEWS = Dataset(
+    name="reviews",
+    columns={
+        "listing_id": Kind.ID,
+        "id": Kind.ID,
+        "date": Kind.DATE,
+        "reviewer_id": Kind.ID,
+        "reviewer_name": Kind.VERBATIM,
+        "comments": Kind.FREE_TEXT,
+    },
+    listing_key="listing_id",
+    dated_by="review_date",
+    renames={"date": "review_date"},
+    single_line=("comments",),
+)
+
+# In the order in which file names are tested: `reviews_of_listings.csv.gz` holds listings.
+DATASETS = (LISTINGS, CALENDAR, REVIEWS)

@@ -1,0 +1,94 @@
+"""Shared storage: working folders, intermediate tables and file listings on any Hadoop file system."""
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+_CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+@dataclass(frozen=True)
+class StoredFile:
+    """A file. `path` is the form that Spark's readers take, `uri` the form that they report."""
+
+    path: str
+    uri: str
+    size: int
+    modified_ms: int
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="staylake-"))
+    return context.getCheckpointDir()
+
+
+def output_root(spark: SparkSession, root: str | None = None) -> str:
+    """The given root, or else a new folder in shared storage."""
+    return root.rstrip("/") if root else f"{shared_folder(spark)}/staylake-{uuid.uuid4().hex}"
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them as Parquet in shared storage, where they outlive any executor.
+
+    Unlike a checkpoint, the files tell Spark their true size, so it can plan the next join by it.
+    """
+    folder = output_root(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _hadoop_path(spark, path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute, percent-encoded URI, which tasks can open without Hadoop's settings."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def list_files(spark: SparkSession, path: str) -> list[StoredFile]:
+    """The file at the path, or the visible files directly in the folder there. Nothing if it is absent."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    files = []
+    for status in file_system.listStatus(location):
+        found = status.getPath().toString()
+        if status.isFile() and not found.rpartition("/")[2].startswith(("_", ".")):
+            uri = _hadoop_path(spark, found).toUri().toString()
+            files.append(StoredFile(found, uri, status.getLen(), status.getModificationTime()))
+    return sorted(files, key=lambda file: file.path)
