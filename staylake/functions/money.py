@@ -34,6 +34,11 @@ def _from_hundredths(dividend: Column, even_divisor: Column) -> Column:
     return F.call_function("div", pushed_out, F.nullifzero(even_divisor)) / 100
 
 
+def above_zero(name: str) -> Column:
+    """The named price if it can be charged, else null."""
+    return F.when(F.col(name) > 0, F.col(name))
+
+
 def exact_sum(amount: Column) -> Column:
     """Aggregate: the double nearest to the decimal total of the amounts."""
     return F.coalesce(_total_millionths(amount) / _MILLIONTHS_PER_UNIT, F.sum(amount))

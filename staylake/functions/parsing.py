@@ -7,12 +7,12 @@ anything. Each parser therefore checks the form of the text first.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+_INTEGER = r"\A[+-]?\d+\z"
+_DATE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
 _JSON_NAMES = r'\A\s*\[(?:\s*(?:null|"(?:[^"\\]++|\\.)*+")\s*,?)*+\s*\]\s*\z'
 # Nearly every price has this form. It cannot overflow, and the cast alone decides whether it is readable.
-_EVERYDAY_PRICE = r"\A[0-9$,.]{1,40}+\z"
+_EVERYDAY_PRICE = r"\A[0123456789$,.]{1,40}+\z"
 
 
 def finite(number: Column) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from staylake.defaults import REPORTING_DAY
 from staylake.jobs.concurrency import for_each_dataset
 from staylake.operators.cleaning import apply_types, clean, stamp
-from staylake.sources.datasets import CALENDAR, DATASETS, LISTINGS, REVIEWS, Dataset
+from staylake.sources.datasets import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT_KEYS, Dataset
+from staylake.sources.file_layout import needs_no_regrouping
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.warehouse import Warehouse
 
@@ -25,8 +26,9 @@ def backfill(
     prepare = apply_types if keep_text else clean
 
     def store(dataset: Dataset) -> None:
-        rows = stamp(prepare(history.raw(dataset), dataset), dataset, processed_date)
-        warehouse.table(dataset.name).overwrite_partitions(rows)
+        raw = history.raw(dataset)
+        rows = stamp(prepare(raw, dataset), dataset, processed_date)
+        warehouse.table(dataset.name).overwrite_partitions(rows, clustered=needs_no_regrouping(raw, SNAPSHOT_KEYS))
 
     for_each_dataset(warehouse.spark, datasets, store)
 

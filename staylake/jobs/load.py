@@ -64,6 +64,11 @@ class Delivery:
         paths = self._requests.select("path").dropna().collect()
         return readable_files(self._spark, [row.path for row in paths])
 
+    def readable_by_url(self) -> dict[str, LandedFile]:
+        """The requested files that exist and are intact, by URL."""
+        paths = dict(self._requests.select("url", "path").collect())
+        return {url: self.readable[path] for url, path in paths.items() if path in self.readable}
+
     @cached_property
     def outcomes(self) -> DataFrame:
         """Each requested file with its `status`.
@@ -80,7 +85,9 @@ class Delivery:
             .when(F.row_number().over(newest_first) > 1, "replaced")
             .otherwise("loaded")
         )
-        return self._requests.join(readable, "path", "left").withColumn("status", status).drop("ok")
+        outcomes = self._requests.join(readable, "path", "left").withColumn("status", status).drop("ok")
+        # One row per file: the list that Spark's readers need in any case.
+        return self._spark.createDataFrame(outcomes.toArrow(), outcomes.schema)
 
     def load(
         self,

@@ -1,66 +1,14 @@
-"""Reduce repeated and conflicting rows to one per listing, night or review.
-
-All of these are aggregates, so copies of one key shrink inside each task before they are shuffled.
-"""
+"""Reduce repeated and conflicting rows to one."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.snapshots import snapshot_sequence
-from staylake.sources.datasets import SNAPSHOT_KEYS
-
-NIGHT_KEYS = (*SNAPSHOT_KEYS, "listing_id", "calendar_date")
-
 
 def least_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key, with the least non-null value of each column."""
-    return rows.groupBy(*keys).agg(*(F.min(name).alias(name) for name in columns))
-
-
-def least_above_zero(name: str) -> Column:
-    """Aggregate: the least value above zero of a price column."""
-    return F.min(F.when(F.col(name) > 0, F.col(name)))
-
+    """One row per key, with the least non-null value of each column.
 
-def calendar_nights(calendar: DataFrame, **aggregates: Column) -> DataFrame:
-    """One row per dated night of a listing in a snapshot, with `available` and the given aggregates.
-
-    A night is open if any of its rows is, else booked if any row says so, else unknown.
-    """
-    return (
-        calendar.where(F.col("calendar_date").isNotNull())
-        .groupBy(*NIGHT_KEYS)
-        .agg(
-            F.bool_or("available").alias("available"),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
-    )
-
-
-def nights_and_their_outcome(calendar: DataFrame) -> DataFrame:
-    """Each dated night of a listing as one snapshot shows it, beside its state in the city's next snapshot.
-
-    Columns: the night's keys, `next_snapshot`, `available`, the least `price`, and `available_next`. A state
-    is null where the snapshot does not tell it. Every row is sent to both comparisons that it takes part in,
-    so a single aggregate does the work of a self-join.
+    As an aggregate, it shrinks the copies of a key inside each task, and no order of rows can change it.
     """
-    roles = F.array(
-        F.struct(F.col("snapshot_date").alias("earlier"), F.col("next_snapshot").alias("later")),
-        F.struct(F.col("previous_snapshot").alias("earlier"), F.col("snapshot_date").alias("later")),
-    )
-    is_earlier = F.col("snapshot_date") == F.col("earlier")
-    return (
-        calendar.where(F.col("calendar_date").isNotNull())
-        .join(snapshot_sequence(calendar), list(SNAPSHOT_KEYS))
-        .select("*", F.inline(roles))
-        .where(F.col("earlier").isNotNull())
-        .groupBy("city", "earlier", "later", "listing_id", "calendar_date")
-        .agg(
-            F.bool_or(F.when(is_earlier, F.col("available"))).alias("available"),
-            F.min(F.when(is_earlier, F.col("price"))).alias("price"),
-            F.bool_or(F.when(~is_earlier, F.col("available"))).alias("available_next"),
-        )
-        .withColumnsRenamed({"earlier": "snapshot_date", "later": "next_snapshot"})
-    )
+    return rows.groupBy(*keys).agg(*(F.min(name).alias(name) for name in columns))

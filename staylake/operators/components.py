@@ -1,12 +1,16 @@
 """Connected components of a large graph, by randomised contraction.
 
-In each pass every node joins the neighbour that a hash ranks first, and the edges are carried over to these
-leaders. The graph shrinks by a constant factor per pass however long its chains are, and no component is
-ever gathered in one place. See Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
+In each pass a hash ranks the nodes, every node joins the first-ranked node it is known to be connected to,
+and the edges are carried over to these leaders. The graph shrinks by a constant factor per pass however long
+its chains are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Before the
+shuffle, each task follows the chains within its own edges, which saves most passes. No component is ever
+gathered in one place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +26,7 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     remaining = materialise(_simplified(edges, within))
     passes = []
     while not remaining.isEmpty():
-        leaders = materialise(_choose_leaders(remaining, within, seed=len(passes)))
+        leaders = materialise(_choose_leaders(remaining, list(within), seed=len(passes)))
         remaining = materialise(_simplified(_between_leaders(remaining, leaders, within), within))
         passes.append(leaders)
 
@@ -40,15 +44,27 @@ def _simplified(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     return edges.where(F.col("source") != F.col("target")).select(*within, *ends).distinct()
 
 
-def _choose_leaders(edges: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
-    def rank(name: str):
-        return F.xxhash64(F.lit(seed), name)
+def _choose_leaders(edges: DataFrame, within: list[str], seed: int) -> DataFrame:
+    def offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Offer each node the first-ranked node that the edges of its batch connect it to."""
+        for batch in batches:
+            names = ["rank", *within, "node"]
+            ends = pd.concat(batch[[f"{end}_rank", *within, end]].set_axis(names, axis=1) for end in ("source", "target"))
+            source, target = ends.groupby(names).ngroup().to_numpy().reshape(2, -1)
+            nodes = ends.drop_duplicates().sort_values(names)
+            root = np.arange(len(nodes))
+            while (root[source] != root[target]).any():
+                np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield nodes.assign(offer=nodes["node"].to_numpy()[root], rank=nodes["rank"].to_numpy()[root])
 
-    first_end = F.when(rank("source") < rank("target"), F.col("source")).otherwise(F.col("target"))
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
+    offers = ranked.select("source_rank", *within, "source", "target").toDF("rank", *within, "node", "offer")
     return (
-        edges.select(*within, first_end.alias("offer"), F.explode(F.array("source", "target")).alias("node"))
+        ranked.mapInPandas(offer_leaders, offers.schema)
         .groupBy(*within, "node")
-        .agg(F.min_by("offer", rank("offer")).alias("leader"))
+        .agg(F.min_by("offer", "rank").alias("leader"))
     )
 
 

@@ -14,15 +14,21 @@ def partitions_of(rows: DataFrame, table: PartitionedTable) -> set[str]:
 
 
 def merge_into(
-    table: PartitionedTable, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    table: PartitionedTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    *,
+    clustered: bool = False,
 ) -> None:
     """Insert the new keys of `changes` into a table with one partition column, and update the known ones.
 
     `combine` reduces rows of the table's shape to one per key. If its result depends neither on the order
     nor on repeats of its rows, batches may come in any order and a failed one is simply merged again.
+    With `clustered`, it also brings the rows of each partition together.
     """
     if not table.exists():
-        table.overwrite_partitions(combine(changes))
+        table.overwrite_partitions(combine(changes), clustered=clustered)
         return
 
     (partition,) = table.partition_by
@@ -37,10 +43,10 @@ def merge_into(
 
     merged = combine(table.read_partitions(names).unionByName(changes))
     if not keys_can_move:
-        table.overwrite_partitions(merged)
+        table.overwrite_partitions(merged, clustered=clustered)
         return
     written = Observation()
-    table.overwrite_partitions(merged.observe(written, F.collect_set(partition).alias("names")))
+    table.overwrite_partitions(merged.observe(written, F.collect_set(partition).alias("names")), clustered=clustered)
     for deserted in names - set(written.get["names"]):
         table.overwrite_with_nothing([deserted])
 

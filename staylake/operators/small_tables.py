@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staylake.sources.storage import materialise
+
 SMALL_TABLE_ROWS = 50_000
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Compute a narrow table now and mark it for broadcast, provided that it has at most `max_rows` rows.
+    """Compute a narrow table now, and mark it for broadcast if it has at most `max_rows` rows.
 
     Spark cannot tell in advance that an aggregate of a huge table is tiny, and would shuffle the huge side
-    of a join by a key with few values. A larger table is returned as it came, for an ordinary join.
+    of a join by a key with few values. A larger table is kept in shared storage, for an ordinary join.
     """
     fetched = rows.limit(max_rows + 1).toArrow()
     if fetched.num_rows > max_rows:
-        return rows
+        return materialise(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 
 

@@ -8,37 +8,36 @@ from pyspark.sql import functions as F
 from staylake.operators.small_tables import broadcast_if_small
 from staylake.sources.datasets import SNAPSHOT_KEYS
 
-_MOST_LISTED_SNAPSHOTS = 5_000
-
-
-def newest_snapshots(rows: DataFrame) -> DataFrame:
-    """Each `city` with its greatest `snapshot_date`."""
-    return rows.select(*SNAPSHOT_KEYS).distinct().groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date"))
+_MOST_LISTED_SNAPSHOTS = 50_000
 
 
 def snapshot_filter(
-    snapshots: DataFrame, most_listed: int = _MOST_LISTED_SNAPSHOTS
+    snapshots: DataFrame, *, newest_only: bool = False, most_listed: int = _MOST_LISTED_SNAPSHOTS
 ) -> Callable[[DataFrame], DataFrame]:
-    """A transform that keeps the rows of the given city snapshots.
+    """A transform that keeps the city snapshots that occur in `snapshots`, or only the newest of each city.
 
     Up to `most_listed` snapshots become a plain predicate, with which a scan skips partitions and row
     groups. More are matched by a semi join.
     """
-    keys = snapshots.select(*SNAPSHOT_KEYS)
-    listed = keys.limit(most_listed + 1).collect()
+    keys = snapshots.select(*SNAPSHOT_KEYS).distinct()
+    listed = sorted(keys.take(most_listed + 1))
     if len(listed) > most_listed:
+        if newest_only:
+            keys = keys.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date"))
         return lambda rows: rows.join(keys, list(SNAPSHOT_KEYS), "left_semi").select(*rows.columns)
+
+    chosen = dict(listed).items() if newest_only else listed
     wanted = (
-        F.col("city").isin(sorted({city for city, _ in listed}))
-        & F.col("snapshot_date").isin(sorted({day for _, day in listed}))
-        & F.concat_ws("/", *SNAPSHOT_KEYS).isin(sorted(f"{city}/{day}" for city, day in listed))
+        F.col("city").isin(sorted({city for city, _ in chosen}))
+        & F.col("snapshot_date").isin(sorted({day for _, day in chosen}))
+        & F.concat_ws("/", *SNAPSHOT_KEYS).isin([f"{city}/{day}" for city, day in chosen])
     )
     return lambda rows: rows.where(wanted)
 
 
 def latest_snapshot(rows: DataFrame) -> DataFrame:
     """The rows of each city's greatest snapshot."""
-    return rows.transform(snapshot_filter(newest_snapshots(rows)))
+    return rows.transform(snapshot_filter(rows, newest_only=True))
 
 
 def snapshot_sequence(rows: DataFrame) -> DataFrame:

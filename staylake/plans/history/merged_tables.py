@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from staylake.functions.text import clean_text
 from staylake.operators.cleaning import apply_types
 from staylake.operators.merge import merge_into, snapshot_batches
+from staylake.operators.nights import is_booked, pack_nights, unpack_nights
 from staylake.operators.small_tables import broadcast_if_small
 from staylake.sources.datasets import CALENDAR, LISTINGS, REVIEWS
+from staylake.sources.file_layout import regroup
 from staylake.sources.folders import open_market
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.warehouse import PartitionedTable, Warehouse
@@ -105,19 +107,17 @@ def merge_calendar_batch(table: PartitionedTable, calendar: DataFrame) -> None:
     Within the newest snapshot that shows a night, open beats booked and the least price wins.
     """
     key = ["city", "listing_id", "calendar_date"]
+    newest_first = Window.partitionBy("listing_id", "block", "city").orderBy(F.desc("last_snapshot"))
 
     def combine(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("listing_id", "calendar_date", "city").agg(
-            F.max(F.struct("last_snapshot", "available")).alias("state"),
-            F.max(F.struct("last_snapshot", (-F.col("price")).alias("negated"))).alias("cheapest"),
-        )
-        return merged.select(
-            *key, "state.available", (-F.col("cheapest.negated")).alias("price"), "state.last_snapshot"
-        )
-
-    dated = calendar.where(F.col("calendar_date").isNotNull())
-    changes = dated.select(*key, "available", "price", F.col("snapshot_date").alias("last_snapshot"))
-    merge_into(table, changes, key, combine)
+        blocks = pack_nights(rows, ["city", "listing_id", "last_snapshot"], booked=is_booked(), price=F.col("price"))
+        shown_later = F.zeroifnull(F.bit_or("days").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)))
+        winning = blocks.withColumn("days", F.col("days").bitwiseAND(F.bitwise_not(shown_later)))
+        nights = unpack_nights(regroup(winning.where(F.col("days") != 0), table.partition_by))
+        return nights.select(*key, (~F.col("booked")).alias("available"), "price", "last_snapshot")
+
+    changes = calendar.select(*key, "available", "price", F.col("snapshot_date").alias("last_snapshot"))
+    merge_into(table, changes, key, combine, clustered=True)
 
 
 def upsert_current_listings(

@@ -6,7 +6,8 @@ Windows over a city come last in each plan, when only one row per snapshot is le
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staylake.operators.collapse import least_above_zero, nights_and_their_outcome
+from staylake.functions.money import above_zero
+from staylake.operators.nights import pack_with_outcome, unpack_nights
 from staylake.operators.ranking import exact_median
 from staylake.operators.snapshots import snapshot_sequence
 from staylake.sources.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
@@ -53,17 +54,17 @@ def count_churn(listings: DataFrame) -> DataFrame:
 
 def count_pickup(calendar: DataFrame) -> DataFrame:
     """Nights booked or reopened since the previous snapshot, and what the booked ones were offered for."""
-    was_open, is_open = F.col("available"), F.col("available_next")
-    booked = was_open & ~is_open
+    was_booked, is_booked = F.col("booked"), F.col("booked_next")
+    newly_booked = ~was_booked & is_booked
     return (
-        nights_and_their_outcome(calendar)
-        .where(F.col("next_snapshot").isNotNull() & was_open.isNotNull() & is_open.isNotNull())
+        unpack_nights(pack_with_outcome(calendar, price=F.col("price")))
+        .where(was_booked.isNotNull() & is_booked.isNotNull())
         .groupBy("city", F.col("next_snapshot").alias("snapshot_date"))
         .agg(
             F.count("*").alias("compared_nights"),
-            F.count_if(booked).alias("newly_booked"),
-            F.count_if(~was_open & is_open).alias("reopened"),
-            F.zeroifnull(F.sum(F.when(booked, F.col("price")))).alias("pickup_revenue"),
+            F.count_if(newly_booked).alias("newly_booked"),
+            F.count_if(was_booked & ~is_booked).alias("reopened"),
+            F.zeroifnull(F.sum(F.when(newly_booked, F.col("price")))).alias("pickup_revenue"),
         )
     )
 
@@ -77,7 +78,7 @@ def chain_price_index(listings: DataFrame) -> DataFrame:
     )
     return (
         listings.groupBy("id", *SNAPSHOT_KEYS)
-        .agg(F.log(least_above_zero("price")).alias("log_price"))
+        .agg(F.log(F.min(above_zero("price"))).alias("log_price"))
         .join(snapshot_sequence(listings), list(SNAPSHOT_KEYS))
         .withColumn("log_ratio", log_ratio)
         .groupBy(*SNAPSHOT_KEYS)

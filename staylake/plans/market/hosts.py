@@ -5,9 +5,10 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylake.functions.money import exact_sum
-from staylake.operators.collapse import calendar_nights, least_above_zero, least_values
+from staylake.functions.money import above_zero, exact_sum
+from staylake.operators.collapse import least_values
 from staylake.operators.components import connected_components
+from staylake.operators.nights import listing_nights
 from staylake.operators.ranking import top_per_group
 from staylake.sources.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
 from staylake.sources.folders import open_market
@@ -51,10 +52,10 @@ def measure_concentration(listings: DataFrame) -> DataFrame:
 
 def rank_hosts_by_revenue(listings: DataFrame, calendar: DataFrame, top: int = 10) -> DataFrame:
     """The hosts of each city whose booked nights add up to the most, in one snapshot per city."""
-    listing = [*SNAPSHOT_KEYS, "id"]
+    listing = ["city", "id"]
     earned = (
-        calendar_nights(calendar, rate=least_above_zero("price"))
-        .where(~F.col("available"))
+        listing_nights(calendar, rate=above_zero("price"))
+        .where(F.col("booked"))
         .withColumnRenamed("listing_id", "id")
         .groupBy(*listing)
         .agg(exact_sum(F.col("rate")).alias("earned"))

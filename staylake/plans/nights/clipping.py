@@ -18,34 +18,31 @@ def clip_prices(calendar: DataFrame, deviations: float = 3.0, max_passes: int =
     The calendar is read once, into counts per price. The prices still kept always form an interval, so each
     pass needs only those counts and two bounds per snapshot. `rounds` counts the passes that discarded any.
     """
-    counts = materialise(calendar.where(F.col("price") > 0).groupBy(*SNAPSHOT_KEYS, "price").count())
     price, count = F.col("price"), F.col("count")
-
-    def describe(kept: DataFrame) -> DataFrame:
-        # Moments are taken about a kept price, which avoids subtracting two huge, nearly equal squares.
-        shifted = price - F.col("origin")
-        rows = F.sum(count)
-        mean = F.sum(price * count) / rows
-        variance = F.sum(shifted * shifted * count) / rows - F.pow(F.sum(shifted * count) / rows, 2)
-        margin = deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + _TOLERANCE
-        margin = F.nanvl(margin, F.lit(float("inf")))
-        return kept.groupBy(*SNAPSHOT_KEYS, "rounds").agg(
-            F.coalesce(F.max("all_rows"), rows).alias("all_rows"),
-            rows.alias("kept_rows"),
-            mean.alias("clipped_mean"),
-            F.greatest(F.min(price), mean - margin).alias("origin"),
-            F.least(F.max(price), mean + margin).alias("ceiling"),
-            ((F.min(price) < mean - margin) | (F.max(price) > mean + margin)).alias("has_outliers"),
-        )
-
-    start = {"rounds": F.lit(0), "origin": F.lit(0.0), "all_rows": F.lit(None).cast("bigint")}
-    state = broadcast_if_small(describe(counts.withColumns(start)))
-    for _ in range(max_passes):
+    counts = materialise(calendar.groupBy(*SNAPSHOT_KEYS, "price").count()).where(price > 0)
+
+    # Moments are taken about the lower bound, which avoids subtracting two huge, nearly equal squares.
+    shifted, rows = price - F.col("floor"), F.sum(count)
+    mean = F.sum(price * count) / rows
+    variance = F.sum(shifted * shifted * count) / rows - F.pow(F.sum(shifted * count) / rows, 2)
+    margin = F.nanvl(deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + _TOLERANCE, F.lit(float("inf")))
+    summary = [
+        F.max(F.col("rounds") + F.col("has_outliers").cast("int")).alias("rounds"),
+        F.greatest(F.max("all_rows"), rows).alias("all_rows"),
+        rows.alias("kept_rows"),
+        mean.alias("clipped_mean"),
+        F.greatest(F.min(price), mean - margin).alias("floor"),
+        F.least(F.max(price), mean + margin).alias("ceiling"),
+        ((F.min(price) < mean - margin) | (F.max(price) > mean + margin)).alias("has_outliers"),
+    ]
+
+    start = {"rounds": F.lit(0), "all_rows": F.lit(0), "floor": F.lit(0.0), "has_outliers": F.lit(False)}
+    kept = counts.withColumns(start)
+    for _ in range(max_passes + 1):
+        state = broadcast_if_small(kept.groupBy(*SNAPSHOT_KEYS).agg(*summary))
         if state.where(F.col("has_outliers")).isEmpty():
             break
-        kept = counts.join(state, list(SNAPSHOT_KEYS)).where(price.between(F.col("origin"), F.col("ceiling")))
-        kept = kept.withColumn("rounds", F.col("rounds") + F.col("has_outliers").cast("int"))
-        state = broadcast_if_small(describe(kept))
+        kept = counts.join(state, list(SNAPSHOT_KEYS)).where(price.between(F.col("floor"), F.col("ceiling")))
     dropped = (F.col("all_rows") - F.col("kept_rows")).alias("dropped_rows")
     return state.select(*SNAPSHOT_KEYS, "kept_rows", dropped, "rounds", "clipped_mean")
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staylake.functions.money import in_decimals
+from staylake.functions.money import above_zero, in_decimals
 from staylake.functions.parsing import parse_whole_number
-from staylake.operators.collapse import calendar_nights, least_above_zero
+from staylake.operators.nights import listing_nights
 from staylake.sources.datasets import CALENDAR
 from staylake.sources.folders import open_market
 
@@ -20,10 +20,10 @@ def _night_by_night() -> WindowSpec:
 
 def estimate_revenue(calendar: DataFrame) -> DataFrame:
     """Occupancy and booked revenue per listing. A night earns its discounted price where it has one."""
-    booked = ~F.col("available")
-    earned = F.when(booked, F.col("rate"))
+    booked = F.col("booked")
+    earned = F.when(booked, F.coalesce("adjusted_price", "price"))
     return (
-        calendar_nights(calendar, rate=F.coalesce(least_above_zero("adjusted_price"), least_above_zero("price")))
+        listing_nights(calendar, adjusted_price=above_zero("adjusted_price"), price=above_zero("price"))
         .groupBy(*_LISTING)
         .agg(
             F.count("*").alias("nights"),
@@ -40,8 +40,8 @@ def find_booked_stretches(calendar: DataFrame) -> DataFrame:
     # Within a run, the date and the row number rise in step, so their difference names the run.
     run = F.unix_date("calendar_date") - F.row_number().over(_night_by_night())
     return (
-        calendar_nights(calendar, price=F.min("price"))
-        .where(~F.col("available"))
+        listing_nights(calendar, price=F.col("price"))
+        .where(F.col("booked"))
         .withColumn("run", run)
         .groupBy(*_LISTING, "run")
         .agg(
@@ -61,16 +61,16 @@ def find_bookable_stays(calendar: DataFrame, length: int = 7) -> DataFrame:
     """
     if not 1 <= length <= _LONGEST_STAY:
         raise ValueError(f"A stay lasts from 1 to {_LONGEST_STAY} nights, not {length}.")
-    shortest, longest = (F.min(parse_whole_number(F.col(name))) for name in ("minimum_nights", "maximum_nights"))
-    allowed = F.coalesce(shortest <= length, F.lit(True)) & F.coalesce(longest >= length, F.lit(True))
+    limits = {name: parse_whole_number(F.col(name)) for name in ("minimum_nights", "maximum_nights")}
+    allowed = F.lit(length).between(*(F.coalesce(name, F.lit(length)) for name in limits))
     prices = {f"price_{night}": F.lead("price", night).over(_night_by_night()) for night in range(length)}
     total = F.round(in_decimals(lambda *amounts: sum(amounts), *map(F.col, prices)), 2)
     offer = F.struct(total.alias("cheapest_total"), F.col("calendar_date").alias("check_in"))
     return (
-        calendar_nights(calendar, price=F.min("price"), allowed=allowed)
-        .where(F.col("available") & (F.col("price") > 0))
+        listing_nights(calendar, price=F.col("price"), **limits)
+        .where(~F.col("booked") & (F.col("price") > 0))
         .withColumns({**prices, "last_night": F.lead("calendar_date", length - 1).over(_night_by_night())})
-        .where(F.col("allowed") & (F.datediff("last_night", "calendar_date") == length - 1))
+        .where(allowed & (F.datediff("last_night", "calendar_date") == length - 1))
         .groupBy("listing_id", "city")
         .agg(F.count("*").alias("stays"), F.min(offer).alias("cheapest"))
         .select(*_LISTING, "stays", "cheapest.*")

@@ -6,12 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylake.operators.nights import pack_nights, unpack_nights
 from staylake.sources.datasets import CALENDAR, DATASETS, SNAPSHOT_KEYS
 from staylake.sources.folders import open_market
 
-# As many days as a bigint has bits, less the sign and one for a carry.
-_DAYS_PER_BLOCK = 62
-
 
 def assess_snapshots(tables: Mapping[str, DataFrame], least_percent: int = 80) -> DataFrame:
     """Each city snapshot and dataset, rated `missing`, `shrunk` or `ok`.
@@ -39,29 +37,22 @@ def assess_snapshots(tables: Mapping[str, DataFrame], least_percent: int = 80) -
 def find_calendar_gaps(calendar: DataFrame) -> DataFrame:
     """Each run of days that is absent between the first and the last night of a listing's calendar.
 
-    The days are first packed into bit masks, so that a year of nights is shuffled as some seven numbers.
+    Only the days that begin or end a run of nights are unpacked, so a complete calendar costs few rows.
     """
     listing = [*SNAPSHOT_KEYS, "listing_id"]
-    offset = F.pmod(F.unix_date("calendar_date"), _DAYS_PER_BLOCK)
-    blocks = calendar.groupBy(*listing, F.date_sub("calendar_date", offset).alias("block")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)).alias("days")
-    )
-
     days = F.col("days")
-    starts_of_runs = days.bitwiseAND(F.bitwise_not(F.shiftleft(days, 1)))
-    onward = F.call_function("shiftright", days, F.col("offset"))
-    run_length = F.bit_count(onward.bitwiseAND(F.bitwise_not(onward + 1)))
-    runs = (
-        blocks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_BLOCK - 1))))
-        .where(F.bit_get(starts_of_runs, F.col("offset")) == 1)
-        .select(*listing, F.date_add("block", "offset").alias("first_day"), run_length.alias("length"))
+    inner_days = F.shiftleft(days, 1).bitwiseAND(F.shiftright(days, 1))
+    edges = unpack_nights(
+        pack_nights(calendar, listing)
+        .repartition(*listing)
+        .withColumns({"present": days, "first_day": F.col("block"), "days": days.bitwiseAND(F.bitwise_not(inner_days))})
     )
-
-    next_run = F.lead("first_day").over(Window.partitionBy("listing_id", *SNAPSHOT_KEYS).orderBy("first_day"))
+    ends_a_run = F.bit_get("present", F.datediff("calendar_date", "first_day") + 1) == 0
+    next_night = F.lead("calendar_date").over(Window.partitionBy("listing_id", *SNAPSHOT_KEYS).orderBy("calendar_date"))
     return (
-        runs.select(
-            *listing, F.date_add("first_day", "length").alias("gap_start"), F.date_sub(next_run, 1).alias("gap_end")
-        )
+        edges.withColumn("gap_end", F.date_sub(next_night, 1))
+        .where(ends_a_run)
+        .select(*listing, F.date_add("calendar_date", 1).alias("gap_start"), "gap_end")
         .withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1)
         .where(F.col("missing_days") > 0)
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators.snapshots import snapshot_filter
-from staylake.sources.datasets import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT_KEYS, Dataset, Kind
+from staylake.sources.datasets import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT_KEYS, Dataset
 from staylake.sources.folders import open_market
 from staylake.sources.raw_history import RawHistory
+from staylake.sources.storage import materialise
 
 # The raw columns that should identify a row within its file: an id, and for nights a date.
 _ROW_KEYS = {LISTINGS: ("id",), CALENDAR: ("listing_id", "date"), REVIEWS: ("id",)}
@@ -17,17 +18,16 @@ _ROW_KEYS = {LISTINGS: ("id",), CALENDAR: ("listing_id", "date"), REVIEWS: ("id"
 def find_duplicate_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Each key with several rows in one file: how many `copies`, and how many different `versions`.
 
-    Free text is compared by its SHA-256 digest, so that long texts are not shuffled.
+    A first pass shuffles only a hash of each key. Whole rows are then compared, exactly, for the few hashes
+    that occur twice.
     """
     id_column, *date_column = _ROW_KEYS[dataset]
     key = [*SNAPSHOT_KEYS, id_column, *date_column]
-    content = [
-        F.sha2(name, 256) if dataset.columns.get(name) is Kind.FREE_TEXT else F.col(name)
-        for name in raw.columns
-        if name not in key
-    ]
+    hashed = raw.withColumn("key_hash", F.xxhash64(*key))
+    suspects = materialise(hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count"))
     return (
-        raw.groupBy(*key, *content)
+        hashed.join(suspects, "key_hash", "left_semi")
+        .groupBy(*raw.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*key)
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
@@ -69,7 +69,7 @@ def reconcile_review_counts(listings: DataFrame, reviews: DataFrame) -> DataFram
     """
     key = [*SNAPSHOT_KEYS, "id"]
     stated = (
-        listings.transform(snapshot_filter(reviews.select(*SNAPSHOT_KEYS).distinct()))
+        listings.transform(snapshot_filter(reviews))
         .groupBy(*key)
         .agg(F.max("number_of_reviews").alias("stated_reviews"))
     )

@@ -1,44 +1,54 @@
 """Validate calendar rows before they are stored, and set the bad ones aside."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.parsing import parse_date, parse_price
 from staylake.operators.cleaning import clean
 from staylake.sources import storage
 from staylake.sources.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
+from staylake.sources.file_layout import needs_no_regrouping, regroup
 from staylake.sources.raw_history import RawHistory
 
 _LISTING = [*SNAPSHOT_KEYS, "listing_id"]
+_MOST_BROADCAST_LISTINGS = 1_000_000
 
 
-def screen_calendar(raw_calendar: DataFrame, listings: DataFrame) -> DataFrame:
-    """Every raw calendar row with the first `reason` to reject it, or null.
-
-    The reasons are `bad_date`, `bad_flag`, `bad_price` and `unknown_listing`. The unknown listings are found
-    first: they are far fewer than the known ones, which usually spares the calendar a shuffle.
-    """
-    known = listings.select(*SNAPSHOT_KEYS, F.col("id").alias("listing_id")).distinct()
-    unknown = storage.materialise(raw_calendar.select(*_LISTING).distinct().join(known, _LISTING, "left_anti"))
+def _reason_to_reject() -> Column:
     flag, price = F.col("available"), F.col("price")
-    reason = (
+    return (
         F.when(parse_date(F.col("date")).isNull(), "bad_date")
         .when(flag.isNull() | ~flag.isin("t", "T", "f", "F"), "bad_flag")
         .when(price.isNotNull() & (F.coalesce(parse_price(price), F.lit(0)) <= 0), "bad_price")
         .when(F.col("is_unknown") | F.col("listing_id").isNull(), "unknown_listing")
     )
-    marked = raw_calendar.join(unknown.withColumn("is_unknown", F.lit(True)), _LISTING, "left")
-    return marked.select(*raw_calendar.columns, reason.alias("reason"))
 
 
-def store_screened(screened: DataFrame, root: str) -> DataFrame:
-    """Write accepted rows typed to `accepted/calendar` and the others unchanged to `quarantine/calendar`.
+def screen_calendar(
+    raw_calendar: DataFrame, listings: DataFrame, root: str, most_broadcast: int = _MOST_BROADCAST_LISTINGS
+) -> DataFrame:
+    """Write sound rows typed to `accepted/calendar`, and the others unchanged to `quarantine/calendar`.
+
+    Both folders lie below the root and replace those of an earlier run. Returns the quarantined rows with the
+    first `reason` that applies: `bad_date`, `bad_flag`, `bad_price` or `unknown_listing`.
 
-    Both folders lie below the root and replace those of an earlier run. Returns the quarantined rows.
+    The unknown listings are found first, as they are far fewer than the known ones. Up to `most_broadcast`
+    of them are sent to every task, which spares the calendar a shuffle.
     """
+    known = listings.select(*SNAPSHOT_KEYS, F.col("id").alias("listing_id")).distinct()
+    unknown = storage.materialise(raw_calendar.select(*_LISTING).distinct().join(known, _LISTING, "left_anti"))
+    few = unknown.count() <= most_broadcast
+    marks = (F.broadcast(unknown) if few else unknown).withColumn("is_unknown", F.lit(True))
+    screened = raw_calendar.join(marks, _LISTING, "left").select(
+        *raw_calendar.columns, _reason_to_reject().alias("reason")
+    )
+
     accepted = clean(screened.where(F.col("reason").isNull()).drop("reason"), CALENDAR)
-    writer = accepted.hint("rebalance", *SNAPSHOT_KEYS).write.partitionBy(*SNAPSHOT_KEYS)
-    writer.option("partitionOverwriteMode", "static").parquet(f"{root}/accepted/calendar", mode="overwrite")
+    if not (few and needs_no_regrouping(raw_calendar, SNAPSHOT_KEYS)):
+        accepted = regroup(accepted, SNAPSHOT_KEYS)
+    writer = accepted.write.partitionBy(*SNAPSHOT_KEYS).option("partitionOverwriteMode", "static")
+    writer.parquet(f"{root}/accepted/calendar", mode="overwrite")
+
     quarantine = f"{root}/quarantine/calendar"
     screened.where(F.col("reason").isNotNull()).hint("rebalance").write.parquet(quarantine, mode="overwrite")
     return screened.sparkSession.read.schema(screened.schema).parquet(quarantine)
@@ -47,6 +57,5 @@ def store_screened(screened: DataFrame, root: str) -> DataFrame:
 def quarantine_calendar_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the raw calendar into accepted and quarantined rows, and return the latter with their reasons."""
     history = RawHistory(spark, data_dir)
-    screened = screen_calendar(history.raw(CALENDAR), history.raw(LISTINGS))
-    rejected = store_screened(screened, storage.output_root(spark, root))
+    rejected = screen_calendar(history.raw(CALENDAR), history.raw(LISTINGS), storage.output_root(spark, root))
     return rejected.select("listing_id", "date", "available", "price", *SNAPSHOT_KEYS, "reason")

@@ -17,6 +17,12 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# One machine works on small files: split them over its cores, and list folders without a Spark job.
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
 
 def build_session(
     app_name: str = "staylake",
@@ -30,11 +36,11 @@ def build_session(
 
     With `hive`, tables are registered in the Hive metastore, where other tools find them.
     """
-    builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS)
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=_SINGLE_MACHINE_SETTINGS if master.startswith("local") else {})
     if warehouse_dir:
         builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     if hive:
         builder = builder.enableHiveSupport()
-    return builder.getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()

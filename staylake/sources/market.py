@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.snapshots import newest_snapshots, snapshot_filter
+from staylake.operators.snapshots import snapshot_filter
 from staylake.sources.datasets import Dataset
 
 
@@ -46,7 +46,7 @@ class CurrentMarket:
         """
         leader = matching or dataset
         if leader not in self._filters:
-            self._filters[leader] = snapshot_filter(newest_snapshots(self._candidates(leader)))
+            self._filters[leader] = snapshot_filter(self._candidates(leader), newest_only=True)
         return self._market.history(dataset).transform(self._filters[leader])
 
     def _candidates(self, dataset: Dataset) -> DataFrame:

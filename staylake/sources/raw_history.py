@@ -18,10 +18,14 @@ class RawHistory(Market):
         self._data_dir = data_dir.rstrip("/")
         self._tables: dict[Dataset, DataFrame] = {}
 
+    def path(self, dataset: Dataset) -> str:
+        """The Parquet file, or folder of files, that holds the dataset."""
+        return f"{self._data_dir}/raw_{dataset.name}.parquet"
+
     def raw(self, dataset: Dataset) -> DataFrame:
         """The dataset's rows as they were delivered."""
         if dataset not in self._tables:
-            self._tables[dataset] = self._spark.read.parquet(f"{self._data_dir}/raw_{dataset.name}.parquet")
+            self._tables[dataset] = self._spark.read.parquet(self.path(dataset))
         return self._tables[dataset]
 
     def history(self, dataset: Dataset) -> DataFrame:

@@ -21,12 +21,14 @@ def _fitting_types(field: Column) -> Column:
     def bits(*types: str) -> int:
         return sum(_TYPE_BITS[name] for name in types)
 
-    integer = parse_id(field)
+    # The commonest forms come first, and no cast is tried on text that cannot be a number or a date.
     return (
-        F.when(integer.try_cast("int").isNotNull(), bits("int", "bigint", "double"))
-        .when(integer.isNotNull(), bits("bigint", "double"))
-        .when(parse_number(field).isNotNull() & ~field.rlike(r"\s"), bits("double"))
+        F.when(field.rlike(r"\A\d{1,9}+\z"), bits("int", "bigint", "double"))
+        .when(~field.rlike(r"\A[-+.eE0123456789]++\z"), 0)
         .when(parse_date(field).isNotNull(), bits("date"))
+        .when(parse_id(field).between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
+        .when(parse_id(field).isNotNull(), bits("bigint", "double"))
+        .when(parse_number(field).isNotNull(), bits("double"))
         .otherwise(0)
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from staylake.sources import storage
 from staylake.sources.datasets import SNAPSHOT_KEYS, Dataset
+from staylake.sources.file_layout import regroup
 from staylake.sources.market import Market
 
 TABLES_FOLDER = "tables"
@@ -74,7 +75,7 @@ class PartitionedTable:
         self._make_room_for(rows.schema)
         aligned = self._spark.table(self.name).limit(0).unionByName(rows, allowMissingColumns=True)
         if not clustered:
-            aligned = aligned.hint("rebalance", *self.partition_by)
+            aligned = regroup(aligned, self.partition_by)
         aligned.write.insertInto(self.name, overwrite=True)
 
     def rewrite(self, rows: DataFrame) -> None:

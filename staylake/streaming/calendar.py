@@ -11,6 +11,7 @@ from staylake.plans.analyses.availability import count_availability
 from staylake.sources.datasets import CALENDAR, SNAPSHOT_KEYS
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.warehouse import PartitionedTable, Warehouse
+from staylake.streaming.replay import replay
 from staylake.streaming.stream import Stream, cached
 
 
@@ -39,6 +40,7 @@ class DailyAvailability(Stream):
     name = "daily_availability"
     dataset = CALENDAR
     columns = ("date", "available", *SNAPSHOT_KEYS)
+    state_partitions = 4
     _KEYS = (*SNAPSHOT_KEYS, "calendar_date")
     _FIGURES = ("total_listings", "available_listings", "pct_available")
 
@@ -66,9 +68,9 @@ class DailyAvailability(Stream):
 
 def stream_ingest_calendar(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the raw calendar history into a partitioned table, with stops in between, and return the table."""
-    return CalendarIngest(spark, root).backfill(RawHistory(spark, data_dir))
+    return replay(CalendarIngest, RawHistory(spark, data_dir), root)
 
 
 def stream_daily_availability(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the raw calendar history and return the daily availability per city and snapshot."""
-    return DailyAvailability(spark, root).backfill(RawHistory(spark, data_dir))
+    return replay(DailyAvailability, RawHistory(spark, data_dir), root)

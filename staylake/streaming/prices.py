@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from staylake.functions.money import in_decimals
-from staylake.operators.collapse import least_above_zero
+from staylake.functions.money import above_zero, in_decimals
 from staylake.operators.merge import merge_into, partitions_of
 from staylake.operators.snapshots import latest_snapshot
 from staylake.plans.analyses.prices import summarise_prices
@@ -13,6 +12,7 @@ from staylake.sources.datasets import LISTINGS, SNAPSHOT_KEYS
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.results import ResultStore
 from staylake.sources.warehouse import Warehouse
+from staylake.streaming.replay import replay
 from staylake.streaming.stream import BatchLog, Stream, cached
 
 _LISTING = ["id", "city"]
@@ -47,12 +47,14 @@ def find_price_jumps(prices: DataFrame, last_known: DataFrame) -> DataFrame:
 class PriceAlerts(Stream):
     """Append an alert whenever a listing's price jumps or drops by more than a quarter.
 
-    A city's snapshots must arrive whole and in order: move each into the inbox as one file or folder.
+    A city's snapshots must arrive whole and in order: move each into the inbox as one file, or as one
+    folder `city=.../snapshot_date=...`.
     """
 
     name = "price_alerts"
     dataset = LISTINGS
     columns = ("id", "price", *SNAPSHOT_KEYS)
+    needs_order = True
 
     def write(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self._alert)
@@ -73,7 +75,7 @@ class PriceAlerts(Stream):
             return rows.groupBy(*_LISTING).agg(last).select(*_LISTING, "last.*")
 
         remembered = Warehouse(batch.sparkSession, self.root).table("last_prices", ["city"])
-        prices = batch.groupBy(*_LISTING, "snapshot_date").agg(least_above_zero("price").alias("price")).dropna()
+        prices = batch.groupBy(*_LISTING, "snapshot_date").agg(F.min(above_zero("price")).alias("price")).dropna()
         last_known = remembered.read_partitions(partitions_of(batch, remembered)) if batch_id else prices.limit(0)
         # The alerts come first: a batch that is repeated after the merge finds its alerts already stored.
         self._alerts(batch.sparkSession).append(batch_id, find_price_jumps(prices, last_known))
@@ -86,6 +88,7 @@ class NeighbourhoodPrices(Stream):
     name = "neighbourhood_prices"
     dataset = LISTINGS
     columns = ("neighbourhood_cleansed", "price", *SNAPSHOT_KEYS)
+    state_partitions = 4
     _RESULT = "live_neighbourhood_prices"
 
     def write(self, rows: DataFrame) -> DataStreamWriter:
@@ -104,9 +107,9 @@ class NeighbourhoodPrices(Stream):
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the listings history in order of its snapshots and return all price alerts."""
-    return PriceAlerts(spark, root).backfill(RawHistory(spark, data_dir))
+    return replay(PriceAlerts, RawHistory(spark, data_dir), root)
 
 
 def stream_latest_neighbourhood_prices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the listings history and return the neighbourhood prices of each city's newest snapshot."""
-    return NeighbourhoodPrices(spark, root).backfill(RawHistory(spark, data_dir))
+    return replay(NeighbourhoodPrices, RawHistory(spark, data_dir), root)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from staylake.functions.text import clean_text
 from staylake.sources.datasets import REVIEWS
 from staylake.sources.raw_history import RawHistory
+from staylake.streaming.replay import replay
 from staylake.streaming.stream import BatchLog, Stream
 
 _WEEKS_PER_WINDOW = 4
@@ -74,9 +75,9 @@ class ReviewWindows(Stream):
 
 def stream_new_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the cumulative review snapshots and return the feed, which holds each review once."""
-    return NewReviews(spark, root).backfill(RawHistory(spark, data_dir))
+    return replay(NewReviews, RawHistory(spark, data_dir), root)
 
 
 def stream_review_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the review snapshots and return each city's demand in sliding four-week windows."""
-    return ReviewWindows(spark, root).backfill(RawHistory(spark, data_dir))
+    return replay(ReviewWindows, RawHistory(spark, data_dir), root)

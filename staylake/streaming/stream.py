@@ -7,33 +7,38 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from staylake.operators.cleaning import apply_types
-from staylake.operators.merge import snapshot_batches
 from staylake.operators.small_tables import local_table
 from staylake.sources import storage
 from staylake.sources.datasets import Dataset
-from staylake.sources.raw_history import RawHistory
-
-BACKFILL_DELIVERIES = 3
 
 
 class Stream(ABC):
     """A job that reads the Parquet files arriving in `inbox`, and keeps all else below `root`.
 
-    An object with the same root goes on where an earlier one stopped. Subclasses name the `dataset` and
-    the raw `columns` that they read.
+    An object with the same root goes on where an earlier one stopped.
+
+    Attributes:
+        name: the stream's name, and that of its folder.
+        dataset: the dataset whose raw rows arrive.
+        columns: the raw columns that the stream reads.
+        needs_order: whether snapshots must arrive whole and oldest first.
+        state_partitions: for a stream with small state, how many parts to keep it in. Every batch writes
+            each part, so the cluster's number of shuffle partitions would be far too many.
     """
 
     name: str
     dataset: Dataset
     columns: tuple[str, ...]
+    needs_order = False
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, root: str | None = None, inbox: str | None = None):
         self.spark = spark
         self.root = storage.output_root(spark, root)
         self.folder = f"{self.root}/streams/{self.name}"
+        self.checkpoint = f"{self.folder}/checkpoint"
         self.inbox = inbox or f"{self.folder}/inbox"
 
     @abstractmethod
@@ -46,34 +51,18 @@ class Stream(ABC):
 
     def start(self, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
         """Look for new files at an interval such as `5 minutes`, or without one, work off the inbox and end."""
-        schema = StructType([self.dataset.raw_schema[name] for name in self.columns])
-        arriving = self.spark.readStream.load(
-            self.inbox,
-            "parquet",
-            schema,
-            recursiveFileLookup=True,
-            **({"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}),
-        )
-        writer = self.write(apply_types(arriving, self.dataset))
+        reader = self.spark.readStream.schema(self.dataset.raw_schema)
+        if max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        writer = self.write(apply_types(reader.parquet(self.inbox).select(*self.columns), self.dataset))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        with _shuffle_partitions(self.spark, self.state_partitions):
+            return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, max_files_per_batch: int | None = None) -> None:
         """Process all files that have arrived since the last run, and stop."""
         self.start(max_files_per_batch=max_files_per_batch).awaitTermination()
 
-    def backfill(self, history: RawHistory, deliveries: int = BACKFILL_DELIVERIES) -> DataFrame:
-        """Feed a new stream the history, oldest snapshots first, and return its result.
-
-        The stream stops after each delivery and resumes from its checkpoint for the next.
-        """
-        if storage.exists(self.spark, f"{self.folder}/checkpoint"):
-            raise FileExistsError(f"The stream in {self.folder} has run before. A backfill would repeat rows.")
-        for delivery in snapshot_batches(history.raw(self.dataset), deliveries):
-            delivery.select(*self.columns).write.parquet(self.inbox, mode="append")
-            self.catch_up()
-        return self.result()
-
 
 class BatchLog:
     """An append-only Parquet table with one folder per batch. A finished folder is never written again."""
@@ -106,3 +95,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the setting while a stream starts, which is when the stream takes its own copy of it."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
