@@ -1,7 +1,5 @@
-"""Default dates of the reports. They are fixed, so that a result never depends on the day it is run."""
+"""The default day of the reports. It is fixed, so that a result never depends on when it is computed."""
 
 from datetime import date
 
-# The day on which the history was first loaded, and the day the reports are made for.
-BACKFILL_DAY = date(2025, 4, 1)
 REPORTING_DAY = date(2025, 5, 1)

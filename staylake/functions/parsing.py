@@ -4,6 +4,8 @@ Spark's casts alone are too lenient: they accept `NaN`, `5d`, `0x1p3`, `2025-3-9
 anything. Each parser therefore checks the form of the text first.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +58,12 @@ def parse_badge(text: Column) -> Column:
     return F.when(text.isin("t", "f"), text == "t")
 
 
+def parse_permit_number(licence: Column) -> Column:
+    """The licence without outer spaces or ASCII case. Words such as `Exempt` have no digit and give null."""
+    folded = F.translate(F.trim(licence), string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(licence.rlike("[0-9]"), folded)
+
+
 def parse_names(text: Column) -> Column:
     """The different non-null entries of a JSON array of strings, or null if the text is anything else."""
     names = F.from_json(F.when(text.rlike(_JSON_NAMES), text), "array<string>")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.defaults import REPORTING_DAY
 from staylake.jobs.concurrency import for_each_dataset
-from staylake.operators.cleaning import apply_types, clean, stamp
+from staylake.operators.cleaning import clean, stamp
 from staylake.sources.datasets import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT_KEYS, Dataset
 from staylake.sources.file_layout import needs_no_regrouping
 from staylake.sources.raw_history import RawHistory
@@ -15,19 +15,13 @@ from staylake.sources.warehouse import Warehouse
 
 
 def backfill(
-    history: RawHistory,
-    warehouse: Warehouse,
-    processed_date: date,
-    datasets: Sequence[Dataset] = DATASETS,
-    *,
-    keep_text: bool = False,
+    history: RawHistory, warehouse: Warehouse, processed_date: date, datasets: Sequence[Dataset] = DATASETS
 ) -> None:
-    """Store every snapshot of the history, typed and cleaned. With `keep_text`, free text stays as it came."""
-    prepare = apply_types if keep_text else clean
+    """Store every snapshot of the history, typed and cleaned. Rows are shuffled only if they come mixed up."""
 
     def store(dataset: Dataset) -> None:
         raw = history.raw(dataset)
-        rows = stamp(prepare(raw, dataset), dataset, processed_date)
+        rows = stamp(clean(raw, dataset), dataset, processed_date)
         warehouse.table(dataset.name).overwrite_partitions(rows, clustered=needs_no_regrouping(raw, SNAPSHOT_KEYS))
 
     for_each_dataset(warehouse.spark, datasets, store)

@@ -14,19 +14,22 @@ def _totals_per_listing(rows: DataFrame, dataset: Dataset) -> DataFrame:
     known = dataset.table_columns
     nothing = F.lit(None)
     return rows.groupBy(
-        F.lit(dataset.name).alias("dataset"), *SNAPSHOT_KEYS, F.col(dataset.listing_key).alias("listing_id")
+        F.lit(dataset.name).alias("dataset"),
+        *SNAPSHOT_KEYS,
+        F.col(dataset.listing_key).alias("listing_id"),
     ).agg(
         F.count("*").alias("row_count"),
         F.count(dataset.dated_by).alias("dated_rows"),
         (F.count_if("available") if "available" in known else nothing).cast("bigint").alias("open_rows"),
         (F.sum("price") if "price" in known else nothing).cast("double").alias("price_sum"),
+        (F.min(F.col(PROCESSED_DATE).try_cast("date")) if dataset.stamped else nothing).cast("date").alias("stamp"),
     )
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per dataset and partition: rows, different listings, dated rows, open nights and the sum of prices.
 
-    A figure that does not apply to a dataset is null.
+    `processed_date` is the partition's oldest stamp. A figure that does not apply to a dataset is null.
     """
     per_listing = [_totals_per_listing(warehouse.history(dataset), dataset) for dataset in DATASETS]
     return (
@@ -36,23 +39,11 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
             F.sum("row_count").alias("row_count"),
             F.count("listing_id").alias("listing_count"),
             *(F.sum(name).alias(name) for name in ("dated_rows", "open_rows", "price_sum")),
+            F.min("stamp").cast("string").alias(PROCESSED_DATE),
         )
     )
 
 
-def processing_stamps(warehouse: Warehouse) -> DataFrame:
-    """The oldest `processed_date` in each partition of the datasets that record one."""
-    stamps = [
-        warehouse.history(dataset)
-        .select(F.lit(dataset.name).alias("dataset"), *SNAPSHOT_KEYS, PROCESSED_DATE)
-        .distinct()
-        for dataset in DATASETS
-        if dataset.stamped
-    ]
-    oldest = F.min(PROCESSED_DATE).alias(PROCESSED_DATE)
-    return reduce(DataFrame.union, stamps).groupBy("dataset", *SNAPSHOT_KEYS).agg(oldest)
-
-
 def extra_column_usage(warehouse: Warehouse) -> DataFrame:
     """Per partition, how well each column is filled that deliveries have added to the standard ones."""
     cells = local_table(

@@ -7,15 +7,9 @@ running it twice changes nothing.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from staylake.defaults import BACKFILL_DAY, REPORTING_DAY
-from staylake.jobs.backfill import backfill
 from staylake.jobs.concurrency import for_each_dataset
-from staylake.jobs.inventory import control_totals, processing_stamps
 from staylake.operators.cleaning import clean_again, stamp
-from staylake.sources.datasets import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT_KEYS, Dataset
-from staylake.sources.raw_history import RawHistory
+from staylake.sources.datasets import DATASETS, Dataset
 from staylake.sources.warehouse import Warehouse
 
 
@@ -27,37 +21,3 @@ def retransform(warehouse: Warehouse, processed_date: date, datasets: Sequence[D
         table.rewrite(stamp(clean_again(table.read(), dataset), dataset, processed_date))
 
     for_each_dataset(warehouse.spark, datasets, rewrite)
-
-
-def _stored_then_retransformed(spark: SparkSession, data_dir: str, root: str | None, dataset: Dataset) -> DataFrame:
-    warehouse = Warehouse(spark, root)
-    backfill(RawHistory(spark, data_dir), warehouse, BACKFILL_DAY, [dataset], keep_text=True)
-    retransform(warehouse, REPORTING_DAY, [dataset])
-    return warehouse.history(dataset)
-
-
-def retransform_listings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the listings history with its text untouched, re-run the table and return it, restamped."""
-    return _stored_then_retransformed(spark, data_dir, root, LISTINGS)
-
-
-def retransform_calendar(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the calendar history, re-run the table and return it. Open nights stay open."""
-    return _stored_then_retransformed(spark, data_dir, root, CALENDAR)
-
-
-def retransform_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the review history with its text untouched, re-run the table and return it, without line breaks."""
-    return _stored_then_retransformed(spark, data_dir, root, REVIEWS)
-
-
-def retransform_tables(spark: SparkSession, data_dir: str, root: str | None = None, runs: int = 2) -> DataFrame:
-    """Store the whole history, re-run all tables `runs` times and return their control totals and stamps.
-
-    The totals equal those of the history itself, which shows that the re-run is safe on this data.
-    """
-    warehouse = Warehouse(spark, root)
-    backfill(RawHistory(spark, data_dir), warehouse, BACKFILL_DAY)
-    for _ in range(runs):
-        retransform(warehouse, REPORTING_DAY)
-    return control_totals(warehouse).join(processing_stamps(warehouse), ["dataset", *SNAPSHOT_KEYS], "left")

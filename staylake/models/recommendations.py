@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.operators.joins import look_up
 from staylake.operators.ranking import top_per_group
 from staylake.plans.guests.shared_guests import MOST_LISTINGS_PER_GUEST, count_shared_guests, guest_histories
 from staylake.sources.datasets import REVIEWS
@@ -41,8 +42,7 @@ def recommend(histories: DataFrame, guests: DataFrame, top: int = 10) -> DataFra
         top + MOST_LISTINGS_PER_GUEST,
     )
     offers = (
-        guests.withColumn("listing_id", F.explode("listings"))
-        .join(closest, "listing_id")
+        look_up(guests.withColumn("listing_id", F.explode("listings")), closest, ["listing_id"])
         .where((F.col("rank") <= top + F.size("listings")) & ~F.array_contains("listings", F.col("other_listing_id")))
         .groupBy("reviewer_id", "other_listing_id")
         .agg(F.max("score").alias("score"))

@@ -1,7 +1,8 @@
 """Reduce repeated and conflicting rows to one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,3 +13,18 @@ def least_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     As an aggregate, it shrinks the copies of a key inside each task, and no order of rows can change it.
     """
     return rows.groupBy(*keys).agg(*(F.min(name).alias(name) for name in columns))
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of a stream, in the batch in which the key first arrives.
+
+    On a stream, Spark shuffles all copies of a key to the task that holds its state. Each task therefore
+    thins out its own rows first, so that a flood of copies never meets in one place.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("position", pa.array(range(len(batch)), pa.int32()))
+            yield batch.take(numbered.group_by(keys).aggregate([("position", "min")])["position_min"].to_numpy())
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(keys))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.geo import cartesian, great_circle_m
+from staylake.operators.joins import look_up
 from staylake.operators.ranking import top_per_group
 from staylake.sources.storage import materialise
 
@@ -60,7 +61,7 @@ def nearest_neighbours(
     )
     others = F.slice(F.filter("nearest", lambda found: found["id"] != F.col("id")), 1, count)
     return (
-        located.join(nearest, spot)
+        look_up(located, nearest, spot)
         .select(*within, "id", *carry, F.posexplode(others).alias("neighbour_rank", "neighbour"))
         .withColumn("neighbour_rank", F.col("neighbour_rank") + 1)
     )

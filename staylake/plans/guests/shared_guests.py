@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.operators.joins import look_up
 from staylake.operators.ranking import top_per_group
 from staylake.sources.datasets import REVIEWS
 from staylake.sources.folders import open_market
@@ -49,10 +50,9 @@ def count_shared_guests(histories: DataFrame, at_least: int = 1) -> DataFrame:
         .groupBy("listing_id", "other_listing_id")
         .agg(F.count("*").alias("shared_guests"))
         .where(F.col("shared_guests") >= at_least)
-        .join(guests, "listing_id")
-        .join(guests.toDF("other_listing_id", "other_guests"), "other_listing_id")
     )
     one, other = ("listing_id", "guests"), ("other_listing_id", "other_guests")
+    pairs = look_up(look_up(pairs, guests, ["listing_id"]), guests.toDF(*other), ["other_listing_id"])
     return pairs.select("shared_guests", F.stack(F.lit(2), *one, *other, *other, *one).alias(*one, *other))
 
 

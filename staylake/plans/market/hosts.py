@@ -1,13 +1,13 @@
 """Who runs the listings: concentration, top earners, and the operators behind several accounts."""
 
-import string
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.money import above_zero, exact_sum
+from staylake.functions.parsing import parse_permit_number
 from staylake.operators.collapse import least_values
 from staylake.operators.components import connected_components
+from staylake.operators.joins import look_up
 from staylake.operators.nights import listing_nights
 from staylake.operators.ranking import top_per_group
 from staylake.sources.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
@@ -70,12 +70,6 @@ def rank_hosts_by_revenue(listings: DataFrame, calendar: DataFrame, top: int = 1
     return ranked.select("city", "host_id", "host_rank", "listings", "revenue")
 
 
-def _permit_number(licence: Column) -> Column:
-    """The licence without outer spaces or ASCII case. Words such as `Exempt` have no digit and name nobody."""
-    folded = F.translate(F.trim(licence), string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(licence.rlike("[0-9]"), folded)
-
-
 def group_operators(listings: DataFrame) -> DataFrame:
     """Each host with their network: all hosts reached through shared listings or licences, at any remove.
 
@@ -83,19 +77,19 @@ def group_operators(listings: DataFrame) -> DataFrame:
     of them, and not to each other, so links grow with the hosts and not with their square.
     """
     hosted = listings.where(F.col("host_id").isNotNull()).select("host_id", "id", "license").distinct()
-    claims = materialise(hosted.withColumn("license", _permit_number(F.col("license"))))
+    claims = materialise(hosted.withColumn("license", parse_permit_number(F.col("license"))))
 
     def links_through(column: str) -> DataFrame:
         shared = (
             claims.groupBy(column)
             .agg(F.min("host_id").alias("target"), F.max("host_id").alias("greatest"))
-            .where(F.col("target") < F.col("greatest"))
+            .where(F.col(column).isNotNull() & (F.col("target") < F.col("greatest")))
         )
-        return claims.join(shared, column).select(F.col("host_id").alias("source"), "target")
+        return look_up(claims, shared, [column]).select(F.col("host_id").alias("source"), "target")
 
     components = connected_components(links_through("id").union(links_through("license")))
     members = materialise(
-        claims.join(components.withColumnRenamed("node", "host_id"), "host_id", "left").select(
+        look_up(claims, components.withColumnRenamed("node", "host_id"), ["host_id"], "left").select(
             "host_id", "id", F.coalesce("component", "host_id").alias("component")
         )
     )
@@ -104,7 +98,7 @@ def group_operators(listings: DataFrame) -> DataFrame:
         F.count_distinct("host_id").alias("network_hosts"),
         F.count_distinct("id").alias("network_listings"),
     )
-    return members.select("host_id", "component").distinct().join(networks, "component").drop("component")
+    return look_up(members.select("host_id", "component").distinct(), networks, ["component"]).drop("component")
 
 
 def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

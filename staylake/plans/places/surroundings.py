@@ -7,6 +7,7 @@ from staylake.functions.geo import on_the_globe
 from staylake.functions.parsing import parse_number
 from staylake.operators.collapse import least_values
 from staylake.operators.components import connected_components
+from staylake.operators.joins import look_up
 from staylake.operators.neighbours import nearest_neighbours
 from staylake.sources.datasets import LISTINGS
 from staylake.sources.folders import open_market
@@ -63,11 +64,8 @@ def find_hotspots(listings: DataFrame, cells_per_degree: int = 128, dense_from:
     hotspots = labelled.groupBy("city", "component").agg(
         F.min("node").alias("hotspot_id"), F.count("*").alias("hotspot_cells"), F.sum("size").alias("hotspot_listings")
     )
-    return (
-        placed.join(labelled, cell, "left")
-        .join(hotspots, ["city", "component"], "left")
-        .select("city", "id", "hotspot_id", "hotspot_cells", "hotspot_listings")
-    )
+    cells = look_up(labelled, hotspots, ["city", "component"])
+    return look_up(placed, cells, cell, "left").select("city", "id", "hotspot_id", "hotspot_cells", "hotspot_listings")
 
 
 def nearest_comparables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.operators.nights import pack_nights, unpack_nights
@@ -37,23 +37,32 @@ def assess_snapshots(tables: Mapping[str, DataFrame], least_percent: int = 80) -
 def find_calendar_gaps(calendar: DataFrame) -> DataFrame:
     """Each run of days that is absent between the first and the last night of a listing's calendar.
 
-    Only the days that begin or end a run of nights are unpacked, so a complete calendar costs few rows.
+    Each block of days accounts for the time since the night before it. Only blocks that have fewer nights
+    than that are unpacked, so a complete calendar costs few rows.
     """
     listing = [*SNAPSHOT_KEYS, "listing_id"]
-    days = F.col("days")
-    inner_days = F.shiftleft(days, 1).bitwiseAND(F.shiftright(days, 1))
-    edges = unpack_nights(
+    in_order = Window.partitionBy("listing_id", *SNAPSHOT_KEYS).orderBy("block")
+
+    def last_of(block: str, days: Column) -> Column:
+        return F.when(days != 0, F.date_add(block, F.length(F.bin(days)) - 1))
+
+    last_night = last_of("block", F.col("days"))
+    incomplete = (
         pack_nights(calendar, listing)
-        .repartition(*listing)
-        .withColumns({"present": days, "first_day": F.col("block"), "days": days.bitwiseAND(F.bitwise_not(inner_days))})
+        .withColumn("before_block", F.lag(last_night).over(in_order))
+        .where(~F.datediff(last_night, "before_block").eqNullSafe(F.bit_count("days")))
+        .withColumns({"first_day": F.col("block"), "present": F.col("days")})
     )
-    ends_a_run = F.bit_get("present", F.datediff("calendar_date", "first_day") + 1) == 0
-    next_night = F.lead("calendar_date").over(Window.partitionBy("listing_id", *SNAPSHOT_KEYS).orderBy("calendar_date"))
+    earlier_days = F.expr("present & (shiftleft(1, datediff(calendar_date, first_day)) - 1)")
+    previous_night = F.coalesce(last_of("first_day", earlier_days), "before_block")
     return (
-        edges.withColumn("gap_end", F.date_sub(next_night, 1))
-        .where(ends_a_run)
-        .select(*listing, F.date_add("calendar_date", 1).alias("gap_start"), "gap_end")
-        .withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1)
+        unpack_nights(incomplete)
+        .select(
+            *listing,
+            F.date_add(previous_night, 1).alias("gap_start"),
+            F.date_sub("calendar_date", 1).alias("gap_end"),
+            (F.datediff("calendar_date", previous_night) - 1).alias("missing_days"),
+        )
         .where(F.col("missing_days") > 0)
     )
 

@@ -4,17 +4,18 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from staylake import models, plans
 
 
-def available_reports() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of `(spark, data_dir)` in `staylake.plans` and `staylake.models`."""
+def queries_in(*packages: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of `(spark, data_dir)` in the packages, by name."""
     modules = [
         importlib.import_module(found.name)
-        for package in (plans, models)
+        for package in packages
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     ]
     return {
@@ -25,3 +26,8 @@ def available_reports() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def available_reports() -> dict[str, Callable[..., DataFrame]]:
+    """What `staylake report` can run. A new report needs no registration."""
+    return queries_in(plans, models)

@@ -20,13 +20,18 @@ class StoredFile:
     modified_ms: int
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="staylake-"))
     return context.getCheckpointDir()
@@ -40,11 +45,15 @@ def output_root(spark: SparkSession, root: str | None = None) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them as Parquet in shared storage, where they outlive any executor.
 
-    Unlike a checkpoint, the files tell Spark their true size, so it can plan the next join by it.
+    Unlike a checkpoint, the files tell Spark their true size, so it can plan the next join by it. They lie
+    in a new folder of their own, which is removed when the application ends.
     """
-    folder = output_root(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    new_folder = output_root(spark)
+    rows.write.parquet(new_folder, mode="errorifexists")
+    file_system, location = _locate(spark, new_folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(new_folder)
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:

@@ -74,6 +74,7 @@ control_totals AS (
     SELECT 'reviews', city, snapshot_date, count(*), count(DISTINCT listing_id), count(review_date), NULL, NULL
     FROM reviews GROUP BY city, snapshot_date)
 """
+HISTORY_VIEWS = TYPED_VIEWS.format(source="raw")
 
 
 def expand(sql: str) -> str:
@@ -87,9 +88,12 @@ def expand(sql: str) -> str:
     return sql
 
 
-def specification(query: Callable, views: str = TYPED_VIEWS.format(source="raw")) -> str | None:
+def with_views(sql: str, views: str = HISTORY_VIEWS) -> str:
+    """The SQL as one statement, which defines the views and has its macros written out."""
+    return expand(f"WITH {views.strip()}\nSELECT * FROM (\n{sql})")
+
+
+def specification(query: Callable, views: str = HISTORY_VIEWS) -> str | None:
     """The query's specification as one statement, or None if SQL cannot state its result."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not path.exists():
-        return None
-    return expand(f"WITH {views.strip()}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})")
+    return with_views(path.read_text(encoding="utf-8"), views) if path.exists() else None

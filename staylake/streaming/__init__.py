@@ -1,6 +1,5 @@
 """Continuous jobs that follow a folder of arriving raw rows and survive a stop at any point.
 
 Snapshots carry rows that are years old and may themselves come months late, so no job sets a watermark.
-Small state, such as counts per city and day, lives in Spark's state store. State that grows with the
-listings or reviews lives in Parquet, and is joined to each batch after the batch has been reduced.
+The work of a batch depends on what has arrived, and not on how much history there is.
 """

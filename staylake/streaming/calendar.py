@@ -1,5 +1,7 @@
 """Streams of calendar rows."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +14,7 @@ from staylake.sources.datasets import CALENDAR, SNAPSHOT_KEYS
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.warehouse import PartitionedTable, Warehouse
 from staylake.streaming.replay import replay
-from staylake.streaming.stream import Stream, cached
+from staylake.streaming.stream import Stream, cached, small_state
 
 
 class CalendarIngest(Stream):
@@ -40,10 +42,12 @@ class DailyAvailability(Stream):
     name = "daily_availability"
     dataset = CALENDAR
     columns = ("date", "available", *SNAPSHOT_KEYS)
-    state_partitions = 4
     _KEYS = (*SNAPSHOT_KEYS, "calendar_date")
     _FIGURES = ("total_listings", "available_listings", "pct_available")
 
+    def settings(self) -> Mapping[str, str]:
+        return small_state()
+
     def write(self, rows: DataFrame) -> DataStreamWriter:
         counts = count_availability(rows.where(F.col("calendar_date").isNotNull()), *self._KEYS)
         return counts.writeStream.outputMode("update").foreachBatch(self._update)

@@ -1,19 +1,22 @@
 """Streams that watch listed prices."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staylake.functions.money import above_zero, in_decimals
-from staylake.operators.merge import merge_into, partitions_of
+from staylake.operators.merge import partitions_of
 from staylake.operators.snapshots import latest_snapshot
 from staylake.plans.analyses.prices import summarise_prices
+from staylake.sources import storage
 from staylake.sources.datasets import LISTINGS, SNAPSHOT_KEYS
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.results import ResultStore
 from staylake.sources.warehouse import Warehouse
 from staylake.streaming.replay import replay
-from staylake.streaming.stream import BatchLog, Stream, cached
+from staylake.streaming.stream import Stream, cached, small_state
 
 _LISTING = ["id", "city"]
 
@@ -48,7 +51,8 @@ class PriceAlerts(Stream):
     """Append an alert whenever a listing's price jumps or drops by more than a quarter.
 
     A city's snapshots must arrive whole and in order: move each into the inbox as one file, or as one
-    folder `city=.../snapshot_date=...`.
+    folder `city=.../snapshot_date=...`. As a snapshot touches nearly all listings of its city, the last prices
+    are kept in a table by city and compared in one go, instead of key by key in the state store.
     """
 
     name = "price_alerts"
@@ -60,26 +64,24 @@ class PriceAlerts(Stream):
         return rows.writeStream.foreachBatch(self._alert)
 
     def result(self) -> DataFrame:
-        return self._alerts(self.spark).read()
-
-    def _alerts(self, spark: SparkSession) -> BatchLog:
-        schema = (
-            "city string, id bigint, snapshot_date string, "
-            "previous_snapshot string, previous_price double, price double"
-        )
-        return BatchLog(spark, f"{self.folder}/alerts", schema)
+        return self.spark.read.parquet(f"{self.folder}/alerts").drop("batch")
 
     def _alert(self, batch: DataFrame, batch_id: int) -> None:
         def newest(rows: DataFrame) -> DataFrame:
             last = F.max(F.struct("snapshot_date", "price")).alias("last")
             return rows.groupBy(*_LISTING).agg(last).select(*_LISTING, "last.*")
 
-        remembered = Warehouse(batch.sparkSession, self.root).table("last_prices", ["city"])
+        spark = batch.sparkSession
+        remembered = Warehouse(spark, self.root).table("last_prices", ["city"])
         prices = batch.groupBy(*_LISTING, "snapshot_date").agg(F.min(above_zero("price")).alias("price")).dropna()
         last_known = remembered.read_partitions(partitions_of(batch, remembered)) if batch_id else prices.limit(0)
-        # The alerts come first: a batch that is repeated after the merge finds its alerts already stored.
-        self._alerts(batch.sparkSession).append(batch_id, find_price_jumps(prices, last_known))
-        merge_into(remembered, prices, _LISTING, newest)
+
+        # A batch that is repeated after its prices were remembered keeps the alerts of its first attempt.
+        alerts = f"{self.folder}/alerts/batch={batch_id}"
+        if not storage.exists(spark, f"{alerts}/_complete"):
+            find_price_jumps(prices, last_known).write.parquet(alerts, mode="overwrite")
+            storage.touch(spark, f"{alerts}/_complete")
+        remembered.overwrite_partitions(newest(last_known.unionByName(prices)))
 
 
 class NeighbourhoodPrices(Stream):
@@ -88,9 +90,11 @@ class NeighbourhoodPrices(Stream):
     name = "neighbourhood_prices"
     dataset = LISTINGS
     columns = ("neighbourhood_cleansed", "price", *SNAPSHOT_KEYS)
-    state_partitions = 4
     _RESULT = "live_neighbourhood_prices"
 
+    def settings(self) -> Mapping[str, str]:
+        return small_state()
+
     def write(self, rows: DataFrame) -> DataStreamWriter:
         summaries = summarise_prices(rows, "city", "neighbourhood_cleansed", "snapshot_date")
         return summaries.writeStream.outputMode("complete").foreachBatch(self._publish)

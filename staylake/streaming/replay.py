@@ -10,6 +10,7 @@ from staylake.sources.raw_history import RawHistory
 from staylake.streaming.stream import Stream
 
 _POLL_SECONDS = 0.05
+_ROWS_WORTH_A_TASK = 20_000
 
 
 def replay(kind: type[Stream], history: RawHistory, root: str | None = None, batches: int = 3) -> DataFrame:
@@ -17,26 +18,36 @@ def replay(kind: type[Stream], history: RawHistory, root: str | None = None, bat
 
     The stream is stopped after its first batch and resumed from its checkpoint, so that a job that cannot
     recover fails early. A history of many files is read where it lies. Otherwise, or if the stream needs its
-    snapshots in order, the columns that it reads are delivered to its inbox, oldest snapshots first.
+    snapshots in order, the columns that it reads are delivered to its inbox.
     """
     rows = history.raw(kind.dataset)
-    files = len(rows.inputFiles())
-    in_place = files >= batches and not kind.needs_order
+    in_place = len(rows.inputFiles()) >= batches and not kind.needs_order
     stream = kind(rows.sparkSession, root, history.path(kind.dataset) if in_place else None)
-    if storage.exists(stream.spark, stream.checkpoint):
+    if storage.exists(stream.spark, stream.folder):
         raise FileExistsError(f"The stream in {stream.folder} has run before. A replay would repeat rows.")
 
-    if in_place:
-        files_per_batch = math.ceil(files / batches)
-        _run_first_batch(stream, files_per_batch)
-        stream.catch_up(files_per_batch)
-    else:
+    if kind.needs_order:
         for delivery in snapshot_batches(rows, batches):
             delivery.select(*stream.columns).write.parquet(stream.inbox, mode="append")
             stream.catch_up()
+        return stream.result()
+
+    if not in_place:
+        _deliver_in_files(rows.select(*stream.columns), stream.inbox, batches)
+    files = stream.spark.read.schema(rows.schema).parquet(stream.inbox).inputFiles()
+    files_per_batch = math.ceil(len(files) / batches)
+    _run_first_batch(stream, files_per_batch)
+    stream.catch_up(files_per_batch)
     return stream.result()
 
 
+def _deliver_in_files(rows: DataFrame, inbox: str, batches: int) -> None:
+    """Copy the rows without a shuffle, into enough files for every batch to keep all cores busy."""
+    per_batch = math.ceil(rows.count() / batches)
+    tasks = min(per_batch // _ROWS_WORTH_A_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    rows.write.option("maxRecordsPerFile", math.ceil(per_batch / tasks)).parquet(inbox)
+
+
 def _run_first_batch(stream: Stream, files_per_batch: int) -> None:
     query = stream.start(every="1 day", max_files_per_batch=files_per_batch)
     try:

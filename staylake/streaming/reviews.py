@@ -1,14 +1,18 @@
 """Streams of reviews. Each snapshot repeats all earlier reviews, so both first pick out the unseen ones."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staylake.functions.text import clean_text
+from staylake.operators.collapse import first_sightings
 from staylake.sources.datasets import REVIEWS
 from staylake.sources.raw_history import RawHistory
+from staylake.sources.results import ResultStore
 from staylake.streaming.replay import replay
-from staylake.streaming.stream import BatchLog, Stream
+from staylake.streaming.stream import Stream, large_state
 
 _WEEKS_PER_WINDOW = 4
 
@@ -20,57 +24,49 @@ class NewReviews(Stream):
     dataset = REVIEWS
     columns = ("id", "listing_id", "date", "comments")
 
+    def settings(self) -> Mapping[str, str]:
+        return large_state(self.spark)
+
     def write(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.dropna(subset=["id", "listing_id", "review_date"]).writeStream.foreachBatch(self._emit)
+        key = ["id", "listing_id", "review_date"]
+        unseen = first_sightings(rows.dropna(subset=key), key).withColumn("comments", clean_text(F.col("comments")))
+        return unseen.writeStream.format("parquet").option("path", f"{self.folder}/feed")
 
     def result(self) -> DataFrame:
-        return self._feed(self.spark).read()
-
-    def _feed(self, spark: SparkSession) -> BatchLog:
-        return BatchLog(spark, f"{self.folder}/feed", "id bigint, listing_id bigint, review_date date, comments string")
-
-    def _emit(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["id", "listing_id", "review_date"]
-        feed = self._feed(batch.sparkSession)
-        unseen = (
-            batch.groupBy(*key)
-            .agg(F.max("comments").alias("comments"))
-            .join(feed.read(before=batch_id), key, "left_anti")
-        )
-        feed.append(batch_id, unseen.withColumn("comments", clean_text(F.col("comments"))))
+        schema = "id bigint, listing_id bigint, review_date date, comments string"
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/feed")
 
 
 class ReviewWindows(Stream):
     """Count the different reviews of each city in four-week windows, one starting every Monday.
 
-    Each batch logs what it adds to the windows, so reading the result never touches the reviews.
+    The state counts each review once, in its week. Windows are added up from the weeks when they are saved.
     """
 
     name = "review_windows"
     dataset = REVIEWS
     columns = ("id", "date", "city")
+    _RESULT = "live_review_windows"
+
+    def settings(self) -> Mapping[str, str]:
+        return large_state(self.spark)
 
     def write(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.dropna().writeStream.foreachBatch(self._count)
+        monday = F.date_sub("review_date", F.weekday("review_date")).alias("monday")
+        weeks = first_sightings(rows.dropna(), rows.columns).groupBy("city", monday).count()
+        return weeks.writeStream.outputMode("complete").foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
-        window_end = F.date_add("window_start", 7 * _WEEKS_PER_WINDOW).alias("window_end")
-        additions = self._additions(self.spark).read()
-        return additions.groupBy("city", "window_start", window_end).agg(F.sum("reviews").alias("reviews"))
-
-    def _additions(self, spark: SparkSession) -> BatchLog:
-        return BatchLog(spark, f"{self.folder}/additions", "city string, window_start date, reviews bigint")
-
-    def _count(self, batch: DataFrame, batch_id: int) -> None:
-        seen = BatchLog(batch.sparkSession, f"{self.folder}/seen", "id bigint, review_date date, city string")
-        unseen = seen.append(batch_id, batch.distinct().join(seen.read(before=batch_id), batch.columns, "left_anti"))
-        starts = F.array(*(F.date_sub("monday", 7 * weeks) for weeks in range(_WEEKS_PER_WINDOW)))
-        additions = (
-            unseen.groupBy("city", F.date_sub("review_date", F.weekday("review_date")).alias("monday"))
-            .agg(F.count("*").alias("reviews"))
-            .select("city", F.explode(starts).alias("window_start"), "reviews")
+        return ResultStore(self.spark, self.root).load(self._RESULT)
+
+    def _publish(self, weeks: DataFrame, batch_id: int) -> None:
+        starts = F.array(*(F.date_sub("monday", 7 * earlier) for earlier in range(_WEEKS_PER_WINDOW)))
+        windows = (
+            weeks.withColumn("window_start", F.explode(starts))
+            .groupBy("city", "window_start", F.date_add("window_start", 7 * _WEEKS_PER_WINDOW).alias("window_end"))
+            .agg(F.sum("count").alias("reviews"))
         )
-        self._additions(batch.sparkSession).append(batch_id, additions)
+        ResultStore(weeks.sparkSession, self.root).save(self._RESULT, windows)
 
 
 def stream_new_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,18 +1,19 @@
-"""What all streams share: an inbox, a checkpoint, and output that a repeated batch cannot double."""
+"""What all streams share: an inbox, a checkpoint, and a place for their state."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staylake.operators.cleaning import apply_types
-from staylake.operators.small_tables import local_table
 from staylake.sources import storage
 from staylake.sources.datasets import Dataset
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
 
 class Stream(ABC):
     """A job that reads the Parquet files arriving in `inbox`, and keeps all else below `root`.
@@ -24,15 +25,12 @@ class Stream(ABC):
         dataset: the dataset whose raw rows arrive.
         columns: the raw columns that the stream reads.
         needs_order: whether snapshots must arrive whole and oldest first.
-        state_partitions: for a stream with small state, how many parts to keep it in. Every batch writes
-            each part, so the cluster's number of shuffle partitions would be far too many.
     """
 
     name: str
     dataset: Dataset
     columns: tuple[str, ...]
     needs_order = False
-    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, root: str | None = None, inbox: str | None = None):
         self.spark = spark
@@ -49,6 +47,10 @@ class Stream(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def settings(self) -> Mapping[str, str]:
+        """The settings in which the stream differs from its session."""
+        return {}
+
     def start(self, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
         """Look for new files at an interval such as `5 minutes`, or without one, work off the inbox and end."""
         reader = self.spark.readStream.schema(self.dataset.raw_schema)
@@ -56,7 +58,7 @@ class Stream(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         writer = self.write(apply_types(reader.parquet(self.inbox).select(*self.columns), self.dataset))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _shuffle_partitions(self.spark, self.state_partitions):
+        with _while_starting(self.spark, self.settings()):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, max_files_per_batch: int | None = None) -> None:
@@ -64,28 +66,25 @@ class Stream(ABC):
         self.start(max_files_per_batch=max_files_per_batch).awaitTermination()
 
 
-class BatchLog:
-    """An append-only Parquet table with one folder per batch. A finished folder is never written again."""
+def small_state() -> dict[str, str]:
+    """Settings for state such as totals per city and day. Every batch writes each part of it, so it has few."""
+    return {_STATE_PARTITIONS: "4"}
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
 
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the rows of a batch, unless an earlier attempt has, and return the stored rows."""
-        folder = f"{self._folder}/batch={batch_id}"
-        if not storage.exists(self._spark, f"{folder}/_SUCCESS"):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(folder, mode="overwrite")
-        return self._spark.read.schema(self._schema).parquet(folder)
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the data: it lies on disk, and a batch uploads only its changes.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one."""
-        if before == 0 or not storage.exists(self._spark, self._folder):
-            return local_table(self._spark, [], self._schema)
-        stored = self._spark.read.schema(f"{self._schema}, batch bigint").parquet(self._folder)
-        return (stored if before is None else stored.where(F.col("batch") < before)).drop("batch")
+    It has as many parts as the session has shuffle partitions when the stream first starts, or on a single
+    machine, one per core.
+    """
+    settings = {
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    if storage.is_single_machine(spark):
+        settings[_STATE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 @contextmanager
@@ -98,12 +97,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Change the setting while a stream starts, which is when the stream takes its own copy of it."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count or before)
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings while a stream starts, which is when the stream takes its own copy."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
