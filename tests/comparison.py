@@ -4,10 +4,13 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from staylake.specs import with_views
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with each Parquet file of the folder as a view."""
@@ -42,3 +45,14 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
             f"{name} differs in {wrong.size} rows, first in\n"
             f"{actual.slice(wrong[0], 1).to_pylist()}\n{expected.slice(wrong[0], 1).to_pylist()}"
         )
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples. Nulls come first."""
+    rows = map(tuple, result.select(*columns or result.columns).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def run_on_typed_views(sql: str, data_dir: str) -> pd.DataFrame:
+    """Run SQL in DuckDB over the views that the specifications use, for results that need more than SQL."""
+    return run_sql(with_views(sql), data_dir).to_pandas()
