@@ -1,0 +1,70 @@
+"""Fit topics to the counts of word pairs: the biterm topic model of Yan, Guo, Lan and Cheng (2013).
+
+The counts are all that the model needs to know about a corpus, as the covariances are for a regression, and
+their size depends on the vocabulary alone. A fit is a matrix with the joint probability of each word (row) and
+each topic (column).
+"""
+
+from itertools import combinations
+
+import numpy as np
+
+_ITERATIONS = 30
+
+
+def fit_topics(counts: np.ndarray, topics: int) -> np.ndarray:
+    """Up to `topics` topics for a symmetric matrix of pair counts, largest first.
+
+    A direct fit tends to spend topics on rare phrases and to lump large subjects together. Twice as many are
+    therefore fitted first, and those that are least worth telling apart are merged.
+    """
+    if not counts.any():
+        return counts[:, :0]
+    joint = _refined(counts, _first_guess(counts, 2 * topics))
+    while joint.shape[1] > topics:
+        joint = _with_closest_merged(joint)
+    joint = _refined(counts, joint)
+    return joint[:, np.argsort(-joint.sum(axis=0), kind="stable")]
+
+
+def shares(weights: np.ndarray, axis: int) -> np.ndarray:
+    """The weights scaled to add up to 1 along the axis, or left at 0."""
+    totals = weights.sum(axis=axis, keepdims=True)
+    return weights / np.where(totals > 0, totals, 1)
+
+
+def _first_guess(counts: np.ndarray, topics: int) -> np.ndarray:
+    """Each topic starts as the company of the word whose pairs the earlier topics explain least."""
+    company = shares(counts, axis=1)
+    unexplained, guesses = counts.sum(axis=1), []
+    while len(guesses) < topics and unexplained.max() >= 1:
+        seed = company[unexplained.argmax()]
+        guesses.append((seed + seed @ company) / 2)
+        overlap = np.sqrt(company) @ np.sqrt(guesses[-1])
+        unexplained = unexplained * (1 - overlap) ** 2
+    return np.stack(guesses, axis=1) + 1e-6
+
+
+def _refined(counts: np.ndarray, joint: np.ndarray) -> np.ndarray:
+    """Expectation maximisation: share each pair among the topics by how likely they make it, and count again."""
+    observed = counts / counts.sum()
+    for _ in range(_ITERATIONS):
+        within_topic = shares(joint, axis=0)
+        expected = np.maximum(joint @ within_topic.T, 1e-300)
+        joint = joint * ((observed / expected) @ within_topic)
+    return joint
+
+
+def _with_closest_merged(joint: np.ndarray) -> np.ndarray:
+    """Merge the two topics whose union loses the least likelihood."""
+
+    def entropy(topic: np.ndarray) -> float:
+        used = topic[topic > 0]
+        return -used @ np.log(used / used.sum())
+
+    def loss(pair: tuple[int, int]) -> float:
+        one, other = joint.T[list(pair)]
+        return entropy(one + other) - entropy(one) - entropy(other)
+
+    closest = list(min(combinations(range(joint.shape[1]), 2), key=loss))
+    return np.column_stack([np.delete(joint, closest, axis=1), joint[:, closest].sum(axis=1)])

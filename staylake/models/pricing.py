@@ -44,8 +44,9 @@ def predict_prices(listings: DataFrame, most_traits: int = 1_000, penalty: float
     for predicting, so that placeholder prices do little harm. Without any price to learn from, it is 1.
     """
     measures = [*(log_scale(name, 50) for name in _SIZES), within("review_scores_rating", 0, 5) - 4.5]
+    columns = ["price", "amenities", "review_scores_rating", *_SIZES, *_LABELS]
     homes = materialise(
-        least_values(listings, ["id", "city"], ["price", "amenities", "review_scores_rating", *_SIZES, *_LABELS]).select(
+        least_values(listings, ["id", "city"], columns).select(
             "city",
             "id",
             "price",

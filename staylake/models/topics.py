@@ -1,16 +1,18 @@
 """What reviews talk about, and in which tone.
 
 A review touches several subjects and a sentence mostly one, so topics are found among sentences. These are
-too short for LDA, which needs words to recur within a text. The biterm topic model (Yan, Guo, Lan and Cheng,
-2013) instead explains how often two words stand close together in the whole corpus. Spark counts those pairs
-and labels every sentence. The fit in between sees only the table of counts, whose size the vocabulary fixes.
+too short for LDA, which needs words to recur within a text. Topics are instead fitted to how often two words
+stand close together in all reviews. Spark counts those pairs in one pass, and labels every sentence in another.
 """
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylake.models import biterm
 from staylake.models.tone import COMPLAINT, PRAISE, sentence_tone
 from staylake.operators.small_tables import local_table
 from staylake.sources.datasets import REVIEWS
@@ -49,23 +51,20 @@ def split_sentences(reviews: DataFrame) -> DataFrame:
 def learn_topics(sentences: DataFrame, topics: int, vocabulary_size: int) -> tuple[list[str], np.ndarray]:
     """The vocabulary, and the joint probability of each of its words (rows) with each topic (columns)."""
     vocabulary = _choose_vocabulary(sentences, vocabulary_size)
-    position = {word: index for index, word in enumerate(vocabulary)}
+    numbered = local_table(sentences.sparkSession, list(enumerate(vocabulary)), "number int, word string")
     # At most one row per two words of the vocabulary, whatever the number of reviews.
     pairs = (
         sentences.select("sentences", "words", F.posexplode("words").alias("index", "first"))
         .withColumn("second", F.explode(F.slice("words", F.col("index") + 2, _PAIR_SPAN)))
-        .join(_as_table(sentences.sparkSession, vocabulary, "first"), "first")
-        .join(_as_table(sentences.sparkSession, vocabulary, "second"), "second")
-        .groupBy("first", "second")
+        .join(numbered.toDF("row", "first"), "first")
+        .join(numbered.toDF("column", "second"), "second")
+        .groupBy("row", "column")
         .agg(F.sum("sentences").alias("count"))
         .toArrow()
-        .to_pandas()
     )
     counts = np.zeros((len(vocabulary), len(vocabulary)))
-    if pairs.empty:
-        return vocabulary, counts[:, :0]
-    counts[pairs["first"].map(position), pairs["second"].map(position)] = pairs["count"]
-    return vocabulary, _fit_biterm_model(counts + counts.T, topics)
+    counts[pairs["row"].to_numpy(), pairs["column"].to_numpy()] = pairs["count"].to_numpy()
+    return vocabulary, biterm.fit_topics(counts + counts.T, topics)
 
 
 def summarise_topics(reviews: DataFrame, topics: int = 8, vocabulary_size: int = 1_000) -> DataFrame:
@@ -76,23 +75,14 @@ def summarise_topics(reviews: DataFrame, topics: int = 8, vocabulary_size: int =
     """
     sentences = materialise(split_sentences(reviews)).where(F.size("words") > 0)
     vocabulary, joint = learn_topics(sentences, topics, vocabulary_size)
-    spark, numbers = reviews.sparkSession, range(1, joint.shape[1] + 1)
-
-    leanings = [(word, (row / row.sum()).tolist()) for word, row in zip(vocabulary, joint, strict=True) if row.any()]
-    votes = F.array(F.lit(0.0), *(F.sum(F.element_at("leaning", topic)) for topic in numbers))
-    labelled = (
-        sentences.select("city", "tone", "sentences", F.md5(F.to_json("words")).alias("key"), F.explode("words").alias("word"))
-        .join(local_table(spark, leanings, "word string, leaning array<double>"), "word", "left")
-        .groupBy("key", "city", "tone", "sentences")
-        .agg((F.array_position(votes, F.array_max(votes)) - 1).cast("int").alias("topic"))
-    )
     descriptions = local_table(
-        spark,
-        [(topic, *_describe(vocabulary, joint[:, topic - 1])) for topic in numbers],
+        reviews.sparkSession,
+        [(topic, *_describe(vocabulary, weights)) for topic, weights in enumerate(joint.T, start=1)],
         "topic int, subject_words string, praise_words string, complaint_words string",
     )
     return (
-        labelled.groupBy("city", "topic")
+        sentences.withColumn("topic", _likeliest_topic(F.col("words"), vocabulary, joint))
+        .groupBy("city", "topic")
         .agg(
             F.sum("sentences").alias("sentences"),
             _share_with_tone(1).alias("praise_share"),
@@ -109,12 +99,22 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_topics(open_market(spark, data_dir).history(REVIEWS))
 
 
-def _share_with_tone(tone: int) -> Column:
-    return F.sum(F.when(F.col("tone") == tone, F.col("sentences")).otherwise(0)) / F.sum("sentences")
+def _likeliest_topic(words: Column, vocabulary: list[str], joint: np.ndarray) -> Column:
+    """Each known word shares one vote among the topics. Topic 0 gets none, and wins only if no other does."""
+    leaning = np.pad(biterm.shares(joint, axis=1), ((0, 1), (1, 0)))
 
+    @F.arrow_udf("int")
+    def vote(sentences: pa.Array) -> pa.Array:
+        rows = pc.index_in(pc.list_flatten(sentences), pa.array(vocabulary, pa.string())).fill_null(len(vocabulary))
+        votes = np.zeros((len(sentences), leaning.shape[1]))
+        np.add.at(votes, pc.list_parent_indices(sentences).to_numpy(), leaning[rows.to_numpy()])
+        return pa.array(votes.argmax(axis=1), pa.int32())
 
-def _as_table(spark: SparkSession, words: list[str], name: str) -> DataFrame:
-    return local_table(spark, [(word,) for word in words], f"{name} string")
+    return vote(words)
+
+
+def _share_with_tone(tone: int) -> Column:
+    return F.sum(F.when(F.col("tone") == tone, F.col("sentences")).otherwise(0)) / F.sum("sentences")
 
 
 def _choose_vocabulary(sentences: DataFrame, size: int) -> list[str]:
@@ -130,21 +130,6 @@ def _choose_vocabulary(sentences: DataFrame, size: int) -> list[str]:
     return [row.word for row in commonest.take(size)]
 
 
-def _fit_biterm_model(counts: np.ndarray, topics: int, iterations: int = 40) -> np.ndarray:
-    """Expectation maximisation. Each topic starts around the word whose pairs the earlier ones explain least."""
-    company = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    unexplained, starts = counts.sum(axis=1), []
-    while len(starts) < topics and unexplained.max() >= 1:
-        seed = company[unexplained.argmax()]
-        starts.append((seed + seed @ company) / 2)
-        unexplained = unexplained * (1 - np.sqrt(company) @ np.sqrt(starts[-1])) ** 2
-    joint = np.stack(starts, axis=1) + 1e-6
-    for _ in range(iterations):
-        per_topic = joint / joint.sum(axis=0)
-        joint = joint * ((counts / np.maximum(joint @ per_topic.T, 1e-300)) @ per_topic) / counts.sum()
-    return joint[:, np.argsort(-joint.sum(axis=0), kind="stable")]
-
-
 def _describe(vocabulary: list[str], weights: np.ndarray) -> tuple[str, str, str]:
     """A topic's likeliest neutral words, words of praise and words of complaint."""
     likely = [vocabulary[index] for index in np.argsort(-weights, kind="stable") if weights[index] > weights.max() / 50]

@@ -5,6 +5,7 @@ unknown columns pass through.
 """
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,15 @@ _STORED_TYPES = {
 }
 
 
-def _typed(column: Column, current_type: str, kind: Kind) -> Column:
+# Building these expressions takes hundreds of calls into the JVM, and they belong to no session or table.
+@cache
+def _cleaned_text(name: str) -> Column:
+    return clean_text(F.col(name))
+
+
+@cache
+def _typed(name: str, current_type: str, kind: Kind) -> Column:
+    column = F.col(name)
     if current_type != _STORED_TYPES[kind]:
         return PARSERS[kind](column.cast("string"))
     # A typed value never goes through text again: `true` is not `t`, and would turn every night booked.
@@ -45,7 +54,7 @@ def apply_types(rows: DataFrame, dataset: Dataset) -> DataFrame:
     kinds = dataset.stored_columns
     return renamed.withColumns(
         {
-            name: _typed(F.col(name), current_type, kinds[name])
+            name: _typed(name, current_type, kinds[name])
             for name, current_type in renamed.dtypes
             if kinds.get(name) in PARSERS
         }
@@ -55,7 +64,7 @@ def apply_types(rows: DataFrame, dataset: Dataset) -> DataFrame:
 def clean(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The cleaning of newly delivered rows: types, and free text without links, line breaks and quotes."""
     free_text = [name for name in rows.columns if dataset.columns.get(name) is Kind.FREE_TEXT]
-    return apply_types(rows, dataset).withColumns({name: clean_text(F.col(name)) for name in free_text})
+    return apply_types(rows, dataset).withColumns({name: _cleaned_text(name) for name in free_text})
 
 
 def clean_again(rows: DataFrame, dataset: Dataset) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from staylake.sources.storage import materialise
 
+_ENDS = ("source", "target")
+
 
 def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each `node` that has an edge to another, with one node of its component as `component`.
@@ -45,21 +47,26 @@ def _simplified(edges: DataFrame, within: Sequence[str]) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, within: list[str], seed: int) -> DataFrame:
+    def least_connected(source: np.ndarray, target: np.ndarray, count: int) -> np.ndarray:
+        """Union-find on whole arrays: hook the greater root of each edge to the lesser, then shorten all paths."""
+        root = np.arange(count)
+        while (root[source] != root[target]).any():
+            np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
+            while (root[root] != root).any():
+                root = root[root]
+        return root
+
     def offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Offer each node the first-ranked node that the edges of its batch connect it to."""
+        names = ["rank", *within, "node"]
         for batch in batches:
-            names = ["rank", *within, "node"]
-            ends = pd.concat(batch[[f"{end}_rank", *within, end]].set_axis(names, axis=1) for end in ("source", "target"))
-            source, target = ends.groupby(names).ngroup().to_numpy().reshape(2, -1)
+            ends = pd.concat(batch[[f"{end}_rank", *within, end]].set_axis(names, axis=1) for end in _ENDS)
             nodes = ends.drop_duplicates().sort_values(names)
-            root = np.arange(len(nodes))
-            while (root[source] != root[target]).any():
-                np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
-                while (root[root] != root).any():
-                    root = root[root]
-            yield nodes.assign(offer=nodes["node"].to_numpy()[root], rank=nodes["rank"].to_numpy()[root])
-
-    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
+            source, target = ends.groupby(names).ngroup().to_numpy().reshape(2, -1)
+            first = least_connected(source, target, len(nodes))
+            yield nodes.assign(offer=nodes["node"].to_numpy()[first], rank=nodes["rank"].to_numpy()[first])
+
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in _ENDS})
     offers = ranked.select("source_rank", *within, "source", "target").toDF("rank", *within, "node", "offer")
     return (
         ranked.mapInPandas(offer_leaders, offers.schema)
@@ -69,7 +76,7 @@ def _choose_leaders(edges: DataFrame, within: list[str], seed: int) -> DataFrame
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame, within: Sequence[str]) -> DataFrame:
-    for end in ("source", "target"):
+    for end in _ENDS:
         led = edges.join(leaders.withColumnRenamed("node", end), [*within, end])
         edges = led.drop(end).withColumnRenamed("leader", end)
     return edges

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from staylake.sources.warehouse import PartitionedTable
 
 
-def partitions_of(rows: DataFrame, table: PartitionedTable) -> set[str]:
-    """The values that the rows have in the table's first partition column. Each names a catalog entry."""
-    return {name for (name,) in rows.select(table.partition_by[0]).distinct().collect()}
+def partitions_of(rows: DataFrame, table: PartitionedTable) -> set[tuple[str, ...]]:
+    """The partitions of the table that the rows fall into. Each is one entry of Spark's catalog."""
+    found = map(tuple, rows.select(*table.partition_by).distinct().collect())
+    return {values for values in found if None not in values}
 
 
 def merge_into(
@@ -21,7 +22,7 @@ def merge_into(
     *,
     clustered: bool = False,
 ) -> None:
-    """Insert the new keys of `changes` into a table with one partition column, and update the known ones.
+    """Insert the new keys of `changes` into a table, and update the known ones.
 
     `combine` reduces rows of the table's shape to one per key. If its result depends neither on the order
     nor on repeats of its rows, batches may come in any order and a failed one is simply merged again.
@@ -29,26 +30,30 @@ def merge_into(
     """
     if not table.exists():
         table.overwrite_partitions(combine(changes), clustered=clustered)
-        return
+    elif set(table.partition_by) <= set(keys):
+        stored = table.read_partitions(partitions_of(changes, table))
+        table.overwrite_partitions(combine(stored.unionByName(changes)), clustered=clustered)
+    else:
+        _merge_moving_keys(table, changes, keys, combine, clustered)
 
-    (partition,) = table.partition_by
-    concerned = changes.select(partition)
-    keys_can_move = partition not in keys
-    if keys_can_move:
-        holders = table.read().join(changes.select(*keys).distinct(), list(keys), "left_semi")
-        concerned = concerned.union(holders.select(partition))
-    names = partitions_of(concerned, table)
-    if not names:
-        return
 
-    merged = combine(table.read_partitions(names).unionByName(changes))
-    if not keys_can_move:
-        table.overwrite_partitions(merged, clustered=clustered)
+def _merge_moving_keys(
+    table: PartitionedTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    clustered: bool,
+) -> None:
+    """Where a key can change its partition, also rewrite the one that it leaves, which may end up empty."""
+    holders = table.read().join(changes.select(*keys).distinct(), list(keys), "left_semi")
+    concerned = partitions_of(changes.unionByName(holders), table)
+    if not concerned:
         return
-    written = Observation()
-    table.overwrite_partitions(merged.observe(written, F.collect_set(partition).alias("names")), clustered=clustered)
-    for deserted in names - set(written.get["names"]):
-        table.overwrite_with_nothing([deserted])
+    merged, written = combine(table.read_partitions(concerned).unionByName(changes)), Observation()
+    partitions = F.collect_set(F.struct(*table.partition_by)).alias("partitions")
+    table.overwrite_partitions(merged.observe(written, partitions), clustered=clustered)
+    for deserted in concerned - set(map(tuple, written.get["partitions"])):
+        table.overwrite_with_nothing(deserted)
 
 
 def snapshot_batches(rows: DataFrame, count: int) -> list[DataFrame]:

@@ -1,16 +1,16 @@
 """Reduce calendar rows to one per night, without shuffling them one by one.
 
 Nights rarely repeat, so grouping by night would shuffle about as many rows as it reads. Rows are instead
-aggregated into blocks of consecutive days, with one array per value and a bit mask of the days present.
-Shuffles, joins and windows then handle a sixteenth of the rows, repeats still shrink inside each task, and
-the blocks are unpacked last.
+aggregated into blocks of consecutive days: flags become bit masks, and other values arrays. Shuffles, joins
+and windows then handle a sixteenth of the rows, repeats still shrink inside each task, and the blocks are
+unpacked last.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from staylake.operators.snapshots import snapshot_sequence
 from staylake.sources.datasets import SNAPSHOT_KEYS
@@ -24,43 +24,43 @@ def is_booked() -> Column:
 
 
 def pack_nights(calendar: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
-    """One row per key and block of days. Undated rows are dropped.
+    """One row per key and block of days, with each day's least non-null `values`. Undated rows are dropped.
 
-    `block` is the block's first day, and bit n of `days` says whether its nth day has rows. Each keyword
-    becomes an array with the least non-null value of each day.
+    `block` is the block's first day, and bit n of `days` says whether its nth day has rows. A flag becomes two
+    such masks, of the days on which it is `known` and on which it is `unset`. Other values become arrays.
     """
     offset = F.pmod(F.unix_date("calendar_date"), DAYS_PER_BLOCK)
-
-    def least_per_day(name: str) -> Column:
-        slots = (f"min({name}) FILTER (WHERE day_offset = {day})" for day in range(DAYS_PER_BLOCK))
-        return F.expr(f"array({', '.join(slots)})").alias(name)
-
-    return (
-        calendar.withColumns({**values, "block": F.date_sub("calendar_date", offset), "day_offset": offset})
-        .groupBy(*keys, "block")
-        .agg(F.expr("bit_or(shiftleft(1, day_offset))").alias("days"), *map(least_per_day, values))
-        .where(F.col("days").isNotNull())
-    )
+    rows = calendar.withColumns({**values, "block": F.date_sub("calendar_date", offset), "day_offset": offset})
+    types = dict(rows.dtypes)
+    packed = [(_as_masks if types[name] == "boolean" else _as_array)(name).alias(name) for name in values]
+    return rows.groupBy(*keys, "block").agg(_days_with("true").alias("days"), *packed).where(F.col("days") != 0)
 
 
 def unpack_nights(blocks: DataFrame) -> DataFrame:
-    """One row per day in `days`, with its `calendar_date` and its entry of every array. Other columns stay."""
+    """One row per day in `days`, with its `calendar_date` and its own of every packed value."""
     offset = F.col("day_offset")
-    entries = {field.name: F.col(field.name)[offset] for field in blocks.schema if isinstance(field.dataType, ArrayType)}
+
+    def of_the_day(field: StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, StructType):
+            return F.when(F.bit_get(value["known"], offset) == 1, F.bit_get(value["unset"], offset) == 0)
+        return value[offset] if isinstance(field.dataType, ArrayType) else value
+
+    values = [of_the_day(field).alias(field.name) for field in blocks.drop("block", "days").schema]
     return (
         blocks.withColumn("day_offset", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_BLOCK - 1))))
         .where(F.bit_get("days", offset) == 1)
-        .withColumns({**entries, "calendar_date": F.date_add("block", offset)})
-        .drop("block", "days", "day_offset")
+        .select(*values, F.date_add("block", offset).alias("calendar_date"))
     )
 
 
 def listing_nights(calendar: DataFrame, **values: Column) -> DataFrame:
-    """The nights of one snapshot per city, with `booked` and the least of each value.
+    """The nights of one snapshot per city, with `booked` and the least of each value."""
+    return unpack_nights(pack_nights(calendar, ("city", "listing_id"), booked=is_booked(), **values))
 
-    All nights of a listing lie in one partition, at one row per day, so grouping them or running a window
-    over them needs no further shuffle.
-    """
+
+def nights_by_listing(calendar: DataFrame, **values: Column) -> DataFrame:
+    """The same as `listing_nights`, with each listing in one partition, so that windows need no shuffle."""
     listing = ("city", "listing_id")
     return unpack_nights(pack_nights(calendar, listing, booked=is_booked(), **values).repartition(*listing))
 
@@ -75,3 +75,16 @@ def pack_with_outcome(calendar: DataFrame, **values: Column) -> DataFrame:
         .repartition("city", "listing_id")
         .withColumn("booked_next", F.when(shown_next, F.lead("booked").over(by_date)))
     )
+
+
+def _days_with(condition: str) -> Column:
+    return F.expr(f"bit_or(if({condition}, shiftleft(1, day_offset), 0))")
+
+
+def _as_masks(flag: str) -> Column:
+    return F.struct(_days_with(f"{flag} IS NOT NULL").alias("known"), _days_with(f"NOT {flag}").alias("unset"))
+
+
+def _as_array(name: str) -> Column:
+    slots = (f"min({name}) FILTER (WHERE day_offset = {day})" for day in range(DAYS_PER_BLOCK))
+    return F.expr(f"array({', '.join(slots)})")

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,22 +17,24 @@ def fit_per_group(
     form is solved in that one row. Features are not scaled, and the intercept is not penalised. No input
     may be null.
 
-    Returns the keys, `training_rows`, `intercept`, and each feature's coefficient under its name. Without a
-    penalty, a constant feature leaves the group's coefficients null.
+    Returns the keys, `training_rows`, `intercept`, and each feature's coefficient under its name. They are
+    null for a group whose values are so large that their squares overflow.
     """
     size = F.count("*")
 
     def scatter(first: str, second: str) -> Column:
         return F.covar_pop(*sorted((first, second))) * size + (penalty if first == second else 0.0)
 
-    system = rows.groupBy(*keys).agg(
-        size.alias("training_rows"),
-        F.struct(*(F.avg(name).alias(name) for name in (*features, target))).alias("means"),
-        F.array(*(F.array(*(scatter(row, name) for name in (*features, target))) for row in features)).alias(
-            "equations"
-        ),
+    equations = F.array(*(F.array(*(scatter(row, name) for name in (*features, target))) for row in features))
+    solved = (
+        rows.groupBy(*keys)
+        .agg(
+            size.alias("training_rows"),
+            F.struct(*(F.avg(name).alias(name) for name in (*features, target))).alias("means"),
+            equations.alias("equations"),
+        )
+        .withColumn("solution", _solve(F.col("equations")))
     )
-    solved = system.withColumn("solution", _solve(F.col("equations"), len(features)))
     coefficients = {name: F.col("solution")[index] for index, name in enumerate(features)}
     intercept = F.col("means")[target] - sum(F.col("means")[name] * coefficients[name] for name in features)
     return solved.select(
@@ -41,18 +45,19 @@ def fit_per_group(
     )
 
 
-def _solve(equations: Column, unknowns: int) -> Column:
-    """Gauss-Jordan elimination. A covariance matrix is positive definite, so no rows need swapping."""
+def _solve(equations: Column) -> Column:
+    """Solve linear equations, each an array of its factors and then its right-hand side."""
 
-    def eliminate(matrix: Column, pivot: Column) -> Column:
-        def reduced(row: Column, index: Column) -> Column:
-            def entry(own: Column, of_pivot: Column) -> Column:
-                scaled = F.try_divide(of_pivot, matrix[pivot][pivot])
-                return F.when(index == pivot, scaled).otherwise(own - row[pivot] * scaled)
+    def solve_one(system: np.ndarray) -> np.ndarray | None:
+        system = np.stack(system)
+        if not np.isfinite(system).all():
+            return None
+        # With a diagonal of ones, a single huge feature cannot drown the others in rounding errors.
+        scale = np.sqrt(np.where(system.diagonal() > 0, system.diagonal(), 1))
+        return np.linalg.lstsq(system[:, :-1] / np.outer(scale, scale), system[:, -1] / scale, rcond=None)[0] / scale
 
-            return F.zip_with(row, matrix[pivot], entry)
+    @F.pandas_udf("array<double>")
+    def solve_each(systems: pd.Series) -> pd.Series:
+        return systems.map(solve_one)
 
-        return F.transform(matrix, reduced)
-
-    diagonal = F.aggregate(F.sequence(F.lit(0), F.lit(unknowns - 1)), equations, eliminate)
-    return F.transform(diagonal, lambda row: row[unknowns])
+    return solve_each(equations)

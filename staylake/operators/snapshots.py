@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake.functions.predicates import is_one_of
 from staylake.operators.small_tables import broadcast_if_small
 from staylake.sources.datasets import SNAPSHOT_KEYS
 
@@ -26,12 +27,7 @@ def snapshot_filter(
             keys = keys.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date"))
         return lambda rows: rows.join(keys, list(SNAPSHOT_KEYS), "left_semi").select(*rows.columns)
 
-    chosen = dict(listed).items() if newest_only else listed
-    wanted = (
-        F.col("city").isin(sorted({city for city, _ in chosen}))
-        & F.col("snapshot_date").isin(sorted({day for _, day in chosen}))
-        & F.concat_ws("/", *SNAPSHOT_KEYS).isin([f"{city}/{day}" for city, day in chosen])
-    )
+    wanted = is_one_of(SNAPSHOT_KEYS, dict(listed).items() if newest_only else listed)
     return lambda rows: rows.where(wanted)
 
 

@@ -18,12 +18,17 @@ from staylake.sources.raw_history import RawHistory
 from staylake.sources.warehouse import PartitionedTable, Warehouse
 
 BACKFILL_BATCHES = 3
+NIGHT_PARTITIONS = ("city", "stay_year")
 
 
 def _day_number(snapshot: str) -> Column:
     return F.unix_date(F.col(snapshot).cast("date"))
 
 
+def _with_stay_year(rows: DataFrame, day: str) -> DataFrame:
+    return rows.withColumn("stay_year", F.year(day).cast("string"))
+
+
 def _ascending_nulls_last(*values: Column) -> Column:
     """A struct that orders rows by the values in turn, with nulls last."""
     return F.struct(*(part for value in values for part in (value.isNull(), value)))
@@ -54,7 +59,8 @@ def merge_listing_batch(table: PartitionedTable, listings: DataFrame) -> None:
 def read_master_listings(table: PartitionedTable) -> DataFrame:
     """The merged listings. One is `active` if it appears in the newest snapshot of its city."""
     stored = table.read()
-    newest = stored.select("city", "last_snapshot").distinct().groupBy("city").agg(F.max("last_snapshot").alias("newest"))
+    snapshots = stored.select("city", "last_snapshot").distinct()
+    newest = snapshots.groupBy("city").agg(F.max("last_snapshot").alias("newest"))
     return stored.join(broadcast_if_small(newest), "city").select(
         "city",
         "id",
@@ -102,22 +108,24 @@ def merge_review_batch(table: PartitionedTable, raw_reviews: DataFrame) -> None:
 
 
 def merge_calendar_batch(table: PartitionedTable, calendar: DataFrame) -> None:
-    """Merge a typed calendar into a table, partitioned by city, with one row per listing and dated night.
+    """Merge a typed calendar into a table with one row per listing and dated night.
 
-    Within the newest snapshot that shows a night, open beats booked and the least price wins.
+    Within the newest snapshot that shows a night, open beats booked and the least price wins. The table is
+    partitioned by `NIGHT_PARTITIONS`, so a batch leaves the years before its snapshots alone.
     """
-    key = ["city", "listing_id", "calendar_date"]
+    key = [*NIGHT_PARTITIONS, "listing_id", "calendar_date"]
     newest_first = Window.partitionBy("listing_id", "block", "city").orderBy(F.desc("last_snapshot"))
 
     def combine(rows: DataFrame) -> DataFrame:
         blocks = pack_nights(rows, ["city", "listing_id", "last_snapshot"], booked=is_booked(), price=F.col("price"))
         shown_later = F.zeroifnull(F.bit_or("days").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)))
         winning = blocks.withColumn("days", F.col("days").bitwiseAND(F.bitwise_not(shown_later)))
-        nights = unpack_nights(regroup(winning.where(F.col("days") != 0), table.partition_by))
+        by_year = regroup(_with_stay_year(winning.where(F.col("days") != 0), "block"), NIGHT_PARTITIONS)
+        nights = _with_stay_year(unpack_nights(by_year), "calendar_date")
         return nights.select(*key, (~F.col("booked")).alias("available"), "price", "last_snapshot")
 
-    changes = calendar.select(*key, "available", "price", F.col("snapshot_date").alias("last_snapshot"))
-    merge_into(table, changes, key, combine, clustered=True)
+    changes = _with_stay_year(calendar, "calendar_date").withColumnRenamed("snapshot_date", "last_snapshot")
+    merge_into(table, changes.select(*key, "available", "price", "last_snapshot"), key, combine, clustered=True)
 
 
 def upsert_current_listings(
@@ -146,7 +154,7 @@ def merge_calendar_nights(
     spark: SparkSession, data_dir: str, root: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """Merge the overlapping calendars into a table with the last known state of every listing night."""
-    table = Warehouse(spark, root).table("merged_nights", ["city"])
+    table = Warehouse(spark, root).table("merged_nights", NIGHT_PARTITIONS)
     for batch in snapshot_batches(open_market(spark, data_dir).history(CALENDAR), batches):
         merge_calendar_batch(table, batch)
     return table.read().select("city", "listing_id", "calendar_date", "available", "price", "last_snapshot")

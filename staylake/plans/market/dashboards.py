@@ -1,7 +1,6 @@
 """Summary tables for dashboards. The calendar is reduced per listing before it meets the listings."""
 
 from datetime import date, timedelta
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,8 @@ from staylake.sources.folders import open_market
 from staylake.sources.results import ResultStore
 from staylake.sources.storage import materialise
 
-_CUBE_DIMENSIONS = ("city", "room_type", "host_is_superhost")
+# Each dimension, with what it adds to the level of a cell that leaves it out.
+_CUBE_DIMENSIONS = {"city": 4, "room_type": 2, "host_is_superhost": 1}
 
 
 def score_neighbourhoods(listings: DataFrame, calendar: DataFrame, reviews: DataFrame, since: date) -> DataFrame:
@@ -94,22 +94,35 @@ def build_market_cube(listings: DataFrame) -> DataFrame:
 
     `rollup_level` adds 4 where the city is left out, 2 for the room type and 1 for the badge. It tells
     totals from null values.
+
+    `cube` with two distinct counts would make 24 rows of each before its shuffle. Here each listing and host is
+    brought into one task first, and only there counted once for every cell that it belongs to.
     """
-    levels = [
-        ("snapshot_month", *kept)
-        for size in range(len(_CUBE_DIMENSIONS) + 1)
-        for kept in combinations(_CUBE_DIMENSIONS, size)
-    ]
+    member = ["key", "is_listing", "snapshot_month"]
+    cell = ["snapshot_month", "rollup_level", *_CUBE_DIMENSIONS]
+    as_listing, as_host = (F.lit(True), "id", "price"), (F.lit(False), "host_id", F.lit(None).cast("double"))
+    totals = [F.sum(name).alias(name) for name in ("price_total", "priced")]
+    level = F.col("rollup_level")
+    shown = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE_DIMENSIONS.items()}
     return (
-        listings.withColumn("snapshot_month", F.substring("snapshot_date", 1, len("yyyy-MM")))
-        .groupingSets(levels, "snapshot_month", *_CUBE_DIMENSIONS)
+        listings.select(
+            F.substring("snapshot_date", 1, len("yyyy-MM")).alias("snapshot_month"),
+            *_CUBE_DIMENSIONS,
+            F.stack(F.lit(2), *as_listing, *as_host).alias("is_listing", "key", "price"),
+        )
+        .groupBy(*member, *_CUBE_DIMENSIONS)
+        .agg(F.sum("price").alias("price_total"), F.count("price").alias("priced"))
+        .repartition(*member)
+        .withColumn("rollup_level", F.explode(F.lit(list(range(2 ** len(_CUBE_DIMENSIONS))))))
+        .withColumns(shown)
+        .groupBy("key", "is_listing", *cell)
+        .agg(*totals)
+        .groupBy(*cell)
         .agg(
-            F.grouping_id().cast("int").alias("rollup_level"),
-            F.count_distinct("id").alias("listings"),
-            F.count_distinct("host_id").alias("hosts"),
-            F.avg("price").alias("avg_price"),
+            F.count(F.when(F.col("is_listing"), F.col("key"))).alias("listings"),
+            F.count(F.when(~F.col("is_listing"), F.col("key"))).alias("hosts"),
+            F.try_divide(F.sum("price_total"), F.sum("priced")).alias("avg_price"),
         )
-        .select("snapshot_month", "rollup_level", *_CUBE_DIMENSIONS, "listings", "hosts", "avg_price")
     )
 
 

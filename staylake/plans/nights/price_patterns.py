@@ -1,5 +1,7 @@
 """Weekly and seasonal price patterns, net of each listing's own price level."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,25 +73,14 @@ def fit_month_factors(calendar: DataFrame, iterations: int = 10) -> DataFrame:
         )
     )
 
-    def total(state: Column, term) -> Column:
-        return F.aggregate(state, F.lit(0.0), lambda so_far, entry: so_far + term(entry))
+    def iterate(city: pd.DataFrame) -> pd.DataFrame:
+        weights = np.stack(city["weights"])[:, city["month"] - 1]
+        effects = np.zeros(len(city))
+        for _ in range(iterations):
+            effects = city["deviation"].to_numpy() + weights @ effects
+        return city[["city", "month", "nights"]].assign(price_factor=np.exp(effects - effects.mean()))
 
-    def iterate(state: Column, _: Column) -> Column:
-        def updated(own: Column) -> Column:
-            carried = total(state, lambda other: F.element_at(own["weights"], other["month"]) * other["effect"])
-            return own.withField("effect", own["deviation"] + carried)
-
-        return F.transform(state, updated)
-
-    start = F.struct("month", "nights", "deviation", "weights", F.lit(0.0).alias("effect"))
-    fitted = F.aggregate(F.array_repeat(F.lit(0), iterations), F.sort_array(F.collect_list(start)), iterate)
-    return (
-        months.groupBy("city")
-        .agg(fitted.alias("fitted"))
-        .withColumn("centre", total(F.col("fitted"), lambda entry: entry["effect"]) / F.size("fitted"))
-        .select("city", "centre", F.inline_outer("fitted"))
-        .select("city", "month", "nights", F.exp(F.col("effect") - F.col("centre")).alias("price_factor"))
-    )
+    return months.groupBy("city").applyInPandas(iterate, "city string, month int, nights bigint, price_factor double")
 
 
 def weekday_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.money import above_zero, in_decimals
 from staylake.functions.parsing import parse_whole_number
-from staylake.operators.nights import listing_nights
+from staylake.operators.nights import listing_nights, nights_by_listing
 from staylake.sources.datasets import CALENDAR
 from staylake.sources.folders import open_market
 
@@ -40,7 +40,7 @@ def find_booked_stretches(calendar: DataFrame) -> DataFrame:
     # Within a run, the date and the row number rise in step, so their difference names the run.
     run = F.unix_date("calendar_date") - F.row_number().over(_night_by_night())
     return (
-        listing_nights(calendar, price=F.col("price"))
+        nights_by_listing(calendar, price=F.col("price"))
         .where(F.col("booked"))
         .withColumn("run", run)
         .groupBy(*_LISTING, "run")
@@ -61,13 +61,17 @@ def find_bookable_stays(calendar: DataFrame, length: int = 7) -> DataFrame:
     """
     if not 1 <= length <= _LONGEST_STAY:
         raise ValueError(f"A stay lasts from 1 to {_LONGEST_STAY} nights, not {length}.")
-    limits = {name: parse_whole_number(F.col(name)) for name in ("minimum_nights", "maximum_nights")}
-    allowed = F.lit(length).between(*(F.coalesce(name, F.lit(length)) for name in limits))
+    # Both flags rise with their limit, so a night's least flag is that of its least limit.
+    limits = {
+        "below_minimum": parse_whole_number(F.col("minimum_nights")) > length,
+        "within_maximum": parse_whole_number(F.col("maximum_nights")) >= length,
+    }
+    allowed = ~F.coalesce("below_minimum", F.lit(False)) & F.coalesce("within_maximum", F.lit(True))
     prices = {f"price_{night}": F.lead("price", night).over(_night_by_night()) for night in range(length)}
     total = F.round(in_decimals(lambda *amounts: sum(amounts), *map(F.col, prices)), 2)
     offer = F.struct(total.alias("cheapest_total"), F.col("calendar_date").alias("check_in"))
     return (
-        listing_nights(calendar, price=F.col("price"), **limits)
+        nights_by_listing(calendar, price=F.col("price"), **limits)
         .where(~F.col("booked") & (F.col("price") > 0))
         .withColumns({**prices, "last_night": F.lead("calendar_date", length - 1).over(_night_by_night())})
         .where(allowed & (F.datediff("last_night", "calendar_date") == length - 1))

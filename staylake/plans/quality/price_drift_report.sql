@@ -1,4 +1,5 @@
-WITH priced AS (SELECT city, snapshot_date, price, round(2 * log2(price))::INTEGER AS band FROM calendar WHERE price > 0),
+WITH priced AS (
+    SELECT city, snapshot_date, price, round(2 * log2(price))::INTEGER AS band FROM calendar WHERE price > 0),
 pairs AS (
     SELECT city, snapshot_date AS later, lag(snapshot_date) OVER by_date AS earlier, count(*) AS nights,
         exp(avg(ln(price)) - lag(avg(ln(price))) OVER by_date) AS level_change

@@ -7,6 +7,7 @@ folder of gzip parts under the file's name, each with the header. It counts as o
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import quote
@@ -22,6 +23,7 @@ from staylake.sources.storage import StoredFile, list_files
 # Quoted fields may hold commas and line breaks, and a quote is escaped by doubling it.
 _DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 BYTES_PER_TASK = 32 << 20
+_REQUESTS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,8 @@ def readable_files(spark: SparkSession, paths: Iterable[str]) -> dict[str, Lande
     Spark's own `ignoreCorruptFiles` would keep the first rows of a file that breaks off, and so store half
     a city as if it were the whole.
     """
-    listed = {path: list_files(spark, path) for path in set(paths)}
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        listed = dict(pool.map(lambda path: (path, list_files(spark, path)), set(paths)))
     uris = sorted({(_ascii(part.uri),) for parts in listed.values() for part in parts})
     checked = for_each_file(
         local_table(spark, uris, "uri string"),

@@ -2,12 +2,13 @@
 
 import hashlib
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from staylake.functions.predicates import is_one_of
 from staylake.sources import storage
 from staylake.sources.datasets import SNAPSHOT_KEYS, Dataset
 from staylake.sources.file_layout import regroup
@@ -52,9 +53,9 @@ class PartitionedTable:
         """All rows."""
         return self._spark.table(self._existing_name())
 
-    def read_partitions(self, values: Iterable[str]) -> DataFrame:
-        """The rows that have one of the values in the first partition column. No other file is opened."""
-        return self.read().where(F.col(self.partition_by[0]).isin(sorted(values)))
+    def read_partitions(self, partitions: Collection[Sequence[str]]) -> DataFrame:
+        """The rows of the partitions with the given values. No other file is opened."""
+        return self.read().where(is_one_of(self.partition_by, partitions))
 
     def refresh(self) -> None:
         """Forget the cached list of files, after another session has written to the table."""

@@ -66,7 +66,7 @@ _ODD_NUMBERS = (None, "", "NaN", "Infinity", "3.7", "-2", " 4 ", "1e2", "5d", "0
 _ODD_PRICES = (None, "", "$", "N/A", "$0.00", "-$20.00", " $75.50 ", "$9,999,999.99", "1e2", "$1,0,0", "€80", "NaN")
 _ODD_DATES = (None, "", "2025-02-30", "2025-3-9", "2025-03-09 ", "2025-03-09T10:00", "0000-01-01", "1969-12-30")
 _ODD_FLAGS = (None, "", "T", "F", " t", "true", "?")
-_ODD_TEXTS = (None, "", 'A "fine" flat\r\nsee www.flat.example now', 'w"ww.a b', "http://", "😀\tx\\", "HTTP://X.example")
+_ODD_TEXTS = (None, "", 'A "fine" flat\r\nsee www.a.example now', 'w"ww.a b', "http://", "😀\tx\\", "HTTP://X.example")
 _ODD_AMENITIES = (None, "[]", "Wifi", '["Wifi"', '["Wifi", null, "Wifi"]', '["Caf\\u00e9", "TV 40\\""]', '{"a": "b"}')
 _SNAPSHOTS = {
     "alder": ("2024-12-01", "2025-01-01", "2025-01-20", "2025-02-03"),
@@ -114,8 +114,9 @@ def awkward_history(seed: int, listings_per_city: int = 36) -> dict[str, list[di
         }
 
     def night_values(snapshot: str, offset: int) -> dict:
+        exact_day = str(date.fromisoformat(snapshot) + timedelta(offset))
         return {
-            "date": day(snapshot, [offset]) if offset % 11 == 0 else str(date.fromisoformat(snapshot) + timedelta(offset)),
+            "date": exact_day if offset % 11 else day(snapshot, [offset]),
             "available": mostly("tttf" if offset > 12 else "t", _ODD_FLAGS),
             "price": price(),
             "adjusted_price": mostly([None], ("$45.00", "$0.00")),

@@ -17,7 +17,8 @@ FIELDS = st.text(alphabet='a ,"\\\r\n\t#\'é😀', max_size=6)
 
 def read(spark, *paths, **options):
     files = readable_files(spark, paths)
-    return read_records(spark, [(files[path], (str(number),)) for number, path in enumerate(paths)], ["file"], **options)
+    labelled = [(files[path], (str(number),)) for number, path in enumerate(paths)]
+    return read_records(spark, labelled, ["file"], **options)
 
 
 def quoted_where_needed(field: str) -> str:
@@ -82,7 +83,8 @@ def test_a_folder_of_parts_is_one_file(spark, tmp_path):
 
 def test_the_records_of_a_large_file_are_dealt_out_to_several_tasks(spark, tmp_path):
     path = write_gzip(tmp_path / "a.csv.gz", "a\n" + "".join(f"{number}\n" for number in range(3_000)))
-    sizes = [size for _, size in read(spark, path, bytes_per_task=500).groupBy(F.spark_partition_id()).count().collect()]
+    records = read(spark, path, bytes_per_task=500)
+    sizes = [size for _, size in records.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3_000
     assert max(sizes) < 1_500
 

@@ -20,7 +20,8 @@ MERGES = {
 @pytest.mark.parametrize("query", MERGES, ids=lambda query: query.__name__)
 def test_late_and_replayed_batches_change_nothing(spark, awkward_dir, query):
     rows_from, dataset, merge_batch = MERGES[query]
-    rows, table = rows_from(RawHistory(spark, awkward_dir), dataset), Warehouse(spark).table("merged", ["city"])
+    rows = rows_from(RawHistory(spark, awkward_dir), dataset)
+    table = Warehouse(spark).table("merged", merged.NIGHT_PARTITIONS if dataset is CALENDAR else ["city"])
     is_old = F.col("snapshot_date") < "2025-01-10"
 
     for batch in (~is_old, is_old, is_old, ~is_old):

@@ -151,10 +151,12 @@ def test_forecasts_equal_a_least_squares_fit(spark, request, folder):
     for city, months in run_on_typed_views(sql, data_dir).groupby("city").month:
         counts = np.bincount(months - months.min())[:-1]
         month = np.arange(months.min(), months.max() + 12)
-        design = np.column_stack([month * 0 + 1, month - month[0], np.sin(month * np.pi / 6), np.cos(month * np.pi / 6)])
+        angle = month * np.pi / 6
+        design = np.column_stack([np.ones(len(month)), month - month[0], np.sin(angle), np.cos(angle)])
         if len(counts) >= 24:
             fitted = design[-12:] @ np.linalg.lstsq(design[:-12], np.log1p(counts), rcond=None)[0]
-            expected |= {(city, at, len(counts)): max(np.expm1(y), 0) for at, y in zip(month[-12:], fitted, strict=True)}
+            for at, value in zip(month[-12:], fitted, strict=True):
+                expected[city, at, len(counts)] = max(np.expm1(value), 0)
 
     forecasts = review_demand_forecast(spark, data_dir).collect()
     found = {(city, at.year * 12 + at.month, length): reviews for city, at, reviews, length in forecasts}

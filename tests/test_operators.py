@@ -39,7 +39,8 @@ def test_packing_nights_loses_only_the_repeats(spark):
         (F.col("id") % 2).alias("key"), day.alias("calendar_date"), F.nullifzero(F.col("id") % 3).alias("value")
     )
     nights = unpack_nights(pack_nights(calendar, ["key"], value=F.col("value")))
-    expected = calendar.dropna(subset="calendar_date").groupBy("key", "calendar_date").agg(F.min("value").alias("value"))
+    dated = calendar.dropna(subset="calendar_date")
+    expected = dated.groupBy("key", "calendar_date").agg(F.min("value").alias("value"))
     assert rows_of(nights, *expected.columns) == rows_of(expected)
 
 
