@@ -14,6 +14,7 @@ from staylake.jobs.download import download_catalog
 from staylake.jobs.full_run import load_and_analyse
 from staylake.jobs.inventory import control_totals, extra_column_usage
 from staylake.jobs.load import Delivery, load_catalog
+from staylake.jobs.preview import preview_changes
 from staylake.jobs.retransform import retransform
 from staylake.reports import available_reports
 from staylake.session import build_session
@@ -31,6 +32,7 @@ _STREAMS = {
     for stream in (CalendarIngest, DailyAvailability, NewReviews, ReviewWindows, PriceAlerts, NeighbourhoodPrices)
 }
 _SUMMARY_ROWS = 1_000
+_LOAD_REPORT = "load_report"
 
 _OPTIONS = {
     "--catalog": {"required": True, "help": "the city catalog: a YAML or JSON file, or a Parquet table"},
@@ -64,14 +66,21 @@ def _landed_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the catalog's files into the tables and report the outcome of each."""
     options = {"landing_root": args.landing, "strict": args.strict, "reload": args.reload}
-    _print(load_catalog(_landed_catalog(spark, args), _warehouse(spark, args), args.day, **options))
+    report = load_catalog(_landed_catalog(spark, args), _warehouse(spark, args), args.day, **options)
+    _print(ResultStore(spark, args.root).save(_LOAD_REPORT, report))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the catalog's files, then run the standard analyses."""
     options = {"landing_root": args.landing, "strict": args.strict, "reload": args.reload}
     warehouse = _warehouse(spark, args)
-    _print(load_and_analyse(_landed_catalog(spark, args), warehouse, args.day, **options).delivery.report(warehouse))
+    run = load_and_analyse(_landed_catalog(spark, args), warehouse, args.day, **options)
+    _print(ResultStore(spark, args.root).save(_LOAD_REPORT, run.delivery.report(warehouse)))
+
+
+def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the rows that a load would keep, add and remove, without loading."""
+    _print(preview_changes(Delivery(_landed_catalog(spark, args), args.landing), _warehouse(spark, args)))
 
 
 def _schemas(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,6 +147,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
     command(_run, *_LOAD_OPTIONS)
     command(_load, *_LOAD_OPTIONS)
+    command(_preview, "--catalog", "--root", "--database", "--landing", "--download")
     command(_schemas, "--catalog", "--landing", "--download")
     command(_backfill, *_TABLE_OPTIONS).add_argument("--history", required=True, help="a folder of raw tables")
     command(_retransform, *_TABLE_OPTIONS)

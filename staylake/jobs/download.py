@@ -21,4 +21,5 @@ def download_catalog(catalog: DataFrame, landing_root: str, timeout_s: int = 300
         .select("url", F.col("path").alias("uri"), F.lit(timeout_s).alias("timeout_s"))
         .distinct()
     )
-    return storage.materialise(for_each_file(wanted, wanted.count(), download_file, "url string, error string"))
+    tasks = catalog.sparkSession.sparkContext.defaultParallelism
+    return storage.materialise(for_each_file(wanted.repartition(tasks), download_file, "url string, error string"))

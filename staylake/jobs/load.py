@@ -7,11 +7,10 @@ after a stop at any point, and ends with the same tables.
 import hashlib
 import logging
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.jobs.concurrency import for_each_dataset
@@ -28,18 +27,14 @@ log = logging.getLogger(__name__)
 BYTES_PER_COMMIT = 1 << 40
 _PARTITION = ("dataset", *SNAPSHOT_KEYS)
 
+# Files by the city and snapshot date that they hold.
+FilesBySnapshot = dict[tuple[str, str], LandedFile]
+
 
 class UnreadableFiles(RuntimeError):
     """A strict load met files that it would have had to skip."""
 
 
-@dataclass(frozen=True)
-class _DeliveredFile:
-    file: LandedFile
-    partition: tuple[str, str]
-    receipt: str
-
-
 class Delivery:
     """The files that a catalog asks for, checked, and what is to become of each.
 
@@ -89,6 +84,11 @@ class Delivery:
         # One row per file: the list that Spark's readers need in any case.
         return self._spark.createDataFrame(outcomes.toArrow(), outcomes.schema)
 
+    def files_to_load(self, dataset: Dataset) -> FilesBySnapshot:
+        """The one file that counts for each partition of the dataset."""
+        chosen = self.outcomes.where((F.col("status") == "loaded") & (F.col("dataset") == dataset.name))
+        return {(row.city, row.snapshot_date): self.readable[row.path] for row in chosen.collect()}
+
     def load(
         self,
         warehouse: Warehouse,
@@ -105,30 +105,23 @@ class Delivery:
             reload: also rewrite partitions that already hold exactly their file, as after a change of rules.
             bytes_per_commit: about how much input one write covers, and so how much work a stop can lose.
         """
-        outcomes = self.outcomes.collect()
-        skipped = [
-            f"{row.status}: {row.file_name} of entry {row.entry_id}"
-            for row in outcomes
-            if row.status in ("invalid", "failed")
-        ]
+        unusable = self.outcomes.where(F.col("status").isin("invalid", "failed")).collect()
+        skipped = [f"{row.status}: {row.file_name} of entry {row.entry_id}" for row in unusable]
         if skipped and strict:
             raise UnreadableFiles("; ".join(skipped))
         if skipped:
             log.warning("Skipping %d files (%s)", len(skipped), "; ".join(skipped))
 
         def load_dataset(dataset: Dataset) -> None:
-            files = [
-                (self.readable[row.path], (row.city, row.snapshot_date))
-                for row in outcomes
-                if row.status == "loaded" and row.dataset == dataset.name
-            ]
-            stamped_on = processed_date if dataset.stamped else None
-            delivered = [_DeliveredFile(file, partition, _receipt(file, stamped_on)) for file, partition in files]
-            table = warehouse.table(dataset.name)
-            pending = [item for item in delivered if reload or not table.has_mark(item.partition, item.receipt)]
+            table, files = warehouse.table(dataset.name), self.files_to_load(dataset)
+            pending = {
+                snapshot: file
+                for snapshot, file in files.items()
+                if reload or not table.has_mark(snapshot, _receipt(file, dataset, processed_date))
+            }
             log.info("%s: %d of %d delivered files are to be loaded", dataset.name, len(pending), len(files))
-            for commit in _commits(pending, bytes_per_commit):
-                _commit(commit, dataset, warehouse, processed_date)
+            for group in _in_groups(pending, bytes_per_commit):
+                _commit(group, dataset, warehouse, processed_date)
 
         for_each_dataset(self._spark, self.datasets, load_dataset)
 
@@ -175,36 +168,44 @@ def load_catalog(
     return delivery.report(warehouse)
 
 
-def _receipt(file: LandedFile, stamped_on: date | None) -> str:
+def read_cleaned(spark: SparkSession, files: FilesBySnapshot, dataset: Dataset) -> DataFrame:
+    """The cleaned rows of the files, with all standard columns of the dataset and any others delivered."""
+    records = read_records(
+        spark,
+        [(file, snapshot) for snapshot, file in files.items()],
+        SNAPSHOT_KEYS,
+        expected=list(dataset.columns),
+        reserved=set(dataset.table_columns) - set(dataset.columns),
+    )
+    return clean(records, dataset)
+
+
+def _receipt(file: LandedFile, dataset: Dataset, processed_date: date) -> str:
     """A name for all that decides a partition's rows, apart from the cleaning rules."""
-    facts = [f"{part.uri} {part.size} {part.modified_ms}" for part in file.parts] + [str(stamped_on)]
+    facts = [f"{part.uri} {part.size} {part.modified_ms}" for part in file.parts]
+    if dataset.stamped:
+        facts.append(processed_date.isoformat())
     return "loaded-" + hashlib.sha256("\n".join(facts).encode()).hexdigest()
 
 
-def _commits(files: Sequence[_DeliveredFile], bytes_per_commit: int) -> Iterator[list[_DeliveredFile]]:
+def _in_groups(files: FilesBySnapshot, bytes_per_group: int) -> Iterator[FilesBySnapshot]:
     """The files in groups of about the given size. There is always one, so that the table gets created."""
-    group, size = [], 0
-    for item in files:
-        if size >= bytes_per_commit:
+    group, size = {}, 0
+    for snapshot, file in files.items():
+        if size >= bytes_per_group:
             yield group
-            group, size = [], 0
-        group.append(item)
-        size += item.file.size
+            group, size = {}, 0
+        group[snapshot] = file
+        size += file.size
     yield group
 
 
-def _commit(files: Sequence[_DeliveredFile], dataset: Dataset, warehouse: Warehouse, processed_date: date) -> None:
+def _commit(files: FilesBySnapshot, dataset: Dataset, warehouse: Warehouse, processed_date: date) -> None:
     table = warehouse.table(dataset.name)
-    records = read_records(
-        warehouse.spark,
-        [(item.file, item.partition) for item in files],
-        SNAPSHOT_KEYS,
-        expected=list(dataset.columns),
-        reserved=set(dataset.table_columns) - set(dataset.columns),
-    )
-    table.overwrite_partitions(stamp(clean(records, dataset), dataset, processed_date), clustered=True)
-    for item in files:
-        if item.file.has_records:
-            table.mark(item.partition, item.receipt)
+    rows = stamp(read_cleaned(warehouse.spark, files, dataset), dataset, processed_date)
+    table.overwrite_partitions(rows, clustered=True)
+    for snapshot, file in files.items():
+        if file.has_records:
+            table.mark(snapshot, _receipt(file, dataset, processed_date))
         else:
-            table.overwrite_with_nothing(item.partition)
+            table.overwrite_with_nothing(snapshot)

@@ -18,35 +18,44 @@ def clip_prices(calendar: DataFrame, deviations: float = 3.0, max_passes: int =
     The calendar is read once, into counts per price. The prices still kept always form an interval, so each
     pass needs only those counts and two bounds per snapshot. `rounds` counts the passes that discarded any.
     """
-    price, count = F.col("price"), F.col("count")
-    counts = materialise(calendar.groupBy(*SNAPSHOT_KEYS, "price").count()).where(price > 0)
-
-    # Moments are taken about the lower bound, which avoids subtracting two huge, nearly equal squares.
-    shifted, rows = price - F.col("floor"), F.sum(count)
-    mean = F.sum(price * count) / rows
-    variance = F.sum(shifted * shifted * count) / rows - F.pow(F.sum(shifted * count) / rows, 2)
-    margin = F.nanvl(deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + _TOLERANCE, F.lit(float("inf")))
-    summary = [
-        F.max(F.col("rounds") + F.col("has_outliers").cast("int")).alias("rounds"),
-        F.greatest(F.max("all_rows"), rows).alias("all_rows"),
-        rows.alias("kept_rows"),
-        mean.alias("clipped_mean"),
-        F.greatest(F.min(price), mean - margin).alias("floor"),
-        F.least(F.max(price), mean + margin).alias("ceiling"),
-        ((F.min(price) < mean - margin) | (F.max(price) > mean + margin)).alias("has_outliers"),
-    ]
-
-    start = {"rounds": F.lit(0), "all_rows": F.lit(0), "floor": F.lit(0.0), "has_outliers": F.lit(False)}
-    kept = counts.withColumns(start)
-    for _ in range(max_passes + 1):
-        state = broadcast_if_small(kept.groupBy(*SNAPSHOT_KEYS).agg(*summary))
+    counts = materialise(calendar.groupBy(*SNAPSHOT_KEYS, "price").count()).where(F.col("price") > 0)
+    untouched = counts.withColumns({"rounds": F.lit(0), "all_rows": F.lit(0), "lowest": F.lit(0.0)})
+    state = _assess(untouched, deviations)
+    for _ in range(max_passes):
         if state.where(F.col("has_outliers")).isEmpty():
             break
-        kept = counts.join(state, list(SNAPSHOT_KEYS)).where(price.between(F.col("floor"), F.col("ceiling")))
+        kept = (
+            counts.join(state, list(SNAPSHOT_KEYS))
+            .where(F.col("price").between(F.col("lowest"), F.col("highest")))
+            .withColumn("rounds", F.col("rounds") + F.col("has_outliers").cast("int"))
+        )
+        state = _assess(kept, deviations)
     dropped = (F.col("all_rows") - F.col("kept_rows")).alias("dropped_rows")
     return state.select(*SNAPSHOT_KEYS, "kept_rows", dropped, "rounds", "clipped_mean")
 
 
+def _assess(kept: DataFrame, deviations: float) -> DataFrame:
+    """Per snapshot, the mean of the kept prices, and the `lowest` and `highest` that the next pass would keep."""
+    price, count = F.col("price"), F.col("count")
+    rows = F.sum(count)
+    mean = F.sum(price * count) / rows
+    # Moments are taken about the lower bound, which avoids subtracting two huge, nearly equal squares.
+    shifted = price - F.col("lowest")
+    variance = F.sum(shifted * shifted * count) / rows - F.pow(F.sum(shifted * count) / rows, 2)
+    margin = F.nanvl(deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + _TOLERANCE, F.lit(float("inf")))
+    return broadcast_if_small(
+        kept.groupBy(*SNAPSHOT_KEYS).agg(
+            F.max("rounds").alias("rounds"),
+            F.greatest(F.max("all_rows"), rows).alias("all_rows"),
+            rows.alias("kept_rows"),
+            mean.alias("clipped_mean"),
+            F.greatest(F.min(price), mean - margin).alias("lowest"),
+            F.least(F.max(price), mean + margin).alias("highest"),
+            ((F.min(price) < mean - margin) | (F.max(price) > mean + margin)).alias("has_outliers"),
+        )
+    )
+
+
 def clipped_mean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A robust mean nightly price for every city and snapshot."""
     return clip_prices(open_market(spark, data_dir).history(CALENDAR))

@@ -4,25 +4,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+from staylake.sources.storage import is_single_machine
+
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per city and month. Above this many groups per task, Spark sorts its input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # Recording the Python call site of every column expression slows down the building of wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 # One machine works on small files: split them over its cores, and list folders without a Spark job.
-_SINGLE_MACHINE_SETTINGS = {
+_SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+_START_UP_SETTINGS = {
+    # Recording the Python call site of every column expression slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "staylake",
@@ -32,15 +35,22 @@ def build_session(
     hive: bool = False,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get or create a session. Memory, cores and shuffle partitions are left to the cluster or `settings`.
+    """Get or create a session. Its SQL defaults give way to the cluster's configuration and to `settings`.
 
     With `hive`, tables are registered in the Hive metastore, where other tools find them.
     """
-    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS)
+    builder = SparkSession.builder.appName(app_name).config(map={**_START_UP_SETTINGS, **(settings or {})})
     if master:
-        builder = builder.master(master).config(map=_SINGLE_MACHINE_SETTINGS if master.startswith("local") else {})
+        builder = builder.master(master)
     if warehouse_dir:
         builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     if hive:
         builder = builder.enableHiveSupport()
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.getOrCreate()
+
+    defaults = dict(_DEFAULTS)
+    if is_single_machine(spark):
+        defaults |= {**_SINGLE_MACHINE_DEFAULTS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    for name in defaults.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, defaults[name])
+    return spark

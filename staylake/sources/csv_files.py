@@ -1,9 +1,11 @@
 """Read landed gzip CSV files, each by its own header.
 
-Gzip cannot be split, so one task reads one file. A download that is too large for that may be landed as a
-folder of gzip parts under the file's name, each with the header. It counts as one file.
+Spark cannot split gzip, and would parse each file in one task. Large files are therefore first cut into
+pieces, which is many times faster than parsing them. A file may also be landed as a folder of gzip parts under
+its name, each with the header.
 """
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
@@ -17,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from staylake.operators.small_tables import local_table
-from staylake.sources.file_tasks import check_file, for_each_file
-from staylake.sources.storage import StoredFile, list_files
+from staylake.sources.file_tasks import check_file, cut_file, for_each_file
+from staylake.sources.storage import StoredFile, as_uri, list_files, scratch_folder
+
+log = logging.getLogger(__name__)
 
 # Quoted fields may hold commas and line breaks, and a quote is escaped by doubling it.
 _DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-BYTES_PER_TASK = 32 << 20
+BYTES_PER_TASK = 16 << 20
+_TEXT_BYTES_PER_GZIP_BYTE = 4
 _REQUESTS_AT_ONCE = 8
 
 
@@ -56,7 +61,6 @@ def readable_files(spark: SparkSession, paths: Iterable[str]) -> dict[str, Lande
     uris = sorted({(_ascii(part.uri),) for parts in listed.values() for part in parts})
     checked = for_each_file(
         local_table(spark, uris, "uri string"),
-        len(uris),
         check_file,
         "uri string, header array<string>, line_end string, has_records boolean",
     )
@@ -97,35 +101,49 @@ def scan_by_header(
     labels: Sequence[str],
     bytes_per_task: int = BYTES_PER_TASK,
 ) -> Iterator[tuple[tuple[str, ...], DataFrame]]:
-    """One scan per different header, with the columns `field_0`, `field_1` and so on, then the labels.
-
-    The records of parts larger than `bytes_per_task` are dealt out to several tasks, so that only the
-    parsing is left to the task that reads the part.
-    """
+    """One scan per different header, with the columns `field_0`, `field_1` and so on, then the labels."""
+    large = {part for file, _ in files for part in file.parts if part.size > bytes_per_task}
+    pieces = _cut_into_pieces(spark, large, bytes_per_task * _TEXT_BYTES_PER_GZIP_BYTE) if large else {}
     alike = defaultdict(list)
     for file, values in files:
-        alike[file.header, file.line_end].extend((part, values) for part in file.parts)
-    label_schema = ", ".join(["part_uri string", "part_tasks int", *(f"{name} string" for name in labels)])
+        for part in file.parts:
+            alike[file.header, file.line_end] += [(piece, values) for piece in pieces.get(part, [part])]
+    label_schema = ", ".join(f"{name} string" for name in ("piece_uri", *labels))
+    unmatched = F.raise_error(F.concat(F.lit("Read a file that was not asked for: "), "piece_uri"))
 
-    for (header, line_end), parts in sorted(alike.items()):
+    for (header, line_end), members in sorted(alike.items()):
         fields = [f"field_{index}" for index in range(len(header))]
         scan = spark.read.options(**_DIALECT, lineSep=line_end, ignoreCorruptFiles=False).csv(
-            sorted({_literally(part.path) for part, _ in parts}),
+            sorted({_literally(piece.path) for piece, _ in members}),
             StructType([StructField(name, StringType()) for name in header]),
         )
-        origins = [(part.uri, part.size // bytes_per_task + 1, *values) for part, values in parts]
+        origins = local_table(spark, [(piece.uri, *values) for piece, values in members], label_schema)
         records = (
             scan.select("*", scan.metadataColumn("_metadata").file_path)
-            .toDF(*fields, "part_uri")
-            .join(local_table(spark, origins, label_schema), "part_uri", "left")
+            .toDF(*fields, "piece_uri")
+            .join(origins, "piece_uri", "left")
         )
-        tasks = sum(origin[1] for origin in origins)
-        if tasks > len(origins):
-            records = records.repartition(tasks, "part_uri", F.pmod(F.xxhash64(*fields), F.col("part_tasks")))
-        unmatched = F.raise_error(F.concat(F.lit("Read a file that was not asked for: "), "part_uri"))
         yield header, records.select(*fields, *(F.coalesce(name, unmatched).alias(name) for name in labels))
 
 
+def _cut_into_pieces(
+    spark: SparkSession, parts: Collection[StoredFile], text_bytes: int
+) -> dict[StoredFile, list[StoredFile]]:
+    """The pieces of each part that can be cut. They lie in a scratch folder, and the parts stay as they are."""
+    scratch = scratch_folder(spark)
+    folders = {part: f"{scratch}/{number}" for number, part in enumerate(parts)}
+    orders = [(_ascii(part.uri), as_uri(spark, folder), text_bytes) for part, folder in folders.items()]
+    cutting = for_each_file(
+        local_table(spark, orders, "uri string, folder_uri string, text_bytes bigint"),
+        cut_file,
+        "uri string, was_cut boolean",
+    )
+    uncut = {row.uri for row in cutting.collect() if not row.was_cut}
+    if uncut:
+        log.warning("These files have stray quotes or huge records, and get one task each: %s", sorted(uncut))
+    return {part: list_files(spark, folder) for part, folder in folders.items() if _ascii(part.uri) not in uncut}
+
+
 def _column_names(header: Sequence[str]) -> tuple[str, ...]:
     """The header as distinct names of lower-case letters, digits and underscores, which any table takes."""
     return _distinct_names([re.sub(r"[^a-z0-9_]", "_", name.strip().lower()) or "unnamed" for name in header])

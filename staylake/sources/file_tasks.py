@@ -1,18 +1,21 @@
-"""The two steps that work on a file's bytes instead of its rows: downloading it and checking it.
+"""The steps that work on a file's bytes instead of its rows: downloading, checking and cutting it.
 
-Both run inside Spark tasks and stream the file in small blocks. The module imports nothing from the rest of
+They run inside Spark tasks and stream the file block by block. The module imports nothing from the rest of
 the package and travels with the task, so executors need no copy of the library.
 """
 
 import csv
 import gzip
 import http.client
+import itertools
+import re
 import shutil
 import sys
 import urllib.request
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.fs
@@ -24,10 +27,12 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_BYTES = 1 << 20
+# CSV in which every quote opens a field, closes one or is doubled.
+_WELL_QUOTED = re.compile(rb'[^"]*+(?:(?<![^,\n"])"[^"]*+"(?![^,\r\n"])[^"]*+)*+')
 
 
-def for_each_file(files: DataFrame, count: int, step: Callable[..., dict], schema: str) -> DataFrame:
-    """Call `step` with the columns of each of the `count` rows, spread over the cluster's cores."""
+def for_each_file(files: DataFrame, step: Callable[..., dict], schema: str) -> DataFrame:
+    """Call `step` with the columns of each row, in the task that holds the row."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -35,14 +40,36 @@ def for_each_file(files: DataFrame, count: int, step: Callable[..., dict], schem
         for batch in batches:
             yield pa.RecordBatch.from_pylist([step(**row) for row in batch.to_pylist()], arrow_schema)
 
-    tasks = max(1, min(count, files.sparkSession.sparkContext.defaultParallelism))
-    return files.repartition(tasks).mapInArrow(run, fields)
+    return files.mapInArrow(run, fields)
 
 
-def open_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop URI, and the path within it."""
-    scheme, _, rest = uri.partition(":")
-    return pyarrow.fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else uri)
+@contextmanager
+def new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Open a file for writing. It gets its name only once it is whole, so a lost task leaves nothing to read."""
+    file_system, path = _file_system(uri)
+    folder = path.rpartition("/")[0]
+    unfinished = f"{folder}/_{uuid.uuid4().hex}"
+    file_system.create_dir(folder)
+    stored = file_system.open_output_stream(unfinished, compression=None)
+    try:
+        with stored:
+            yield stored
+    except Exception:
+        file_system.delete_file(unfinished)
+        raise
+    file_system.move(unfinished, path)
+
+
+def download_file(url: str, uri: str, timeout_s: int) -> dict:
+    """Copy a URL to storage and return the error, if any."""
+    try:
+        with urllib.request.urlopen(url, timeout=timeout_s) as response, new_file(uri) as stored:
+            shutil.copyfileobj(response, stored, _BLOCK_BYTES)
+            if stored.tell() < int(response.headers.get("Content-Length", 0)):
+                raise ConnectionError("The response broke off.")
+    except (OSError, ValueError, http.client.HTTPException) as failure:
+        return {"url": url, "error": str(failure) or type(failure).__name__}
+    return {"url": url, "error": None}
 
 
 def check_file(uri: str) -> dict:
@@ -51,10 +78,9 @@ def check_file(uri: str) -> dict:
     Errors of the storage itself are raised, so that Spark retries the task and a sound file is never
     taken for a damaged one.
     """
-    file_system, path = open_file_system(uri)
     has_records = False
     try:
-        with file_system.open_input_stream(path, compression=None) as stored, gzip.open(stored) as text:
+        with _unpacked(uri) as text:
             first_line = text.readline(_BLOCK_BYTES).decode("utf-8-sig")
             while block := text.read(_BLOCK_BYTES):
                 has_records = has_records or bool(block.strip(b"\r\n"))
@@ -65,23 +91,45 @@ def check_file(uri: str) -> dict:
     return {"uri": uri, "header": header or None, "line_end": line_end, "has_records": has_records}
 
 
-def download_file(url: str, uri: str, timeout_s: int) -> dict:
-    """Copy a URL to storage and return the error, if any. The file gets its name only once it is whole."""
-    file_system, path = open_file_system(uri)
-    folder = path.rpartition("/")[0]
-    unfinished = f"{folder}/_{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
-    error = None
-    with file_system.open_output_stream(unfinished, compression=None) as stored:
-        try:
-            with urllib.request.urlopen(url, timeout=timeout_s) as response:
-                shutil.copyfileobj(response, stored, _BLOCK_BYTES)
-                if stored.tell() < int(response.headers.get("Content-Length", 0)):
-                    error = "The response broke off."
-        except (OSError, ValueError, http.client.HTTPException) as failure:
-            error = str(failure) or type(failure).__name__
-    if error:
-        file_system.delete_file(unfinished)
-    else:
-        file_system.move(unfinished, path)
-    return {"url": url, "error": error}
+def cut_file(uri: str, folder_uri: str, text_bytes: int) -> dict:
+    """Copy a sound file into pieces of whole records, each with the header and about `text_bytes` of text.
+
+    A stray quote makes it uncertain where records end. Then the cutting is given up, and `was_cut` is false.
+    """
+    with _unpacked(uri) as text:
+        header, rest = text.readline(), b""
+        for number in itertools.count():
+            block = text.read(text_bytes)
+            pending = rest + block
+            end = _end_of_last_record(pending) if block else len(pending)
+            records, rest = pending[:end], pending[end:]
+            if len(rest) > text_bytes or not _WELL_QUOTED.fullmatch(records):
+                return {"uri": uri, "was_cut": False}
+            if records:
+                with new_file(f"{folder_uri}/piece-{number:06d}.csv.gz") as stored:
+                    stored.write(gzip.compress(header + records, compresslevel=1))
+            if not block:
+                return {"uri": uri, "was_cut": number > 0}
+
+
+def _end_of_last_record(text: bytes) -> int:
+    """The position after the last line break that has an even number of quotes before it, or 0."""
+    end = text.rfind(b"\n") + 1
+    quotes = text.count(b'"', 0, end)
+    while quotes % 2:
+        start = text.rfind(b"\n", 0, end - 1) + 1
+        quotes, end = quotes - text.count(b'"', start, end), start
+    return end
+
+
+@contextmanager
+def _unpacked(uri: str) -> Iterator[gzip.GzipFile]:
+    file_system, path = _file_system(uri)
+    with file_system.open_input_stream(path, compression=None) as stored, gzip.open(stored) as text:
+        yield text
+
+
+def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system for a Hadoop URI, and the path within it."""
+    scheme, _, rest = uri.partition(":")
+    return pyarrow.fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else uri)

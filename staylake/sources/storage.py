@@ -42,18 +42,23 @@ def output_root(spark: SparkSession, root: str | None = None) -> str:
     return root.rstrip("/") if root else f"{shared_folder(spark)}/staylake-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in shared storage, which is removed when the application ends."""
+    new_folder = output_root(spark)
+    file_system, location = _locate(spark, new_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return new_folder
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them as Parquet in shared storage, where they outlive any executor.
 
-    Unlike a checkpoint, the files tell Spark their true size, so it can plan the next join by it. They lie
-    in a new folder of their own, which is removed when the application ends.
+    Unlike a checkpoint, the files tell Spark their true size, so it can plan the next join by it.
     """
-    spark = rows.sparkSession
-    new_folder = output_root(spark)
-    rows.write.parquet(new_folder, mode="errorifexists")
-    file_system, location = _locate(spark, new_folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(new_folder)
+    folder = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:

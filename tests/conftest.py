@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from staylake import build_session
-from tests.made_up import awkward_history, write_history
+from tests.made_up import awkward_history, extreme_history, write_history
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +63,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_history(tmp_path_factory.mktemp("awkward"), **awkward_history(seed=1))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A made-up history with the greatest and least ids, numbers and dates."""
+    return write_history(tmp_path_factory.mktemp("extreme"), **extreme_history())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A history without rows."""

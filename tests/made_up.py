@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from staylake.sources.datasets import CALENDAR, LISTINGS, REVIEWS, Dataset
+from staylake.sources.datasets import CALENDAR, LISTINGS, REVIEWS, Dataset, Kind
 
 CITY, SNAPSHOT = "alder", "2025-03-01"
 
@@ -150,3 +150,20 @@ def awkward_history(seed: int, listings_per_city: int = 36) -> dict[str, list[di
     for rows in tables.values():
         chance.shuffle(rows)
     return tables
+
+
+def extreme_history() -> dict[str, list[dict]]:
+    """The awkward history, with every seventh row at the very limits of what is readable."""
+    tables = awkward_history(seed=3, listings_per_city=12)
+    limits = {
+        Kind.ID: (-(2**63), 2**63 - 1),
+        Kind.WHOLE_NUMBER: ("-2147483648", "2147483647"),
+        Kind.NUMBER: ("-1e308", "1e308", "5e-324"),
+        Kind.PRICE: ("-1e308", "1e308", "5e-324", "99999999999.999999"),
+        Kind.DATE: ("0001-01-01", "9999-12-31", "1582-10-10"),
+    }
+    chance = random.Random(3)
+    for dataset in (LISTINGS, CALENDAR, REVIEWS):
+        for row in tables[dataset.name][::7]:
+            row.update({name: chance.choice(limits[kind]) for name, kind in dataset.columns.items() if kind in limits})
+    return tables

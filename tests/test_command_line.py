@@ -66,6 +66,7 @@ def test_from_download_to_reports(spark, staylake, catalog, tmp_path):
     printed = staylake("run", *landed, *root, "--download", "--day", "2025-05-01")
 
     assert "loaded" in printed and "failed" in printed and all(name in printed for name in SAVED_ORDER)
+    assert rows_of(results.load("load_report"), "status") == [("failed",), ("loaded",), ("loaded",)]
     assert rows_of(results.load("price_by_room_type_neighbourhood")) == [("Loft", "Docks", 15.01, 1)]
     assert "2024-04-30" in staylake("show", "listings_without_recent_reviews", *root)
     staylake("analyse", *root, "--only", "listings_without_recent_reviews", "--day", "2025-04-30")
@@ -76,6 +77,7 @@ def test_from_download_to_reports(spark, staylake, catalog, tmp_path):
     staylake("retransform", *root, "--day", "2025-06-07")
     assert "2025-06-07" in staylake("inventory", *root)
     assert "inferred_type" in staylake("schemas", *landed)
+    assert "kept_rows" in staylake("preview", *landed, *root)
 
 
 def test_no_analysis_runs_after_a_failed_load(staylake, catalog, tmp_path):

@@ -81,12 +81,24 @@ def test_a_folder_of_parts_is_one_file(spark, tmp_path):
     assert rows_of(read(spark, str(tmp_path / "a.csv.gz"))) == [("0", "0"), ("0", "1"), ("0", "2")]
 
 
-def test_the_records_of_a_large_file_are_dealt_out_to_several_tasks(spark, tmp_path):
-    path = write_gzip(tmp_path / "a.csv.gz", "a\n" + "".join(f"{number}\n" for number in range(3_000)))
-    records = read(spark, path, bytes_per_task=500)
-    sizes = [size for _, size in records.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 3_000
-    assert max(sizes) < 1_500
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_parsed_by_several_tasks_and_no_record_is_torn(spark, tmp_path, line_end):
+    written = [(str(number), f'"a,{line_end}' * (number % 7) + "b") for number in range(2_000)]
+    text = csv_text(["id", "text"], *written, line_end=line_end).removesuffix(line_end)
+
+    records = read(spark, write_gzip(tmp_path / "a.csv.gz", text), bytes_per_task=1_000)
+
+    assert rows_of(records, "id", "text") == sorted(written)
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("strays", [1, 2])
+def test_a_large_file_with_stray_quotes_is_left_whole(spark, tmp_path, strays):
+    text = "id,text\n" + '0,a 5" nail\n' * strays + "".join(f'{number},"a\nb"\n' for number in range(2_000))
+    path = write_gzip(tmp_path / "a.csv.gz", text)
+    records = read(spark, path, bytes_per_task=1_000)
+    assert len(records.inputFiles()) == 1
+    assert rows_of(records) == rows_of(read(spark, path))
 
 
 def test_one_misfit_widens_an_inferred_type(spark, tmp_path):

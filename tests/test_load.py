@@ -9,6 +9,7 @@ from staylake import CALENDAR, LISTINGS, REVIEWS, Warehouse
 from staylake.jobs.download import download_catalog
 from staylake.jobs.inventory import extra_column_usage
 from staylake.jobs.load import Delivery, UnreadableFiles, load_catalog
+from staylake.jobs.preview import preview_changes
 from staylake.operators.small_tables import local_table
 from staylake.sources.catalog import CATALOG_SCHEMA, catalog_from_mapping, read_catalog
 from staylake.sources.warehouse import PartitionedTable
@@ -94,6 +95,19 @@ def test_a_delivery_replaces_only_the_partitions_of_its_readable_files(spark, tm
     assert ("emptied", MARCH) not in rows_of(warehouse.snapshots(CALENDAR))
 
 
+def test_a_preview_counts_the_changes_and_makes_none(spark, tmp_path):
+    warehouse = Warehouse(spark)
+    load_calendars(warehouse, publish(tmp_path / "old", "alder", MARCH, "listing_id,price\n1,$5\n1,$5\n2,$5\n"))
+    entries = [publish(tmp_path, city, MARCH, "price,listing_id\n$5.00,1\n,2\n") for city in ("alder", "birch")]
+    delivery = Delivery(catalog_from_mapping(spark, {"cities": entries}))
+
+    assert rows_of(preview_changes(delivery, warehouse)) == [
+        ("calendar", "alder", MARCH, 1, 1, 2),
+        ("calendar", "birch", MARCH, 0, 2, 0),
+    ]
+    assert len(stored_ids(warehouse)) == 3
+
+
 def test_a_restart_loads_only_what_is_missing(spark, tmp_path, monkeypatch):
     root, cities = tmp_path / "root", ("alder", "birch & co=1", "cedar")
     entries = [publish(tmp_path, city, MARCH, "listing_id\n1\n") for city in cities]

@@ -37,3 +37,10 @@ def test_standard_analyses_on_the_sample(spark, sample_dir, name):
 def test_on_a_larger_sample_and_on_no_rows(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(specification(QUERIES[name]), data_dir))
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_no_value_is_so_extreme_that_a_query_fails(spark, extreme_dir, name):
+    result = QUERIES[name](spark, extreme_dir)
+    assert result.toArrow().column_names == result.columns
