@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import CALENDAR, LISTINGS
 from staylake.defaults import REPORTING_DAY
 from staylake.jobs.backfill import backfill
 from staylake.plans.analyses import availability, hosts, prices, supply
-from staylake.sources.datasets import CALENDAR, LISTINGS
 from staylake.sources.market import CurrentMarket
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.results import ResultStore, in_saved_order

@@ -5,10 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylake.datasets import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT_KEYS, Dataset
 from staylake.defaults import REPORTING_DAY
 from staylake.jobs.concurrency import for_each_dataset
 from staylake.operators.cleaning import clean, stamp
-from staylake.sources.datasets import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT_KEYS, Dataset
 from staylake.sources.file_layout import needs_no_regrouping
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.warehouse import Warehouse

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
-from staylake.sources.datasets import Dataset
+from staylake.datasets import Dataset
 
 
 def for_each_dataset(spark: SparkSession, datasets: Sequence[Dataset], job: Callable[[Dataset], None]) -> None:

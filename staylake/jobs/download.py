@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.sources import storage
+from staylake import storage
 from staylake.sources.catalog import file_requests
 from staylake.sources.file_tasks import download_file, for_each_file
 

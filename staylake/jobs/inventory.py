@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.datasets import DATASETS, PROCESSED_DATE, SNAPSHOT_KEYS, Dataset
 from staylake.operators.small_tables import local_table
-from staylake.sources.datasets import DATASETS, PROCESSED_DATE, SNAPSHOT_KEYS, Dataset
 from staylake.sources.warehouse import Warehouse
 
 

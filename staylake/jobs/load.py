@@ -13,13 +13,13 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylake.datasets import DATASETS, SNAPSHOT_KEYS, Dataset
 from staylake.jobs.concurrency import for_each_dataset
 from staylake.operators.cleaning import clean, stamp
 from staylake.operators.small_tables import local_table
 from staylake.operators.snapshots import snapshot_filter
 from staylake.sources.catalog import file_requests
 from staylake.sources.csv_files import LandedFile, read_records, readable_files
-from staylake.sources.datasets import DATASETS, SNAPSHOT_KEYS, Dataset
 from staylake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

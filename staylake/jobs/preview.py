@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.datasets import SNAPSHOT_KEYS, Dataset
 from staylake.jobs.load import Delivery, read_cleaned
-from staylake.sources.datasets import SNAPSHOT_KEYS, Dataset
 from staylake.sources.warehouse import Warehouse
 
 

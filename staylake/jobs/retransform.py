@@ -7,9 +7,9 @@ running it twice changes nothing.
 from collections.abc import Sequence
 from datetime import date
 
+from staylake.datasets import DATASETS, Dataset
 from staylake.jobs.concurrency import for_each_dataset
 from staylake.operators.cleaning import clean_again, stamp
-from staylake.sources.datasets import DATASETS, Dataset
 from staylake.sources.warehouse import Warehouse
 
 

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylake.datasets import REVIEWS
 from staylake.operators.regression import fit_per_group
 from staylake.plans.guests.demand import count_monthly_reviews
-from staylake.sources.datasets import REVIEWS
 from staylake.sources.folders import open_market
 
 

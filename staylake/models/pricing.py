@@ -6,13 +6,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import LISTINGS
 from staylake.functions.parsing import parse_badge, parse_names
 from staylake.models.features import feature_vector, held_out, log_scale, within
 from staylake.operators.collapse import least_values
 from staylake.operators.regression import fit_per_group
-from staylake.sources.datasets import LISTINGS
 from staylake.sources.folders import open_market
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 _SIZES = ("accommodates", "bedrooms", "bathrooms", "beds")
 _LABELS = ("room_type", "property_type", "neighbourhood_cleansed", "host_is_superhost")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import REVIEWS
 from staylake.operators.joins import look_up
 from staylake.operators.ranking import top_per_group
 from staylake.plans.guests.shared_guests import MOST_LISTINGS_PER_GUEST, count_shared_guests, guest_histories
-from staylake.sources.datasets import REVIEWS
 from staylake.sources.folders import open_market
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 # Added to a listing's guests, so that one shared guest out of two counts for less than ten out of twenty.
 _SHRINKAGE = 5.0

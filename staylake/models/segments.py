@@ -5,11 +5,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import LISTINGS
 from staylake.models.features import SEED
 from staylake.operators.collapse import least_values
-from staylake.sources.datasets import LISTINGS
 from staylake.sources.folders import open_market
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 _DIMENSIONS = ("price", "accommodates", "minimum_nights", "number_of_reviews")
 

@@ -12,12 +12,12 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylake.datasets import REVIEWS
+from staylake.functions.tone import COMPLAINT, PRAISE, sentence_tone
 from staylake.models import biterm
-from staylake.models.tone import COMPLAINT, PRAISE, sentence_tone
 from staylake.operators.small_tables import local_table
-from staylake.sources.datasets import REVIEWS
 from staylake.sources.folders import open_market
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 _SENTENCE_END = r"[.!?;。！？]+|<br\s*/?>"
 _WORD = r"\p{L}[\p{L}\p{M}]+"
@@ -35,7 +35,8 @@ def split_sentences(reviews: DataFrame) -> DataFrame:
     Each review counts once, in its newest form, and with its whole text.
     """
     sentences = (
-        reviews.groupBy("id", "city")
+        reviews.dropna(subset="id")
+        .groupBy("id", "city")
         .agg(F.max(F.struct("snapshot_date", "comments"))["comments"].alias("comments"))
         .select("city", F.explode(F.split(F.lower("comments"), _SENTENCE_END)).alias("sentence"))
         .withColumn("all_words", F.array_distinct(F.regexp_extract_all("sentence", F.lit(_WORD), 0)))

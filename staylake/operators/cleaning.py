@@ -10,9 +10,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.datasets import PROCESSED_DATE, Dataset, Kind
 from staylake.functions import parsing
 from staylake.functions.text import clean_text, flatten_lines
-from staylake.sources.datasets import PROCESSED_DATE, Dataset, Kind
 
 PARSERS = {
     Kind.ID: parsing.parse_id,

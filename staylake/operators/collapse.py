@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 
 def least_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key, with the least non-null value of each column.
+    """One row per key, with the least non-null value of each column. Rows with a null key are left out.
 
     As an aggregate, it shrinks the copies of a key inside each task, and no order of rows can change it.
     """
-    return rows.groupBy(*keys).agg(*(F.min(name).alias(name) for name in columns))
+    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*(F.min(name).alias(name) for name in columns))
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

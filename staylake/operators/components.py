@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 _ENDS = ("source", "target")
 

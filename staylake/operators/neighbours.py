@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staylake.functions.geo import cartesian, great_circle_m
 from staylake.operators.joins import look_up
 from staylake.operators.ranking import top_per_group
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 _AXES = ("x", "y", "z")
 _CUBE = ("cube_x", "cube_y", "cube_z", "side")

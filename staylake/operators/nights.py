@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from staylake.datasets import SNAPSHOT_KEYS
 from staylake.operators.snapshots import snapshot_sequence
-from staylake.sources.datasets import SNAPSHOT_KEYS
 
 DAYS_PER_BLOCK = 16
 
@@ -24,16 +24,18 @@ def is_booked() -> Column:
 
 
 def pack_nights(calendar: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
-    """One row per key and block of days, with each day's least non-null `values`. Undated rows are dropped.
+    """One row per key and block of days, with each day's least non-null `values`.
 
     `block` is the block's first day, and bit n of `days` says whether its nth day has rows. A flag becomes two
     such masks, of the days on which it is `known` and on which it is `unset`. Other values become arrays.
+    Rows without a date or with a null key are left out.
     """
     offset = F.pmod(F.unix_date("calendar_date"), DAYS_PER_BLOCK)
     rows = calendar.withColumns({**values, "block": F.date_sub("calendar_date", offset), "day_offset": offset})
     types = dict(rows.dtypes)
     packed = [(_as_masks if types[name] == "boolean" else _as_array)(name).alias(name) for name in values]
-    return rows.groupBy(*keys, "block").agg(_days_with("true").alias("days"), *packed).where(F.col("days") != 0)
+    blocks = rows.dropna(subset=list(keys)).groupBy(*keys, "block").agg(_days_with("true").alias("days"), *packed)
+    return blocks.where(F.col("days") != 0)
 
 
 def unpack_nights(blocks: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 SMALL_TABLE_ROWS = 50_000
 

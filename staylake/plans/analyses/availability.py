@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import CALENDAR
 from staylake.functions.money import rounded_percent
-from staylake.sources.datasets import CALENDAR
 from staylake.sources.folders import open_market
 from staylake.sources.results import ResultStore
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import LISTINGS
 from staylake.functions.money import rounded_mean
-from staylake.sources.datasets import LISTINGS
 from staylake.sources.folders import open_market
 from staylake.sources.results import ResultStore
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.sources.datasets import CALENDAR, LISTINGS, REVIEWS
+from staylake.datasets import CALENDAR, LISTINGS, REVIEWS
 from staylake.sources.folders import open_market
 from staylake.sources.results import ResultStore
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylake.sources.datasets import REVIEWS
+from staylake.datasets import REVIEWS
 from staylake.sources.folders import open_market
 
 
@@ -14,7 +14,8 @@ def count_monthly_reviews(reviews: DataFrame) -> DataFrame:
     """
     month = F.col("month")
     busy_months = (
-        reviews.groupBy("city", "id")
+        reviews.dropna(subset="id")
+        .groupBy("city", "id")
         .agg(F.trunc(F.min("review_date"), "month").alias("month"))
         .where(month.isNotNull())
         .groupBy("city", "month")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import REVIEWS
 from staylake.operators.joins import look_up
 from staylake.operators.ranking import top_per_group
-from staylake.sources.datasets import REVIEWS
 from staylake.sources.folders import open_market
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 # An account that has reviewed more listings than this is not one guest. All closed accounts share an id.
 MOST_LISTINGS_PER_GUEST = 50

@@ -6,16 +6,18 @@ The newest snapshot wins, whenever it arrives. Batches may therefore come in any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylake.datasets import CALENDAR, LISTINGS, REVIEWS
 from staylake.functions.text import clean_text
 from staylake.operators.cleaning import apply_types
-from staylake.operators.merge import merge_into, snapshot_batches
 from staylake.operators.nights import is_booked, pack_nights, unpack_nights
 from staylake.operators.small_tables import broadcast_if_small
-from staylake.sources.datasets import CALENDAR, LISTINGS, REVIEWS
+from staylake.operators.snapshots import snapshot_batches
 from staylake.sources.file_layout import regroup
 from staylake.sources.folders import open_market
+from staylake.sources.merge import merge_into
 from staylake.sources.raw_history import RawHistory
-from staylake.sources.warehouse import PartitionedTable, Warehouse
+from staylake.sources.tables import PartitionedTable
+from staylake.sources.warehouse import Warehouse
 
 BACKFILL_BATCHES = 3
 NIGHT_PARTITIONS = ("city", "stay_year")
@@ -53,7 +55,7 @@ def merge_listing_batch(table: PartitionedTable, listings: DataFrame) -> None:
         return merged.select(*key, "winner.*", "snapshots")
 
     seen = F.col("snapshot_date").alias("last_snapshot"), F.array("snapshot_date").alias("snapshots")
-    merge_into(table, listings.select(*key, *values, *seen), key, combine)
+    merge_into(table, listings.dropna(subset=key).select(*key, *values, *seen), key, combine)
 
 
 def read_master_listings(table: PartitionedTable) -> DataFrame:
@@ -104,7 +106,7 @@ def merge_review_batch(table: PartitionedTable, raw_reviews: DataFrame) -> None:
         F.col("snapshot_date").alias("first_snapshot"),
         F.col("snapshot_date").alias("last_snapshot"),
     )
-    merge_into(table, changes, ["id"], combine)
+    merge_into(table, changes.dropna(subset="id"), ["id"], combine)
 
 
 def merge_calendar_batch(table: PartitionedTable, calendar: DataFrame) -> None:

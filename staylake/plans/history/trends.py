@@ -6,11 +6,11 @@ Windows over a city come last in each plan, when only one row per snapshot is le
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from staylake.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
 from staylake.functions.money import above_zero
 from staylake.operators.nights import pack_with_outcome, unpack_nights
 from staylake.operators.ranking import exact_median
 from staylake.operators.snapshots import snapshot_sequence
-from staylake.sources.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
 from staylake.sources.folders import open_market
 
 
@@ -36,6 +36,7 @@ def count_churn(listings: DataFrame) -> DataFrame:
     last_seen, previous = F.col("last_seen"), F.col("previous_snapshot")
     return (
         listings.select("id", *SNAPSHOT_KEYS)
+        .dropna()
         .distinct()
         .withColumn("last_seen", F.lag("snapshot_date").over(_by_date("id", "city")))
         .join(snapshot_sequence(listings), list(SNAPSHOT_KEYS))
@@ -77,7 +78,8 @@ def chain_price_index(listings: DataFrame) -> DataFrame:
         F.col("log_price") - F.lag("log_price").over(own_history),
     )
     return (
-        listings.groupBy("id", *SNAPSHOT_KEYS)
+        listings.dropna(subset="id")
+        .groupBy("id", *SNAPSHOT_KEYS)
         .agg(F.log(F.min(above_zero("price"))).alias("log_price"))
         .join(snapshot_sequence(listings), list(SNAPSHOT_KEYS))
         .withColumn("log_ratio", log_ratio)

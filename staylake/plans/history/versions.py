@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylake.datasets import LISTINGS, SNAPSHOT_KEYS
 from staylake.functions.parsing import parse_badge
 from staylake.operators.collapse import least_values
 from staylake.operators.snapshots import snapshot_sequence
-from staylake.sources.datasets import LISTINGS, SNAPSHOT_KEYS
 from staylake.sources.folders import open_market
 from staylake.sources.warehouse import Warehouse
 

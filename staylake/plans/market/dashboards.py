@@ -5,13 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import CALENDAR, LISTINGS, REVIEWS, SNAPSHOT_KEYS
 from staylake.defaults import REPORTING_DAY
 from staylake.operators.collapse import least_values
 from staylake.operators.ranking import exact_median
-from staylake.sources.datasets import CALENDAR, LISTINGS, REVIEWS, SNAPSHOT_KEYS
 from staylake.sources.folders import open_market
 from staylake.sources.results import ResultStore
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 # Each dimension, with what it adds to the level of a cell that leaves it out.
 _CUBE_DIMENSIONS = {"city": 4, "room_type": 2, "host_is_superhost": 1}

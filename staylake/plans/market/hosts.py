@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylake.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
 from staylake.functions.money import above_zero, exact_sum
 from staylake.functions.parsing import parse_permit_number
 from staylake.operators.collapse import least_values
@@ -10,9 +11,8 @@ from staylake.operators.components import connected_components
 from staylake.operators.joins import look_up
 from staylake.operators.nights import listing_nights
 from staylake.operators.ranking import top_per_group
-from staylake.sources.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
 from staylake.sources.folders import open_market
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 _LARGEST_HOSTS = 10
 

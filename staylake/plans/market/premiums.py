@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import LISTINGS, SNAPSHOT_KEYS
 from staylake.functions.parsing import parse_badge, parse_names
 from staylake.operators.collapse import least_values
 from staylake.operators.ranking import value_positions
-from staylake.sources.datasets import LISTINGS, SNAPSHOT_KEYS
 from staylake.sources.folders import open_market
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 
 def match_superhost_premium(listings: DataFrame) -> DataFrame:

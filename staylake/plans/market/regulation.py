@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import LISTINGS, REVIEWS, SNAPSHOT_KEYS
 from staylake.functions.money import above_zero
 from staylake.functions.parsing import parse_permit_number
 from staylake.operators.collapse import least_values
-from staylake.sources.datasets import LISTINGS, REVIEWS, SNAPSHOT_KEYS
 from staylake.sources.folders import open_market
 
 _DAYS_PER_YEAR = 365

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import CALENDAR, SNAPSHOT_KEYS
 from staylake.operators.small_tables import broadcast_if_small
-from staylake.sources.datasets import CALENDAR, SNAPSHOT_KEYS
 from staylake.sources.folders import open_market
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 # Half a cent of tolerance keeps rounding noise from discarding prices that are all but equal.
 _TOLERANCE = 0.005

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylake.datasets import CALENDAR
 from staylake.functions.money import above_zero
-from staylake.sources.datasets import CALENDAR
 from staylake.sources.folders import open_market
 
 

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylake.sources.datasets import CALENDAR
+from staylake.datasets import CALENDAR
 from staylake.sources.folders import open_market
 
 _MONTHS = range(1, 13)
@@ -22,7 +22,8 @@ def profile_weekdays(calendar: DataFrame) -> DataFrame:
     whole_week = Window.partitionBy("listing_id", "city")
     nights = F.sum("nights")
     return (
-        calendar.groupBy("city", "listing_id", (F.weekday("calendar_date") + 1).alias("weekday"))
+        calendar.dropna(subset="listing_id")
+        .groupBy("city", "listing_id", (F.weekday("calendar_date") + 1).alias("weekday"))
         .agg(
             F.count(price).alias("nights"),
             F.count(F.when(F.col("available"), price)).alias("open_nights"),
@@ -51,7 +52,8 @@ def fit_month_factors(calendar: DataFrame, iterations: int = 10) -> DataFrame:
     """
     log_price = F.log(F.when(F.col("available"), _usable_price()))
     cells = (
-        calendar.groupBy("city", "listing_id", F.month("calendar_date").alias("month"))
+        calendar.dropna(subset="listing_id")
+        .groupBy("city", "listing_id", F.month("calendar_date").alias("month"))
         .agg(F.count(log_price).alias("nights"), F.sum(log_price).alias("total"))
         .where(F.col("nights") > 0)
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from staylake.datasets import CALENDAR
 from staylake.functions.money import above_zero, in_decimals
 from staylake.functions.parsing import parse_whole_number
 from staylake.operators.nights import listing_nights, nights_by_listing
-from staylake.sources.datasets import CALENDAR
 from staylake.sources.folders import open_market
 
 _LISTING = ("city", "listing_id")

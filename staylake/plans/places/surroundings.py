@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import LISTINGS
 from staylake.functions.geo import on_the_globe
 from staylake.functions.parsing import parse_number
 from staylake.operators.collapse import least_values
 from staylake.operators.components import connected_components
 from staylake.operators.joins import look_up
 from staylake.operators.neighbours import nearest_neighbours
-from staylake.sources.datasets import LISTINGS
 from staylake.sources.folders import open_market
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 _DEGREES = ("latitude", "longitude")
 # Steps north and east to half of a cell's eight neighbours. The other half make the same steps to it.

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylake.datasets import CALENDAR, DATASETS, SNAPSHOT_KEYS
 from staylake.operators.nights import pack_nights, unpack_nights
-from staylake.sources.datasets import CALENDAR, DATASETS, SNAPSHOT_KEYS
 from staylake.sources.folders import open_market
 
 

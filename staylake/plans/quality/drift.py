@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylake.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
 from staylake.operators.snapshots import snapshot_sequence
-from staylake.sources.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
 from staylake.sources.folders import open_market
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 # The customary limits of the population stability index.
 _STABLE_BELOW = 0.1

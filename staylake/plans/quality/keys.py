@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT_KEYS, Dataset
 from staylake.operators.snapshots import snapshot_filter
-from staylake.sources.datasets import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT_KEYS, Dataset
 from staylake.sources.folders import open_market
 from staylake.sources.raw_history import RawHistory
-from staylake.sources.storage import materialise
+from staylake.storage import materialise
 
 # The raw columns that should identify a row within its file: an id, and for nights a date.
 _ROW_KEYS = {LISTINGS: ("id",), CALENDAR: ("listing_id", "date"), REVIEWS: ("id",)}
@@ -70,6 +70,7 @@ def reconcile_review_counts(listings: DataFrame, reviews: DataFrame) -> DataFram
     key = [*SNAPSHOT_KEYS, "id"]
     stated = (
         listings.transform(snapshot_filter(reviews))
+        .dropna(subset="id")
         .groupBy(*key)
         .agg(F.max("number_of_reviews").alias("stated_reviews"))
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake import storage
+from staylake.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
 from staylake.functions.parsing import parse_date, parse_price
 from staylake.operators.cleaning import clean
-from staylake.sources import storage
-from staylake.sources.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
 from staylake.sources.file_layout import needs_no_regrouping, regroup
 from staylake.sources.raw_history import RawHistory
 

@@ -5,12 +5,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.datasets import DATASETS, LISTINGS, SNAPSHOT_KEYS, Dataset, Kind
 from staylake.functions.money import in_decimals
 from staylake.operators.cleaning import PARSERS
 from staylake.operators.collapse import least_values
 from staylake.operators.ranking import order_statistics
 from staylake.operators.small_tables import broadcast_if_small
-from staylake.sources.datasets import DATASETS, LISTINGS, SNAPSHOT_KEYS, Dataset, Kind
 from staylake.sources.folders import open_market
 from staylake.sources.raw_history import RawHistory
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from staylake.sources.storage import is_single_machine
+from staylake.storage import is_single_machine
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

@@ -6,8 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake import storage
+from staylake.datasets import DATASETS
 from staylake.operators.small_tables import local_table
-from staylake.sources.datasets import DATASETS
 
 CATALOG_SCHEMA = "entry_id bigint, snapshot string, name string, base_url string, files array<string>"
 
@@ -27,7 +28,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalog from a YAML or JSON file, or else from a Parquet table, on any file system."""
     if not path.endswith((".yaml", ".yml", ".json")):
         return spark.read.parquet(path)
-    text = "".join(row.value for row in spark.read.text(path, wholetext=True).take(1))
+    text = storage.read_text(spark, path)
     if path.endswith(".json"):
         return catalog_from_mapping(spark, json.loads(text))
     try:

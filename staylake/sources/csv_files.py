@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from staylake.operators.small_tables import local_table
 from staylake.sources.file_tasks import check_file, cut_file, for_each_file
-from staylake.sources.storage import StoredFile, as_uri, list_files, scratch_folder
+from staylake.storage import StoredFile, as_uri, list_files, scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from staylake.sources import storage
+from staylake import storage
 from staylake.sources.market import Market
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.warehouse import TABLES_FOLDER, Warehouse

@@ -6,8 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.datasets import Dataset
 from staylake.operators.snapshots import snapshot_filter
-from staylake.sources.datasets import Dataset
 
 
 class Market(ABC):

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from staylake.sources.warehouse import PartitionedTable
+from staylake.sources.tables import PartitionedTable
 
 
 def partitions_of(rows: DataFrame, table: PartitionedTable) -> set[tuple[str, ...]]:
@@ -54,11 +54,3 @@ def _merge_moving_keys(
     table.overwrite_partitions(merged.observe(written, partitions), clustered=clustered)
     for deserted in concerned - set(map(tuple, written.get["partitions"])):
         table.overwrite_with_nothing(deserted)
-
-
-def snapshot_batches(rows: DataFrame, count: int) -> list[DataFrame]:
-    """Split rows into up to `count` batches of whole snapshots, oldest first. There is always one batch."""
-    # There is at most one snapshot date per day, whatever the size of the table.
-    days = sorted(day for (day,) in rows.select("snapshot_date").distinct().collect())
-    groups = (days[index * len(days) // count : (index + 1) * len(days) // count] for index in range(count))
-    return [rows.where(F.col("snapshot_date").between(group[0], group[-1])) for group in groups if group] or [rows]

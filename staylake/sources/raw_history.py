@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylake.datasets import SNAPSHOT_KEYS, Dataset
 from staylake.operators.cleaning import clean
-from staylake.sources.datasets import SNAPSHOT_KEYS, Dataset
 from staylake.sources.market import Market
 
 

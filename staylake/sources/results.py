@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.sources import storage
+from staylake import storage
 
 
 class ResultStore:

@@ -1,184 +1,40 @@
-"""Partitioned Parquet tables in Spark's catalog, written one partition at a time."""
+"""The database of cleaned tables."""
 
 import hashlib
-import re
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from staylake.functions.predicates import is_one_of
-from staylake.sources import storage
-from staylake.sources.datasets import SNAPSHOT_KEYS, Dataset
-from staylake.sources.file_layout import regroup
+from staylake import storage
+from staylake.datasets import SNAPSHOT_KEYS, Dataset
 from staylake.sources.market import Market
+from staylake.sources.tables import PartitionedTable, quoted
 
 TABLES_FOLDER = "tables"
-# The characters that Spark and Hive write as percent escapes in the name of a partition folder.
-_ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _column_definitions(fields: Iterable[StructField]) -> str:
-    return ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
-
-
-class PartitionedTable:
-    """An external Parquet table with text partition columns.
-
-    Writes are staged and take effect only once every task has succeeded, so a failed job leaves the old
-    rows readable, and a table may be overwritten from its own rows.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, location: str, partition_by: Sequence[str]):
-        self._spark = spark
-        self.name = name
-        self.location = location
-        self.partition_by = tuple(partition_by)
-
-    def exists(self) -> bool:
-        """Whether the table was ever written. Files that the catalog does not know yet are registered."""
-        if self._spark.catalog.tableExists(self.name):
-            return True
-        schema = self._schema_of_files()
-        if schema is not None:
-            self._register(schema)
-        return schema is not None
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._spark.table(self._existing_name())
-
-    def read_partitions(self, partitions: Collection[Sequence[str]]) -> DataFrame:
-        """The rows of the partitions with the given values. No other file is opened."""
-        return self.read().where(is_one_of(self.partition_by, partitions))
-
-    def refresh(self) -> None:
-        """Forget the cached list of files, after another session has written to the table."""
-        self._spark.catalog.refreshTable(self._existing_name())
-
-    def partitions(self) -> DataFrame:
-        """The values of the partition columns, from the catalog. No data file is opened."""
-        escaped = F.str_to_map("partition", F.lit("/"), F.lit("="))
-        listed = self._spark.sql(f"SHOW PARTITIONS {self._existing_name()}")
-        return listed.select(*(_unescaped(escaped[key]).alias(key) for key in self.partition_by))
-
-    def overwrite_partitions(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Replace the partitions that `rows` has rows for, and keep all others.
-
-        Columns are matched by name: new ones widen the table and absent ones are null. Rows are first
-        regrouped into evenly sized files, unless they are `clustered`, that is, read partition by partition.
-        """
-        self._make_room_for(rows.schema)
-        aligned = self._spark.table(self.name).limit(0).unionByName(rows, allowMissingColumns=True)
-        if not clustered:
-            aligned = regroup(aligned, self.partition_by)
-        aligned.write.insertInto(self.name, overwrite=True)
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Overwrite the table with a projection of all its own rows, which may rename or retype columns."""
-        if dict(rows.dtypes) == dict(self.read().dtypes):
-            self.overwrite_partitions(rows, clustered=True)
-            return
-        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by)
-        writer.parquet(self.location, mode="overwrite")
-        self._spark.sql(f"DROP TABLE {self.name}")
-        self._register(rows.schema)
-
-    def overwrite_with_nothing(self, values: Sequence[str]) -> None:
-        """Replace one partition by no rows, which `overwrite_partitions` cannot express."""
-        partition = ", ".join(f"{_quoted(key)} = :{key}" for key in self.partition_by)
-        arguments = dict(zip(self.partition_by, values, strict=True))
-        nulls = ", ".join("NULL" for name in self.read().columns if name not in self.partition_by)
-        for statement in (
-            f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} WHERE false",
-            f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({partition})",
-        ):
-            self._spark.sql(statement, args=arguments)
-
-    def mark(self, values: Sequence[str], note: str) -> None:
-        """Leave a note on a partition. It is an empty file, which vanishes when the partition is replaced."""
-        storage.touch(self._spark, self._mark_path(values, note))
-
-    def has_mark(self, values: Sequence[str], note: str) -> bool:
-        """Whether the partition was given the note and has not been replaced since."""
-        return storage.exists(self._spark, self._mark_path(values, note))
-
-    def _existing_name(self) -> str:
-        if not self.exists():
-            raise LookupError(f"Nothing has been stored at {self.location}.")
-        return self.name
-
-    def _mark_path(self, values: Sequence[str], note: str) -> str:
-        folders = [f"{key}={_escaped(value)}" for key, value in zip(self.partition_by, values, strict=True)]
-        return "/".join([self.location, *folders, f"_{note}"])
-
-    def _make_room_for(self, schema: StructType) -> None:
-        if not self.exists():
-            self._create(schema)
-            return
-        known = set(self._spark.table(self.name).columns)
-        added = [field for field in schema if field.name not in known]
-        if added:
-            self._spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_column_definitions(added)})")
-
-    def _create(self, schema: StructType) -> None:
-        # As a table option, the overwrite mode holds in every session, whatever its own setting is.
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_definitions(schema)}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"PARTITIONED BY ({', '.join(map(_quoted, self.partition_by))}) LOCATION :location",
-            args={"location": self.location},
-        )
-
-    def _register(self, schema: StructType) -> None:
-        self._create(schema)
-        self._spark.catalog.recoverPartitions(self.name)
-
-    def _schema_of_files(self) -> StructType | None:
-        if not storage.exists(self._spark, self.location):
-            return None
-        files = self._spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
-        if files.select("path").isEmpty():
-            return None
-        stored = self._spark.read.parquet(self.location, recursiveFileLookup=True, mergeSchema=True)
-        return StructType([*stored.schema, *(StructField(key, StringType()) for key in self.partition_by)])
-
-
-def _escaped(value: str) -> str:
-    return _ESCAPED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", value)
-
-
-def _unescaped(folder_name: Column) -> Column:
-    # Partition folders use percent escapes, but a plus sign stands for itself.
-    return F.url_decode(F.replace(folder_name, F.lit("+"), F.lit("%2B")))
 
 
 class Warehouse(Market):
     """The database of cleaned tables below a storage root. It is created if absent.
 
     Without a root it lies in a new folder in shared storage. Without a name it is named after its location,
-    so that two roots never share tables. A metastore is optional: a new session finds the tables by their
-    files.
+    so that two roots never share tables. A metastore is optional.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
         self.root = storage.qualified(spark, storage.output_root(spark, root))
+        self.location = storage.qualified(spark, f"{self.root}/{TABLES_FOLDER}")
         self.database = database or f"staylake_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION :location",
-            args={"location": f"{self.root}/{TABLES_FOLDER}"},
-        )
+        name = quoted(self.database)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :location", args={"location": self.location})
+        # Writing on would overwrite tables that belong to another root, or to another program.
+        if database and (found := spark.catalog.getDatabase(name).locationUri) != self.location:
+            raise ValueError(f"The database {database} lies at {found}, not at {self.location}.")
 
     def table(self, name: str, partition_by: Sequence[str] = SNAPSHOT_KEYS) -> PartitionedTable:
         """A table of this database, which need not exist yet."""
-        full_name = f"{_quoted(self.database)}.{_quoted(name)}"
-        return PartitionedTable(self.spark, full_name, f"{self.root}/{TABLES_FOLDER}/{name}", partition_by)
+        full_name = f"{quoted(self.database)}.{quoted(name)}"
+        return PartitionedTable(self.spark, full_name, f"{self.location}/{name}", partition_by)
 
     def history(self, dataset: Dataset) -> DataFrame:
         return self.table(dataset.name).read()

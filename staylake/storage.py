@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -76,10 +77,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless there is one."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file of settings."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file of settings, or an empty one as a marker."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
 def qualified(spark: SparkSession, path: str) -> str:

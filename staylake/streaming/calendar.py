@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from staylake.datasets import CALENDAR, SNAPSHOT_KEYS
 from staylake.operators.cleaning import apply_types
-from staylake.operators.merge import merge_into
 from staylake.operators.small_tables import local_table
 from staylake.plans.analyses.availability import count_availability
-from staylake.sources.datasets import CALENDAR, SNAPSHOT_KEYS
+from staylake.sources.merge import merge_into
 from staylake.sources.raw_history import RawHistory
-from staylake.sources.warehouse import PartitionedTable, Warehouse
+from staylake.sources.tables import PartitionedTable
+from staylake.sources.warehouse import Warehouse
 from staylake.streaming.replay import replay
 from staylake.streaming.stream import Stream, cached, small_state
 

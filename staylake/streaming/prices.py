@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from staylake import storage
+from staylake.datasets import LISTINGS, SNAPSHOT_KEYS
 from staylake.functions.money import above_zero, in_decimals
-from staylake.operators.merge import partitions_of
 from staylake.operators.snapshots import latest_snapshot
 from staylake.plans.analyses.prices import summarise_prices
-from staylake.sources import storage
-from staylake.sources.datasets import LISTINGS, SNAPSHOT_KEYS
+from staylake.sources.merge import partitions_of
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.results import ResultStore
 from staylake.sources.warehouse import Warehouse
@@ -80,7 +80,7 @@ class PriceAlerts(Stream):
         alerts = f"{self.folder}/alerts/batch={batch_id}"
         if not storage.exists(spark, f"{alerts}/_complete"):
             find_price_jumps(prices, last_known).write.parquet(alerts, mode="overwrite")
-            storage.touch(spark, f"{alerts}/_complete")
+            storage.write_text(spark, f"{alerts}/_complete", "")
         remembered.overwrite_partitions(newest(last_known.unionByName(prices)))
 
 

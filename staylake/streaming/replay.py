@@ -4,8 +4,8 @@ import math
 
 from pyspark.sql import DataFrame
 
-from staylake.operators.merge import snapshot_batches
-from staylake.sources import storage
+from staylake import storage
+from staylake.operators.snapshots import snapshot_batches
 from staylake.sources.raw_history import RawHistory
 from staylake.streaming.stream import Stream
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from staylake.datasets import REVIEWS
 from staylake.functions.text import clean_text
 from staylake.operators.collapse import first_sightings
-from staylake.sources.datasets import REVIEWS
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.results import ResultStore
 from staylake.streaming.replay import replay

@@ -7,9 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from staylake import storage
+from staylake.datasets import Dataset
 from staylake.operators.cleaning import apply_types
-from staylake.sources import storage
-from staylake.sources.datasets import Dataset
 
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from staylake.sources.datasets import CALENDAR, LISTINGS, REVIEWS, Dataset, Kind
+from staylake.datasets import CALENDAR, LISTINGS, REVIEWS, Dataset, Kind
 
 CITY, SNAPSHOT = "alder", "2025-03-01"
 

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylake import CALENDAR, LISTINGS, REVIEWS, RawHistory, Warehouse
+from staylake.datasets import DATASETS
 from staylake.jobs.backfill import backfill
 from staylake.jobs.inventory import control_totals
 from staylake.jobs.retransform import retransform
 from staylake.operators.cleaning import apply_types, clean, clean_again
 from staylake.operators.small_tables import local_table
-from staylake.sources.datasets import DATASETS
 from staylake.specs import with_views
 from tests.comparison import assert_same_rows, rows_of, run_sql
 

@@ -12,7 +12,7 @@ from staylake.jobs.load import Delivery, UnreadableFiles, load_catalog
 from staylake.jobs.preview import preview_changes
 from staylake.operators.small_tables import local_table
 from staylake.sources.catalog import CATALOG_SCHEMA, catalog_from_mapping, read_catalog
-from staylake.sources.warehouse import PartitionedTable
+from staylake.sources.tables import PartitionedTable
 from tests.comparison import rows_of
 from tests.made_up import write_gzip
 
@@ -95,6 +95,17 @@ def test_a_delivery_replaces_only_the_partitions_of_its_readable_files(spark, tm
     assert ("emptied", MARCH) not in rows_of(warehouse.snapshots(CALENDAR))
 
 
+def test_a_later_session_sees_empty_tables_but_no_empty_snapshots(spark, tmp_path):
+    warehouse = Warehouse(spark)
+    entries = [publish(tmp_path, "alder", MARCH, "listing_id\n1\n"), publish(tmp_path, "alder", APRIL, "listing_id\n")]
+    Delivery(catalog_from_mapping(spark, {"cities": entries})).load(warehouse, DAY)
+
+    reopened = Warehouse(spark, warehouse.root, database="later_session")
+
+    assert rows_of(reopened.latest(CALENDAR), "snapshot_date", "listing_id") == [(MARCH, 1)]
+    assert reopened.history(REVIEWS).columns == REVIEWS.table_columns
+
+
 def test_a_preview_counts_the_changes_and_makes_none(spark, tmp_path):
     warehouse = Warehouse(spark)
     load_calendars(warehouse, publish(tmp_path / "old", "alder", MARCH, "listing_id,price\n1,$5\n1,$5\n2,$5\n"))

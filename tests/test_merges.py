@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staylake import CALENDAR, LISTINGS, REVIEWS, RawHistory, Warehouse
 from staylake.plans.history import merged_tables as merged
-from staylake.sources.warehouse import PartitionedTable
+from staylake.sources.tables import PartitionedTable
 from staylake.specs import specification
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.made_up import listing, review, write_history

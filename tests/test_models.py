@@ -8,13 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylake import LISTINGS, REVIEWS, RawHistory
-from staylake.models.chances import delisting_risk, night_booking_model, score_superhosts, superhost_classifier
+from staylake.models.chances import (
+    delisting_risk,
+    learn_probability,
+    night_booking_model,
+    score_superhosts,
+    superhost_classifier,
+)
 from staylake.models.forecast import review_demand_forecast
 from staylake.models.pricing import predict_prices, price_drivers, price_model
 from staylake.models.recommendations import guest_recommendations
 from staylake.models.segments import listing_segments
 from staylake.models.topics import review_topics, summarise_topics
-from tests.comparison import assert_same_rows, run_on_typed_views
+from staylake.operators.small_tables import local_table
+from tests.comparison import assert_same_rows, rows_of, run_on_typed_views
 from tests.made_up import listing, night, review, write_history
 
 # The models that score every row of their input, with the score's column and range, and the number of rows.
@@ -93,6 +100,43 @@ def test_held_out_answers_do_not_reach_the_models(spark, medium_dir):
     listings.unpersist()
 
 
+def test_a_fit_converges_on_billions_of_merged_examples(spark):
+    cells = [(0, True, 10**9), (0, False, 9 * 10**9), (1, True, 3 * 10**9), (1, False, 10**9), (None, True, 3)]
+    examples = local_table(spark, cells, "value int, outcome boolean, copies bigint")
+    chance = learn_probability(examples, "outcome", [F.col("value")], weight=F.col("copies"))
+    assert dict(examples.dropna().select("value", chance).collect()) == pytest.approx({0: 0.1, 1: 0.75}, abs=0.005)
+
+
+def test_planted_rules_are_learnt_despite_odd_rows(spark, tmp_path):
+    def home(id: int, snapshot: str) -> dict:
+        good, guests = id % 2 == 0, id % 7 + 1
+        values = {
+            "price": f"${30 * guests}",
+            "accommodates": str(guests),
+            "host_is_superhost": "t" if good else "f",
+            "review_scores_rating": "4.9" if good else "4.2",
+            "last_review": snapshot if good else "2020-01-01",
+        }
+        return listing(id, snapshot_date=snapshot, host_id=id, **(values if id % 23 else dict.fromkeys(values, "?")))
+
+    # Even ids stay for good and have their nights booked. Odd ones are replaced by others in every snapshot.
+    months = list(enumerate(["2025-01-01", "2025-02-01", "2025-03-01"]))
+    homes = [home(id + id % 2 * 200 * number, day) for number, day in months for id in range(200)]
+    nights = [
+        night(id, stay, "f" if id % 2 == 0 and stay < day else "t", snapshot_date=day, price="on request")
+        for (_, day), id, stay in itertools.product(months, range(40), ["2024-12-31", "2025-01-15", "soon"])
+    ]
+    data_dir = write_history(tmp_path, homes + homes[:9], nights)
+
+    prices = fetched(price_model(spark, data_dir)).query("held_out and price > 0")
+    assert np.log(prices.predicted_price / prices.price).abs().mean() < 0.1
+    badges = fetched(superhost_classifier(spark, data_dir)).query("held_out")
+    assert area_under_curve(badges, "is_superhost", "probability") > 0.95
+    assert area_under_curve(fetched(delisting_risk(spark, data_dir)), "delisted", "risk") > 0.95
+    bookings = fetched(night_booking_model(spark, data_dir)).query("held_out")
+    assert area_under_curve(bookings, "booked_next", "probability") > 0.95
+
+
 def test_superhosts_are_recognised(spark, large_dir):
     scored = fetched(superhost_classifier(spark, large_dir))
     assert (scored.held_out == (scored.host_id % 5 == 0)).all()
@@ -178,18 +222,54 @@ def test_segments_are_compact(spark, medium_dir):
     assert squared[homes.index, homes.segment].sum() <= 0.55 * (points**2).to_numpy().sum()
 
 
+def test_planted_segments_are_found_and_unusable_listings_left_out(spark, tmp_path):
+    kinds = list(itertools.product((20, 2_000), (1, 7, 50)))
+    rows = [
+        listing(id, price=f"${price + id / 100}", accommodates=str(guests), minimum_nights="2", number_of_reviews="0")
+        for id, (price, guests) in enumerate(kinds * 20)
+    ]
+    odd = [{**rows[0], "id": 900 + number, "price": price} for number, price in enumerate((None, "free", "-$1"))]
+
+    found = fetched(listing_segments(spark, write_history(tmp_path, rows + rows[:5] + odd)))
+
+    assert sorted(found.id) == list(range(120))
+    assert sorted(found.groupby("segment").id.agg(lambda ids: sorted({*ids % 6}))) == [[kind] for kind in range(6)]
+
+
 def test_a_single_listing_forms_one_segment(spark, one_row_dir):
     assert listing_segments(spark, one_row_dir).collect() == [("alder", 1, 0)]
 
 
-def test_recommendations_find_the_hidden_stay(spark, large_dir):
+def stays_of_real_guests(data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The stays that are hidden as a test, and those that may be learnt from."""
     sql = """SELECT reviewer_id, listing_id,
             count(*) OVER guest >= 3
                 AND row_number() OVER (guest ORDER BY max(review_date) DESC, listing_id DESC) = 1 AS hidden
         FROM reviews WHERE reviewer_id NOTNULL AND review_date NOTNULL GROUP BY reviewer_id, listing_id
         WINDOW guest AS (PARTITION BY reviewer_id) QUALIFY count(*) OVER guest <= 50"""
-    stays = run_on_typed_views(sql, large_dir)
-    hidden, known = stays[stays.hidden], stays[~stays.hidden]
+    stays = run_on_typed_views(sql, data_dir)
+    return stays[stays.hidden], stays[~stays.hidden]
+
+
+def test_recommendations_equal_a_comparison_of_all_listings(spark, awkward_dir):
+    hidden, known = stays_of_real_guests(awkward_dir)
+    guests_of = known.groupby("listing_id").reviewer_id.agg(set).to_dict()
+
+    def similarity(one: set, other: set) -> float:
+        return len(one & other) / np.sqrt((len(one) + 5) * (len(other) + 5))
+
+    expected = []
+    for guest in sorted(hidden.reviewer_id):
+        own = [guests for guests in guests_of.values() if guest in guests]
+        others = {id: guests for id, guests in guests_of.items() if guest not in guests}
+        best = sorted((-max(similarity(guests, visited) for visited in own), id) for id, guests in others.items())
+        expected += [(guest, rank, id, -loss) for rank, (loss, id) in enumerate(best[:10], 1) if loss]
+
+    assert expected and rows_of(guest_recommendations(spark, awkward_dir)) == expected
+
+
+def test_recommendations_find_the_hidden_stay(spark, large_dir):
+    hidden, known = stays_of_real_guests(large_dir)
     offers = fetched(guest_recommendations(spark, large_dir)).sort_values(["reviewer_id", "recommendation_rank"])
 
     per_guest = offers.groupby("reviewer_id")
@@ -219,6 +299,12 @@ def test_planted_topics_and_their_tone_are_found(spark, tmp_path):
     assert {*beds.subject_words.split()} < {*sleep} and {*trams.subject_words.split()} < {*transport}
 
 
+def test_odd_comments_are_counted_like_any_other(spark, tmp_path):
+    comments = [None, "", "...", "😀 123", "www.a.example", "The", "Cosy", "Soft bed. " * 3_000 + "Noisy street"]
+    rows = [review(id, comments=text) for id, text in enumerate(comments)]
+    assert fetched(review_topics(spark, write_history(tmp_path, reviews=rows * 2))).sentences.sum() == 3_002
+
+
 def test_topic_shares_add_up_in_every_city(spark, medium_dir):
     topics = fetched(review_topics(spark, medium_dir))
     assert topics.groupby("city").share.sum().tolist() == pytest.approx([1] * topics.city.nunique())

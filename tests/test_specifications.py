@@ -9,10 +9,23 @@ from staylake import jobs, models, plans, streaming
 from staylake.reports import queries_in
 from staylake.specs import specification
 from tests.comparison import assert_same_rows, run_sql
+from tests.made_up import awkward_history, write_history
 
 QUERIES = queries_in(jobs, models, plans, streaming)
 SPECIFIED = sorted(name for name, query in QUERIES.items() if specification(query))
 STANDARD_ANALYSES = sorted(queries_in(plans.analyses))
+# Reports that follow single listings or reviews, one for each way of doing so.
+FOLLOWING_IDS = [
+    "booked_stretches",
+    "like_for_like_price_index",
+    "listing_churn",
+    "listing_price_rank",
+    "mix_adjusted_seasonality",
+    "review_count_reconciliation",
+    "review_volume_trend",
+    "upsert_current_listings",
+    "weekday_price_profile",
+]
 
 
 def test_every_sql_file_belongs_to_a_query():
@@ -31,6 +44,14 @@ def test_standard_analyses_on_the_sample(spark, sample_dir, name):
     assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(specification(QUERIES[name]), sample_dir))
 
 
+@pytest.mark.parametrize("name", FOLLOWING_IDS)
+def test_rows_whose_id_was_unreadable_are_not_taken_for_one_listing(spark, tmp_path, name):
+    tables = awkward_history(seed=4, listings_per_city=6)
+    garbled = {kind: rows + [{**row, "id": None, "listing_id": None} for row in rows] for kind, rows in tables.items()}
+    expected = run_sql(specification(QUERIES[name]), write_history(tmp_path / "sound", **tables))
+    assert_same_rows(QUERIES[name](spark, write_history(tmp_path / "garbled", **garbled)), expected)
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("folder", ["medium_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SPECIFIED)

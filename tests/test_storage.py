@@ -5,10 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from staylake import CALENDAR, LISTINGS, RawHistory, ResultStore, Warehouse, open_market
+from staylake import CALENDAR, LISTINGS, RawHistory, ResultStore, Warehouse, open_market, storage
 from staylake.operators.small_tables import local_table
 from staylake.operators.snapshots import snapshot_filter
-from staylake.sources import storage
 from staylake.sources.file_layout import is_clustered
 from staylake.sources.results import in_saved_order
 from tests.comparison import rows_of
@@ -30,13 +29,18 @@ def warehouse(spark):
     return stored
 
 
-def test_a_catalog_that_has_never_seen_the_tables_finds_them_by_their_files(spark, warehouse):
+def test_a_catalog_that_has_never_seen_the_tables_finds_them_in_their_folders(spark, warehouse):
     found = Warehouse(spark, warehouse.root, database="found_again")
     assert rows_of(found.history(LISTINGS)) == ROWS
     assert rows_of(found.snapshots(LISTINGS)) == sorted(row[1:] for row in ROWS)
     assert rows_of(spark.sql("SELECT * FROM found_again.listings")) == ROWS
 
 
+def test_a_database_that_lies_elsewhere_is_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="lies at"):
+        Warehouse(spark, database=warehouse.database)
+
+
 def test_the_current_market(warehouse):
     def ids(rows):
         return [id for (id,) in rows_of(rows, "id")]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from staylake import CALENDAR, RawHistory
-from staylake.sources.warehouse import PartitionedTable
+from staylake.sources.tables import PartitionedTable
 from staylake.streaming.calendar import CalendarIngest, DailyAvailability
 from staylake.streaming.prices import NeighbourhoodPrices, PriceAlerts
 from staylake.streaming.replay import replay
