@@ -39,14 +39,13 @@ def split_sentences(reviews: DataFrame) -> DataFrame:
         .groupBy("id", "city")
         .agg(F.max(F.struct("snapshot_date", "comments"))["comments"].alias("comments"))
         .select("city", F.explode(F.split(F.lower("comments"), _SENTENCE_END)).alias("sentence"))
-        .withColumn("all_words", F.array_distinct(F.regexp_extract_all("sentence", F.lit(_WORD), 0)))
-    )
-    return (
-        StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True, locale="en_US")
-        .transform(sentences)
-        .groupBy("city", "words", sentence_tone(F.col("sentence"), F.col("words")).alias("tone"))
+        .groupBy("city", F.trim("sentence").alias("sentence"))
         .agg(F.count("*").alias("sentences"))
+        .withColumn("all_words", F.array_distinct(F.regexp_extract_all("sentence", F.lit(_WORD), 0)))
     )
+    content = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True, locale="en_US")
+    tone = sentence_tone(F.col("sentence"), F.col("words"))
+    return content.transform(sentences).select("city", "words", tone.alias("tone"), "sentences")
 
 
 def learn_topics(sentences: DataFrame, topics: int, vocabulary_size: int) -> tuple[list[str], np.ndarray]:

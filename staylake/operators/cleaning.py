@@ -5,9 +5,9 @@ unknown columns pass through.
 """
 
 from datetime import date
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.datasets import PROCESSED_DATE, Dataset, Kind
@@ -33,38 +33,30 @@ _STORED_TYPES = {
 }
 
 
-# Building these expressions takes hundreds of calls into the JVM, and they belong to no session or table.
-@cache
-def _cleaned_text(name: str) -> Column:
-    return clean_text(F.col(name))
-
-
-@cache
-def _typed(name: str, current_type: str, kind: Kind) -> Column:
-    column = F.col(name)
+def _typed(column: Column, current_type: str, kind: Kind) -> Column:
     if current_type != _STORED_TYPES[kind]:
         return PARSERS[kind](column.cast("string"))
     # A typed value never goes through text again: `true` is not `t`, and would turn every night booked.
     return parsing.finite(column) if current_type == "double" else column
 
 
+@lru_cache(maxsize=16)
+def _type_rules(session: SparkSession, dataset: Dataset, types: tuple[tuple[str, str], ...]) -> dict[str, Column]:
+    """Built once per session and schema, because that takes hundreds of calls into the JVM."""
+    kinds = dataset.stored_columns
+    return {name: _typed(F.col(name), current, kinds[name]) for name, current in types if kinds.get(name) in PARSERS}
+
+
 def apply_types(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Rename the columns and parse ids, numbers, prices, dates and flags. Safe to apply repeatedly."""
     renamed = rows.withColumnsRenamed(dict(dataset.renames))
-    kinds = dataset.stored_columns
-    return renamed.withColumns(
-        {
-            name: _typed(name, current_type, kinds[name])
-            for name, current_type in renamed.dtypes
-            if kinds.get(name) in PARSERS
-        }
-    )
+    return renamed.withColumns(_type_rules(rows.sparkSession, dataset, tuple(renamed.dtypes)))
 
 
 def clean(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The cleaning of newly delivered rows: types, and free text without links, line breaks and quotes."""
     free_text = [name for name in rows.columns if dataset.columns.get(name) is Kind.FREE_TEXT]
-    return apply_types(rows, dataset).withColumns({name: _cleaned_text(name) for name in free_text})
+    return apply_types(rows, dataset).withColumns({name: clean_text(F.col(name)) for name in free_text})
 
 
 def clean_again(rows: DataFrame, dataset: Dataset) -> DataFrame:

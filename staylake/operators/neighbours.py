@@ -1,9 +1,10 @@
 """Exact nearest neighbours on the globe, without comparing all points of an area with each other.
 
-A fixed grid fails as a city fills up, because every cell then holds ever more points. Here space is cut into
-nested cubes of 1, 2, 4, ... metres, and each spot searches only as far as the smallest cube around it that
-holds enough points. Few spots can lie in a cube whose parts all hold too few, so every point is compared
-with a bounded number of spots per cube size. Cubes also need no special case for poles or the date line.
+A fixed grid fails as a city fills up, because every cell then holds ever more points. Here each spot first
+learns how far it has to search at most, from the few points beside it on a space-filling curve. It then searches
+a grid of cubes whose size fits that reach: small ones in a crowd, and large ones where points are rare. Cubes
+need no special case for the poles or the date line. Points that share a spot are searched for once, but different
+spots within about a metre of each other are all compared, as their rounded distances tie.
 """
 
 import math
@@ -19,6 +20,9 @@ from staylake.storage import materialise
 
 _AXES = ("x", "y", "z")
 _CUBE = ("cube_x", "cube_y", "cube_z", "side")
+_CUBE_GROWTH = 4
+# Three coordinates below this many metres can be interleaved in 64 bits.
+_CURVE_SIDE = 2**20
 
 
 def nearest_neighbours(
@@ -38,18 +42,18 @@ def nearest_neighbours(
     # A point finds itself too. Of many points on one spot, only those with the least ids can ever win a tie.
     wanted = count + 1
     eligible = top_per_group(located, spot, ["id"], wanted).drop("rank")
-    sides = [2**power for power in range(math.ceil(math.log2(max_distance_m + 1)) + 1)]
+    largest_power = math.ceil(math.log(2 * (max_distance_m + 1), _CUBE_GROWTH))
+    sides = [_CUBE_GROWTH**power for power in range(1, largest_power + 1)]
 
-    searches = _cubes_in_reach(_reach_of_spots(eligible, within, wanted, sides, max_distance_m))
-    other = F.struct("id", *carry, *_AXES).alias("other")
-    offered = _in_cubes(eligible, sides).select(*within, *_CUBE, other)
-    chord_squared = sum(_squared(F.col(axis) - F.col(f"other.{axis}")) for axis in _AXES)
+    searches = _cubes_in_reach(_reach_of_spots(eligible, within, count, max_distance_m), sides)
+    offered = _in_cubes(eligible, sides).select(*within, *_CUBE, F.struct("id", *carry, *_AXES).alias("other"))
+    chord = _chord_to(F.col("other"))
     pairs = (
         searches.join(offered, [*_CUBE, *within])
-        .where(chord_squared <= _squared(F.col("reach")))
+        .where(chord <= F.col("reach"))
         .select(
             *spot,
-            F.floor(great_circle_m(F.sqrt(chord_squared)) + 0.5).cast("int").alias("distance_m"),
+            F.floor(great_circle_m(chord) + 0.5).cast("int").alias("distance_m"),
             *(f"other.{name}" for name in ("id", *carry)),
         )
     )
@@ -67,8 +71,37 @@ def nearest_neighbours(
     )
 
 
-def _squared(value: Column) -> Column:
-    return value * value
+def _chord_to(other: Column) -> Column:
+    """The straight-line distance from the row's own position to that in a struct."""
+    offsets = [F.col(axis) - other[axis] for axis in _AXES]
+    return F.sqrt(sum(offset * offset for offset in offsets))
+
+
+def _place_on_curve() -> Column:
+    """The Z-order of the position, which keeps near points near. It interleaves the bits of the coordinates."""
+    # Reading binary digits as octal ones puts two zero bits between each two of them.
+    x, y, z = (F.conv(F.bin(F.pmod(F.floor(axis), _CURVE_SIDE)), 8, 10).cast("bigint") for axis in _AXES)
+    return F.struct(*(F.floor(F.col(axis) / _CURVE_SIDE) for axis in _AXES), 4 * x + 2 * y + z)
+
+
+def _reach_of_spots(points: DataFrame, within: Sequence[str], count: int, max_distance_m: int) -> DataFrame:
+    """Each spot with a straight-line `reach` that covers its `count` nearest others and all their ties.
+
+    The distance to any `count` others is far enough, so the curve may be cut anywhere into stretches of even size.
+    """
+    beside = Window.partitionBy("stretch", *within).orderBy("place", "id").rowsBetween(-count, count)
+    distances = F.sort_array(F.transform("beside", _chord_to))
+    # One more metre takes in everything that rounds to the same distance.
+    reach = F.least(F.get(distances, count), F.lit(max_distance_m)) + 1
+    return (
+        points.withColumn("place", _place_on_curve())
+        .repartitionByRange(*within, "place")
+        .withColumn("stretch", F.spark_partition_id())
+        .withColumn("beside", F.collect_list(F.struct(*_AXES)).over(beside))
+        .groupBy("stretch", *_AXES, *within)
+        .agg(F.min(reach).alias("reach"))
+        .drop("stretch")
+    )
 
 
 def _in_cubes(points: DataFrame, sides: Sequence[int]) -> DataFrame:
@@ -77,33 +110,10 @@ def _in_cubes(points: DataFrame, sides: Sequence[int]) -> DataFrame:
     return sized.withColumns({f"cube_{axis}": F.floor(F.col(axis) / F.col("side")) for axis in _AXES})
 
 
-def _reach_of_spots(
-    points: DataFrame, within: Sequence[str], wanted: int, sides: Sequence[int], max_distance_m: int
-) -> DataFrame:
-    """Each spot with a straight-line `reach` that covers its `wanted` nearest points and all their ties."""
-    cube = [*_CUBE, *within]
-    in_thin_cubes = (
-        top_per_group(_in_cubes(points, sides), cube, ["id"], wanted)
-        .withColumn("members", F.count("*").over(Window.partitionBy(*cube)))
-        .where(F.col("members") < wanted)
-    )
-    first_full_side = (
-        in_thin_cubes.select(*_AXES, *within, (F.col("side") * 2).alias("side"))
-        .union(points.select(*_AXES, *within, F.lit(sides[0])))
-        .groupBy(*_AXES, *within)
-        .agg(F.max("side").alias("side"))
-    )
-    side = F.col("side")
-    farthest_corner = F.sqrt(sum(_squared(F.abs(F.pmod(axis, side) - side / 2) + side / 2) for axis in _AXES))
-    # One more metre takes in everything that rounds to the same distance.
-    reach = F.least(farthest_corner, F.lit(max_distance_m)) + 1
-    return first_full_side.select(*_AXES, *within, reach.alias("reach"))
-
-
-def _cubes_in_reach(spots: DataFrame) -> DataFrame:
-    """Each spot with the cubes, 27 at most, that its reach touches at the first size not below the reach."""
+def _cubes_in_reach(spots: DataFrame, sides: Sequence[int]) -> DataFrame:
+    """Each spot with the cubes, eight at most, that its reach touches at the first size of twice the reach."""
     reach, side = F.col("reach"), F.col("side")
-    searches = spots.withColumn("side", F.pow(2, F.ceil(F.log2(reach))).cast("int"))
+    searches = spots.withColumn("side", F.coalesce(*(F.when(2 * reach <= size, size) for size in sides)))
     for axis in _AXES:
         span = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
         searches = searches.withColumn(f"cube_{axis}", F.explode(span))

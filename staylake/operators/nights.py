@@ -57,25 +57,27 @@ def unpack_nights(blocks: DataFrame) -> DataFrame:
 
 
 def listing_nights(calendar: DataFrame, **values: Column) -> DataFrame:
-    """The nights of one snapshot per city, with `booked` and the least of each value."""
-    return unpack_nights(pack_nights(calendar, ("city", "listing_id"), booked=is_booked(), **values))
+    """The nights of one snapshot per city, with `booked` and the least of each value.
 
-
-def nights_by_listing(calendar: DataFrame, **values: Column) -> DataFrame:
-    """The same as `listing_nights`, with each listing in one partition, so that windows need no shuffle."""
+    All nights of a listing lie in one partition, at one row per day, so grouping them or running a window
+    over them needs no further shuffle.
+    """
     listing = ("city", "listing_id")
     return unpack_nights(pack_nights(calendar, listing, booked=is_booked(), **values).repartition(*listing))
 
 
 def pack_with_outcome(calendar: DataFrame, **values: Column) -> DataFrame:
-    """The packed nights of every snapshot, with `booked_next`: their state in the city's `next_snapshot`."""
+    """The packed nights of every snapshot, with what the city's `next_snapshot` shows for them.
+
+    That is `booked_next`, and likewise each of the values with `_next` appended to its name.
+    """
     by_date = Window.partitionBy("listing_id", "block", "city").orderBy("snapshot_date")
     shown_next = F.lead("snapshot_date").over(by_date) == F.col("next_snapshot")
     return (
         pack_nights(calendar, [*SNAPSHOT_KEYS, "listing_id"], booked=is_booked(), **values)
         .join(snapshot_sequence(calendar), list(SNAPSHOT_KEYS))
         .repartition("city", "listing_id")
-        .withColumn("booked_next", F.when(shown_next, F.lead("booked").over(by_date)))
+        .withColumns({f"{name}_next": F.when(shown_next, F.lead(name).over(by_date)) for name in ("booked", *values)})
     )
 
 

@@ -11,16 +11,17 @@ from pyspark.sql.types import StructType
 from staylake.storage import materialise
 
 SMALL_TABLE_ROWS = 50_000
+SMALL_TABLE_BYTES = 16 << 20
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Compute a narrow table now, and mark it for broadcast if it has at most `max_rows` rows.
+    """Compute a narrow table now, and mark it for broadcast if it has at most `max_rows` rows and few bytes.
 
     Spark cannot tell in advance that an aggregate of a huge table is tiny, and would shuffle the huge side
     of a join by a key with few values. A larger table is kept in shared storage, for an ordinary join.
     """
     fetched = rows.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows:
+    if fetched.num_rows > max_rows or fetched.nbytes > SMALL_TABLE_BYTES:
         return materialise(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 

@@ -76,6 +76,7 @@ def approx_nightly_price_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_distinct_guests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Save one sketch of guests per city and year, and estimate all totals from the saved sketches alone."""
-    sketches = sketch_guests(open_market(spark, data_dir).history(REVIEWS))
-    return estimate_guests(ResultStore(spark, root).save("guest_sketches", sketches))
+    """Save one sketch of guests per city and year, and all totals as estimated from the saved sketches alone."""
+    store = ResultStore(spark, root)
+    sketches = store.save("guest_sketches", sketch_guests(open_market(spark, data_dir).history(REVIEWS)))
+    return store.save("approx_distinct_guests", estimate_guests(sketches))

@@ -6,7 +6,7 @@ Windows over a city come last in each plan, when only one row per snapshot is le
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staylake.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
+from staylake.datasets import CALENDAR, LISTINGS, REVIEWS, SNAPSHOT_KEYS
 from staylake.functions.money import above_zero
 from staylake.operators.nights import pack_with_outcome, unpack_nights
 from staylake.operators.ranking import exact_median
@@ -70,6 +70,57 @@ def count_pickup(calendar: DataFrame) -> DataFrame:
     )
 
 
+def measure_repricing(calendar: DataFrame) -> DataFrame:
+    """Of the nights that are open and priced in a snapshot and the one before, how many were `raised` or `lowered`.
+
+    `repricing_listings` counts the listings that changed any. `price_change` is the geometric mean of new over
+    old price, unchanged nights included.
+    """
+    old, new = F.col("price"), F.col("price_next")
+    counts = {"compared_nights": F.count("*"), "raised": F.count_if(new > old), "lowered": F.count_if(new < old)}
+    return (
+        unpack_nights(pack_with_outcome(calendar, price=above_zero("price")))
+        .where(~F.col("booked") & ~F.col("booked_next") & old.isNotNull() & new.isNotNull())
+        .groupBy("city", "listing_id", F.col("next_snapshot").alias("snapshot_date"))
+        .agg(*(count.alias(name) for name, count in counts.items()), F.sum(F.log(new) - F.log(old)).alias("log_change"))
+        .groupBy(*SNAPSHOT_KEYS)
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_if(F.col("raised") + F.col("lowered") > 0).alias("repricing_listings"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.exp(F.sum("log_change") / F.sum("compared_nights")).alias("price_change"),
+        )
+    )
+
+
+def count_review_changes(reviews: DataFrame) -> DataFrame:
+    """Reviews that have `appeared`, been `edited` or `vanished` since the previous snapshot.
+
+    `backdated` are those that appeared with a date before that snapshot, which should have had them. Comments are
+    compared by their hashes, so no text is shuffled. Of conflicting copies, one edited is enough.
+    """
+    own_history = _by_date("id", "city")
+    kept = F.lag("snapshot_date").over(own_history).eqNullSafe(F.col("previous_snapshot"))
+    return (
+        reviews.dropna(subset="id")
+        .groupBy("id", *SNAPSHOT_KEYS, F.xxhash64("comments").alias("text"))
+        .agg(F.min("review_date").alias("review_date"))
+        .groupBy("id", *SNAPSHOT_KEYS)
+        .agg(F.bit_xor("text").alias("texts"), F.min("review_date").alias("review_date"))
+        .join(snapshot_sequence(reviews), list(SNAPSHOT_KEYS))
+        .withColumns({"kept": kept, "differs": F.lag("texts").over(own_history) != F.col("texts")})
+        .groupBy(*SNAPSHOT_KEYS, "previous_snapshot")
+        .agg(
+            F.count("*").alias("reviews"),
+            F.count_if(~F.col("kept")).alias("appeared"),
+            F.count_if(~F.col("kept") & (F.col("review_date") < F.to_date("previous_snapshot"))).alias("backdated"),
+            F.count_if(F.col("kept") & F.col("differs")).alias("edited"),
+        )
+        .withColumn("vanished", F.lag("reviews").over(_by_date("city")) + F.col("appeared") - F.col("reviews"))
+        .dropna(subset="previous_snapshot")
+    )
+
+
 def chain_price_index(listings: DataFrame) -> DataFrame:
     """A chained Jevons index from 100: each `link` compares only listings priced in both of its snapshots."""
     own_history = _by_date("id", "city")
@@ -105,6 +156,16 @@ def booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_pickup(open_market(spark, data_dir).history(CALENDAR))
 
 
+def repricing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many listings change the prices of unsold nights between two calendars, and in which direction."""
+    return measure_repricing(open_market(spark, data_dir).history(CALENDAR))
+
+
+def review_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the reviews that come late, are edited or vanish, which revise figures that were already reported."""
+    return count_review_changes(open_market(spark, data_dir).history(REVIEWS))
+
+
 def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price index per city that follows the same listings, so that new supply does not move it."""
     return chain_price_index(open_market(spark, data_dir).history(LISTINGS))

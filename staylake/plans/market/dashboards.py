@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.datasets import CALENDAR, LISTINGS, REVIEWS, SNAPSHOT_KEYS
@@ -95,32 +95,32 @@ def build_market_cube(listings: DataFrame) -> DataFrame:
     `rollup_level` adds 4 where the city is left out, 2 for the room type and 1 for the badge. It tells
     totals from null values.
 
-    `cube` with two distinct counts would make 24 rows of each before its shuffle. Here each listing and host is
-    brought into one task first, and only there counted once for every cell that it belongs to.
+    `cube` with two distinct counts would shuffle 24 rows for each that it reads. Instead, listings and hosts are
+    counted by the set of finest cells that they occur in, and only these few sets are rolled up. Even the largest
+    host's set cannot have more entries than the cube has cells.
     """
-    member = ["key", "is_listing", "snapshot_month"]
-    cell = ["snapshot_month", "rollup_level", *_CUBE_DIMENSIONS]
-    as_listing, as_host = (F.lit(True), "id", "price"), (F.lit(False), "host_id", F.lit(None).cast("double"))
-    totals = [F.sum(name).alias(name) for name in ("price_total", "priced")]
-    level = F.col("rollup_level")
-    shown = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE_DIMENSIONS.items()}
+    month = F.substring("snapshot_date", 1, len("yyyy-MM")).alias("snapshot_month")
+    finest_cell = F.struct(*_CUBE_DIMENSIONS)
+
+    def count_by_cells(key: str, name: str) -> DataFrame:
+        cells = F.sort_array(F.collect_set(finest_cell)).alias("cells")
+        members = listings.dropna(subset=key).groupBy(key, month).agg(cells)
+        return members.groupBy("snapshot_month", "cells").agg(F.count("*").alias(name))
+
+    def rolled_up(cell: Column) -> Column:
+        is_shown = {name: F.col("rollup_level").bitwiseAND(bit) == 0 for name, bit in _CUBE_DIMENSIONS.items()}
+        return F.struct(*(F.when(shown, cell[name]).alias(name) for name, shown in is_shown.items()))
+
     return (
-        listings.select(
-            F.substring("snapshot_date", 1, len("yyyy-MM")).alias("snapshot_month"),
-            *_CUBE_DIMENSIONS,
-            F.stack(F.lit(2), *as_listing, *as_host).alias("is_listing", "key", "price"),
-        )
-        .groupBy(*member, *_CUBE_DIMENSIONS)
+        listings.groupBy(month, F.array(finest_cell).alias("cells"))
         .agg(F.sum("price").alias("price_total"), F.count("price").alias("priced"))
-        .repartition(*member)
+        .unionByName(count_by_cells("id", "listings"), allowMissingColumns=True)
+        .unionByName(count_by_cells("host_id", "hosts"), allowMissingColumns=True)
         .withColumn("rollup_level", F.explode(F.lit(list(range(2 ** len(_CUBE_DIMENSIONS))))))
-        .withColumns(shown)
-        .groupBy("key", "is_listing", *cell)
-        .agg(*totals)
-        .groupBy(*cell)
+        .select("*", F.inline(F.array_distinct(F.transform("cells", rolled_up))))
+        .groupBy("snapshot_month", "rollup_level", *_CUBE_DIMENSIONS)
         .agg(
-            F.count(F.when(F.col("is_listing"), F.col("key"))).alias("listings"),
-            F.count(F.when(~F.col("is_listing"), F.col("key"))).alias("hosts"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("listings", "hosts")),
             F.try_divide(F.sum("price_total"), F.sum("priced")).alias("avg_price"),
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staylake import storage
 from staylake.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
-from staylake.functions.parsing import parse_date, parse_price
+from staylake.functions.money import above_zero
 from staylake.operators.cleaning import clean
 from staylake.sources.file_layout import needs_no_regrouping, regroup
 from staylake.sources.raw_history import RawHistory
@@ -15,15 +15,26 @@ _MOST_BROADCAST_LISTINGS = 1_000_000
 
 
 def _reason_to_reject() -> Column:
-    flag, price = F.col("available"), F.col("price")
+    """Of a cleaned row that carries its delivered values in the struct `raw`."""
+    flag = F.col("raw.available")
     return (
-        F.when(parse_date(F.col("date")).isNull(), "bad_date")
+        F.when(F.col("calendar_date").isNull(), "bad_date")
         .when(flag.isNull() | ~flag.isin("t", "T", "f", "F"), "bad_flag")
-        .when(price.isNotNull() & (F.coalesce(parse_price(price), F.lit(0)) <= 0), "bad_price")
+        .when(F.col("raw.price").isNotNull() & above_zero("price").isNull(), "bad_price")
         .when(F.col("is_unknown") | F.col("listing_id").isNull(), "unknown_listing")
     )
 
 
+def find_unknown_listings(calendar: DataFrame, listings: DataFrame) -> DataFrame:
+    """The listing ids of each snapshot that have calendar rows but no listing row.
+
+    This is an aggregate because Spark would move an anti join ahead of a `distinct`, and shuffle every night.
+    """
+    nights = calendar.select(*_LISTING, F.lit(True).alias("is_unknown"))
+    both = nights.union(listings.select(*SNAPSHOT_KEYS, "id", F.lit(False)))
+    return both.groupBy(*_LISTING).agg(F.every("is_unknown").alias("is_unknown")).where(F.col("is_unknown"))
+
+
 def screen_calendar(
     raw_calendar: DataFrame, listings: DataFrame, root: str, most_broadcast: int = _MOST_BROADCAST_LISTINGS
 ) -> DataFrame:
@@ -35,23 +46,22 @@ def screen_calendar(
     The unknown listings are found first, as they are far fewer than the known ones. Up to `most_broadcast`
     of them are sent to every task, which spares the calendar a shuffle.
     """
-    known = listings.select(*SNAPSHOT_KEYS, F.col("id").alias("listing_id")).distinct()
-    unknown = storage.materialise(raw_calendar.select(*_LISTING).distinct().join(known, _LISTING, "left_anti"))
+    unknown = storage.materialise(find_unknown_listings(raw_calendar, listings))
     few = unknown.count() <= most_broadcast
-    marks = (F.broadcast(unknown) if few else unknown).withColumn("is_unknown", F.lit(True))
-    screened = raw_calendar.join(marks, _LISTING, "left").select(
-        *raw_calendar.columns, _reason_to_reject().alias("reason")
-    )
+    marks = F.broadcast(unknown) if few else unknown
+    cleaned = clean(raw_calendar.withColumn("raw", F.struct("*")), CALENDAR)
+    screened = cleaned.join(marks, _LISTING, "left").select(*cleaned.columns, _reason_to_reject().alias("reason"))
 
-    accepted = clean(screened.where(F.col("reason").isNull()).drop("reason"), CALENDAR)
+    accepted = screened.where(F.col("reason").isNull()).drop("raw", "reason")
     if not (few and needs_no_regrouping(raw_calendar, SNAPSHOT_KEYS)):
         accepted = regroup(accepted, SNAPSHOT_KEYS)
     writer = accepted.write.partitionBy(*SNAPSHOT_KEYS).option("partitionOverwriteMode", "static")
     writer.parquet(f"{root}/accepted/calendar", mode="overwrite")
 
+    rejected = screened.where(F.col("reason").isNotNull()).select("raw.*", "reason")
     quarantine = f"{root}/quarantine/calendar"
-    screened.where(F.col("reason").isNotNull()).hint("rebalance").write.parquet(quarantine, mode="overwrite")
-    return screened.sparkSession.read.schema(screened.schema).parquet(quarantine)
+    rejected.hint("rebalance").write.parquet(quarantine, mode="overwrite")
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(quarantine)
 
 
 def quarantine_calendar_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -25,7 +25,9 @@ from staylake.storage import StoredFile, as_uri, list_files, scratch_folder
 log = logging.getLogger(__name__)
 
 # Quoted fields may hold commas and line breaks, and a quote is escaped by doubling it.
-_DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+_DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
+# Records with too few or too many fields are kept. No delivered column can have this name.
+_ON_ERRORS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "not kept", "ignoreCorruptFiles": False}
 BYTES_PER_TASK = 16 << 20
 _TEXT_BYTES_PER_GZIP_BYTE = 4
 _REQUESTS_AT_ONCE = 8
@@ -113,7 +115,7 @@ def scan_by_header(
 
     for (header, line_end), members in sorted(alike.items()):
         fields = [f"field_{index}" for index in range(len(header))]
-        scan = spark.read.options(**_DIALECT, lineSep=line_end, ignoreCorruptFiles=False).csv(
+        scan = spark.read.options(**_DIALECT, **_ON_ERRORS, lineSep=line_end).csv(
             sorted({_literally(piece.path) for piece, _ in members}),
             StructType([StructField(name, StringType()) for name in header]),
         )

@@ -10,7 +10,8 @@ from staylake.sources.market import Market
 class RawHistory(Market):
     """A folder with `raw_listings.parquet`, `raw_calendar.parquet` and `raw_reviews.parquet`.
 
-    Rows are cleaned as they are read. Spark reads and parses only the columns that a report uses.
+    Each is a file or a folder, which may be partitioned by city and snapshot. Rows are cleaned as they are
+    read, and Spark reads and parses only the columns that a report uses.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -25,7 +26,9 @@ class RawHistory(Market):
     def raw(self, dataset: Dataset) -> DataFrame:
         """The dataset's rows as they were delivered."""
         if dataset not in self._tables:
-            self._tables[dataset] = self._spark.read.parquet(self.path(dataset))
+            # Where it is the name of a partition folder, Spark takes the snapshot for a date.
+            rows = self._spark.read.parquet(self.path(dataset))
+            self._tables[dataset] = rows.withColumn("snapshot_date", rows["snapshot_date"].cast("string"))
         return self._tables[dataset]
 
     def history(self, dataset: Dataset) -> DataFrame:

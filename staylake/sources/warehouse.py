@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,20 +17,20 @@ TABLES_FOLDER = "tables"
 class Warehouse(Market):
     """The database of cleaned tables below a storage root. It is created if absent.
 
-    Without a root it lies in a new folder in shared storage. Without a name it is named after its location,
-    so that two roots never share tables. A metastore is optional.
+    Without a root it lies in a new folder in shared storage. Without a name it keeps the one it was last given,
+    or is named after its location, so that two roots never share tables. A metastore is optional.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
         self.root = storage.qualified(spark, storage.output_root(spark, root))
         self.location = storage.qualified(spark, f"{self.root}/{TABLES_FOLDER}")
-        self.database = database or f"staylake_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
-        name = quoted(self.database)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :location", args={"location": self.location})
-        # Writing on would overwrite tables that belong to another root, or to another program.
-        if database and (found := spark.catalog.getDatabase(name).locationUri) != self.location:
-            raise ValueError(f"The database {database} lies at {found}, not at {self.location}.")
+        name_file = f"{self.location}/_database"
+        last_given = storage.read_text(spark, name_file) if storage.exists(spark, name_file) else None
+        self.database = database or last_given or f"staylake_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        self._create_database()
+        if database and database != last_given:
+            storage.write_text(spark, name_file, database)
 
     def table(self, name: str, partition_by: Sequence[str] = SNAPSHOT_KEYS) -> PartitionedTable:
         """A table of this database, which need not exist yet."""
@@ -41,3 +42,11 @@ class Warehouse(Market):
 
     def snapshots(self, dataset: Dataset) -> DataFrame:
         return self.table(dataset.name).partitions()
+
+    def _create_database(self) -> None:
+        name = quoted(self.database)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :location", args={"location": self.location})
+        found = unquote(self.spark.catalog.getDatabase(name).locationUri)
+        # Going on would overwrite tables that belong to another root, or to another program.
+        if found != self.location:
+            raise ValueError(f"The database {self.database} lies at {found}, not at {self.location}.")

@@ -17,7 +17,8 @@ from staylake.operators.nights import DAYS_PER_BLOCK, pack_nights
 from staylake.operators.ranking import top_per_group
 from staylake.operators.small_tables import broadcast_if_small
 from staylake.plans.market.dashboards import build_market_cube
-from staylake.plans.nights.stays import find_bookable_stays, find_booked_stretches
+from staylake.plans.nights.stays import estimate_revenue, find_bookable_stays, find_booked_stretches
+from staylake.plans.quality.quarantine import find_unknown_listings
 
 COLUMNS_READ = {
     "price_by_room_type_neighbourhood": "id room_type neighbourhood_cleansed listing_id price",
@@ -64,12 +65,18 @@ def test_the_newest_snapshots_of_a_raw_history_are_chosen_in_the_scan(spark, awk
     assert "PushedFilters: [In(city" in plan_of(RawHistory(spark, awkward_dir).latest(LISTINGS))
 
 
-@pytest.mark.parametrize(
-    ("report", "dataset", "shuffles"),
-    [(find_booked_stretches, CALENDAR, 2), (find_bookable_stays, CALENDAR, 2), (build_market_cube, LISTINGS, 3)],
-)
-def test_later_steps_reuse_a_partitioning(warehouse, report, dataset, shuffles):
-    assert plan_of(report(warehouse.latest(dataset))).count("Exchange") == shuffles
+@pytest.mark.parametrize("report", [estimate_revenue, find_booked_stretches, find_bookable_stays])
+def test_nights_are_shuffled_only_while_they_are_packed(warehouse, report):
+    after_unpacking, _, before = plan_of(report(warehouse.latest(CALENDAR))).partition("Generate")
+    assert (before.count("Exchange"), after_unpacking.count("Exchange")) == (2, 0)
+
+
+def test_the_cube_and_the_quarantine_aggregate_before_they_shuffle_or_expand(warehouse):
+    listings, calendar = warehouse.history(LISTINGS), warehouse.history(CALENDAR)
+    for rows in (build_market_cube(listings), find_unknown_listings(calendar, listings)):
+        steps = re.findall("Aggregate|Exchange|Expand|Generate|Join|FileScan", plan_of(rows))
+        first_after_scans = re.findall(r"(\w+)(?: FileScan)+", " ".join(steps))
+        assert set(first_after_scans) == {"Aggregate"}
 
 
 def test_a_flood_of_copies_of_a_calendar_packs_into_a_few_blocks(spark):

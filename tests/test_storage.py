@@ -22,8 +22,9 @@ ROWS = [
 
 
 @pytest.fixture(scope="module")
-def warehouse(spark):
-    stored, rows = Warehouse(spark), local_table(spark, ROWS, SCHEMA)
+def warehouse(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("tables") / "with space and 5%20"
+    stored, rows = Warehouse(spark, str(root)), local_table(spark, ROWS, SCHEMA)
     stored.table("listings").overwrite_partitions(rows)
     stored.table("calendar").overwrite_partitions(rows.where("id <> 2"))
     return stored
@@ -34,6 +35,7 @@ def test_a_catalog_that_has_never_seen_the_tables_finds_them_in_their_folders(sp
     assert rows_of(found.history(LISTINGS)) == ROWS
     assert rows_of(found.snapshots(LISTINGS)) == sorted(row[1:] for row in ROWS)
     assert rows_of(spark.sql("SELECT * FROM found_again.listings")) == ROWS
+    assert Warehouse(spark, warehouse.root).database == "found_again"
 
 
 def test_a_database_that_lies_elsewhere_is_refused(spark, warehouse):
@@ -65,6 +67,12 @@ def test_a_folder_is_opened_as_what_it_is(spark, warehouse, sample_dir):
         warehouse.table("reviews").read()
 
 
+def test_a_raw_history_may_be_partitioned(spark, tmp_path):
+    rows = local_table(spark, ROWS, SCHEMA)
+    rows.write.partitionBy("city", "snapshot_date").parquet(f"{tmp_path}/raw_listings.parquet")
+    assert rows_of(RawHistory(spark, str(tmp_path)).latest(LISTINGS)) == ROWS[1:3]
+
+
 def test_columns_are_matched_by_name_whatever_the_sessions_overwrite_mode(spark, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "static"})
     table = Warehouse(spark).table("things", ["city"])
