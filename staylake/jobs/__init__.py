@@ -1 +1 @@
-"""The batch jobs that keep the tables and results up to date: download, load, re-run and analyse."""
+"""The batch jobs that keep the tables and results up to date: download, preview, load, re-run and analyse."""

@@ -9,7 +9,7 @@ from staylake.datasets import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT_KE
 from staylake.defaults import REPORTING_DAY
 from staylake.jobs.concurrency import for_each_dataset
 from staylake.operators.cleaning import clean, stamp
-from staylake.sources.file_layout import needs_no_regrouping
+from staylake.sources.file_layout import is_clustered
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ def backfill(
     def store(dataset: Dataset) -> None:
         raw = history.raw(dataset)
         rows = stamp(clean(raw, dataset), dataset, processed_date)
-        warehouse.table(dataset.name).overwrite_partitions(rows, clustered=needs_no_regrouping(raw, SNAPSHOT_KEYS))
+        warehouse.table(dataset.name).overwrite_partitions(rows, clustered=is_clustered(raw, SNAPSHOT_KEYS))
 
     for_each_dataset(warehouse.spark, datasets, store)
 

@@ -44,9 +44,7 @@ class Delivery:
         datasets: if given, only the files of these datasets are looked at.
     """
 
-    def __init__(
-        self, catalog: DataFrame, landing_root: str | None = None, datasets: Sequence[Dataset] | None = None
-    ):
+    def __init__(self, catalog: DataFrame, landing_root: str | None = None, datasets: Sequence[Dataset] | None = None):
         self._spark = catalog.sparkSession
         self.datasets = tuple(datasets or DATASETS)
         self._requests = file_requests(catalog, landing_root)
@@ -56,8 +54,10 @@ class Delivery:
     @cached_property
     def readable(self) -> Mapping[str, LandedFile]:
         """The requested files that exist and are intact, by path."""
-        paths = self._requests.select("path").dropna().collect()
-        return readable_files(self._spark, [row.path for row in paths])
+        paths = [row.path for row in self._requests.select("path").dropna().collect()]
+        if any(path.startswith(("http://", "https://")) for path in paths):
+            raise ValueError("Files on the web cannot be read in place. Download them to a landing folder first.")
+        return readable_files(self._spark, paths)
 
     def readable_by_url(self) -> dict[str, LandedFile]:
         """The requested files that exist and are intact, by URL."""
@@ -182,7 +182,7 @@ def read_cleaned(spark: SparkSession, files: FilesBySnapshot, dataset: Dataset)
 
 def _receipt(file: LandedFile, dataset: Dataset, processed_date: date) -> str:
     """A name for all that decides a partition's rows, apart from the cleaning rules."""
-    facts = [f"{part.uri} {part.size} {part.modified_ms}" for part in file.parts]
+    facts = [*file.header, *file.fingerprints]
     if dataset.stamped:
         facts.append(processed_date.isoformat())
     return "loaded-" + hashlib.sha256("\n".join(facts).encode()).hexdigest()

@@ -7,7 +7,7 @@ from staylake import storage
 from staylake.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
 from staylake.functions.money import above_zero
 from staylake.operators.cleaning import clean
-from staylake.sources.file_layout import needs_no_regrouping, regroup
+from staylake.sources.file_layout import is_clustered, regroup
 from staylake.sources.raw_history import RawHistory
 
 _LISTING = [*SNAPSHOT_KEYS, "listing_id"]
@@ -53,7 +53,7 @@ def screen_calendar(
     screened = cleaned.join(marks, _LISTING, "left").select(*cleaned.columns, _reason_to_reject().alias("reason"))
 
     accepted = screened.where(F.col("reason").isNull()).drop("raw", "reason")
-    if not (few and needs_no_regrouping(raw_calendar, SNAPSHOT_KEYS)):
+    if not (few and is_clustered(raw_calendar, SNAPSHOT_KEYS)):
         accepted = regroup(accepted, SNAPSHOT_KEYS)
     writer = accepted.write.partitionBy(*SNAPSHOT_KEYS).option("partitionOverwriteMode", "static")
     writer.parquet(f"{root}/accepted/calendar", mode="overwrite")

@@ -14,8 +14,9 @@ _DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }
 
-# One machine works on small files: split them over its cores, and list folders without a Spark job.
+# One machine works on little data: still split it over the cores, and list folders without a Spark job.
 _SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

@@ -35,12 +35,13 @@ _REQUESTS_AT_ONCE = 8
 
 @dataclass(frozen=True)
 class LandedFile:
-    """A file whose every part is intact and starts with the same header."""
+    """A file whose every part is intact and starts with the same header. `fingerprints` tell contents apart."""
 
     parts: tuple[StoredFile, ...]
     header: tuple[str, ...]
     line_end: str
     has_records: bool
+    fingerprints: tuple[str, ...]
 
     @property
     def size(self) -> int:
@@ -63,8 +64,9 @@ def readable_files(spark: SparkSession, paths: Iterable[str]) -> dict[str, Lande
     uris = sorted({(_ascii(part.uri),) for parts in listed.values() for part in parts})
     checked = for_each_file(
         local_table(spark, uris, "uri string"),
+        len(uris),
         check_file,
-        "uri string, header array<string>, line_end string, has_records boolean",
+        "uri string, header array<string>, line_end string, has_records boolean, fingerprint string",
     )
     findings = {row.uri: row for row in checked.collect()}
     readable = {}
@@ -72,7 +74,8 @@ def readable_files(spark: SparkSession, paths: Iterable[str]) -> dict[str, Lande
         found = [findings[_ascii(part.uri)] for part in parts]
         layouts = {row.header and (_column_names(row.header), row.line_end) for row in found}
         if len(layouts) == 1 and None not in layouts:
-            readable[path] = LandedFile(tuple(parts), *layouts.pop(), any(row.has_records for row in found))
+            has_records, fingerprints = any(row.has_records for row in found), tuple(row.fingerprint for row in found)
+            readable[path] = LandedFile(tuple(parts), *layouts.pop(), has_records, fingerprints)
     return readable
 
 
@@ -137,6 +140,7 @@ def _cut_into_pieces(
     orders = [(_ascii(part.uri), as_uri(spark, folder), text_bytes) for part, folder in folders.items()]
     cutting = for_each_file(
         local_table(spark, orders, "uri string, folder_uri string, text_bytes bigint"),
+        len(orders),
         cut_file,
         "uri string, was_cut boolean",
     )

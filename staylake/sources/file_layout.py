@@ -5,27 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SMALL_TABLE_BYTES = 8 << 20
 _FILES_OVER_BEST = 8
-
-
-def _is_small(rows: DataFrame) -> bool:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _SMALL_TABLE_BYTES
+_MOST_FILES_PER_TASK = 32
 
 
 def regroup(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring the rows of each partition together, so that writing them leaves few files.
-
-    Spark splits a partition that is too large for one task. It would also merge a small table into one task,
-    though creating the files is then most of the work, so a table known to be small is dealt out to all cores.
-    """
-    if _is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    """Bring the rows of each partition together. Spark splits a partition that is too large for one task."""
     return rows.hint("rebalance", *partition_by)
 
 
 def is_clustered(scan: DataFrame, partition_by: Sequence[str]) -> bool:
-    """Whether each task of a scan sees few partitions, so that writing it as it is leaves few files.
+    """Whether each task of a scan sees few partitions, so that it is best written as it is.
 
     Only the partition columns are read for this, which costs far less than the shuffle that it can save.
     """
@@ -36,9 +26,4 @@ def is_clustered(scan: DataFrame, partition_by: Sequence[str]) -> bool:
         .first()
     )
     # Perfectly sorted rows give fewer files than tasks and partitions together.
-    return files <= _FILES_OVER_BEST * (tasks + partitions)
-
-
-def needs_no_regrouping(scan: DataFrame, partition_by: Sequence[str]) -> bool:
-    """Whether a scan is best written as it is: it is large enough for a shuffle to matter, and clustered."""
-    return not _is_small(scan) and is_clustered(scan, partition_by)
+    return files <= min(_FILES_OVER_BEST * (tasks + partitions), _MOST_FILES_PER_TASK * tasks)

@@ -31,8 +31,8 @@ _BLOCK_BYTES = 1 << 20
 _WELL_QUOTED = re.compile(rb'[^"]*+(?:(?<![^,\n"])"[^"]*+"(?![^,\r\n"])[^"]*+)*+')
 
 
-def for_each_file(files: DataFrame, step: Callable[..., dict], schema: str) -> DataFrame:
-    """Call `step` with the columns of each row, in the task that holds the row."""
+def for_each_file(files: DataFrame, count: int, step: Callable[..., dict], schema: str) -> DataFrame:
+    """Call `step` with the columns of each of the `count` rows, which are dealt out evenly to the tasks."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -40,7 +40,10 @@ def for_each_file(files: DataFrame, step: Callable[..., dict], schema: str) -> D
         for batch in batches:
             yield pa.RecordBatch.from_pylist([step(**row) for row in batch.to_pylist()], arrow_schema)
 
-    return files.mapInArrow(run, fields)
+    # A cluster that grows on demand has few cores at first, so its shuffle partitions say more about its size.
+    spark = files.sparkSession
+    most_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return files.coalesce(1).repartition(min(count, most_tasks) or 1).mapInArrow(run, fields)
 
 
 @contextmanager
@@ -78,17 +81,24 @@ def check_file(uri: str) -> dict:
     Errors of the storage itself are raised, so that Spark retries the task and a sound file is never
     taken for a damaged one.
     """
-    has_records = False
+    has_records, checksum = False, 0
     try:
         with _unpacked(uri) as text:
             first_line = text.readline(_BLOCK_BYTES).decode("utf-8-sig")
             while block := text.read(_BLOCK_BYTES):
                 has_records = has_records or bool(block.strip(b"\r\n"))
+                checksum = zlib.crc32(block, checksum)
+            fingerprint = f"{text.tell()} bytes, CRC {checksum}"
         header = next(csv.reader([first_line]), None)
     except (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError, csv.Error):
         return {"uri": uri}
-    line_end = "\r\n" if first_line.endswith("\r\n") else "\n"
-    return {"uri": uri, "header": header or None, "line_end": line_end, "has_records": has_records}
+    return {
+        "uri": uri,
+        "header": header or None,
+        "line_end": "\r\n" if first_line.endswith("\r\n") else "\n",
+        "has_records": has_records,
+        "fingerprint": fingerprint,
+    }
 
 
 def cut_file(uri: str, folder_uri: str, text_bytes: int) -> dict:

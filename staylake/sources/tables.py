@@ -36,8 +36,7 @@ class PartitionedTable:
             return True
         if not storage.exists(self._spark, self._columns_file):
             return False
-        self._create(storage.read_text(self._spark, self._columns_file))
-        self._spark.catalog.recoverPartitions(self.name)
+        self._register()
         return True
 
     def read(self) -> DataFrame:
@@ -78,8 +77,9 @@ class PartitionedTable:
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by)
         writer.parquet(self.location, mode="overwrite")
         storage.write_text(self._spark, self._columns_file, _definitions(rows.schema))
+        # The table is external, so this drops its entry in the catalog and none of its files.
         self._spark.sql(f"DROP TABLE {self.name}")
-        self.refresh()
+        self._register()
 
     def overwrite_with_nothing(self, values: Sequence[str]) -> None:
         """Replace one partition by no rows, which `overwrite_partitions` cannot express."""
@@ -116,11 +116,15 @@ class PartitionedTable:
         added = [field for field in schema if field.name not in known.names]
         if not added:
             return
-        storage.write_text(self._spark, self._columns_file, _definitions([*known, *added]))
         if known:
             self._spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_definitions(added)})")
         else:
             self._create(_definitions(added))
+        storage.write_text(self._spark, self._columns_file, _definitions([*known, *added]))
+
+    def _register(self) -> None:
+        self._create(storage.read_text(self._spark, self._columns_file))
+        self._spark.catalog.recoverPartitions(self.name)
 
     def _create(self, definitions: str) -> None:
         # As a table option, the overwrite mode holds in every session, whatever its own setting is.

@@ -18,7 +18,6 @@ class StoredFile:
     path: str
     uri: str
     size: int
-    modified_ms: int
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -113,5 +112,5 @@ def list_files(spark: SparkSession, path: str) -> list[StoredFile]:
         found = status.getPath().toString()
         if status.isFile() and not found.rpartition("/")[2].startswith(("_", ".")):
             uri = _hadoop_path(spark, found).toUri().toString()
-            files.append(StoredFile(found, uri, status.getLen(), status.getModificationTime()))
+            files.append(StoredFile(found, uri, status.getLen()))
     return sorted(files, key=lambda file: file.path)

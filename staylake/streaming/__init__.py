@@ -1,5 +1,5 @@
 """Continuous jobs that follow a folder of arriving raw rows and survive a stop at any point.
 
 Snapshots carry rows that are years old and may themselves come months late, so no job sets a watermark.
-The work of a batch depends on what has arrived, and not on how much history there is.
+A batch works on its own rows and on the state they concern, and never reads earlier rows again.
 """

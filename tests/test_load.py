@@ -147,12 +147,12 @@ def test_a_loaded_file_is_loaded_again_only_if_it_changed_or_on_request(spark, t
     load_calendars(warehouse, entry)
     first = data_files(root)
 
-    load_calendars(warehouse, entry)
+    load_calendars(warehouse, publish(tmp_path / "downloaded_again", "alder", MARCH, "listing_id\n1\n"))
     assert data_files(root) == first
     load_calendars(warehouse, entry, reload=True)
     assert data_files(root).isdisjoint(first)
-    load_calendars(warehouse, publish(tmp_path, "alder", MARCH, "listing_id\n22\n"))
-    assert stored_ids(warehouse) == [("alder", MARCH, 22)]
+    load_calendars(warehouse, publish(tmp_path, "alder", MARCH, "listing_id\n2\n"))
+    assert stored_ids(warehouse) == [("alder", MARCH, 2)]
 
 
 def test_new_columns_widen_the_table(spark, tmp_path):
@@ -208,6 +208,13 @@ def test_catalog_files(spark, tmp_path, name, text):
     assert rows_of(read_catalog(spark, str(tmp_path / name))) == [(1, MARCH, "alder", "/site", ["a.csv.gz"])]
 
 
+def test_the_example_catalog(spark):
+    catalog = read_catalog(spark, str(Path(__file__).parents[1] / "examples" / "cities.yaml"))
+    assert rows_of(catalog, "entry_id", "snapshot") == [(1, "2025-04-15"), (2, "2025-04-18")]
+    with pytest.raises(ValueError, match="Download them"):
+        Delivery(catalog).load(Warehouse(spark), DAY)
+
+
 def test_a_catalog_needs_a_snapshot_date(spark):
     with pytest.raises(ValueError, match="no snapshot date"):
         catalog_from_mapping(spark, {"cities": [{"name": "alder"}]})
