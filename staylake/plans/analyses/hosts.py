@@ -48,13 +48,13 @@ def rank_hosts_by_reviews(listings: DataFrame, top: int = 10) -> DataFrame:
 def superhost_impact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Save count, mean rating and mean price of superhosts' listings and of the others."""
     comparison = compare_superhosts(open_market(spark, data_dir).latest(LISTINGS))
-    return ResultStore(spark, root).save("superhost_impact", comparison)
+    return ResultStore(spark, root).save_sorted("superhost_impact", comparison)
 
 
 def veteran_hosts_analysis(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Save all hosts with their joining date and number of listings, oldest first."""
     hosts = hosts_by_seniority(open_market(spark, data_dir).latest(LISTINGS))
-    return ResultStore(spark, root).save("veteran_hosts_analysis", hosts)
+    return ResultStore(spark, root).save_sorted("veteran_hosts_analysis", hosts)
 
 
 def most_reviewed_hosts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

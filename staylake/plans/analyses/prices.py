@@ -96,12 +96,10 @@ def price_by_room_type_neighbourhood(spark: SparkSession, data_dir: str, root: s
 def price_seasonality_analysis(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Save the mean price of open nights per city and month of the year."""
     means = mean_open_price_by_month(open_market(spark, data_dir).latest(CALENDAR))
-    return ResultStore(spark, root).save("price_seasonality_analysis", means)
+    return ResultStore(spark, root).save_sorted("price_seasonality_analysis", means)
 
 
-def price_distribution_by_property_type(
-    spark: SparkSession, data_dir: str, root: str | None = None
-) -> DataFrame:
+def price_distribution_by_property_type(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Save count, mean and median price of the 20 commonest property types."""
     described = describe_property_types(open_market(spark, data_dir).latest(LISTINGS))
     return ResultStore(spark, root).save("price_distribution_by_property_type", described)

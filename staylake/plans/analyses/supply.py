@@ -67,7 +67,7 @@ def listings_without_recent_reviews(
 def new_listings_trend(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Save the number of listings by the month of their first review."""
     counts = count_by_first_review_month(open_market(spark, data_dir).latest(LISTINGS))
-    return ResultStore(spark, root).save("new_listings_trend", counts)
+    return ResultStore(spark, root).save_sorted("new_listings_trend", counts)
 
 
 def general_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.datasets import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT_KEYS, Dataset
+from staylake.datasets import CALENDAR, DATASETS, LISTINGS, REVIEWS, SNAPSHOT_KEYS, Dataset, Kind
 from staylake.operators.snapshots import snapshot_filter
 from staylake.sources.folders import open_market
 from staylake.sources.raw_history import RawHistory
@@ -18,15 +18,16 @@ _ROW_KEYS = {LISTINGS: ("id",), CALENDAR: ("listing_id", "date"), REVIEWS: ("id"
 def find_duplicate_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Each key with several rows in one file: how many `copies`, and how many different `versions`.
 
-    A first pass shuffles only a hash of each key. Whole rows are then compared, exactly, for the few hashes
-    that occur twice.
+    A first pass shuffles only a hash of each key. Rows are then compared for the few hashes that occur twice,
+    with free text replaced by its SHA-256 digest, so that it is never shuffled.
     """
     id_column, *date_column = _ROW_KEYS[dataset]
     key = [*SNAPSHOT_KEYS, id_column, *date_column]
-    hashed = raw.withColumn("key_hash", F.xxhash64(*key))
+    digests = {name: F.sha2(name, 256) for name in raw.columns if dataset.columns.get(name) is Kind.FREE_TEXT}
+    hashed = raw.withColumns({"key_hash": F.xxhash64(*key), **digests})
     suspects = materialise(hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count"))
     return (
-        hashed.join(suspects, "key_hash", "left_semi")
+        hashed.join(suspects, "key_hash")
         .groupBy(*raw.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*key)

@@ -17,18 +17,21 @@ class ResultStore:
         return f"{self._root}/results/{name}"
 
     def save(self, name: str, result: DataFrame) -> DataFrame:
-        """Compute a result once, replace the earlier one and return the saved rows.
-
-        A top list gives one file. A long sorted result gives several, whose names continue its order.
-        """
+        """Compute a result once, replace the earlier one and return the saved rows. A top list gives one file."""
         result.write.parquet(self.path(name), mode="overwrite")
         return self._spark.read.schema(result.schema).parquet(self.path(name))
 
+    def save_sorted(self, name: str, result: DataFrame) -> DataFrame:
+        """Save a sorted result of any length, as files whose names continue its order, and return it in order."""
+        return in_saved_order(self.save(name, result))
+
     def load(self, name: str) -> DataFrame:
         """A result saved earlier."""
         return self._spark.read.parquet(self.path(name))
 
 
 def in_saved_order(saved: DataFrame) -> DataFrame:
-    """The rows of a saved result in the order in which they were written."""
+    """The rows of a saved result in the order in which they were written. Spark would read large files first."""
+    if len(saved.inputFiles()) == 1:
+        return saved
     return saved.orderBy("_metadata.file_name", "_metadata.row_index")

@@ -1,5 +1,6 @@
 """The Spark session and the data folders that all tests share."""
 
+import contextlib
 import os
 from collections.abc import Iterator
 
@@ -19,7 +20,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    with build_session("tests", master="local[4]", warehouse_dir=str(folder / "default"), settings=settings) as session:
+    # Started outside the repository, tasks cannot import the library from it, just as on a cluster.
+    with contextlib.chdir(folder):
+        session = build_session("tests", master="local[4]", settings=settings)
+    with session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

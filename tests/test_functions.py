@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections.abc import Callable
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -85,6 +86,41 @@ def test_reading_of_text(spark, configure, rule, ansi):
     assert dict(texts.select("value", rule(F.col("value"))).collect()) == expected
 
 
+def _or_none(read: Callable[[str], object], value: str) -> object:
+    try:
+        return read(value)
+    except (ValueError, OverflowError):
+        return None
+
+
+def test_random_text_is_read_as_python_reads_it(spark):
+    def number(value: str) -> float | None:
+        return float(value) if math.isfinite(float(value)) else None
+
+    def whole_number(value: str) -> int | None:
+        return int(float(value)) if int(float(value)) in range(-(2**31), 2**31) else None
+
+    def day(value: str) -> date | None:
+        return date.fromisoformat(value) if str(date.fromisoformat(value)) == value else None
+
+    readers = {
+        parsing.parse_number: number,
+        parsing.parse_whole_number: whole_number,
+        parsing.parse_price: lambda value: number(value.replace("$", "").replace(",", "")),
+        parsing.parse_date: day,
+    }
+    chance = random.Random(0)
+    values = {"2024-02-29", "0001-10-31", "$1,234.50", "-2147483648", "1.5e308"}
+    while len(values) < 20_000:
+        for value in chance.choices(sorted(values), k=len(values)):
+            at = chance.randrange(len(value) + 1)
+            values.add(value[:at] + chance.choice("0129+-.eE$, \t\n\v\0Tdfx") + value[at + chance.randrange(3) :])
+
+    texts = local_table(spark, [(value,) for value in values], "value string").repartition(1)
+    for value, *found in texts.select("value", *(rule(F.col("value")) for rule in readers)).collect():
+        assert found == [_or_none(read, value) for read in readers.values()], repr(value)
+
+
 def _half_up(value: Decimal) -> float:
     return float(value.quantize(Decimal("0.01"), ROUND_HALF_UP))
 

@@ -91,9 +91,10 @@ def test_a_saved_result_replaces_the_earlier_one_and_keeps_its_order(spark, conf
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     store = ResultStore(spark)
     store.save("numbers", spark.range(5))
-    saved = store.save("numbers", spark.range(100, 200).orderBy(F.desc("id")))
+    saved = store.save_sorted("numbers", spark.range(100, 200).orderBy(F.desc("id")))
     assert len(saved.inputFiles()) > 1
-    assert [row.id for row in in_saved_order(store.load("numbers")).collect()] == list(range(199, 99, -1))
+    for rows in (saved, in_saved_order(store.load("numbers"))):
+        assert [row.id for row in rows.collect()] == list(range(199, 99, -1))
 
 
 def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
