@@ -25,6 +25,7 @@ GOOD_FROM = 0.3
 _WORD_BUCKETS = 2048
 # A word's shape: its case, its length, the marks around it, and whether it repeats a pair of words.
 _SHAPES = (4, 4, 4, 2)
+_CASES = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper)
 _TERMS = _WORD_BUCKETS + int(np.prod(_SHAPES))
 _BLOCK_BYTES = 2 << 20
 _BLOCK_PRODUCTS = 1 << 20
@@ -67,7 +68,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, max_per_class: int = 2000
     return QualityModel(idf, basis, _unit(weighted @ basis), sample["label"].to_numpy())
 
 
-def quality_score(spark: SparkSession, model: QualityModel, *, neighbours: int = 15) -> Column:
+def quality_score(spark: SparkSession, model: QualityModel, *, neighbours: int = 7) -> Column:
     """The share of good examples among those nearest to the column `text`, each weighted by its cosine.
 
     Examples that tie with the last neighbour vote too. A text that resembles no example scores 0. That holds
@@ -109,7 +110,7 @@ def _term_counts(texts: pa.Array) -> np.ndarray:
 
     cores = pc.utf8_trim(spellings, string.punctuation)
     bucket = (pd.util.hash_array(np.asarray(pc.utf8_lower(cores)), categorize=False) % _WORD_BUCKETS).astype(int)
-    case = np.select([np.asarray(test(cores)) for test in (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper)], [1, 2, 3])
+    case = np.select([np.asarray(has_case(cores)) for has_case in _CASES], [1, 2, 3])
     length = pc.utf8_length(cores).to_numpy()
     marks = pc.utf8_length(spellings).to_numpy() - length
     shape = np.ravel_multi_index((case, length // 3, marks, 0), _SHAPES, mode="clip")

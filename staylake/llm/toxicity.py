@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 from staylake.llm.corpus import read_table, whole_text
 from staylake.llm.labelled import predictions, training_labels, training_sample
 from staylake.llm.staging import bounded_slices
-from staylake.llm.words import plain_words
+from staylake.llm.words import let, plain_words
 
 TOXIC_FROM = 0.5
 
 _TERM_BUCKETS = 1 << 22
+_STEM_LETTERS = 5
 _BLOCK_TERMS = 1 << 18
 _BATCH_SIZE = 128
-_WEIGHT_STEP, _FACTOR_STEP = 0.15, 0.1
-_FACTOR_DECAY = 0.01
+_BIAS_STEP, _WEIGHT_STEP, _FACTOR_STEP = 1.0, 0.3, 1.0
+_FACTOR_DECAY = 0.1
+# Every term counts as also seen in this many texts that lean to neither label.
+_NEUTRAL_SIGHTINGS = 30
 
 
 class FactorizationMachine(NamedTuple):
@@ -81,7 +84,7 @@ def toxicity_score(spark: SparkSession, model: FactorizationMachine) -> Column:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_per_class: int = 5000, rank: int = 4, steps: int = 300
+    docs: DataFrame, labels: DataFrame, *, max_per_class: int = 5000, rank: int = 4, steps: int = 200
 ) -> FactorizationMachine:
     """Learn from `labels` (`doc_id`, `label`; 1 is toxic), on at most `max_per_class` documents of each label.
 
@@ -94,7 +97,14 @@ def fit_toxicity(
 
 
 def _hashed_terms() -> Column:
-    return F.array_distinct(F.transform(plain_words(whole_text()), lambda word: F.pmod(F.hash(word), _TERM_BUCKETS)))
+    """The distinct buckets of a text's words and of their stems, which carry over to unseen inflections."""
+
+    def buckets(words: Column) -> Column:
+        whole = F.transform(words, lambda word: F.pmod(F.hash(word), _TERM_BUCKETS))
+        stems = F.transform(words, lambda word: F.pmod(F.hash(word.substr(1, _STEM_LETTERS)), _TERM_BUCKETS))
+        return F.array_union(whole, stems)
+
+    return let(plain_words(whole_text()), buckets)
 
 
 def _bags(term_lists: pa.Array, terms: np.ndarray) -> _Bags:
@@ -125,8 +135,8 @@ def _train(term_lists: pa.Array, labels: np.ndarray, rank: int, steps: int) -> F
         return machine
 
     parameters = (machine.bias, machine.weights, machine.factors)
-    rates = (1.0, _WEIGHT_STEP * _one_sidedness(_bags(term_lists, terms), labels, len(terms)), _FACTOR_STEP)
-    squares = [np.full_like(values, 1e-4) for values in parameters]
+    rates = (_BIAS_STEP, _WEIGHT_STEP * _toxic_lean(_bags(term_lists, terms), labels, len(terms)) ** 4, _FACTOR_STEP)
+    squares = [np.ones_like(values) for values in parameters]
     for _ in range(steps):
         batch = random.choice(len(labels), min(_BATCH_SIZE, len(labels)), replace=False)
         gradients = _gradients(machine, _bags(term_lists.take(batch), terms), labels[batch])
@@ -141,13 +151,14 @@ def _gradients(machine: FactorizationMachine, bags: _Bags, labels: np.ndarray) -
     chances, sums = _predict(machine, bags)
     errors = chances - labels
     vectors = machine.factors.take(bags.term, axis=1)
-    pulls = (errors * bags.scale)[bags.row] * (sums.take(bags.row, axis=1) - vectors) + _FACTOR_DECAY * vectors
+    pulls = (errors * bags.scale)[bags.row] * (sums.take(bags.row, axis=1) - vectors)
     by_term = [np.bincount(bags.term, values, len(machine.terms)) for values in (errors[bags.row], *pulls)]
-    return errors.sum(keepdims=True), by_term[0], np.array(by_term[1:]).reshape(machine.factors.shape)
+    along_factors = np.array(by_term[1:]).reshape(machine.factors.shape) + _FACTOR_DECAY * machine.factors
+    return errors.sum(keepdims=True), by_term[0], along_factors
 
 
-def _one_sidedness(bags: _Bags, labels: np.ndarray, count: int) -> np.ndarray:
-    """Each term's squared log-ratio between the labels, which sets how fast its weight may move.
+def _toxic_lean(bags: _Bags, labels: np.ndarray, count: int) -> np.ndarray:
+    """The log of how much commoner each term is in toxic texts, which sets how fast its weight may move.
 
     Otherwise a long text's hundreds of neutral words would together outweigh its one insult
     (Wang and Manning, "Baselines and bigrams", 2012).
@@ -155,4 +166,4 @@ def _one_sidedness(bags: _Bags, labels: np.ndarray, count: int) -> np.ndarray:
     toxic = np.bincount(bags.term, labels[bags.row], count)
     clean = np.bincount(bags.term, minlength=count) - toxic
     share = (toxic.sum() + 1) / (len(bags.term) + 2)
-    return np.log((toxic / share + 4) / (clean / (1 - share) + 4)) ** 2
+    return np.log((toxic / share + _NEUTRAL_SIGHTINGS) / (clean / (1 - share) + _NEUTRAL_SIGHTINGS)).clip(min=0)

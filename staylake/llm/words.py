@@ -30,16 +30,13 @@ def plain_words(text: Column) -> Column:
 def shingle_hashes(words: Column, length: int) -> Column:
     """The XXH64 of every `length` consecutive words, joined by spaces, in order and with repeats.
 
-    Fewer words form one shingle, and no words none.
+    Fewer words form one shingle, and no words none. `words` is read for each shingle, so it should be a plain
+    column or be bound by `let`.
     """
     if length < 1:
         raise ValueError("A shingle needs at least one word.")
-
-    def hashes(bound: Column) -> Column:
-        count = F.least(F.size(bound), F.greatest(F.size(bound) - length + 1, F.lit(1)))
-        return F.transform(
-            F.slice(bound, 1, count),
-            lambda first, at: F.xxhash64(F.concat_ws(" ", first, *(F.get(bound, at + i) for i in range(1, length)))),
-        )
-
-    return let(words, hashes)
+    count = F.least(F.size(words), F.greatest(F.size(words) - length + 1, F.lit(1)))
+    return F.transform(
+        F.slice(words, 1, count),
+        lambda first, at: F.xxhash64(F.concat_ws(" ", first, *(F.get(words, at + i) for i in range(1, length)))),
+    )
