@@ -4,21 +4,22 @@ The detectors run on a text as it is, and again after a cascade of transducers h
 characters, spelled digits, and "at" and "dot". Each transducer keeps its edits, by which a span of the normalised
 text is mapped back to the characters that the author wrote. Offsets count code points, and ends are exclusive.
 
-Spark screens the texts, so that only those with a digit, an at sign or a disguise of one reach Python.
-Nothing is shuffled, and the time is linear in the length of a text.
+Whole batches are screened by Arrow first, so only texts with a digit, an at sign or a sign of disguise are read
+one by one. Nothing is shuffled, and the time is linear in the length of a text.
 """
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm.corpus import read_table
-from staylake.llm.transducers import DISGUISED_AT, HOMOGLYPHS, SPELLED_DIGITS, TRANSDUCERS, source_span
+from staylake.llm.corpus import read_table, whole_text
+from staylake.llm.transducers import SIGN_OF_DISGUISE, TRANSDUCERS, Transducer, source_span
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -66,9 +67,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, disguised: boolean>>")
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([identifier_spans(text.as_py()) if text.is_valid else [] for text in texts], _SPANS)
+        return pa.array(list(_spans_of_batch(texts)), _SPANS)
 
-    return docs.select("doc_id", find(_suspect_text()).alias("spans"))
+    return docs.select("doc_id", find(F.make_valid_utf8(whole_text())).alias("spans"))
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
@@ -76,16 +77,17 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
-        return pa.array([_redacted(text.as_py()) if text.is_valid else None for text in texts], pa.string())
+        found = zip(texts, _spans_of_batch(texts), strict=True)
+        return pa.array([_redacted(text.as_py(), spans) if spans else None for text, spans in found], pa.string())
 
-    return docs.withColumn("text", F.coalesce(redact(_suspect_text()), F.col("text")))
+    return docs.withColumn("text", F.coalesce(redact(F.make_valid_utf8(whole_text())), F.col("text")))
 
 
-def identifier_spans(text: str) -> list[Span]:
+def identifier_spans(text: str, transducers: Sequence[Transducer] = TRANSDUCERS) -> list[Span]:
     """The plain identifiers of a text, and those that normalising it reveals beyond them."""
     spans = {span[:3]: span for span in _detect(text)}
     normalised, trail = text, []
-    for transducer in TRANSDUCERS:
+    for transducer in transducers:
         normalised, edits = transducer.apply(normalised)
         trail.append(edits)
     for kind, start, end, _ in _detect(normalised) if normalised != text else ():
@@ -95,10 +97,10 @@ def identifier_spans(text: str) -> list[Span]:
     return sorted(spans.values(), key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
-def _suspect_text() -> Column:
-    """The text if it has something that is or can become a digit or an at sign, and null otherwise."""
-    signs = "|".join(f"(?:{transducer.pattern})" for transducer in (HOMOGLYPHS, SPELLED_DIGITS, DISGUISED_AT))
-    return F.when(F.col("text").rlike(f"[0-9@]|{signs}"), F.make_valid_utf8("text"))
+def _spans_of_batch(texts: pa.Array) -> Iterator[list[Span]]:
+    screens = (pc.match_substring_regex(texts, sign).to_pylist() for sign in ("[0-9@]", SIGN_OF_DISGUISE))
+    for text, plain, disguised in zip(texts, *screens, strict=True):
+        yield identifier_spans(text.as_py(), TRANSDUCERS if disguised else ()) if plain or disguised else []
 
 
 def _detect(text: str) -> Iterator[Span]:
@@ -109,7 +111,7 @@ def _detect(text: str) -> Iterator[Span]:
 
 
 def _emails(text: str) -> Iterator[Span]:
-    """Find the domain first and extend it to the left. Searching for the local part would be quadratic in a long word."""
+    """Find the domain and extend it to the left. Searching for the local part would be quadratic in a long word."""
     free_from = 0
     for domain in _DOMAIN.finditer(text):
         start = free_from + len(text[free_from : domain.start()].rstrip(_LOCAL_PART))
@@ -133,10 +135,10 @@ def _is_phone(found: str) -> bool:
     return 9 <= sum(map(str.isdigit, found)) <= 15
 
 
-def _redacted(text: str) -> str:
+def _redacted(text: str, spans: list[Span]) -> str:
     """Overlapping spans become one placeholder, named after the first."""
     pieces, done = [], 0
-    for span in identifier_spans(text):
+    for span in spans:
         if span.start >= done:
             pieces += [text[done : span.start], f"<{span.kind}>"]
         done = max(done, span.end)

@@ -21,6 +21,7 @@ _DIGIT_NAMES = (
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 _DIGIT_NAME = f"(?:{'|'.join(_DIGITS)})"
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
+_NOT_LATIN = r"[^\x00-\x7fÀ-ɏ]"
 
 
 class Edit(NamedTuple):
@@ -33,7 +34,7 @@ class Edit(NamedTuple):
 
 
 class Transducer(NamedTuple):
-    """Rewrites the matches of a pattern. Python and Java must read the pattern alike."""
+    """Rewrites the matches of a pattern."""
 
     pattern: str
     rewrite: Callable[[str], str]
@@ -78,11 +79,19 @@ def _digit(name: str) -> str:
     return _DIGITS.get(name.rstrip(" ,-").lower(), name)
 
 
-HOMOGLYPHS = Transducer(r"[^\x00-\x7fÀ-ɏ]", _plain_character)
-SPELLED_DIGITS = Transducer(rf"(?iu)\b{_DIGIT_NAME}\b(?:,?[ -](?={_DIGIT_NAME}\b))?", _digit)
+HOMOGLYPHS = Transducer(_NOT_LATIN, _plain_character)
+SPELLED_DIGITS = Transducer(rf"(?i)\b{_DIGIT_NAME}\b(?:,?[ -](?={_DIGIT_NAME}\b))?", _digit)
 SPELLED_PLUS = Transducer(r"(?i)\bplus ?(?=[0-9])", lambda _: "+")
 # A bare "at" is ordinary prose, as in "look at example.com", unless a disguised dot follows.
-DISGUISED_AT = Transducer(rf"(?i) ?{_OPEN}(?:at|@){_CLOSE} ?| @ | at (?=[a-z0-9.-]++(?: dot | ?{_OPEN}dot))", lambda _: "@")
+DISGUISED_AT = Transducer(
+    rf"(?i) ?{_OPEN}(?:at|@){_CLOSE} ?| @ | at (?=[a-z0-9.-]++(?: dot | ?{_OPEN}dot))", lambda _: "@"
+)
 DISGUISED_DOT = Transducer(rf"(?i) ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot ", lambda _: ".")
 
 TRANSDUCERS = (HOMOGLYPHS, SPELLED_DIGITS, SPELLED_PLUS, DISGUISED_AT, DISGUISED_DOT)
+
+# The transducers can reveal nothing in a text without one of these. A spelled digit counts beside another digit.
+SIGN_OF_DISGUISE = (
+    rf"{_NOT_LATIN}|(?i:{_OPEN}(?:at|@|dot|\.){_CLOSE}| @ | dot |plus ?[0-9]"
+    rf"|\b{_DIGIT_NAME}[ ().,-]+(?:[0-9]|{_DIGIT_NAME}\b)|[0-9][ ().-]+{_DIGIT_NAME}\b)"
+)
