@@ -1,37 +1,26 @@
 """Rounding and comparing amounts by their decimal value.
 
 A sum of doubles depends on the order of its terms, so a mean that lies on half a cent would round up in
-one run and down in the next. Amounts are therefore counted in whole millionths, which is exact and as fast
-as adding doubles. Plain doubles take over where millionths do not fit: for more than six decimals, amounts
-from 1e11 and totals from 9e12. No amount raises an error or is lost.
+one run and down in the next. Amounts are therefore read to ten decimals and added in 38 digits, which is exact
+for any number of rows. A double from 1e14 on cannot tell cents apart, and is added as the double that it is.
 """
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MILLIONTHS_PER_UNIT = 1_000_000
-_MILLIONTHS_PER_CENT = 10_000
-_LARGEST_EXACT_AMOUNT = 1e11
+_HALF_CENT = Decimal("0.005")
 
 
-def _millionths(amount: Column) -> Column:
-    scaled = F.rint(amount * _MILLIONTHS_PER_UNIT)
-    fits = (F.abs(amount) < _LARGEST_EXACT_AMOUNT) & (scaled / _MILLIONTHS_PER_UNIT == amount)
-    return F.when(fits, scaled.try_cast("bigint"))
+def _decimal(amount: Column) -> Column:
+    return amount.try_cast("decimal(24, 10)")
 
 
-def _total_millionths(amount: Column, copies: Column | int = 1) -> Column:
-    term = F.try_multiply(_millionths(amount), F.lit(copies))
-    return F.when(F.count(term) == F.count(amount), F.try_sum(term))
-
-
-def _from_hundredths(dividend: Column, even_divisor: Column) -> Column:
-    """The integer quotient, a number of hundredths, rounded with ties away from zero."""
-    half = F.shiftright(even_divisor, 1)
-    pushed_out = F.try_add(dividend, F.when(dividend < 0, -half).otherwise(half))
-    return F.call_function("div", pushed_out, F.nullifzero(even_divisor)) / 100
+def _from_half_cents(halves: Column) -> Column:
+    """A number of whole half cents, as cents rounded away from zero."""
+    return F.call_function("div", halves + F.signum(halves).cast("bigint"), F.lit(2)) / 100
 
 
 def above_zero(name: str) -> Column:
@@ -39,32 +28,43 @@ def above_zero(name: str) -> Column:
     return F.when(F.col(name) > 0, F.col(name))
 
 
-def exact_sum(amount: Column) -> Column:
-    """Aggregate: the double nearest to the decimal total of the amounts."""
-    return F.coalesce(_total_millionths(amount) / _MILLIONTHS_PER_UNIT, F.sum(amount))
+def tally(amount: Column) -> Column:
+    """Aggregate: the `exact` total of the amounts, that of the `huge` ones, and their `count`."""
+    huge = F.when(F.abs(amount) >= 1e14, amount)
+    return F.struct(F.sum(_decimal(amount)).alias("exact"), F.sum(huge).alias("huge"), F.count(amount).alias("count"))
+
+
+def pooled(tallies: Column) -> Column:
+    """Aggregate: the `tally` of all amounts that lie behind several."""
+    return F.struct(*(F.sum(tallies[part]).alias(part) for part in ("exact", "huge", "count")))
+
+
+def rounded_mean_of(total: Column) -> Column:
+    """The mean of a `tally`, rounded half up to two decimals."""
+    count = F.nullifzero(total["count"])
+    halves = F.call_function("div", F.zeroifnull(total["exact"]), count * _HALF_CENT)
+    return _from_half_cents(halves) + F.round(F.zeroifnull(total["huge"]) / count, 2)
 
 
 def rounded_mean(amount: Column) -> Column:
     """Aggregate: the mean of the non-null amounts, rounded half up to two decimals."""
-    return rounded_pooled_mean(amount, amount.isNotNull().cast("bigint"))
+    return rounded_mean_of(tally(amount))
 
 
-def rounded_pooled_mean(subtotal: Column, terms: Column, copies: Column | int = 1) -> Column:
-    """Aggregate: `rounded_mean` of amounts already added up, `terms` to a subtotal, each `copies` times."""
-    count = F.sum(terms * copies)
-    exact = _from_hundredths(_total_millionths(subtotal, copies), count * _MILLIONTHS_PER_CENT)
-    return F.coalesce(exact, F.round(F.try_divide(F.sum(subtotal * copies), count), 2))
+def exact_sum(amount: Column) -> Column:
+    """Aggregate: the double nearest to the decimal total of the amounts."""
+    total = tally(amount)
+    return F.when(total["count"] > 0, F.zeroifnull(total["exact"]).cast("double") + F.zeroifnull(total["huge"]))
 
 
 def rounded_percent(part: Column, whole: Column) -> Column:
     """One count as a percentage of another, rounded half up to two decimals."""
-    return _from_hundredths(part.cast("bigint") * 20_000, whole.cast("bigint") * 2)
+    return _from_half_cents(F.call_function("div", part.cast("bigint") * 20_000, F.nullifzero(whole.cast("bigint"))))
 
 
 def in_decimals(combine: Callable[..., Column], *amounts: Column) -> Column:
     """The double nearest to the decimal value of `combine(*amounts)`.
 
-    `combine` may add, subtract and multiply by small whole numbers, whose sizes add up to 90 at most.
+    `combine` may add, subtract and multiply by small whole numbers.
     """
-    exact = combine(*map(_millionths, amounts)) / _MILLIONTHS_PER_UNIT
-    return F.coalesce(exact, combine(*amounts))
+    return F.coalesce(combine(*map(_decimal, amounts)).cast("double"), combine(*amounts))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
-from staylake.functions.money import exact_sum, rounded_mean, rounded_pooled_mean
+from staylake.functions.money import pooled, rounded_mean, rounded_mean_of, tally
 from staylake.sources.folders import open_market
 from staylake.sources.results import ResultStore
 
@@ -21,15 +21,15 @@ def rank_areas_by_nightly_price(listings: DataFrame, calendar: DataFrame, top: i
     priced = (
         calendar.withColumnRenamed("listing_id", "id")
         .groupBy(*listing)
-        .agg(exact_sum(price).alias("subtotal"), F.count(price).alias("nights"))
-        .where(F.col("nights") > 0)
+        .agg(tally(price).alias("nights"))
+        .where(F.col("nights.count") > 0)
     )
-    placed = listings.dropna(subset=area).groupBy(*listing, *area).agg(F.count("*").alias("copies"))
     return (
-        placed.join(priced, listing)
+        listings.dropna(subset=area)
+        .join(priced, listing)
         .groupBy(*area)
         .agg(
-            rounded_pooled_mean(F.col("subtotal"), F.col("nights"), F.col("copies")).alias("avg_price"),
+            rounded_mean_of(pooled(F.col("nights"))).alias("avg_price"),
             F.count_distinct("id").alias("total_listings"),
         )
         .orderBy(F.desc("avg_price"), *area)

@@ -162,3 +162,10 @@ def test_distance_from_equator_to_pole(spark):
     chord = F.sqrt(sum(F.pow(equator[axis] - pole[axis], 2) for axis in "xyz"))
     distance = spark.range(1).select(geo.great_circle_m(chord)).first()[0]
     assert distance == pytest.approx(math.pi / 2 * geo.EARTH_RADIUS_M)
+
+
+@pytest.mark.parametrize("rows", [2, 2_000_000])
+def test_half_a_cent_rounds_up_however_large_the_total(spark, rows):
+    amount = F.when(F.col("id") % 2 == 0, 9_999_999.00).otherwise(9_999_999.01)
+    means = spark.range(rows).agg(money.rounded_mean(amount).alias("up"), money.rounded_mean(-amount).alias("down"))
+    assert rows_of(means) == [(9_999_999.01, -9_999_999.01)]
