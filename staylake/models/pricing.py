@@ -1,7 +1,7 @@
 """What a listing's features say about its price."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,37 +11,45 @@ from staylake.functions.parsing import parse_badge, parse_names
 from staylake.models.features import feature_vector, held_out, log_scale, within
 from staylake.operators.collapse import least_values
 from staylake.operators.regression import fit_per_group
+from staylake.operators.small_tables import broadcast_if_small
 from staylake.sources.folders import open_market
 from staylake.storage import materialise
 
 _SIZES = ("accommodates", "bedrooms", "bathrooms", "beds")
 _LABELS = ("room_type", "property_type", "neighbourhood_cleansed", "host_is_superhost")
 _PRICE_TERMS = ("accommodates", "bedrooms", "bathrooms", "review_scores_rating", "superhost")
+_TRAIT_BUCKETS = 1024
+
+
+def _label(name: str) -> Column:
+    """A label as a word of its own. Its case and padding are noise here."""
+    return F.concat_ws("=", F.lit(name), F.lower(F.trim(name)))
 
 
 def _traits() -> Column:
-    """The listing's labels and amenities as words. Case and padding of labels are noise here."""
-
-    def trait(*names: str) -> Column:
-        values = (F.coalesce(F.lower(F.trim(name)), F.lit("")) for name in names)
-        return F.concat_ws("=", F.lit("/".join(names)), *values)
-
-    labels = F.array(
-        trait("city"),
-        trait("city", "neighbourhood_cleansed"),
-        trait("room_type"),
-        trait("property_type"),
-        trait("host_is_superhost"),
-    )
+    labels = F.array(*map(_label, ("room_type", "property_type", "host_is_superhost")))
     return F.concat(labels, F.coalesce(parse_names(F.col("amenities")), F.array()))
 
 
-def predict_prices(listings: DataFrame, most_traits: int = 1_000, penalty: float = 1.0) -> DataFrame:
-    """A `predicted_price` for every listing of one snapshot per city, from a ridge regression of log price.
+def _with_location_effect(homes: DataFrame, training: DataFrame, residual: Column, penalty: float) -> DataFrame:
+    """Add `location`: the mean residual of a home's area, shrunk to that of its city, which is shrunk to zero."""
+    areas = materialise(training.groupBy("city", "area").agg(F.sum(residual).alias("total"), F.count("*").alias("n")))
+    cities = broadcast_if_small(areas.groupBy("city").agg((F.sum("total") / (F.sum("n") + penalty)).alias("of_city")))
+    of_area = (F.col("total") + penalty * F.col("of_city")) / (F.col("n") + penalty)
+    return (
+        homes.join(cities, "city", "left")
+        .join(areas, ["city", "area"], "left")
+        .select(*homes.columns, F.coalesce(of_area, "of_city", F.lit(0.0)).alias("location"))
+    )
+
+
+def predict_prices(listings: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """A `predicted_price` for every listing of one snapshot per city, from a model of log price.
 
-    It is learnt from the priced listings that are not `held_out`, on their size, rating and `most_traits`
-    commonest labels and amenities. The outer hundredth of prices at each end is pulled in, for learning and
-    for predicting, so that placeholder prices do little harm. Without any price to learn from, it is 1.
+    It is learnt from the priced listings that are not `held_out`. Every city and neighbourhood has an effect of
+    its own, however many there are. A ridge regression explains the rest by size, rating, and hashed labels and
+    amenities, and the effects are then estimated again without that part. The outer hundredth of prices at each
+    end is pulled in, so that placeholder prices do little harm. Without any price to learn from, it is 1.
     """
     measures = [*(log_scale(name, 50) for name in _SIZES), within("review_scores_rating", 0, 5) - 4.5]
     columns = ["price", "amenities", "review_scores_rating", *_SIZES, *_LABELS]
@@ -51,27 +59,32 @@ def predict_prices(listings: DataFrame, most_traits: int = 1_000, penalty: float
             "id",
             "price",
             held_out("id").alias("held_out"),
+            _label("neighbourhood_cleansed").alias("area"),
             _traits().alias("traits"),
             feature_vector(measures).alias("measures"),
         )
     )
     shown = ["city", "id", "price", "held_out"]
     training = homes.where(~F.col("held_out") & (F.col("price") > 0))
-    rows, bounds = training.agg(F.count("*"), F.percentile_approx(F.log("price"), [0.01, 0.99])).first()
-    low, high = map(F.lit, bounds or (0.0, 0.0))
-    if not bounds or bounds[0] == bounds[1]:
+    rows, bounds = training.agg(F.count("*"), F.percentile_approx(F.log("price"), [0.01, 0.5, 0.99])).first()
+    low, middle, high = map(F.lit, bounds or (0.0, 0.0, 0.0))
+    if not bounds or bounds[0] == bounds[-1]:
         return homes.select(*shown, F.exp(low).alias("predicted_price"))
 
     def pulled_in(log_price: Column) -> Column:
         return F.least(F.greatest(log_price, low), high)
 
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="has_trait", vocabSize=most_traits, binary=True),
+        HashingTF(inputCol="traits", outputCol="has_trait", numFeatures=_TRAIT_BUCKETS, binary=True),
         VectorAssembler(inputCols=["measures", "has_trait"], outputCol="features"),
         LinearRegression(solver="normal", regParam=penalty / rows, standardization=False),
     ]
-    model = Pipeline(stages=stages).fit(training.withColumn("label", pulled_in(F.log("price"))))
-    return model.transform(homes).select(*shown, F.exp(pulled_in(F.col("prediction"))).alias("predicted_price"))
+    target = pulled_in(F.log("price"))
+    located = _with_location_effect(training, training, target - middle, penalty)
+    model = Pipeline(stages=stages).fit(located.withColumn("label", target - F.col("location")))
+    unexplained = target - F.col("prediction")
+    scored = _with_location_effect(model.transform(homes), model.transform(training), unexplained, penalty)
+    return scored.select(*shown, F.exp(pulled_in(F.col("prediction") + F.col("location"))).alias("predicted_price"))
 
 
 def estimate_price_factors(listings: DataFrame, penalty: float = 1.0) -> DataFrame:

@@ -1,39 +1,47 @@
 """What reviews talk about, and in which tone.
 
 A review touches several subjects and a sentence mostly one, so topics are found among sentences. These are
-too short for LDA, which needs words to recur within a text. Topics are instead fitted to how often two words
-stand close together in all reviews. Spark counts those pairs in one pass, and labels every sentence in another.
+too short for LDA, which needs words to recur within a text. Words are instead clustered by the company that they
+keep in all reviews, and each sentence goes where its words point. Every word takes part, and all tables of words
+stay distributed. Common words weigh less by their share of the sentences, so repeating a corpus changes nothing.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.datasets import REVIEWS
-from staylake.functions.tone import COMPLAINT, PRAISE, sentence_tone
-from staylake.models import biterm
-from staylake.operators.small_tables import local_table
+from staylake.functions.tone import COMPLAINT, PRAISE, sentence_tone, word_tone
+from staylake.operators.ranking import top_per_group
 from staylake.sources.folders import open_market
 from staylake.storage import materialise
 
+NOT_ASSESSED = "not assessed"
+
 _SENTENCE_END = r"[.!?;。！？]+|<br\s*/?>"
-_WORD = r"\p{L}[\p{L}\p{M}]+"
-# Two words form a pair if they are at most this many content words apart.
+_WORD = r"\p{L}[\p{L}\p{M}]+(?:'\p{L}+)?"
+# The two-letter stop words that are rarely words of other languages too.
+_SHORT_ENGLISH_WORDS = ("is", "it", "of", "to", "we")
+# Two words keep company if they are at most this many content words apart.
 _PAIR_SPAN = 3
-# A word in more than this share of all sentences is a figure of speech, once there are enough to tell.
-_FILLER_SHARE = 0.1
-_FILLER_FROM_SENTENCES = 30
+_OWN_COMPANY = 0.3
+# A word in this share of all sentences counts half as much as a rare one.
+_HALF_WEIGHT_SHARE = 0.04
+_DIMENSIONS = 512
+_RESTARTS = 3
 _WORDS_SHOWN = 8
+_DESCRIPTIONS = {"subject_words": 0, "praise_words": 1, "complaint_words": -1}
 
 
 def split_sentences(reviews: DataFrame) -> DataFrame:
     """The content `words` and the `tone` of the sentences per city, with the number of `sentences` alike.
 
-    Each review counts once, in its newest form, and with its whole text.
+    Each review counts once, in its newest form, and with its whole text. The tone is null where nothing shows
+    that a sentence is English, as the word lists would then call it neutral whatever it says.
     """
+    plain_apostrophes = F.replace("sentence", F.lit("’"), F.lit("'"))
     sentences = (
         reviews.dropna(subset="id")
         .groupBy("id", "city")
@@ -41,47 +49,44 @@ def split_sentences(reviews: DataFrame) -> DataFrame:
         .select("city", F.explode(F.split(F.lower("comments"), _SENTENCE_END)).alias("sentence"))
         .groupBy("city", F.trim("sentence").alias("sentence"))
         .agg(F.count("*").alias("sentences"))
-        .withColumn("all_words", F.array_distinct(F.regexp_extract_all("sentence", F.lit(_WORD), 0)))
+        .withColumn("all_words", F.array_distinct(F.regexp_extract_all(plain_apostrophes, F.lit(_WORD), 0)))
     )
     content = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True, locale="en_US")
-    tone = sentence_tone(F.col("sentence"), F.col("words"))
+    english = [*(word for word in content.getStopWords() if len(word) > 2), *_SHORT_ENGLISH_WORDS, *PRAISE, *COMPLAINT]
+    is_english = F.exists("all_words", lambda word: word.isin(english))
+    tone = F.when(is_english, sentence_tone(F.col("sentence"), F.col("words")))
     return content.transform(sentences).select("city", "words", tone.alias("tone"), "sentences")
 
 
-def learn_topics(sentences: DataFrame, topics: int, vocabulary_size: int) -> tuple[list[str], np.ndarray]:
-    """The vocabulary, and the joint probability of each of its words (rows) with each topic (columns)."""
-    vocabulary = _choose_vocabulary(sentences, vocabulary_size)
-    numbered = local_table(sentences.sparkSession, list(enumerate(vocabulary)), "number int, word string")
-    # At most one row per two words of the vocabulary, whatever the number of reviews.
-    pairs = (
-        sentences.select("sentences", "words", F.posexplode("words").alias("index", "first"))
-        .withColumn("second", F.explode(F.slice("words", F.col("index") + 2, _PAIR_SPAN)))
-        .join(numbered.toDF("row", "first"), "first")
-        .join(numbered.toDF("column", "second"), "second")
-        .groupBy("row", "column")
-        .agg(F.sum("sentences").alias("count"))
-        .toArrow()
-    )
-    counts = np.zeros((len(vocabulary), len(vocabulary)))
-    counts[pairs["row"].to_numpy(), pairs["column"].to_numpy()] = pairs["count"].to_numpy()
-    return vocabulary, biterm.fit_topics(counts + counts.T, topics)
+def learn_topics(sentences: DataFrame, topics: int) -> DataFrame:
+    """Every `word` with its `topic`, numbered from 1, and the `weight` of its vote."""
+    total = sentences.agg(F.sum("sentences")).first()[0]
+    counts = sentences.select(F.explode("words").alias("word"), "sentences").groupBy("word").sum("sentences")
+    shares = counts.select("word", (F.col("sum(sentences)") / (total or 1)).alias("share"))
+    words = materialise(shares.withColumn("weight", 1 / (1 + (F.col("share") / _HALF_WEIGHT_SHARE) ** 2)))
+    if not total or topics == 1:
+        return words.select("word", F.lit(1).alias("topic"), "weight")
+
+    pull = F.col("share") * F.col("weight") ** 2
+    placed = materialise(words.join(_company(sentences, words), "word").withColumn("pull", pull))
+    clustering = KMeans(k=topics, distanceMeasure="cosine", featuresCol="company", weightCol="pull", initSteps=5)
+    fits = (clustering.setSeed(seed).fit(placed) for seed in range(_RESTARTS))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return materialise(best.transform(placed).select("word", (F.col("prediction") + 1).alias("topic"), "weight"))
 
 
-def summarise_topics(reviews: DataFrame, topics: int = 8, vocabulary_size: int = 1_000) -> DataFrame:
+def summarise_topics(reviews: DataFrame, topics: int = 8) -> DataFrame:
     """Per city and topic: its `sentences`, their `share` of the city's, and the shares that praise and complain.
 
-    Topics are numbered from 1, largest first, and described by their likeliest words of each tone. A
-    sentence belongs to the topic its words point to most, or to topic 0 if none of them is in the vocabulary.
+    A topic is described by its most typical words of each tone. Sentences that are not recognisably English
+    form topic 0, which is `not assessed` and has no shares of tone.
     """
     sentences = materialise(split_sentences(reviews)).where(F.size("words") > 0)
-    vocabulary, joint = learn_topics(sentences, topics, vocabulary_size)
-    descriptions = local_table(
-        reviews.sparkSession,
-        [(topic, *_describe(vocabulary, weights)) for topic, weights in enumerate(joint.T, start=1)],
-        "topic int, subject_words string, praise_words string, complaint_words string",
-    )
+    english = sentences.where(F.col("tone").isNotNull())
+    labelled = materialise(_with_topic(english, learn_topics(english, topics)))
+    others = sentences.where(F.col("tone").isNull()).withColumn("topic", F.lit(0))
     return (
-        sentences.withColumn("topic", _likeliest_topic(F.col("words"), vocabulary, joint))
+        labelled.unionByName(others)
         .groupBy("city", "topic")
         .agg(
             F.sum("sentences").alias("sentences"),
@@ -89,8 +94,9 @@ def summarise_topics(reviews: DataFrame, topics: int = 8, vocabulary_size: int =
             _share_with_tone(-1).alias("complaint_share"),
         )
         .withColumn("share", F.col("sentences") / F.sum("sentences").over(Window.partitionBy("city")))
-        .join(descriptions, "topic", "left")
-        .select("city", *descriptions.columns, "sentences", "share", "praise_share", "complaint_share")
+        .join(_describe(labelled), "topic", "left")
+        .fillna(NOT_ASSESSED, "subject_words")
+        .select("city", "topic", *_DESCRIPTIONS, "sentences", "share", "praise_share", "complaint_share")
     )
 
 
@@ -99,43 +105,60 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_topics(open_market(spark, data_dir).history(REVIEWS))
 
 
-def _likeliest_topic(words: Column, vocabulary: list[str], joint: np.ndarray) -> Column:
-    """Each known word shares one vote among the topics. Topic 0 gets none, and wins only if no other does."""
-    leaning = np.pad(biterm.shares(joint, axis=1), ((0, 1), (1, 0)))
+def _company(sentences: DataFrame, words: DataFrame) -> DataFrame:
+    """Each `word` with a vector of how often others stand near it. They are hashed to a fixed number of places."""
+    nearby = F.slice("words", F.greatest(F.col("index") - _PAIR_SPAN, F.lit(0)) + 1, 2 * _PAIR_SPAN + 1)
+    closeness = F.when(F.col("other") == F.col("word"), _OWN_COMPANY).otherwise(1.0)
+    dense = F.transform(F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1)), lambda place: F.zeroifnull(F.col("seen")[place]))
+    return (
+        sentences.select("sentences", "words", F.posexplode("words").alias("index", "word"))
+        .withColumn("other", F.explode(nearby))
+        .groupBy("word", "other")
+        .agg(F.sum("sentences").alias("count"))
+        .join(words.select(F.col("word").alias("other"), "weight"), "other")
+        .groupBy("word", F.pmod(F.hash("other"), _DIMENSIONS).alias("place"))
+        .agg(F.sum(F.sqrt(F.col("count") * closeness) * F.col("weight")).alias("strength"))
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "strength"))).alias("seen"))
+        .select("word", array_to_vector(dense).alias("company"))
+    )
 
-    @F.arrow_udf("int")
-    def vote(sentences: pa.Array) -> pa.Array:
-        rows = pc.index_in(pc.list_flatten(sentences), pa.array(vocabulary, pa.string())).fill_null(len(vocabulary))
-        votes = np.zeros((len(sentences), leaning.shape[1]))
-        np.add.at(votes, pc.list_parent_indices(sentences).to_numpy(), leaning[rows.to_numpy()])
-        return pa.array(votes.argmax(axis=1), pa.int32())
 
-    return vote(words)
+def _with_topic(sentences: DataFrame, word_topics: DataFrame) -> DataFrame:
+    """Give each sentence the topic in which its words weigh most."""
+    keyed = sentences.withColumn("wording", F.xxhash64("words"))
+    winners = (
+        keyed.select("wording", F.explode("words").alias("word"))
+        .join(word_topics, "word")
+        .groupBy("wording", "topic")
+        .agg(F.sum("weight").alias("votes"))
+        .groupBy("wording")
+        .agg(F.max(F.struct("votes", "topic"))["topic"].alias("topic"))
+    )
+    return keyed.join(winners, "wording").drop("wording")
 
 
 def _share_with_tone(tone: int) -> Column:
-    return F.sum(F.when(F.col("tone") == tone, F.col("sentences")).otherwise(0)) / F.sum("sentences")
+    return F.sum((F.col("tone") == tone).cast("int") * F.col("sentences")) / F.sum("sentences")
 
 
-def _choose_vocabulary(sentences: DataFrame, size: int) -> list[str]:
-    """The commonest words, fillers aside."""
-    total = sentences.agg(F.sum("sentences")).first()[0] or 0
-    commonest = (
-        sentences.select(F.explode("words").alias("word"), "sentences")
-        .groupBy("word")
+def _describe(labelled: DataFrame) -> DataFrame:
+    """Each topic's neutral words, words of praise and words of complaint that are frequent in it and rare elsewhere."""
+    typicality = F.col("count") * (F.col("count") / F.sum("count").over(Window.partitionBy("word"))) ** 2
+    scored = (
+        labelled.select("topic", F.explode("words").alias("word"), "sentences")
+        .groupBy("topic", "word")
         .agg(F.sum("sentences").alias("count"))
-        .where(F.col("count") <= max(total * _FILLER_SHARE, _FILLER_FROM_SENTENCES))
-        .orderBy(F.desc("count"), "word")
+        .select("topic", "word", word_tone(F.col("word")).alias("tone"), (-typicality).alias("order"))
+    )
+    typical = (
+        top_per_group(scored, ["topic", "tone"], ["order", "word"], _WORDS_SHOWN)
+        .withColumn("first", F.min("order").over(Window.partitionBy("topic")))
+        .where(F.col("order") < F.col("first") / 50)
     )
-    return [row.word for row in commonest.take(size)]
 
+    def listed(tone: int) -> Column:
+        ranked = F.collect_list(F.when(F.col("tone") == tone, F.struct("rank", "word")))
+        return F.array_join(F.sort_array(ranked)["word"], " ")
 
-def _describe(vocabulary: list[str], weights: np.ndarray) -> tuple[str, str, str]:
-    """A topic's likeliest neutral words, words of praise and words of complaint."""
-    likely = [vocabulary[index] for index in np.argsort(-weights, kind="stable") if weights[index] > weights.max() / 50]
-    by_tone = (
-        [word for word in likely if word not in PRAISE and word not in COMPLAINT],
-        [word for word in likely if word in PRAISE],
-        [word for word in likely if word in COMPLAINT],
-    )
-    return tuple(" ".join(words[:_WORDS_SHOWN]) for words in by_tone)
+    return typical.groupBy("topic").agg(*(listed(tone).alias(name) for name, tone in _DESCRIPTIONS.items()))

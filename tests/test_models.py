@@ -308,5 +308,25 @@ def test_odd_comments_are_counted_like_any_other(spark, tmp_path):
 def test_topic_shares_add_up_in_every_city(spark, medium_dir):
     topics = fetched(review_topics(spark, medium_dir))
     assert topics.groupby("city").share.sum().tolist() == pytest.approx([1] * topics.city.nunique())
-    assert (topics.praise_share + topics.complaint_share <= 1 + 1e-9).all()
-    assert topics.subject_words.nunique() == 8
+    assessed, foreign = topics[topics.topic > 0], topics[topics.topic == 0]
+    assert (assessed.praise_share + assessed.complaint_share <= 1 + 1e-9).all()
+    assert assessed.subject_words.nunique() == 8 and all(words.isascii() for words in assessed.subject_words)
+    assert set(foreign.subject_words) == {"not assessed"} and foreign.praise_share.isna().all()
+
+
+@pytest.mark.parametrize("count", [30, 30_000])
+def test_a_common_complaint_is_named_at_any_size(spark, tmp_path, count):
+    comments = ["The street was noisy", "The bed was soft", "Our host was kind"]
+    rows = [review(id, comments=comments[id % 3]) for id in range(count)]
+    topics = review_topics(spark, write_history(tmp_path, reviews=rows)).where("complaint_share > 0")
+    assert rows_of(topics, "subject_words", "complaint_words", "sentences") == [("street", "noisy", count // 3)]
+
+
+def test_thousands_of_neighbourhoods_each_get_their_own_price(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    prices = np.exp(np.repeat(chance.normal(4.5, 0.6, 3_500), 10) + chance.normal(0, 0.2, 35_000))
+    rows = [listing(id, neighbourhood_cleansed=str(id // 10), price=f"{price:.2f}") for id, price in enumerate(prices)]
+    homes = fetched(price_model(spark, write_history(tmp_path, rows)))
+    tested, median = homes[homes.held_out], homes.price[~homes.held_out].median()
+    error, baseline = (np.abs(np.log(guess / tested.price)).mean() for guess in (tested.predicted_price, median))
+    assert error / baseline < 0.4
