@@ -9,6 +9,7 @@ from staylake.functions.money import above_zero
 from staylake.operators.cleaning import clean
 from staylake.sources.file_layout import is_clustered, regroup
 from staylake.sources.raw_history import RawHistory
+from staylake.sources.replacing import ReplaceableFolder
 
 _LISTING = [*SNAPSHOT_KEYS, "listing_id"]
 _MOST_BROADCAST_LISTINGS = 1_000_000
@@ -38,10 +39,11 @@ def find_unknown_listings(calendar: DataFrame, listings: DataFrame) -> DataFrame
 def screen_calendar(
     raw_calendar: DataFrame, listings: DataFrame, root: str, most_broadcast: int = _MOST_BROADCAST_LISTINGS
 ) -> DataFrame:
-    """Write sound rows typed to `accepted/calendar`, and the others unchanged to `quarantine/calendar`.
+    """Clean the calendar once, and write it to `screened/calendar` below the root, split by outcome and snapshot.
 
-    Both folders lie below the root and replace those of an earlier run. Returns the quarantined rows with the
-    first `reason` that applies: `bad_date`, `bad_flag`, `bad_price` or `unknown_listing`.
+    Sound rows lie typed in `outcome=accepted`. The others lie in `outcome=quarantine`, unchanged in the struct `raw`.
+    Returns these with the first `reason` that applies: `bad_date`, `bad_flag`, `bad_price` or `unknown_listing`.
+    Both folders replace those of an earlier run together.
 
     The unknown listings are found first, as they are far fewer than the known ones. Up to `most_broadcast`
     of them are sent to every task, which spares the calendar a shuffle.
@@ -52,16 +54,17 @@ def screen_calendar(
     cleaned = clean(raw_calendar.withColumn("raw", F.struct("*")), CALENDAR)
     screened = cleaned.join(marks, _LISTING, "left").select(*cleaned.columns, _reason_to_reject().alias("reason"))
 
-    accepted = screened.where(F.col("reason").isNull()).drop("raw", "reason")
+    rejected = F.col("reason").isNotNull()
+    outcome = F.when(rejected, "quarantine").otherwise("accepted")
+    screened = screened.withColumns({"raw": F.when(rejected, F.col("raw")), "outcome": outcome})
     if not (few and is_clustered(raw_calendar, SNAPSHOT_KEYS)):
-        accepted = regroup(accepted, SNAPSHOT_KEYS)
-    writer = accepted.write.partitionBy(*SNAPSHOT_KEYS).option("partitionOverwriteMode", "static")
-    writer.parquet(f"{root}/accepted/calendar", mode="overwrite")
-
-    rejected = screened.where(F.col("reason").isNotNull()).select("raw.*", "reason")
-    quarantine = f"{root}/quarantine/calendar"
-    rejected.hint("rebalance").write.parquet(quarantine, mode="overwrite")
-    return rejected.sparkSession.read.schema(rejected.schema).parquet(quarantine)
+        screened = regroup(screened, SNAPSHOT_KEYS)
+
+    folder = ReplaceableFolder(screened.sparkSession, root, "screened/calendar")
+    with folder.replacement() as draft:
+        screened.write.partitionBy("outcome", *SNAPSHOT_KEYS).parquet(draft)
+    stored = screened.sparkSession.read.schema(screened.schema).parquet(folder.path)
+    return stored.where(F.col("outcome") == "quarantine").select("raw.*", "reason")
 
 
 def quarantine_calendar_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

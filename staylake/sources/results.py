@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake import storage
+from staylake.sources.replacing import ReplaceableFolder
 
 
 class ResultStore:
@@ -14,11 +15,12 @@ class ResultStore:
 
     def path(self, name: str) -> str:
         """The folder of a result."""
-        return f"{self._root}/results/{name}"
+        return self._folder(name).path
 
     def save(self, name: str, result: DataFrame) -> DataFrame:
-        """Compute a result once, replace the earlier one and return the saved rows. A top list gives one file."""
-        result.write.parquet(self.path(name), mode="overwrite")
+        """Compute a result once and return the saved rows. It replaces the earlier one only when it is whole."""
+        with self._folder(name).replacement() as draft:
+            result.write.parquet(draft)
         return self._spark.read.schema(result.schema).parquet(self.path(name))
 
     def save_sorted(self, name: str, result: DataFrame) -> DataFrame:
@@ -27,7 +29,10 @@ class ResultStore:
 
     def load(self, name: str) -> DataFrame:
         """A result saved earlier."""
-        return self._spark.read.parquet(self.path(name))
+        return self._spark.read.parquet(self._folder(name).readable_path())
+
+    def _folder(self, name: str) -> ReplaceableFolder:
+        return ReplaceableFolder(self._spark, self._root, f"results/{name}")
 
 
 def in_saved_order(saved: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql.types import StructField, StructType
 from staylake import storage
 from staylake.functions.predicates import is_one_of
 from staylake.sources.file_layout import regroup
+from staylake.sources.replacing import ReplaceableFolder
 
+_COLUMNS_FILE = "_columns"
 # The characters that Spark and Hive write as percent escapes in the name of a partition folder.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
@@ -23,17 +25,19 @@ class PartitionedTable:
     the data, from which a session without a metastore registers the table again.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, partition_by: Sequence[str]):
+    def __init__(self, spark: SparkSession, name: str, folder: ReplaceableFolder, partition_by: Sequence[str]):
         self._spark = spark
-        self._columns_file = f"{location}/_columns"
+        self._folder = folder
+        self._columns_file = f"{folder.path}/{_COLUMNS_FILE}"
         self.name = name
-        self.location = location
+        self.location = folder.path
         self.partition_by = tuple(partition_by)
 
     def exists(self) -> bool:
         """Whether the table was ever written. If the catalog does not know it yet, it is registered."""
         if self._spark.catalog.tableExists(self.name):
             return True
+        self._folder.recover()
         if not storage.exists(self._spark, self._columns_file):
             return False
         self._register()
@@ -70,15 +74,16 @@ class PartitionedTable:
         aligned.write.insertInto(self.name, overwrite=True)
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Overwrite the table with a projection of all its own rows, which may rename or retype columns."""
-        if dict(rows.dtypes) == dict(self.read().dtypes):
-            self.overwrite_partitions(rows, clustered=True)
-            return
-        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by)
-        writer.parquet(self.location, mode="overwrite")
-        storage.write_text(self._spark, self._columns_file, _definitions(rows.schema))
-        # The table is external, so this drops its entry in the catalog and none of its files.
-        self._spark.sql(f"DROP TABLE {self.name}")
+        """Replace the table by a projection of all its own rows, which may rename or retype columns.
+
+        Rows, columns and marks are written aside and take effect together, so a stop leaves the old table or the new.
+        """
+        with self._folder.replacement() as draft:
+            rows.write.partitionBy(*self.partition_by).parquet(draft)
+            storage.write_text(self._spark, f"{draft}/{_COLUMNS_FILE}", _definitions(rows.schema))
+            self._copy_marks(draft)
+            # The table is external, so this drops its entry in the catalog and none of its files.
+            self._spark.sql(f"DROP TABLE {self.name}")
         self._register()
 
     def overwrite_with_nothing(self, values: Sequence[str]) -> None:
@@ -107,9 +112,16 @@ class PartitionedTable:
             raise LookupError(f"Nothing has been stored at {self.location}.")
         return self.name
 
-    def _folder_of(self, values: Sequence[str]) -> str:
+    def _copy_marks(self, draft: str) -> None:
+        for values in self.partitions().collect():
+            if storage.exists(self._spark, copy := self._folder_of(values, draft)):
+                for name in storage.names_in(self._spark, self._folder_of(values)):
+                    if name.startswith("_"):
+                        storage.write_text(self._spark, f"{copy}/{name}", "")
+
+    def _folder_of(self, values: Sequence[str], location: str | None = None) -> str:
         folders = [f"{key}={_escaped(value)}" for key, value in zip(self.partition_by, values, strict=True)]
-        return "/".join([self.location, *folders])
+        return "/".join([location or self.location, *folders])
 
     def _make_room_for(self, schema: StructType) -> None:
         known = self._spark.table(self.name).schema if self.exists() else StructType()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylake import storage
 from staylake.datasets import SNAPSHOT_KEYS, Dataset
 from staylake.sources.market import Market
+from staylake.sources.replacing import ReplaceableFolder
 from staylake.sources.tables import PartitionedTable, quoted
 
 TABLES_FOLDER = "tables"
@@ -35,7 +36,8 @@ class Warehouse(Market):
     def table(self, name: str, partition_by: Sequence[str] = SNAPSHOT_KEYS) -> PartitionedTable:
         """A table of this database, which need not exist yet."""
         full_name = f"{quoted(self.database)}.{quoted(name)}"
-        return PartitionedTable(self.spark, full_name, f"{self.location}/{name}", partition_by)
+        folder = ReplaceableFolder(self.spark, self.root, f"{TABLES_FOLDER}/{name}")
+        return PartitionedTable(self.spark, full_name, folder, partition_by)
 
     def history(self, dataset: Dataset) -> DataFrame:
         return self.table(dataset.name).read()

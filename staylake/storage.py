@@ -18,6 +18,7 @@ class StoredFile:
     path: str
     uri: str
     size: int
+    modified: int
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -76,6 +77,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path at which nothing lies yet."""
+    file_system, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_hadoop_path(spark, path), target):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Delete a folder that this run has made."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all that lies directly in a folder, hidden files included."""
+    file_system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def reader_names(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The form of a path that Spark's readers take, and the form that they report."""
+    absolute = qualified(spark, path)
+    return absolute, _hadoop_path(spark, absolute).toUri().toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a small file of settings."""
     file_system, location = _locate(spark, path)
@@ -112,5 +139,5 @@ def list_files(spark: SparkSession, path: str) -> list[StoredFile]:
         found = status.getPath().toString()
         if status.isFile() and not found.rpartition("/")[2].startswith(("_", ".")):
             uri = _hadoop_path(spark, found).toUri().toString()
-            files.append(StoredFile(found, uri, status.getLen()))
+            files.append(StoredFile(found, uri, status.getLen(), status.getModificationTime()))
     return sorted(files, key=lambda file: file.path)

@@ -1,5 +1,6 @@
 """Tables, snapshots, saved results and the shared folder."""
 
+import itertools
 from types import SimpleNamespace
 
 import pytest
@@ -106,3 +107,59 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def stop_at(patch: pytest.MonkeyPatch, step: str, call: int) -> None:
+    """Let the given call of a storage function fail, as if the job had been killed just before it."""
+    calls, original = itertools.count(1), getattr(storage, step)
+
+    def maybe_stop(*arguments):
+        if next(calls) == call:
+            raise KeyboardInterrupt
+        return original(*arguments)
+
+    patch.setattr(storage, step, maybe_stop)
+
+
+STOPS = [("write_text", 1), ("write_text", 2), ("rename", 1), ("rename", 2), ("remove", 1)]
+
+
+@pytest.mark.parametrize(("step", "call"), [*STOPS, ("write_text", 3)])
+def test_a_rewrite_that_stops_leaves_the_old_table_or_the_new(spark, step, call):
+    first = Warehouse(spark)
+    table = first.table("listings")
+    table.overwrite_partitions(local_table(spark, ROWS, SCHEMA))
+    table.rewrite(table.read().withColumn("id", F.col("id").cast("string")))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_at(patch, step, call)
+        table.rewrite(table.read().withColumn("id", F.col("id").cast("bigint")))
+
+    reopened = Warehouse(spark, first.root, database=f"after_{step}_{call}").table("listings")
+    assert rows_of(reopened.read()) == (ROWS if step == "remove" else [(str(id), *rest) for id, *rest in ROWS])
+    reopened.rewrite(reopened.read().withColumn("id", F.col("id").cast("bigint")))
+    assert rows_of(reopened.read()) == ROWS
+
+
+@pytest.mark.parametrize(("step", "call"), STOPS)
+def test_a_save_that_stops_leaves_the_old_result_or_the_new(spark, step, call):
+    store = ResultStore(spark)
+    store.save("numbers", spark.range(1))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_at(patch, step, call)
+        store.save("numbers", spark.range(2))
+    assert store.load("numbers").count() == (2 if step == "remove" else 1)
+    assert store.save("numbers", spark.range(3)).count() == 3
+
+
+def test_a_failed_task_keeps_the_old_result_and_another_runs_result_is_never_deleted(spark, tmp_path):
+    store = ResultStore(spark, str(tmp_path))
+    spark.range(1).write.parquet(store.path("numbers"))
+    with pytest.raises(Exception, match="task lost"):
+        store.save("numbers", spark.range(5).where(F.assert_true(F.col("id") < 4, "task lost").isNull()))
+    assert store.load("numbers").count() == 1
+
+    for count in (2, 3):
+        store.save("numbers", spark.range(count))
+    (kept,) = tmp_path.glob("versions/results/numbers/*-*")
+    assert spark.read.parquet(str(kept)).count() == 1
