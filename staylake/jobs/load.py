@@ -1,16 +1,17 @@
 """The load job: from the catalog and the landed files to the three partitioned tables.
 
 A file replaces exactly one partition, whole or not at all. The job can therefore be repeated, or restarted
-after a stop at any point, and ends with the same tables.
+after a stop at any point, and ends with the same tables. Each partition keeps two receipts. By one, a file that is
+unchanged on storage is not even unpacked again. By the other, a new download with the same content is not rewritten.
 """
 
 import hashlib
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import date
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.datasets import DATASETS, SNAPSHOT_KEYS, Dataset
@@ -19,8 +20,9 @@ from staylake.operators.cleaning import clean, stamp
 from staylake.operators.small_tables import local_table
 from staylake.operators.snapshots import snapshot_filter
 from staylake.sources.catalog import file_requests
-from staylake.sources.csv_files import LandedFile, read_records, readable_files
+from staylake.sources.csv_files import LandedFile, list_parts, read_records, readable_files
 from staylake.sources.warehouse import Warehouse
+from staylake.storage import StoredFile
 
 log = logging.getLogger(__name__)
 
@@ -50,19 +52,28 @@ class Delivery:
         self._requests = file_requests(catalog, landing_root)
         if datasets:
             self._requests = self._requests.where(F.col("dataset").isin([kind.name for kind in datasets]))
+        self._checked: dict[str, LandedFile | None] = {}
+        # The dataset, city, snapshot date and path of each file that its partition is known to hold already.
+        self._finished: set[tuple[str, str, str, str]] = set()
 
     @cached_property
-    def readable(self) -> Mapping[str, LandedFile]:
-        """The requested files that exist and are intact, by path."""
-        paths = [row.path for row in self._requests.select("path").dropna().collect()]
-        if any(path.startswith(("http://", "https://")) for path in paths):
+    def _wanted(self) -> list[Row]:
+        """The partition and path of each valid request."""
+        wanted = self._requests.select(*_PARTITION, "path").dropna(subset="path").collect()
+        if any(row.path.startswith(("http://", "https://")) for row in wanted):
             raise ValueError("Files on the web cannot be read in place. Download them to a landing folder first.")
-        return readable_files(self._spark, paths)
+        return wanted
+
+    def _readable(self, paths: Collection[str]) -> dict[str, LandedFile]:
+        """Those of the files that exist and are intact, by path. Each is unpacked the first time it is asked for."""
+        unchecked = set(paths) - self._checked.keys()
+        self._checked |= dict.fromkeys(unchecked) | readable_files(self._spark, unchecked)
+        return {path: self._checked[path] for path in paths if self._checked[path]}
 
     def readable_by_url(self) -> dict[str, LandedFile]:
         """The requested files that exist and are intact, by URL."""
-        paths = dict(self._requests.select("url", "path").collect())
-        return {url: self.readable[path] for url, path in paths.items() if path in self.readable}
+        readable = self._readable({row.path for row in self._wanted})
+        return {url: readable[path] for url, path in self._requests.select("url", "path").collect() if path in readable}
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -71,7 +82,9 @@ class Delivery:
         That is the first that applies of `invalid` (an incomplete entry), `failed` (missing or damaged),
         `ignored` (of no known dataset), `replaced` (a later file fills the same partition) and `loaded`.
         """
-        readable = local_table(self._spark, [(path, True) for path in self.readable], "path string, ok boolean")
+        trusted = {path for *_, path in self._finished}
+        sound = trusted | self._readable({row.path for row in self._wanted} - trusted).keys()
+        readable = local_table(self._spark, [(path, True) for path in sound], "path string, ok boolean")
         newest_first = Window.partitionBy(*_PARTITION, "ok").orderBy(F.desc("entry_id"), F.desc("file_no"))
         status = (
             F.when(F.col("path").isNull(), "invalid")
@@ -84,10 +97,23 @@ class Delivery:
         # One row per file: the list that Spark's readers need in any case.
         return self._spark.createDataFrame(outcomes.toArrow(), outcomes.schema)
 
-    def files_to_load(self, dataset: Dataset) -> FilesBySnapshot:
-        """The one file that counts for each partition of the dataset."""
+    def files_to_load(self, dataset: Dataset, but: Collection[tuple[str, ...]] = ()) -> FilesBySnapshot:
+        """The one file that counts for each partition of the dataset, `but` for some partitions with their paths."""
         chosen = self.outcomes.where((F.col("status") == "loaded") & (F.col("dataset") == dataset.name))
-        return {(row.city, row.snapshot_date): self.readable[row.path] for row in chosen.collect()}
+        rows = [row for row in chosen.select(*_PARTITION, "path").collect() if tuple(row) not in but]
+        readable = self._readable({row.path for row in rows})
+        return {(row.city, row.snapshot_date): readable[row.path] for row in rows}
+
+    def _find_finished(self, warehouse: Warehouse) -> set[tuple[str, str, str, str]]:
+        """The requests whose file has the size and time of change that it had when it was loaded."""
+        tables = {kind.name: table for kind in self.datasets if (table := warehouse.table(kind.name)).exists()}
+        stored = [row for row in self._wanted if row.dataset in tables]
+        parts = list_parts(self._spark, (row.path for row in stored))
+        return {
+            tuple(row)
+            for row in stored
+            if tables[row.dataset].has_mark((row.city, row.snapshot_date), _file_receipt(parts[row.path]))
+        }
 
     def load(
         self,
@@ -105,6 +131,7 @@ class Delivery:
             reload: also rewrite partitions that already hold exactly their file, as after a change of rules.
             bytes_per_commit: about how much input one write covers, and so how much work a stop can lose.
         """
+        self._finished = set() if reload else self._find_finished(warehouse)
         unusable = self.outcomes.where(F.col("status").isin("invalid", "failed")).collect()
         skipped = [f"{row.status}: {row.file_name} of entry {row.entry_id}" for row in unusable]
         if skipped and strict:
@@ -113,13 +140,15 @@ class Delivery:
             log.warning("Skipping %d files (%s)", len(skipped), "; ".join(skipped))
 
         def load_dataset(dataset: Dataset) -> None:
-            table, files = warehouse.table(dataset.name), self.files_to_load(dataset)
+            table, files = warehouse.table(dataset.name), self.files_to_load(dataset, but=self._finished)
             pending = {
                 snapshot: file
                 for snapshot, file in files.items()
-                if reload or not table.has_mark(snapshot, _receipt(file, dataset, processed_date))
+                if reload or not table.has_mark(snapshot, _content_receipt(file))
             }
-            log.info("%s: %d of %d delivered files are to be loaded", dataset.name, len(pending), len(files))
+            log.info("%s: %d delivered files are to be loaded", dataset.name, len(pending))
+            for snapshot in files.keys() - pending.keys():
+                table.mark(snapshot, _file_receipt(files[snapshot].parts))
             for group in _in_groups(pending, bytes_per_commit):
                 _commit(group, dataset, warehouse, processed_date)
 
@@ -139,7 +168,7 @@ class Delivery:
         stored_counts = reduce(DataFrame.union, stored).groupBy(*_PARTITION).agg(F.count("*").alias("stored"))
 
         unused = self.outcomes.where(F.col("status").isin("ignored", "replaced")).select("path").collect()
-        files = [(self.readable[path], (path,)) for path in sorted({row.path for row in unused})]
+        files = [(file, (path,)) for path, file in self._readable(sorted({row.path for row in unused})).items()]
         parsed_counts = read_records(self._spark, files, ["path"]).groupBy("path").agg(F.count("*").alias("parsed"))
 
         row_count = F.when(loaded, F.zeroifnull("stored")).when(
@@ -180,12 +209,18 @@ def read_cleaned(spark: SparkSession, files: FilesBySnapshot, dataset: Dataset)
     return clean(records, dataset)
 
 
-def _receipt(file: LandedFile, dataset: Dataset, processed_date: date) -> str:
-    """A name for all that decides a partition's rows, apart from the cleaning rules."""
-    facts = [*file.header, *file.fingerprints]
-    if dataset.stamped:
-        facts.append(processed_date.isoformat())
-    return "loaded-" + hashlib.sha256("\n".join(facts).encode()).hexdigest()
+def _content_receipt(file: LandedFile) -> str:
+    """A name for all that decides a partition's rows, apart from the cleaning rules and the day of processing."""
+    return f"loaded-{_digest([*file.header, *file.fingerprints])}"
+
+
+def _file_receipt(parts: Iterable[StoredFile]) -> str:
+    """A name for a file as it lies on storage, which is known without reading it."""
+    return "from-" + _digest(f"{part.uri} {part.size} {part.modified}" for part in parts)
+
+
+def _digest(facts: Iterable[str]) -> str:
+    return hashlib.sha256("\n".join(facts).encode()).hexdigest()
 
 
 def _in_groups(files: FilesBySnapshot, bytes_per_group: int) -> Iterator[FilesBySnapshot]:
@@ -206,6 +241,7 @@ def _commit(files: FilesBySnapshot, dataset: Dataset, warehouse: Warehouse, proc
     table.overwrite_partitions(rows, clustered=True)
     for snapshot, file in files.items():
         if file.has_records:
-            table.mark(snapshot, _receipt(file, dataset, processed_date))
+            table.mark(snapshot, _content_receipt(file))
+            table.mark(snapshot, _file_receipt(file.parts))
         else:
             table.overwrite_with_nothing(snapshot)

@@ -5,13 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.datasets import SNAPSHOT_KEYS, Dataset
+from staylake.datasets import PROCESSED_DATE, SNAPSHOT_KEYS, Dataset
 from staylake.jobs.load import Delivery, read_cleaned
 from staylake.sources.warehouse import Warehouse
 
 
 def _digests(rows: DataFrame, dataset: Dataset, is_delivered: bool) -> DataFrame:
-    content = F.to_json(F.struct(*dataset.stored_columns))
+    # Nulls are left out, so a column that one side lacks equals one that is empty.
+    compared = sorted(set(rows.columns) - {PROCESSED_DATE} if dataset.stamped else rows.columns)
+    content = F.to_json(F.struct(*compared), {"ignoreNullFields": "true"})
     return rows.select(
         F.lit(dataset.name).alias("dataset"),
         *SNAPSHOT_KEYS,
@@ -23,7 +25,7 @@ def _digests(rows: DataFrame, dataset: Dataset, is_delivered: bool) -> DataFrame
 def preview_changes(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     """Per partition that the delivery would replace or create, the rows that it would keep, add and remove.
 
-    No table is written. Rows are compared by a digest of their standard columns after cleaning, so a changed
+    No table is written. Rows are compared by a digest of all columns but the day of processing, so a changed
     row counts as one removed and one added. Copies of a row count one by one.
     """
     sides = []

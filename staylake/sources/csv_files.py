@@ -1,26 +1,27 @@
 """Read landed gzip CSV files, each by its own header.
 
-Spark cannot split gzip, and would parse each file in one task. Large files are therefore first cut into
-pieces, which is many times faster than parsing them. A file may also be landed as a folder of gzip parts under
-its name, each with the header.
+Spark cannot split gzip, and would parse each file in one task. Large files are therefore cut into pieces while
+they are checked, which is many times faster than parsing them. A file may also be landed as a folder of gzip parts
+under its name, each with the header.
 """
 
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from staylake.operators.small_tables import local_table
-from staylake.sources.file_tasks import check_file, cut_file, for_each_file
-from staylake.storage import StoredFile, as_uri, list_files, scratch_folder
+from staylake.sources.file_tasks import check_file, for_each_file
+from staylake.storage import StoredFile, as_uri, list_files, reader_names, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +34,19 @@ _TEXT_BYTES_PER_GZIP_BYTE = 4
 _REQUESTS_AT_ONCE = 8
 
 
+class Piece(NamedTuple):
+    """What one task parses, by the names that Spark's readers take and report."""
+
+    path: str
+    uri: str
+
+
 @dataclass(frozen=True)
 class LandedFile:
     """A file whose every part is intact and starts with the same header. `fingerprints` tell contents apart."""
 
     parts: tuple[StoredFile, ...]
+    pieces: tuple[Piece, ...]
     header: tuple[str, ...]
     line_end: str
     has_records: bool
@@ -53,29 +62,43 @@ class LandedFile:
 LabelledFile = tuple[LandedFile, tuple[str, ...]]
 
 
-def readable_files(spark: SparkSession, paths: Iterable[str]) -> dict[str, LandedFile]:
+def list_parts(spark: SparkSession, paths: Iterable[str]) -> dict[str, list[StoredFile]]:
+    """The parts of the file at each path. A missing file has none."""
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return dict(pool.map(lambda path: (path, list_files(spark, path)), set(paths)))
+
+
+def readable_files(
+    spark: SparkSession, paths: Iterable[str], bytes_per_task: int = BYTES_PER_TASK
+) -> dict[str, LandedFile]:
     """Check the files in parallel and return those that exist, are intact and have a header, by path.
 
     Spark's own `ignoreCorruptFiles` would keep the first rows of a file that breaks off, and so store half
-    a city as if it were the whole.
+    a city as if it were the whole. Parts above `bytes_per_task` are cut into a scratch folder in the same pass.
     """
-    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
-        listed = dict(pool.map(lambda path: (path, list_files(spark, path)), set(paths)))
-    uris = sorted({(_ascii(part.uri),) for parts in listed.values() for part in parts})
-    checked = for_each_file(
-        local_table(spark, uris, "uri string"),
-        len(uris),
-        check_file,
-        "uri string, header array<string>, line_end string, has_records boolean, fingerprint string",
-    )
-    findings = {row.uri: row for row in checked.collect()}
+    listed = {path: parts for path, parts in list_parts(spark, paths).items() if parts}
+    all_parts = sorted({part for parts in listed.values() for part in parts}, key=lambda part: part.uri)
+    large = [part for part in all_parts if part.size > bytes_per_task]
+    scratch = scratch_folder(spark) if large else None
+    folders = {part: f"{scratch}/{number}" for number, part in enumerate(large)}
+    findings = _check(spark, all_parts, folders, bytes_per_task * _TEXT_BYTES_PER_GZIP_BYTE) if listed else {}
+
+    def pieces_of(part: StoredFile) -> list[Piece]:
+        if findings[part].pieces:
+            path, uri = reader_names(spark, folders[part])
+            return [Piece(f"{path}/{name}", f"{uri}/{name}") for name in findings[part].pieces]
+        if part in folders:
+            log.warning("%s has stray quotes or huge records, and is parsed by one task", part.path)
+        return [Piece(part.path, part.uri)]
+
     readable = {}
     for path, parts in listed.items():
-        found = [findings[_ascii(part.uri)] for part in parts]
+        found = [findings[part] for part in parts]
         layouts = {row.header and (_column_names(row.header), row.line_end) for row in found}
         if len(layouts) == 1 and None not in layouts:
             has_records, fingerprints = any(row.has_records for row in found), tuple(row.fingerprint for row in found)
-            readable[path] = LandedFile(tuple(parts), *layouts.pop(), has_records, fingerprints)
+            pieces = tuple(piece for part in parts for piece in pieces_of(part))
+            readable[path] = LandedFile(tuple(parts), pieces, *layouts.pop(), has_records, fingerprints)
     return readable
 
 
@@ -85,7 +108,6 @@ def read_records(
     labels: Sequence[str],
     expected: Sequence[str] = (),
     reserved: Collection[str] = (),
-    bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
     """The records of all files as text columns, matched by name, with the `labels` of their file.
 
@@ -95,24 +117,18 @@ def read_records(
     """
     taken = {*labels, *reserved}
     tables = [spark.range(0).select(*(F.lit(None).cast("string").alias(name) for name in [*expected, *labels]))]
-    for header, records in scan_by_header(spark, files, labels, bytes_per_task):
+    for header, records in scan_by_header(spark, files, labels):
         tables.append(records.toDF(*_distinct_names(header, taken), *labels))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
 def scan_by_header(
-    spark: SparkSession,
-    files: Sequence[LabelledFile],
-    labels: Sequence[str],
-    bytes_per_task: int = BYTES_PER_TASK,
+    spark: SparkSession, files: Sequence[LabelledFile], labels: Sequence[str]
 ) -> Iterator[tuple[tuple[str, ...], DataFrame]]:
     """One scan per different header, with the columns `field_0`, `field_1` and so on, then the labels."""
-    large = {part for file, _ in files for part in file.parts if part.size > bytes_per_task}
-    pieces = _cut_into_pieces(spark, large, bytes_per_task * _TEXT_BYTES_PER_GZIP_BYTE) if large else {}
     alike = defaultdict(list)
     for file, values in files:
-        for part in file.parts:
-            alike[file.header, file.line_end] += [(piece, values) for piece in pieces.get(part, [part])]
+        alike[file.header, file.line_end] += [(piece, values) for piece in file.pieces]
     label_schema = ", ".join(f"{name} string" for name in ("piece_uri", *labels))
     unmatched = F.raise_error(F.concat(F.lit("Read a file that was not asked for: "), "piece_uri"))
 
@@ -131,23 +147,20 @@ def scan_by_header(
         yield header, records.select(*fields, *(F.coalesce(name, unmatched).alias(name) for name in labels))
 
 
-def _cut_into_pieces(
-    spark: SparkSession, parts: Collection[StoredFile], text_bytes: int
-) -> dict[StoredFile, list[StoredFile]]:
-    """The pieces of each part that can be cut. They lie in a scratch folder, and the parts stay as they are."""
-    scratch = scratch_folder(spark)
-    folders = {part: f"{scratch}/{number}" for number, part in enumerate(parts)}
-    orders = [(_ascii(part.uri), as_uri(spark, folder), text_bytes) for part, folder in folders.items()]
-    cutting = for_each_file(
-        local_table(spark, orders, "uri string, folder_uri string, text_bytes bigint"),
+def _check(
+    spark: SparkSession, parts: Sequence[StoredFile], folders: Mapping[StoredFile, str], text_bytes: int
+) -> dict[StoredFile, Row]:
+    """What `check_file` finds in each part. Those that have a folder are also cut into it."""
+    orders = [(_ascii(part.uri), as_uri(spark, folders[part]) if part in folders else None, text_bytes) for part in parts]
+    checked = for_each_file(
+        local_table(spark, orders, "uri string, pieces_uri string, text_bytes bigint"),
         len(orders),
-        cut_file,
-        "uri string, was_cut boolean",
+        check_file,
+        "uri string, header array<string>, line_end string, has_records boolean, fingerprint string, "
+        "pieces array<string>",
     )
-    uncut = {row.uri for row in cutting.collect() if not row.was_cut}
-    if uncut:
-        log.warning("These files have stray quotes or huge records, and get one task each: %s", sorted(uncut))
-    return {part: list_files(spark, folder) for part, folder in folders.items() if _ascii(part.uri) not in uncut}
+    by_uri = {row.uri: row for row in checked.collect()}
+    return {part: by_uri[_ascii(part.uri)] for part in parts}
 
 
 def _column_names(header: Sequence[str]) -> tuple[str, ...]:

@@ -7,7 +7,6 @@ the package and travels with the task, so executors need no copy of the library.
 import csv
 import gzip
 import http.client
-import itertools
 import re
 import shutil
 import sys
@@ -75,51 +74,60 @@ def download_file(url: str, uri: str, timeout_s: int) -> dict:
     return {"url": url, "error": None}
 
 
-def check_file(uri: str) -> dict:
-    """Read a gzip CSV file to its end and describe it. The header is null if it has none or is damaged.
+def check_file(uri: str, pieces_uri: str | None, text_bytes: int) -> dict:
+    """Read a gzip CSV file to its end, once, and describe it. The header is null if it has none or is damaged.
 
-    Errors of the storage itself are raised, so that Spark retries the task and a sound file is never
-    taken for a damaged one.
+    With `pieces_uri`, the same pass copies it to that folder as `pieces` of about `text_bytes` of text. Errors of
+    the storage itself are raised, so that Spark retries the task and a sound file is never taken for a damaged one.
     """
     has_records, checksum = False, 0
     try:
         with _unpacked(uri) as text:
-            first_line = text.readline(_BLOCK_BYTES).decode("utf-8-sig")
-            while block := text.read(_BLOCK_BYTES):
+            first_line = text.readline(_BLOCK_BYTES)
+            cutter = _Cutter(pieces_uri, first_line, text_bytes)
+            while block := text.read(text_bytes if pieces_uri else _BLOCK_BYTES):
                 has_records = has_records or bool(block.strip(b"\r\n"))
                 checksum = zlib.crc32(block, checksum)
+                cutter.add(block)
+            cutter.add(b"")
             fingerprint = f"{text.tell()} bytes, CRC {checksum}"
-        header = next(csv.reader([first_line]), None)
+        header = next(csv.reader([first_line.decode("utf-8-sig")]), None)
     except (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError, csv.Error):
         return {"uri": uri}
     return {
         "uri": uri,
         "header": header or None,
-        "line_end": "\r\n" if first_line.endswith("\r\n") else "\n",
+        "line_end": "\r\n" if first_line.endswith(b"\r\n") else "\n",
         "has_records": has_records,
         "fingerprint": fingerprint,
+        "pieces": cutter.pieces,
     }
 
 
-def cut_file(uri: str, folder_uri: str, text_bytes: int) -> dict:
-    """Copy a sound file into pieces of whole records, each with the header and about `text_bytes` of text.
+class _Cutter:
+    """Writes blocks of CSV text as gzip files of whole records, each with the header, and lists them in `pieces`.
 
-    A stray quote makes it uncertain where records end. Then the cutting is given up, and `was_cut` is false.
+    A stray quote makes it uncertain where records end. Then the cutting is given up, and `pieces` is None.
     """
-    with _unpacked(uri) as text:
-        header, rest = text.readline(), b""
-        for number in itertools.count():
-            block = text.read(text_bytes)
-            pending = rest + block
-            end = _end_of_last_record(pending) if block else len(pending)
-            records, rest = pending[:end], pending[end:]
-            if len(rest) > text_bytes or not _WELL_QUOTED.fullmatch(records):
-                return {"uri": uri, "was_cut": False}
-            if records:
-                with new_file(f"{folder_uri}/piece-{number:06d}.csv.gz") as stored:
-                    stored.write(gzip.compress(header + records, compresslevel=1))
-            if not block:
-                return {"uri": uri, "was_cut": number > 0}
+
+    def __init__(self, folder_uri: str | None, header: bytes, longest_record: int):
+        self._folder_uri, self._header, self._longest_record = folder_uri, header, longest_record
+        self._rest = b""
+        self.pieces: list[str] | None = [] if folder_uri else None
+
+    def add(self, block: bytes) -> None:
+        """Take the next block. An empty one ends the text."""
+        if self.pieces is None:
+            return
+        pending = self._rest + block
+        end = _end_of_last_record(pending) if block else len(pending)
+        records, self._rest = pending[:end], pending[end:]
+        if len(self._rest) > self._longest_record or not _WELL_QUOTED.fullmatch(records):
+            self.pieces = None
+        elif records:
+            self.pieces.append(f"piece-{len(self.pieces):06d}.csv.gz")
+            with new_file(f"{self._folder_uri}/{self.pieces[-1]}") as stored:
+                stored.write(gzip.compress(self._header + records, compresslevel=1))
 
 
 def _end_of_last_record(text: bytes) -> int:

@@ -16,9 +16,9 @@ FIELDS = st.text(alphabet='a ,"\\\r\n\t#\'é😀', max_size=6)
 
 
 def read(spark, *paths, **options):
-    files = readable_files(spark, paths)
+    files = readable_files(spark, paths, **options)
     labelled = [(files[path], (str(number),)) for number, path in enumerate(paths)]
-    return read_records(spark, labelled, ["file"], **options)
+    return read_records(spark, labelled, ["file"])
 
 
 def quoted_where_needed(field: str) -> str:

@@ -1,7 +1,9 @@
 """The download and load jobs. Cities, files and their damage are made up."""
 
+import io
 from datetime import date
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 
@@ -10,8 +12,11 @@ from staylake.jobs.download import download_catalog
 from staylake.jobs.inventory import extra_column_usage
 from staylake.jobs.load import Delivery, UnreadableFiles, load_catalog
 from staylake.jobs.preview import preview_changes
+from staylake.jobs.retransform import retransform
 from staylake.operators.small_tables import local_table
+from staylake.sources import csv_files
 from staylake.sources.catalog import CATALOG_SCHEMA, catalog_from_mapping, read_catalog
+from staylake.sources.file_tasks import download_file
 from staylake.sources.tables import PartitionedTable
 from tests.comparison import rows_of
 from tests.made_up import write_gzip
@@ -218,3 +223,51 @@ def test_the_example_catalog(spark):
 def test_a_catalog_needs_a_snapshot_date(spark):
     with pytest.raises(ValueError, match="no snapshot date"):
         catalog_from_mapping(spark, {"cities": [{"name": "alder"}]})
+
+
+def test_a_preview_sees_changes_in_extra_columns(spark, tmp_path):
+    warehouse = Warehouse(spark)
+    load_calendars(warehouse, publish(tmp_path / "old", "alder", MARCH, "listing_id,offer,note\n1,a,\n2,a,\n3,a,x\n"))
+    entry = publish(tmp_path, "alder", MARCH, "offer,listing_id,badge\na,1,\nb,2,\na,3,\n")
+    delivery = Delivery(catalog_from_mapping(spark, {"cities": [entry]}))
+    assert rows_of(preview_changes(delivery, warehouse)) == [("calendar", "alder", MARCH, 1, 2, 2)]
+
+
+def test_finished_files_are_not_unpacked_on_a_later_day_or_after_a_retransform(spark, tmp_path, monkeypatch):
+    write_gzip(tmp_path / "site" / MARCH / "data" / "listings.csv.gz", "id\n1\n")
+    catalog = local_table(spark, [(1, MARCH, "alder", f"{tmp_path}/site", ["listings.csv.gz"])], CATALOG_SCHEMA)
+    warehouse = Warehouse(spark, str(tmp_path / "root"))
+    Delivery(catalog).load(warehouse, DAY)
+    retransform(warehouse, DAY, [LISTINGS])
+    stored = data_files(tmp_path / "root")
+
+    monkeypatch.setattr(csv_files, "for_each_file", lambda *_: pytest.fail("A finished file was unpacked."))
+    report = load_catalog(catalog, warehouse, date(2025, 5, 2))
+
+    assert rows_of(report, "status", "row_count") == [("loaded", 1)]
+    assert data_files(tmp_path / "root") == stored
+
+
+@pytest.mark.parametrize(
+    ("answer", "error"),
+    [
+        (HTTPError("https://site.example", 404, "Not Found", {}, None), "HTTP Error 404: Not Found"),
+        (TimeoutError(), "TimeoutError"),
+        (b"new", "The response broke off."),
+        (b"new body", None),
+    ],
+)
+def test_only_a_whole_answer_replaces_an_earlier_download(tmp_path, monkeypatch, answer, error):
+    def respond(url, timeout):
+        if isinstance(answer, Exception):
+            raise answer
+        response = io.BytesIO(answer)
+        response.headers = {"Content-Length": "8"}
+        return response
+
+    monkeypatch.setattr("urllib.request.urlopen", respond)
+    landed = tmp_path / "file"
+    landed.write_bytes(b"old")
+
+    assert download_file("https://site.example", landed.as_uri(), 1)["error"] == error
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"old" if error else answer]
