@@ -94,13 +94,14 @@ def measure_repricing(calendar: DataFrame) -> DataFrame:
 
 
 def count_review_changes(reviews: DataFrame) -> DataFrame:
-    """Reviews that have `appeared`, been `edited` or `vanished` since the previous snapshot.
+    """Reviews that have `appeared` for the first time, `returned` after a gap, been `edited` or `vanished`.
 
-    `backdated` are those that appeared with a date before that snapshot, which should have had them. Comments are
-    compared by their hashes, so no text is shuffled. Of conflicting copies, one edited is enough.
+    `backdated` are those that appeared with a date before the previous snapshot, which should have had them.
+    Comments are compared by their hashes, so no text is shuffled. Of conflicting copies, one edited is enough.
     """
     own_history = _by_date("id", "city")
-    kept = F.lag("snapshot_date").over(own_history).eqNullSafe(F.col("previous_snapshot"))
+    last_seen, previous = F.col("last_seen"), F.col("previous_snapshot")
+    kept = F.col("reviews") - F.col("appeared") - F.col("returned")
     return (
         reviews.dropna(subset="id")
         .groupBy("id", *SNAPSHOT_KEYS, F.xxhash64("comments").alias("text"))
@@ -108,15 +109,17 @@ def count_review_changes(reviews: DataFrame) -> DataFrame:
         .groupBy("id", *SNAPSHOT_KEYS)
         .agg(F.bit_xor("text").alias("texts"), F.min("review_date").alias("review_date"))
         .join(snapshot_sequence(reviews), list(SNAPSHOT_KEYS))
-        .withColumns({"kept": kept, "differs": F.lag("texts").over(own_history) != F.col("texts")})
+        .withColumn("last_seen", F.lag("snapshot_date").over(own_history))
+        .withColumn("differs", F.lag("texts").over(own_history) != F.col("texts"))
         .groupBy(*SNAPSHOT_KEYS, "previous_snapshot")
         .agg(
             F.count("*").alias("reviews"),
-            F.count_if(~F.col("kept")).alias("appeared"),
-            F.count_if(~F.col("kept") & (F.col("review_date") < F.to_date("previous_snapshot"))).alias("backdated"),
-            F.count_if(F.col("kept") & F.col("differs")).alias("edited"),
+            F.count_if(last_seen.isNull()).alias("appeared"),
+            F.count_if(last_seen.isNull() & (F.col("review_date") < F.to_date(previous))).alias("backdated"),
+            F.count_if(last_seen < previous).alias("returned"),
+            F.count_if((last_seen == previous) & F.col("differs")).alias("edited"),
         )
-        .withColumn("vanished", F.lag("reviews").over(_by_date("city")) + F.col("appeared") - F.col("reviews"))
+        .withColumn("vanished", F.lag("reviews").over(_by_date("city")) - kept)
         .dropna(subset="previous_snapshot")
     )
 

@@ -1,56 +1,66 @@
 """What a city asks of its short-term rentals: a permit, and a limit on the nights let per year."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.datasets import LISTINGS, REVIEWS, SNAPSHOT_KEYS
 from staylake.functions.money import above_zero
 from staylake.functions.parsing import parse_permit_number
 from staylake.operators.collapse import least_values
+from staylake.operators.small_tables import broadcast_if_small
 from staylake.sources.folders import open_market
 
 _DAYS_PER_YEAR = 365
+# How a licence without a number claims an exemption or an open application, in the markets' main languages.
+_EXEMPTION = "(?iu)exempt|exent|esent|isent|befreit|not required|not needed"
+_APPLICATION = "(?iu)pending|applied|in progress|en trámite|en cours|beantragt"
+_STANDINGS = ("licensed", "exempt", "pending", "other_text", "unlicensed")
 
 
 def count_licences(listings: DataFrame, long_stay_from: int = 30) -> DataFrame:
-    """Per city snapshot, the listings that are `licensed` by a number, claim to be `exempt` or are `unlicensed`.
+    """Per city snapshot, the listings by the first standing that applies to any of their rows.
 
-    `unlicensed_short_stays` are those of the last kind that can be booked for less than `long_stay_from`
-    nights. `shared_permits` counts the licensed ones whose number another host also shows.
+    They are `licensed` by a number, claim to be `exempt`, say that a permit is `pending`, show `other_text`, or
+    show nothing and are `unlicensed`. `unlicensed_short_stays` are those of the last kind that can be booked for
+    less than `long_stay_from` nights. `shared_permits` counts the licensed ones whose number another host shows.
     """
-    declared = listings.withColumns(
-        {"permit": parse_permit_number(F.col("license")), "silent": F.coalesce(F.trim("license"), F.lit("")) == ""}
-    )
+    text = F.col("license")
+    permit = parse_permit_number(text)
+    signs = (permit.isNotNull(), text.rlike(_EXEMPTION), text.rlike(_APPLICATION), F.trim(text) != "", F.lit(True))
+    standing = F.coalesce(*(F.when(sign, rank) for rank, sign in enumerate(signs)))
+    declared = listings.withColumns({"permit": permit, "standing": standing})
     per_permit = (
-        least_values(declared, ["id", *SNAPSHOT_KEYS], ["permit", "silent", "host_id", "minimum_nights"])
-        .groupBy(*SNAPSHOT_KEYS, "permit")
+        least_values(declared, ["id", *SNAPSHOT_KEYS], ["permit", "standing", "host_id", "minimum_nights"])
+        .groupBy(*SNAPSHOT_KEYS, "standing", "permit")
         .agg(
             F.count("*").alias("size"),
-            F.count_if("silent").alias("silent"),
-            F.count_if(F.col("silent") & (F.col("minimum_nights") < long_stay_from)).alias("silent_and_short"),
-            (F.min("host_id") < F.max("host_id")).alias("several_hosts"),
+            F.count_if(F.col("minimum_nights") < long_stay_from).alias("short_stays"),
+            F.when(F.min("host_id") < F.max("host_id"), F.count("*")).alias("shared"),
         )
     )
-    numbered = F.when(F.col("permit").isNotNull(), F.col("size")).otherwise(0)
+
+    def total(count: str, name: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("standing") == _STANDINGS.index(name), F.col(count))))
+
     return per_permit.groupBy(*SNAPSHOT_KEYS).agg(
         F.sum("size").alias("listings"),
-        F.sum(numbered).alias("licensed"),
-        F.sum(F.col("size") - numbered - F.col("silent")).alias("exempt"),
-        F.sum("silent").alias("unlicensed"),
-        F.sum("silent_and_short").alias("unlicensed_short_stays"),
-        F.sum(F.when(F.col("several_hosts"), numbered).otherwise(0)).alias("shared_permits"),
+        *(total("size", name).alias(name) for name in _STANDINGS),
+        total("short_stays", "unlicensed").alias("unlicensed_short_stays"),
+        total("shared", "licensed").alias("shared_permits"),
     )
 
 
 def estimate_nights_let(
     listings: DataFrame, reviews: DataFrame, stays_per_review: int = 2, usual_stay: int = 3, yearly_limit: int = 90
 ) -> DataFrame:
-    """Per listing, the nights let and their revenue in the year up to its snapshot, estimated from its reviews.
+    """Per listing, the nights let and their revenue in the year up to `reviews_snapshot`, estimated from reviews.
 
     A calendar cannot tell a booked night from one that the host has blocked, while a review proves a stay.
     Each stands for `stays_per_review` stays of `usual_stay` nights, or of the minimum stay if that is longer.
-    Both tables must hold the same single snapshot of each city.
+    Each table must hold a single snapshot of each city. In a city without any review, all figures are null.
     """
+    reviewed_cities = broadcast_if_small(reviews.groupBy("city").agg(F.max("snapshot_date").alias("reviews_snapshot")))
+    is_known = F.col("reviews_snapshot").isNotNull()
     listing = ["city", "id"]
     age = F.datediff(F.col("snapshot_date").try_cast("date"), "review_date")
     recent = (
@@ -60,13 +70,15 @@ def estimate_nights_let(
         .withColumnRenamed("listing_id", "id")
     )
     stay = F.greatest("minimum_nights", F.lit(usual_stay))
-    nights = F.least(F.col("recent_reviews") * stays_per_review * stay, F.lit(_DAYS_PER_YEAR))
+    nights = F.when(is_known, F.least(F.col("recent_reviews") * stays_per_review * stay, F.lit(_DAYS_PER_YEAR)))
     return (
         least_values(listings.withColumn("price", above_zero("price")), listing, ["minimum_nights", "price"])
         .join(recent, listing, "left")
-        .fillna({"recent_reviews": 0})
+        .join(reviewed_cities, "city", "left")
+        .withColumn("recent_reviews", F.when(is_known, F.zeroifnull("recent_reviews")))
         .select(
             *listing,
+            "reviews_snapshot",
             "recent_reviews",
             nights.alias("estimated_nights"),
             (nights * F.col("price")).alias("estimated_revenue"),
@@ -76,11 +88,11 @@ def estimate_nights_let(
 
 
 def licence_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow how many of each city's listings show a permit, claim an exemption, show nothing or share a number."""
+    """Follow how many of each city's listings show, share or await a permit, claim an exemption or show nothing."""
     return count_licences(open_market(spark, data_dir).history(LISTINGS))
 
 
 def review_based_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from its reviews how many nights each current listing was let, and flag those above 90 a year."""
     market = open_market(spark, data_dir).current()
-    return estimate_nights_let(market.rows(LISTINGS), market.rows(REVIEWS, matching=LISTINGS))
+    return estimate_nights_let(market.rows(LISTINGS), market.rows(REVIEWS))

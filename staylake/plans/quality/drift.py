@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
@@ -10,54 +10,39 @@ from staylake.operators.snapshots import snapshot_sequence
 from staylake.sources.folders import open_market
 from staylake.storage import materialise
 
-# The customary limits of the population stability index.
-_STABLE_BELOW = 0.1
-_BROKEN_FROM = 0.25
-_BANDS_PER_DOUBLING = 2
+# The factors by which prices must surely have risen or fallen for each status.
+_MOVED_FROM = 1.1
+_BROKEN_FROM = 1.5
+# How far a single listing's log price is taken to stray by itself, so that few listings prove little.
+_OWN_SPREAD = 0.2
 
 
 def measure_price_drift(calendar: DataFrame) -> DataFrame:
     """How far each snapshot's nightly prices above zero have moved since the city's previous priced snapshot.
 
-    `level_change` is the ratio of the geometric means. `stability_index` is the population stability index
-    over price bands, with half a night added to each band so that an empty one stays finite. It decides the
-    `status`: `stable`, `moved`, or `broken`, as after a change of currency.
+    Only the `matched_listings`, priced in both, are compared, and each counts once. `level_change` is the geometric
+    mean of their ratios, and `uncertainty` the factor of two standard errors. What is left of the change beyond that
+    decides the `status`: `stable`, `moved`, or `broken` as after a change of currency. Or it is `unmatched`.
     """
-    prices = calendar.groupBy(*SNAPSHOT_KEYS, "price").count()
-    bands = materialise(
-        prices.groupBy(*SNAPSHOT_KEYS, F.rint(F.log2("price") * _BANDS_PER_DOUBLING).alias("band")).agg(
-            F.sum("count").alias("nights"), F.sum(F.col("count") * F.log("price")).alias("log_total")
-        )
-    ).dropna(subset=["band"])
-    bands = bands.join(snapshot_sequence(bands), list(SNAPSHOT_KEYS))
-    earlier = bands.where(F.col("next_snapshot").isNotNull()).select(
-        "city",
-        "band",
-        F.col("snapshot_date").alias("previous_snapshot"),
-        F.col("next_snapshot").alias("snapshot_date"),
-        F.col("nights").alias("nights_before"),
-        F.col("log_total").alias("log_total_before"),
+    levels = materialise(
+        calendar.groupBy("listing_id", *SNAPSHOT_KEYS).agg(F.avg(F.log("price")).alias("level")).dropna()
     )
-    pair = [*SNAPSHOT_KEYS, "previous_snapshot"]
-
-    def share(count: str) -> Column:
-        smoothed = F.zeroifnull(count) + 0.5
-        return smoothed / F.sum(smoothed).over(Window.partitionBy(*pair))
-
-    now, before = F.col("share"), F.col("share_before")
-    index = F.sum((now - before) * F.log(now / before))
-    log_change = F.sum("log_total") / F.sum("nights") - F.sum("log_total_before") / F.sum("nights_before")
-    status = F.when(index < _STABLE_BELOW, "stable").when(index < _BROKEN_FROM, "moved").otherwise("broken")
+    own_history = Window.partitionBy("listing_id", "city").orderBy("snapshot_date")
+    was_there = F.lag("snapshot_date").over(own_history) == F.col("previous_snapshot")
+    matched, mean = F.count("change"), F.avg("change")
+    margin = F.try_divide(2 * F.sqrt(F.var_pop("change") * matched + _OWN_SPREAD**2), matched)
+    certain = F.exp(F.abs(mean) - margin)
+    status = F.when(matched == 0, "unmatched").when(certain >= _BROKEN_FROM, "broken")
     return (
-        bands.where(F.col("previous_snapshot").isNotNull())
-        .join(earlier, [*pair, "band"], "full")
-        .withColumns({"share": share("nights"), "share_before": share("nights_before")})
-        .groupBy(*pair)
+        levels.join(snapshot_sequence(levels), list(SNAPSHOT_KEYS))
+        .withColumn("change", F.when(was_there, F.col("level") - F.lag("level").over(own_history)))
+        .dropna(subset="previous_snapshot")
+        .groupBy(*SNAPSHOT_KEYS, "previous_snapshot")
         .agg(
-            F.sum("nights").alias("nights"),
-            F.exp(log_change).alias("level_change"),
-            index.alias("stability_index"),
-            status.alias("status"),
+            matched.alias("matched_listings"),
+            F.exp(mean).alias("level_change"),
+            F.exp(margin).alias("uncertainty"),
+            status.when(certain >= _MOVED_FROM, "moved").otherwise("stable").alias("status"),
         )
     )
 

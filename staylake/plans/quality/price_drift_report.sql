@@ -1,20 +1,17 @@
-WITH priced AS (
-    SELECT city, snapshot_date, price, round(2 * log2(price))::INTEGER AS band FROM calendar WHERE price > 0),
+WITH levels AS (
+    SELECT city, snapshot_date, listing_id, avg(ln(price)) AS level FROM calendar
+    WHERE price > 0 AND listing_id IS NOT NULL GROUP BY ALL),
 pairs AS (
-    SELECT city, snapshot_date AS later, lag(snapshot_date) OVER by_date AS earlier, count(*) AS nights,
-        exp(avg(ln(price)) - lag(avg(ln(price))) OVER by_date) AS level_change
-    FROM priced GROUP BY city, snapshot_date
-    WINDOW by_date AS (PARTITION BY city ORDER BY snapshot_date)),
-counts AS (
-    SELECT city, later, band,
-        count(*) FILTER (snapshot_date = later) + 0.5::DOUBLE AS a,
-        count(*) FILTER (snapshot_date = earlier) + 0.5::DOUBLE AS b
-    FROM pairs JOIN priced USING (city)
-    WHERE earlier IS NOT NULL AND snapshot_date IN (earlier, later) GROUP BY city, later, band),
-shares AS (
-    SELECT city, later, a / sum(a) OVER pair AS a, b / sum(b) OVER pair AS b
-    FROM counts WINDOW pair AS (PARTITION BY city, later)),
-indices AS (SELECT city, later, sum((a - b) * ln(a / b)) AS stability_index FROM shares GROUP BY city, later)
-SELECT city, later AS snapshot_date, earlier AS previous_snapshot, nights, level_change, stability_index,
-    CASE WHEN stability_index < 0.1 THEN 'stable' WHEN stability_index < 0.25 THEN 'moved' ELSE 'broken' END AS status
-FROM pairs JOIN indices USING (city, later)
+    SELECT city, snapshot_date AS later, lag(snapshot_date) OVER (PARTITION BY city ORDER BY snapshot_date) AS earlier
+    FROM (SELECT DISTINCT city, snapshot_date FROM levels) QUALIFY earlier IS NOT NULL),
+changes AS (
+    SELECT p.city, later, earlier, count(a.level) AS n, avg(b.level - a.level) AS mean,
+        2 * sqrt(var_pop(b.level - a.level) * n + 0.04) / n AS margin
+    FROM pairs p JOIN levels b ON b.city = p.city AND b.snapshot_date = later
+    LEFT JOIN levels a ON a.city = p.city AND a.snapshot_date = earlier AND a.listing_id = b.listing_id
+    GROUP BY p.city, later, earlier)
+SELECT city, later AS snapshot_date, earlier AS previous_snapshot, n AS matched_listings, exp(mean) AS level_change,
+    exp(margin) AS uncertainty,
+    CASE WHEN n = 0 THEN 'unmatched' WHEN abs(mean) - margin >= ln(1.5) THEN 'broken'
+         WHEN abs(mean) - margin >= ln(1.1) THEN 'moved' ELSE 'stable' END AS status
+FROM changes

@@ -6,11 +6,13 @@ import pytest
 
 from staylake import CALENDAR, LISTINGS, RawHistory
 from staylake.plans.guests.shared_guests import co_reviewed_listings
+from staylake.plans.history.trends import repricing_activity, review_changes_report
+from staylake.plans.market.regulation import licence_compliance, review_based_occupancy
 from staylake.plans.nights.clipping import clipped_mean_prices
-from staylake.plans.nights.demand import peak_nights
+from staylake.plans.nights.demand import booking_curve, peak_nights
 from staylake.plans.nights.stays import find_bookable_stays
 from staylake.plans.quality.coverage import calendar_gaps
-from staylake.plans.quality.drift import price_drift_report
+from staylake.plans.quality.drift import label_variant_report, price_drift_report
 from staylake.plans.quality.quarantine import screen_calendar
 from tests.comparison import rows_of
 from tests.made_up import CITY, SNAPSHOT, listing, night, review, write_history
@@ -35,8 +37,8 @@ def test_every_calendar_row_is_accepted_typed_or_quarantined_unchanged(spark, tm
 
     columns = CALENDAR.raw_schema.names
     assert rows_of(quarantined, "reason", *columns) == [(why, *map(row.get, columns)) for why, row in rejected.items()]
-    accepted = spark.read.parquet(f"{tmp_path}/accepted/calendar/city={CITY}/snapshot_date={SNAPSHOT}")
-    assert rows_of(accepted) == [(1, day(1), False, 1000.0, None, None, None)] * 2
+    accepted = spark.read.parquet(f"{tmp_path}/screened/calendar/outcome=accepted/city={CITY}/snapshot_date={SNAPSHOT}")
+    assert rows_of(accepted.drop("raw", "reason")) == [(1, day(1), False, 1000.0, None, None, None)] * 2
 
 
 def test_gaps_of_one_day_and_of_months(spark, tmp_path):
@@ -88,3 +90,79 @@ def test_a_festival_is_a_peak_and_busy_weekends_are_not(spark, tmp_path):
     ]
     found = peak_nights(spark, write_history(tmp_path, calendar=nights))
     assert rows_of(found.where("is_peak"), "calendar_date") == [(day(24),)]
+
+
+def test_a_small_city_whose_listings_change_has_stable_prices(spark, tmp_path):
+    prices = {"2025-01-01": {1: 50, 2: 60, 3: 70}, "2025-02-01": {1: 50, 2: 60, 4: 900, 5: 800}, "2025-03-01": {6: 5}}
+    nights = [
+        night(id, str(day(offset)), snapshot_date=snapshot, price=str(price))
+        for snapshot, by_listing in prices.items()
+        for id, price in by_listing.items()
+        for offset in range(30)
+    ]
+    drift = price_drift_report(spark, write_history(tmp_path, calendar=nights))
+    assert rows_of(drift, "matched_listings", "level_change", "status") == [(0, None, "unmatched"), (2, 1, "stable")]
+
+
+def test_only_words_of_exemption_exempt_a_listing(spark, tmp_path):
+    licences = ["A-1", "a-1 ", "B-2", "Exempt", "exempt ", "Pending", "ask me", " ", None]
+    rows = [listing(id, host_id=id, license=text, minimum_nights=str(id * 4)) for id, text in enumerate(licences)]
+    (counts,) = licence_compliance(spark, write_history(tmp_path, rows)).drop("city", "snapshot_date").collect()
+    assert counts.asDict() == {
+        "listings": 9,
+        "licensed": 3,
+        "exempt": 2,
+        "pending": 1,
+        "other_text": 1,
+        "unlicensed": 2,
+        "unlicensed_short_stays": 1,
+        "shared_permits": 2,
+    }
+
+
+def test_a_missing_reviews_file_is_not_taken_for_an_empty_year(spark, tmp_path):
+    listings = [listing(1, price="$10"), listing(2, price="$10"), listing(3, city="birch", price="$10")]
+    reviews = [review(id, date="2024-02-10", snapshot_date="2025-02-01") for id in range(16)]
+    assert rows_of(review_based_occupancy(spark, write_history(tmp_path, listings, reviews=reviews))) == [
+        (CITY, 1, "2025-02-01", 16, 96, 960.0, True),
+        (CITY, 2, "2025-02-01", 0, 0, 0.0, False),
+        ("birch", 3, None, None, None, None, None),
+    ]
+
+
+def test_a_review_that_returns_after_a_gap_is_not_backdated(spark, tmp_path):
+    delivered = {"2025-01-10": (1, 2), "2025-02-01": (1,), "2025-03-01": (1, 2, 3)}
+    reviews = [review(id, snapshot_date=snapshot) for snapshot, ids in delivered.items() for id in ids]
+    changes = review_changes_report(spark, write_history(tmp_path, reviews=[*reviews, review(4, date="2025-02-20")]))
+    assert rows_of(changes, "reviews", "appeared", "backdated", "returned", "vanished") == [
+        (1, 0, 0, 0, 1),
+        (4, 2, 1, 1, 0),
+    ]
+
+
+def test_the_booking_curve_counts_weeks_from_the_snapshot(spark, tmp_path):
+    nights = [
+        night(1, str(day(-1)), "f"),
+        night(1, str(day(0)), "f", price="$500"),
+        night(1, str(day(6)), price="$80", adjusted_price="$70"),
+        night(1, str(day(7)), price="$60", adjusted_price="$60"),
+        night(1, str(day(8)), None),
+    ]
+    curve = booking_curve(spark, write_history(tmp_path, calendar=nights))
+    assert rows_of(curve) == [(CITY, 0, 2, 0.5, 80.0, 1), (CITY, 1, 1, 0.0, 60.0, 0)]
+
+
+def test_repricing_compares_only_nights_that_stayed_open(spark, tmp_path):
+    offers = [(1, "t", "$400"), (1, "t", "$50"), (2, "t", "$100"), (3, "f", "$999")]
+    nights = [night(id, str(day(at)), flag, price=price) for at, (id, flag, price) in enumerate(offers)]
+    earlier = [{**row, "snapshot_date": "2025-02-01", "available": "t", "price": "$100"} for row in nights]
+    activity = repricing_activity(spark, write_history(tmp_path, calendar=nights + earlier))
+    assert rows_of(activity) == [(CITY, SNAPSHOT, 2, 1, 3, 1, 1, pytest.approx(2 ** (1 / 3)))]
+
+
+def test_stray_spellings_point_to_the_commonest(spark, tmp_path):
+    rows = [listing(id, room_type=label) for id, label in enumerate(["loft", "loft", "Loft", "loft ", "Hut", None])]
+    assert rows_of(label_variant_report(spark, write_history(tmp_path, rows))) == [
+        ("room_type", "Loft", 1, "loft", 2),
+        ("room_type", "loft ", 1, "loft", 2),
+    ]

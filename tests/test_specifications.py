@@ -26,6 +26,18 @@ FOLLOWING_IDS = [
     "upsert_current_listings",
     "weekday_price_profile",
 ]
+# One query of each family.
+ON_NO_ROWS = [
+    "booking_curve",
+    "general_metrics",
+    "licence_compliance",
+    "nearest_comparables",
+    "quarantine_calendar_rows",
+    "review_changes_report",
+    "review_volume_trend",
+    "stream_price_alerts",
+    "transform_reviews",
+]
 
 
 def test_every_sql_file_belongs_to_a_query():
@@ -52,6 +64,11 @@ def test_rows_whose_id_was_unreadable_are_not_taken_for_one_listing(spark, tmp_p
     assert_same_rows(QUERIES[name](spark, write_history(tmp_path / "garbled", **garbled)), expected)
 
 
+@pytest.mark.parametrize("name", ON_NO_ROWS)
+def test_on_no_rows(spark, empty_dir, name):
+    assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(specification(QUERIES[name]), empty_dir))
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("folder", ["medium_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SPECIFIED)
