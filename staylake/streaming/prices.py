@@ -1,8 +1,8 @@
 """Streams that watch listed prices."""
 
-from collections.abc import Mapping
+import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,43 +16,46 @@ from staylake.sources.raw_history import RawHistory
 from staylake.sources.results import ResultStore
 from staylake.sources.warehouse import Warehouse
 from staylake.streaming.replay import replay
-from staylake.streaming.stream import Stream, cached, small_state
+from staylake.streaming.stream import Stream, cached
+
+log = logging.getLogger(__name__)
 
 _LISTING = ["id", "city"]
+_COMPARISON = ["snapshot_date", "previous_snapshot", "previous_price", "price"]
 
 
-def find_price_jumps(prices: DataFrame, last_known: DataFrame) -> DataFrame:
-    """The new prices that lie more than a quarter above or below the listing's previous one.
+def compare_prices(prices: DataFrame, last_known: DataFrame) -> DataFrame:
+    """The prices that bring news, each with the listing's previous one and an `outcome`.
 
-    Both tables have `id`, `city`, `snapshot_date` and `price`. A price that is not newer than the last known
-    one is passed over.
+    `last_known` has each listing's newest comparison. The outcome is `alert` beyond a quarter up or down, and `late`
+    for a snapshot before the known one. A lower price for the known snapshot itself is compared again, and is
+    `cleared` if it is no alert. Otherwise the outcome is null.
     """
-    in_order = Window.partitionBy(*_LISTING).orderBy("snapshot_date")
-    known_until = F.max(F.when(~F.col("is_new"), F.col("snapshot_date"))).over(Window.partitionBy(*_LISTING))
+    known = last_known.select(*_LISTING, F.struct(*_COMPARISON).alias("known"))
+    day, known_day = F.col("snapshot_date"), F.coalesce("known.snapshot_date", F.lit(""))
+    in_order = Window.partitionBy(*_LISTING, day < known_day).orderBy(day)
+
+    def previous(name: str, known_previous: str) -> Column:
+        remembered = F.when(day == known_day, F.col("known")[known_previous]).otherwise(F.col("known")[name])
+        return F.coalesce(F.lag(name).over(in_order), remembered).alias(known_previous)
+
     beyond_a_quarter = in_decimals(lambda new, old: 4 * F.abs(new - old) - old, F.col("price"), F.col("previous_price"))
+    outcome = F.when(day < known_day, "late").when(beyond_a_quarter > 0, "alert").when(day == known_day, "cleared")
     return (
-        prices.withColumn("is_new", F.lit(True))
-        .unionByName(last_known.withColumn("is_new", F.lit(False)))
-        .withColumn("known_until", F.coalesce(known_until, F.lit("")))
-        .where(~F.col("is_new") | (F.col("snapshot_date") > F.col("known_until")))
-        .select(
-            "city",
-            "id",
-            "snapshot_date",
-            F.lag("snapshot_date").over(in_order).alias("previous_snapshot"),
-            F.lag("price").over(in_order).alias("previous_price"),
-            "price",
-        )
-        .where(beyond_a_quarter > 0)
+        prices.join(known, _LISTING, "left")
+        .where((day != known_day) | (F.col("price") < F.col("known.price")))
+        .select("*", previous("snapshot_date", "previous_snapshot"), previous("price", "previous_price"))
+        .select(*_LISTING, *_COMPARISON, outcome.alias("outcome"))
     )
 
 
 class PriceAlerts(Stream):
     """Append an alert whenever a listing's price jumps or drops by more than a quarter.
 
-    A city's snapshots must arrive whole and in order: move each into the inbox as one file, or as one
-    folder `city=.../snapshot_date=...`. As a snapshot touches nearly all listings of its city, the last prices
-    are kept in a table by city and compared in one go, instead of key by key in the state store.
+    A city's snapshots should arrive in order. One may span batches: if its rest brings a lower price, the alert is
+    corrected. A price that comes after a newer one raises no alert, but is logged and kept in `late_prices`.
+    As a snapshot touches nearly all listings of its city, the last prices are kept in a table by city and compared
+    in one go, instead of key by key in the state store.
     """
 
     name = "price_alerts"
@@ -64,24 +67,39 @@ class PriceAlerts(Stream):
         return rows.writeStream.foreachBatch(self._alert)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/alerts").drop("batch")
+        decided = F.min(F.struct("price", "outcome")).alias("decided")
+        decisions = self._log().where(F.col("outcome") != "late").groupBy("city", "id", *_COMPARISON[:-1]).agg(decided)
+        return decisions.where(F.col("decided.outcome") == "alert").select("*", "decided.price").drop("decided")
 
-    def _alert(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(rows: DataFrame) -> DataFrame:
-            last = F.max(F.struct("snapshot_date", "price")).alias("last")
-            return rows.groupBy(*_LISTING).agg(last).select(*_LISTING, "last.*")
+    def late_prices(self) -> DataFrame:
+        """The prices that were set aside, because a newer snapshot of their listing had come first."""
+        return self._log().where(F.col("outcome") == "late").select("city", "id", "snapshot_date", "price")
+
+    def _log(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/alerts")
 
+    def _alert(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         remembered = Warehouse(spark, self.root).table("last_prices", ["city"])
         prices = batch.groupBy(*_LISTING, "snapshot_date").agg(F.min(above_zero("price")).alias("price")).dropna()
-        last_known = remembered.read_partitions(partitions_of(batch, remembered)) if batch_id else prices.limit(0)
+        if batch_id:
+            last_known = remembered.read_partitions(partitions_of(batch, remembered))
+        else:
+            last_known = prices.limit(0).selectExpr("*", "snapshot_date AS previous_snapshot", "price AS previous_price")
+        compared = compare_prices(prices, last_known)
 
         # A batch that is repeated after its prices were remembered keeps the alerts of its first attempt.
         alerts = f"{self.folder}/alerts/batch={batch_id}"
+        is_late = F.col("outcome").eqNullSafe("late")
         if not storage.exists(spark, f"{alerts}/_complete"):
-            find_price_jumps(prices, last_known).write.parquet(alerts, mode="overwrite")
+            compared.dropna(subset="outcome").write.parquet(alerts, mode="overwrite")
             storage.write_text(spark, f"{alerts}/_complete", "")
-        remembered.overwrite_partitions(newest(last_known.unionByName(prices)))
+        if late := spark.read.schema(compared.schema).parquet(alerts).where(is_late).count():
+            log.warning("%d prices came after a newer snapshot, and were set aside in %s", late, alerts)
+
+        newest = F.max_by(F.struct(*_COMPARISON), F.struct("snapshot_date", -F.col("price"))).alias("newest")
+        candidates = last_known.unionByName(compared.where(~is_late).drop("outcome"))
+        remembered.overwrite_partitions(candidates.groupBy(*_LISTING).agg(newest).select(*_LISTING, "newest.*"))
 
 
 class NeighbourhoodPrices(Stream):
@@ -91,22 +109,23 @@ class NeighbourhoodPrices(Stream):
     dataset = LISTINGS
     columns = ("neighbourhood_cleansed", "price", *SNAPSHOT_KEYS)
     _RESULT = "live_neighbourhood_prices"
-
-    def settings(self) -> Mapping[str, str]:
-        return small_state()
+    _KEYS = ("city", "neighbourhood_cleansed", "snapshot_date")
 
     def write(self, rows: DataFrame) -> DataStreamWriter:
-        summaries = summarise_prices(rows, "city", "neighbourhood_cleansed", "snapshot_date")
-        return summaries.writeStream.outputMode("complete").foreachBatch(self._publish)
+        summaries = summarise_prices(rows, *self._KEYS)
+        return summaries.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
-        return ResultStore(self.spark, self.root).load(self._RESULT)
-
-    def _publish(self, summaries: DataFrame, batch_id: int) -> None:
-        # Groups without a price are dropped last, as even an unpriced snapshot replaces the older ones.
-        with cached(summaries):
-            newest = latest_snapshot(summaries).where(F.col("total_listings") > 0)
-            ResultStore(summaries.sparkSession, self.root).save(self._RESULT, newest)
+        # Groups without a price are stored too, as even an unpriced snapshot replaces the older ones.
+        return ResultStore(self.spark, self.root).load(self._RESULT).where(F.col("total_listings") > 0)
+
+    def _publish(self, changed: DataFrame, batch_id: int) -> None:
+        store = ResultStore(changed.sparkSession, self.root)
+        # Counts only grow, so the greatest is the newest, and merging a batch twice does no harm.
+        greatest = F.max_by(F.struct(*changed.drop(*self._KEYS).columns), "total_listings").alias("figures")
+        with cached(changed):
+            newest = latest_snapshot(changed.unionByName(store.load(self._RESULT)) if batch_id else changed)
+            store.save(self._RESULT, newest.groupBy(*self._KEYS).agg(greatest).select(*self._KEYS, "figures.*"))
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

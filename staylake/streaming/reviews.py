@@ -12,7 +12,7 @@ from staylake.operators.collapse import first_sightings
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.results import ResultStore
 from staylake.streaming.replay import replay
-from staylake.streaming.stream import Stream, large_state
+from staylake.streaming.stream import Stream, state_on_disk
 
 _WEEKS_PER_WINDOW = 4
 
@@ -25,7 +25,7 @@ class NewReviews(Stream):
     columns = ("id", "listing_id", "date", "comments")
 
     def settings(self) -> Mapping[str, str]:
-        return large_state(self.spark)
+        return state_on_disk()
 
     def write(self, rows: DataFrame) -> DataStreamWriter:
         key = ["id", "listing_id", "review_date"]
@@ -49,7 +49,7 @@ class ReviewWindows(Stream):
     _RESULT = "live_review_windows"
 
     def settings(self) -> Mapping[str, str]:
-        return large_state(self.spark)
+        return state_on_disk()
 
     def write(self, rows: DataFrame) -> DataStreamWriter:
         monday = F.date_sub("review_date", F.weekday("review_date")).alias("monday")

@@ -58,7 +58,7 @@ class Stream(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         writer = self.write(apply_types(reader.parquet(self.inbox).select(*self.columns), self.dataset))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _while_starting(self.spark, self.settings()):
+        with _while_starting(self.spark, {_STATE_PARTITIONS: str(_state_partitions(self.spark)), **self.settings()}):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, max_files_per_batch: int | None = None) -> None:
@@ -66,25 +66,19 @@ class Stream(ABC):
         self.start(max_files_per_batch=max_files_per_batch).awaitTermination()
 
 
-def small_state() -> dict[str, str]:
-    """Settings for state such as totals per city and day. Every batch writes each part of it, so it has few."""
-    return {_STATE_PARTITIONS: "4"}
-
-
-def large_state(spark: SparkSession) -> dict[str, str]:
-    """Settings for state that grows with the data: it lies on disk, and a batch uploads only its changes.
-
-    It has as many parts as the session has shuffle partitions when the stream first starts, or on a single
-    machine, one per core.
-    """
-    settings = {
+def state_on_disk() -> dict[str, str]:
+    """Settings for state that grows with the data: it lies on disk, and a batch uploads only its changes."""
+    return {
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     }
-    if storage.is_single_machine(spark):
-        settings[_STATE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    return settings
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions. Every batch writes each part, so one machine has at most one per core."""
+    wanted = int(spark.conf.get(_STATE_PARTITIONS))
+    return min(wanted, spark.sparkContext.defaultParallelism) if storage.is_single_machine(spark) else wanted
 
 
 @contextmanager

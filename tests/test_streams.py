@@ -107,3 +107,16 @@ def test_a_history_of_many_files_is_replayed_where_it_lies_and_only_once(spark,
     assert not list(root.glob("streams/calendar/inbox"))
     with pytest.raises(FileExistsError):
         replay(CalendarIngest, history, str(root))
+
+
+def test_a_split_snapshot_is_corrected_and_a_late_one_is_set_aside(spark):
+    def priced(day: str, prices: dict[int, int]) -> list[dict]:
+        return [listing(id, snapshot_date=day, price=str(price)) for id, price in prices.items()]
+
+    stream = PriceAlerts(spark)
+    deliver(stream, *priced("2025-02-01", {1: 100, 2: 100}), *priced("2025-03-01", {1: 200, 2: 100}))
+    deliver(stream, *priced("2025-03-01", {1: 100, 2: 50}), *priced("2025-01-01", {1: 5}))
+    deliver(stream, *priced("2025-04-01", {1: 100, 2: 50}))
+
+    assert rows_of(stream.result().drop("city")) == [(2, "2025-03-01", "2025-02-01", 100.0, 50.0)]
+    assert rows_of(stream.late_prices().drop("city")) == [(1, "2025-01-01", 5.0)]
