@@ -31,7 +31,7 @@ _STREAMS = {
     stream.name: stream
     for stream in (CalendarIngest, DailyAvailability, NewReviews, ReviewWindows, PriceAlerts, NeighbourhoodPrices)
 }
-_SUMMARY_ROWS = 1_000
+_SUMMARY_ROWS = 100
 _LOAD_REPORT = "load_report"
 
 _OPTIONS = {
@@ -48,8 +48,12 @@ _TABLE_OPTIONS = ("--root", "--database", "--day")
 _LOAD_OPTIONS = ("--catalog", *_TABLE_OPTIONS, "--landing", "--download", "--strict", "--reload")
 
 
-def _print(summary: DataFrame) -> None:
-    summary.orderBy(*summary.columns).show(_SUMMARY_ROWS, truncate=False)
+def _publish(args: argparse.Namespace, name: str, summary: DataFrame) -> None:
+    """Save a whole summary, and print where it lies and how it begins."""
+    store = ResultStore(summary.sparkSession, args.root)
+    saved = store.save_sorted(name, summary.orderBy(*summary.columns))
+    print(f"{name}: {saved.count()} rows, saved in {store.path(name)}")
+    saved.show(_SUMMARY_ROWS, truncate=False)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -59,7 +63,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 def _landed_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     catalog = read_catalog(spark, args.catalog)
     if args.download:
-        _print(download_catalog(catalog, args.landing))
+        _publish(args, "download_report", download_catalog(catalog, args.landing))
     return catalog
 
 
@@ -67,7 +71,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the catalog's files into the tables and report the outcome of each."""
     options = {"landing_root": args.landing, "strict": args.strict, "reload": args.reload}
     report = load_catalog(_landed_catalog(spark, args), _warehouse(spark, args), args.day, **options)
-    _print(ResultStore(spark, args.root).save(_LOAD_REPORT, report))
+    _publish(args, _LOAD_REPORT, report)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,17 +79,19 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {"landing_root": args.landing, "strict": args.strict, "reload": args.reload}
     warehouse = _warehouse(spark, args)
     run = load_and_analyse(_landed_catalog(spark, args), warehouse, args.day, **options)
-    _print(ResultStore(spark, args.root).save(_LOAD_REPORT, run.delivery.report(warehouse)))
+    _publish(args, _LOAD_REPORT, run.delivery.report(warehouse))
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the rows that a load would keep, add and remove, without loading."""
-    _print(preview_changes(Delivery(_landed_catalog(spark, args), args.landing), _warehouse(spark, args)))
+    delivery = Delivery(_landed_catalog(spark, args), args.landing)
+    _publish(args, "load_preview", preview_changes(delivery, _warehouse(spark, args)))
 
 
 def _schemas(spark: SparkSession, args: argparse.Namespace) -> None:
     """Infer the column types of the catalog's files, without loading them."""
-    _print(infer_schemas(spark, Delivery(_landed_catalog(spark, args), args.landing).readable_by_url()))
+    delivery = Delivery(_landed_catalog(spark, args), args.landing)
+    _publish(args, "file_schemas", infer_schemas(spark, delivery.readable_by_url()))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,8 +107,8 @@ def _retransform(spark: SparkSession, args: argparse.Namespace) -> None:
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show control totals and extra columns of the stored tables."""
     warehouse = _warehouse(spark, args)
-    _print(control_totals(warehouse))
-    _print(extra_column_usage(warehouse))
+    _publish(args, "control_totals", control_totals(warehouse))
+    _publish(args, "extra_columns", extra_column_usage(warehouse))
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,7 +154,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     command(_run, *_LOAD_OPTIONS)
     command(_load, *_LOAD_OPTIONS)
     command(_preview, "--catalog", "--root", "--database", "--landing", "--download")
-    command(_schemas, "--catalog", "--landing", "--download")
+    command(_schemas, "--catalog", "--root", "--landing", "--download")
     command(_backfill, *_TABLE_OPTIONS).add_argument("--history", required=True, help="a folder of raw tables")
     command(_retransform, *_TABLE_OPTIONS)
     command(_inventory, "--root", "--database")

@@ -76,7 +76,7 @@ def test_from_download_to_reports(spark, staylake, catalog, tmp_path):
     assert results.load("calendar_gaps").count() == 1
     staylake("retransform", *root, "--day", "2025-06-07")
     assert "2025-06-07" in staylake("inventory", *root)
-    assert "inferred_type" in staylake("schemas", *landed)
+    assert "inferred_type" in staylake("schemas", *landed, *root)
     assert "kept_rows" in staylake("preview", *landed, *root)
 
 
@@ -117,3 +117,10 @@ def test_a_download_needs_a_landing_folder(capsys):
     with pytest.raises(SystemExit):
         parse_arguments(["load", "--catalog", "cities.yaml", "--root", "/lake", "--download"])
     assert "--download needs --landing" in capsys.readouterr().err
+
+
+def test_a_summary_too_long_to_print_is_saved_whole(spark, staylake, catalog, tmp_path):
+    header = ",".join(f"column_{number}" for number in range(150))
+    write_gzip(tmp_path / "site" / "2025-03-01" / "data" / "reviews.csv.gz", f"{header}\n1\n")
+    assert "158 rows" in staylake("schemas", "--catalog", catalog, "--root", tmp_path)
+    assert ResultStore(spark, str(tmp_path)).load("file_schemas").count() == 158
