@@ -3,8 +3,8 @@
 A fixed grid fails as a city fills up, because every cell then holds ever more points. Here each spot first
 learns how far it has to search at most, from the few points beside it on a space-filling curve. It then searches
 a grid of cubes whose size fits that reach: small ones in a crowd, and large ones where points are rare. Cubes
-need no special case for the poles or the date line. Points that share a spot are searched for once, but different
-spots within about a metre of each other are all compared, as their rounded distances tie.
+need no special case for the poles or the date line. Points that share a spot are searched for once. Where
+spots lie so close that their distances round to 0, ids decide, and only the least ids nearby are compared.
 """
 
 import math
@@ -23,6 +23,10 @@ _CUBE = ("cube_x", "cube_y", "cube_z", "side")
 _CUBE_GROWTH = 4
 # Three coordinates below this many metres can be interleaved in 64 bits.
 _CURVE_SIDE = 2**20
+# All distances within a cube of this side round to 0 metres.
+_CROWD_SIDE = 0.25
+_FINEST_SIDE = 1e-4
+_FEW_CANDIDATES = 64
 
 
 def nearest_neighbours(
@@ -45,18 +49,23 @@ def nearest_neighbours(
     largest_power = math.ceil(math.log(2 * (max_distance_m + 1), _CUBE_GROWTH))
     sides = [_CUBE_GROWTH**power for power in range(1, largest_power + 1)]
 
-    searches = _cubes_in_reach(_reach_of_spots(eligible, within, count, max_distance_m), sides)
-    offered = _in_cubes(eligible, sides).select(*within, *_CUBE, F.struct("id", *carry, *_AXES).alias("other"))
+    cube, other = [*_CUBE, *within], F.struct("id", *carry, *_AXES).alias("other")
     chord = _chord_to(F.col("other"))
-    pairs = (
-        searches.join(offered, [*_CUBE, *within])
-        .where(chord <= F.col("reach"))
-        .select(
-            *spot,
-            F.floor(great_circle_m(chord) + 0.5).cast("int").alias("distance_m"),
-            *(f"other.{name}" for name in ("id", *carry)),
-        )
-    )
+
+    def within_reach(spots: DataFrame) -> DataFrame:
+        offered = _in_cubes(eligible, sides).select(*cube, other)
+        return _cubes_in_reach(spots, sides).join(offered, cube).where(chord <= F.col("reach")).select(*spot, "other")
+
+    reaches = _reach_of_spots(eligible, within, count, max_distance_m)
+    crowds = materialise(_in_cubes(eligible, [_CROWD_SIDE]).groupBy(*cube).count().where(F.col("count") > 2 * wanted))
+    if crowds.isEmpty():
+        candidates = within_reach(reaches)
+    else:
+        crowded = materialise(_in_cubes(eligible, [_CROWD_SIDE]).join(crowds, cube).select(*spot).distinct())
+        in_crowds = _candidates_in_crowds(crowded, eligible.select(*spot, other), within, wanted)
+        candidates = within_reach(reaches.join(crowded, spot, "left_anti")).unionByName(in_crowds)
+    distance = F.floor(great_circle_m(chord) + 0.5).cast("int").alias("distance_m")
+    pairs = candidates.select(*spot, distance, *(f"other.{name}" for name in ("id", *carry)))
     nearest = (
         top_per_group(pairs, spot, ["distance_m", "id"], wanted)
         .where(F.col("distance_m") <= max_distance_m)
@@ -104,7 +113,39 @@ def _reach_of_spots(points: DataFrame, within: Sequence[str], count: int, max_di
     )
 
 
-def _in_cubes(points: DataFrame, sides: Sequence[int]) -> DataFrame:
+def _candidates_in_crowds(spots: DataFrame, offered: DataFrame, within: Sequence[str], wanted: int) -> DataFrame:
+    """Each crowded spot with a few `other` points, among them the `wanted` least ids within half a metre of it.
+
+    Ids that are in range of a whole cube rule out all greater ones for its spots. A cube hands what is left to
+    its smaller cubes, which rule out more, until few remain.
+    """
+    cube = [*_CUBE, *within]
+
+    def cubes_of(rows: DataFrame, side: float) -> DataFrame:
+        centre = (((F.col(f"cube_{axis}") + 0.5) * side).alias(axis) for axis in _AXES)
+        return _in_cubes(rows, [side]).select(*cube).distinct().select(*within, *centre)
+
+    around = cubes_of(spots, _CROWD_SIDE).withColumn("side", F.lit(_CROWD_SIDE))
+    for axis in _AXES:
+        own = F.floor(F.col(axis) / _CROWD_SIDE)
+        around = around.withColumn(f"cube_{axis}", F.explode(F.sequence(own - 2, own + 2)))
+    near = around.join(_in_cubes(offered, [_CROWD_SIDE]).select(*cube, "other"), cube)
+
+    side, from_centre = _CROWD_SIDE, _chord_to(F.col("other"))
+    while True:
+        # A little more than half the cube's diagonal.
+        slack = 0.87 * side
+        near = _in_cubes(near, [side]).where(from_centre < 0.5 + slack)
+        certain = top_per_group(near.where(from_centre < 0.5 - slack).select(*cube, "other.id"), cube, ["id"], wanted)
+        bounds = certain.groupBy(*cube).agg(F.max("id").alias("bound"))
+        kept = materialise(near.join(bounds, cube).where(F.col("other.id") <= F.col("bound")).select(*cube, "other"))
+        if side < _FINEST_SIDE or kept.groupBy(*cube).count().where(F.col("count") > _FEW_CANDIDATES).isEmpty():
+            return _in_cubes(spots, [side]).join(kept, cube).select(*spots.columns, "other")
+        near = _in_cubes(cubes_of(spots, side / _CUBE_GROWTH), [side]).join(kept, cube)
+        side /= _CUBE_GROWTH
+
+
+def _in_cubes(points: DataFrame, sides: Sequence[float]) -> DataFrame:
     """Each point once per cube size, with the cube that holds it."""
     sized = points.withColumn("side", F.explode(F.lit(list(sides))))
     return sized.withColumns({f"cube_{axis}": F.floor(F.col(axis) / F.col("side")) for axis in _AXES})

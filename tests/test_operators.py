@@ -114,3 +114,19 @@ def test_regressions_solve_the_normal_equations(spark, penalty):
         design = np.column_stack([np.ones(size), own[:, :2]])
         expected = np.linalg.solve(design.T @ design + np.diag([0, penalty, penalty]), design.T @ own[:, 2])
         assert found == pytest.approx(expected.tolist(), rel=1e-6), key
+
+
+@pytest.mark.parametrize("ids_follow_position", [False, True])
+def test_nearest_neighbours_of_distinct_positions_within_a_metre(spark, ids_follow_position):
+    chance = random.Random(1)
+    places = [(48 + chance.random() * 8e-6, 11 + chance.random() * 12e-6) for _ in range(700)] + [(48.0001, 11.0)]
+    if ids_follow_position:
+        places.sort()
+    expected = []
+    for id, place in enumerate(places):
+        nearest = sorted((_metres(place, other), other_id) for other_id, other in enumerate(places) if other_id != id)
+        expected += [(id, rank, found) for rank, found in enumerate(nearest[:5], 1)]
+
+    rows = [(id, 0, *place) for id, place in enumerate(places)]
+    points = local_table(spark, rows, "id int, kind int, latitude double, longitude double")
+    assert rows_of(nearest_neighbours(points, ["kind"], 5, 2_000), "id", "neighbour_rank", "neighbour") == expected
