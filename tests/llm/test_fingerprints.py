@@ -12,7 +12,7 @@ from tests.llm.samples import odd_documents, odd_rows, prose
 
 
 def sketch_by_hand(text, scale=8):
-    words = re.findall(r"(?:[^\W_]|̇)+", (text or "").lower())
+    words = re.findall(r"(?:[^\W_]|\u0307)+", (text or "").lower())
     shingles = {" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
     hashes = (int.from_bytes(xxhash.xxh64_digest(shingle.encode(), seed=42), signed=True) for shingle in shingles)
     return sorted(value for value in hashes if value < 2**64 // scale - 2**63)

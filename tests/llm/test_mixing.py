@@ -5,7 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from staylake.llm.mixing import Mixture, draw_mixture, mix_sources, source_budgets
+from staylake.llm.corpus import read_table
+from staylake.llm.mixing import Mixture, draw_mixture, mix_sources, source_budgets, temperature_mix
 from staylake.operators.small_tables import local_table
 from tests.comparison import rows_of
 from tests.llm.samples import assert_columns_kept, odd_documents
@@ -70,3 +71,12 @@ def test_whole_epochs_repeat_every_odd_row_that_has_words(spark):
     worded = docs.where(F.col("text").rlike(r"\S"))
     assert rows_of(mixed, "doc_id", "text") == rows_of(worded.union(worded), "doc_id", "text")
     assert mix_sources(docs.limit(0)).collect() == []
+
+
+def test_every_source_of_the_sample_meets_its_budget(spark, medium_dir):
+    docs = read_table(spark, medium_dir, "documents").toPandas()
+    words = docs.text.map(lambda text: len(text.encode().split())).groupby(docs.source)
+    drawn = temperature_mix(spark, medium_dir).toPandas()
+    raised = words.sum() ** drawn.exponent[0]
+    missed = drawn.groupby("source").n_tokens.sum() - raised / raised.sum() * 0.8 * words.sum().sum()
+    assert (missed.abs() <= words.max() / 2 + 1).all()

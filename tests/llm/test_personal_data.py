@@ -20,12 +20,13 @@ from staylake.llm.personal_data import (
 from tests.comparison import rows_of
 from tests.llm.samples import assert_columns_kept, documents, odd_documents, odd_rows
 
+PIECES = [*"@@..+- (a0", "a.b", "1.2", ".255", "256", "4242", "424242", "😀", " at "]
 DISGUISED = {
     "jane [at] example [dot] org": "email",
     "jane dot doe AT mail dot example DOT org": "email",
     "jane(at)example.org": "email",
     "jаne@exаmple.οrg": "email",
-    "ﬁona＠exam​ple．org": "email",
+    "ﬁona＠exam\u200bple．org": "email",
     "192[.]0[.]2[.]44": "ip",
     "one nine two dot zero dot two dot Seven": "ip",
     "vier eins eins eins 1111 1111 111 eins": "card",
@@ -58,7 +59,7 @@ def plain_spans(text):
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
 
-@given(st.lists(st.sampled_from([*"@@..+- (a0", "a.b", "1.2", ".255", "256", "4242", "424242", "😀", " at "])).map("".join))
+@given(st.lists(st.sampled_from(PIECES)).map("".join))
 @settings(max_examples=1500, deadline=None)
 def test_linear_detectors_equal_the_plain_patterns(text):
     for variant in (text, text * 3):
@@ -76,7 +77,7 @@ def test_the_sample_has_exactly_its_plain_identifiers(spark, medium_dir):
 
 
 def test_disguised_spans_cover_the_characters_that_were_written(spark):
-    before = "😀​ ﬃ two (dot) words: "
+    before = "😀\u200b ﬃ two (dot) words: "
     found = rows_of(find_personal_data(documents(spark, [f"{before}{written}; bye" for written in DISGUISED])))
     expected = [[(kind, len(before), len(before + written), True)] for written, kind in DISGUISED.items()]
     assert [spans for _, spans in found] == expected

@@ -93,4 +93,5 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("texts", [[], ["short"]])
 def test_a_corpus_without_a_window_stays_whole(spark, texts):
-    assert rows_of(remove_repeats(documents(spark, texts)), "removed", "kept") == [([], text.encode()) for text in texts]
+    result = remove_repeats(documents(spark, texts))
+    assert rows_of(result, "removed", "kept") == [([], text.encode()) for text in texts]

@@ -16,7 +16,7 @@ def pages_of(spark, urls):
 
 
 def numbered_pages(spark, *bounds):
-    return spark.range(*bounds).select(F.col("id").alias("page_id"), F.concat(F.lit("http://a.org/"), "id").alias("url"))
+    return spark.range(*bounds).selectExpr("id AS page_id", "'http://example.org/' || id AS url")
 
 
 def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
@@ -33,8 +33,8 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    listed = pages_of(spark, ["https://example.org/bad", "http://example.org/bad", "ftp://example.net/en/listed", "", None])
-    pages = pages_of(spark, cases)
+    entries = ["https://example.org/bad", "http://example.org/bad", "ftp://example.net/en/listed", "", None]
+    pages, listed = pages_of(spark, cases), pages_of(spark, entries)
     judged = rows_of(judge_urls(pages.union(pages), listed, RULES), "page_id", "host", "path", "rule", "verdict")
     assert judged == [(page_id, *outcome) for page_id, outcome in enumerate(cases.values()) for _ in range(2)]
 
