@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylake.datasets import LISTINGS
 from staylake.defaults import REPORTING_DAY
-from staylake.functions.money import rounded_mean
+from staylake.functions.money import pooled, rounded_mean_of, tally
 from staylake.sources.folders import open_market
 from staylake.sources.results import ResultStore
 
@@ -38,15 +38,22 @@ def count_by_first_review_month(listings: DataFrame) -> DataFrame:
 
 
 def market_overview(listings: DataFrame) -> DataFrame:
-    """One row with the size, the price range and the variety of the market. All counts are exact."""
-    return listings.agg(
-        F.count_distinct("id").alias("total_listings"),
-        rounded_mean(F.col("price")).alias("avg_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+    """One row with the size, the price range and the variety of the market. All counts are exact.
+
+    Spark copies each row once per distinct count, so prices and the few labels are reduced apart from the ids.
+    """
+    by_label = listings.groupBy("room_type", "neighbourhood_cleansed").agg(
+        tally(F.col("price")).alias("prices"), F.min("price").alias("least"), F.max("price").alias("greatest")
+    )
+    ids = listings.agg(F.count_distinct("id").alias("ids"), F.count_distinct("host_id").alias("hosts"))
+    return by_label.unionByName(ids, allowMissingColumns=True).agg(
+        F.max("ids").alias("total_listings"),
+        rounded_mean_of(pooled(F.col("prices"))).alias("avg_price"),
+        F.min("least").alias("min_price"),
+        F.max("greatest").alias("max_price"),
         F.count_distinct("room_type").alias("unique_room_types"),
         F.count_distinct("neighbourhood_cleansed").alias("unique_neighbourhoods"),
-        F.count_distinct("host_id").alias("unique_hosts"),
+        F.max("hosts").alias("unique_hosts"),
     )
 
 
