@@ -14,7 +14,7 @@ from staylake.sources.warehouse import Warehouse
 
 
 def retransform(warehouse: Warehouse, processed_date: date, datasets: Sequence[Dataset] = DATASETS) -> None:
-    """Overwrite each table from its own rows, without a shuffle. A table whose write fails stays as it was."""
+    """Replace each table by its own rows, cleaned without a shuffle. After any stop it is wholly old or wholly new."""
 
     def rewrite(dataset: Dataset) -> None:
         table = warehouse.table(dataset.name)

@@ -151,7 +151,8 @@ def _check(
     spark: SparkSession, parts: Sequence[StoredFile], folders: Mapping[StoredFile, str], text_bytes: int
 ) -> dict[StoredFile, Row]:
     """What `check_file` finds in each part. Those that have a folder are also cut into it."""
-    orders = [(_ascii(part.uri), as_uri(spark, folders[part]) if part in folders else None, text_bytes) for part in parts]
+    folder_uris = {part: as_uri(spark, folder) for part, folder in folders.items()}
+    orders = [(_ascii(part.uri), folder_uris.get(part), text_bytes) for part in parts]
     checked = for_each_file(
         local_table(spark, orders, "uri string, pieces_uri string, text_bytes bigint"),
         len(orders),

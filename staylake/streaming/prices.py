@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from staylake import storage
 from staylake.datasets import LISTINGS, SNAPSHOT_KEYS
 from staylake.functions.money import above_zero, in_decimals
+from staylake.operators.small_tables import local_table
 from staylake.operators.snapshots import latest_snapshot
 from staylake.plans.analyses.prices import summarise_prices
 from staylake.sources.merge import partitions_of
@@ -22,6 +23,9 @@ log = logging.getLogger(__name__)
 
 _LISTING = ["id", "city"]
 _COMPARISON = ["snapshot_date", "previous_snapshot", "previous_price", "price"]
+_LAST_PRICES = (
+    "id bigint, city string, snapshot_date string, previous_snapshot string, previous_price double, price double"
+)
 
 
 def compare_prices(prices: DataFrame, last_known: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ class PriceAlerts(Stream):
         if batch_id:
             last_known = remembered.read_partitions(partitions_of(batch, remembered))
         else:
-            last_known = prices.limit(0).selectExpr("*", "snapshot_date AS previous_snapshot", "price AS previous_price")
+            last_known = local_table(spark, [], _LAST_PRICES)
         compared = compare_prices(prices, last_known)
 
         # A batch that is repeated after its prices were remembered keeps the alerts of its first attempt.
