@@ -19,6 +19,7 @@ from staylake.llm.corpus import read_table, whole_text
 from staylake.llm.labelled import predictions, training_labels, training_sample
 from staylake.llm.staging import bounded_slices
 from staylake.llm.words import let, plain_words
+from staylake.storage import materialise
 
 TOXIC_FROM = 0.5
 
@@ -84,15 +85,26 @@ def toxicity_score(spark: SparkSession, model: FactorizationMachine) -> Column:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_per_class: int = 5000, rank: int = 4, steps: int = 200
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    max_per_class: int = 5000,
+    max_terms: int = 8_000_000,
+    rank: int = 4,
+    steps: int = 200,
 ) -> FactorizationMachine:
     """Learn from `labels` (`doc_id`, `label`; 1 is toxic), on at most `max_per_class` documents of each label.
 
-    Only the distinct term numbers of these documents are collected. `rank` is the length of a term's vector,
-    and 0 gives a linear model. Without examples of both labels the machine is empty and scores everything 0.
+    Only their term numbers are collected. Very long texts are never cut, but fewer of them are drawn, so that the
+    sample has at most `max_terms` numbers. `rank` is the length of a term's vector, and 0 gives a linear model.
+    Without examples of both labels the machine is empty and scores everything 0.
     """
-    examples = training_sample(docs, labels, max_per_class)
-    sample = examples.select("doc_id", "label", _hashed_terms().alias("terms")).toArrow().sort_by("doc_id")
+    drawn = training_sample(docs, labels, max_per_class)
+    examples = materialise(drawn.select("doc_id", "label", _hashed_terms().alias("terms")))
+    sizes = examples.select(F.hash("doc_id").alias("turn"), F.size("terms").alias("size")).toArrow().sort_by("turn")
+    if len(beyond := sizes["turn"].filter(np.cumsum(sizes["size"], dtype=np.int64) > max_terms)):
+        examples = examples.where(F.hash("doc_id") < beyond[0].as_py())
+    sample = examples.toArrow().sort_by("doc_id")
     return _train(sample["terms"].combine_chunks(), sample["label"].to_numpy(), rank, steps)
 
 
@@ -128,14 +140,17 @@ def _predict(machine: FactorizationMachine, bags: _Bags) -> tuple[np.ndarray, np
 def _train(term_lists: pa.Array, labels: np.ndarray, rank: int, steps: int) -> FactorizationMachine:
     """Minimise the logistic loss with AdaGrad on small batches."""
     terms, texts_with_term = np.unique(term_lists.flatten().to_numpy(), return_counts=True)
-    terms = terms[(texts_with_term > 1) & (0 < labels.sum() < len(labels))]
+    useful = (texts_with_term > 1) & (0 < labels.sum() < len(labels))
+    terms, texts_with_term = terms[useful], texts_with_term[useful]
     random = np.random.default_rng(0)
     machine = FactorizationMachine(np.zeros(1), terms, np.zeros(len(terms)), random.normal(0, 0.05, (rank, len(terms))))
     if not len(terms):
         return machine
 
     parameters = (machine.bias, machine.weights, machine.factors)
-    rates = (_BIAS_STEP, _WEIGHT_STEP * _toxic_lean(_bags(term_lists, terms), labels, len(terms)) ** 4, _FACTOR_STEP)
+    toxic_blocks = bounded_slices(term_lists.filter(labels == 1), _BLOCK_TERMS)
+    toxic = sum(np.bincount(_bags(block, terms).term, minlength=len(terms)) for block in toxic_blocks)
+    rates = (_BIAS_STEP, _WEIGHT_STEP * _toxic_lean(toxic, texts_with_term - toxic) ** 4, _FACTOR_STEP)
     squares = [np.ones_like(values) for values in parameters]
     for _ in range(steps):
         batch = random.choice(len(labels), min(_BATCH_SIZE, len(labels)), replace=False)
@@ -157,13 +172,11 @@ def _gradients(machine: FactorizationMachine, bags: _Bags, labels: np.ndarray) -
     return errors.sum(keepdims=True), by_term[0], along_factors
 
 
-def _toxic_lean(bags: _Bags, labels: np.ndarray, count: int) -> np.ndarray:
+def _toxic_lean(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     """The log of how much commoner each term is in toxic texts, which sets how fast its weight may move.
 
     Otherwise a long text's hundreds of neutral words would together outweigh its one insult
     (Wang and Manning, "Baselines and bigrams", 2012).
     """
-    toxic = np.bincount(bags.term, labels[bags.row], count)
-    clean = np.bincount(bags.term, minlength=count) - toxic
-    share = (toxic.sum() + 1) / (len(bags.term) + 2)
+    share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     return np.log((toxic / share + _NEUTRAL_SIGHTINGS) / (clean / (1 - share) + _NEUTRAL_SIGHTINGS)).clip(min=0)

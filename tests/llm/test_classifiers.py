@@ -103,3 +103,10 @@ def test_an_insult_at_the_end_of_a_long_text_drops_it(spark):
     kept = drop_toxic(docs, model)
     assert_columns_kept(kept, docs)
     assert rows_of(kept, "doc_id") == rows_of(docs, "doc_id")[:-1]
+
+
+def test_a_bound_on_terms_draws_fewer_examples(spark):
+    examples = documents(spark, [f"{prose(i // 2, 40)} {'zornish' * (i % 2)}" for i in range(200)])
+    labels = labels_of(spark, ((i, i % 2) for i in range(200)))
+    few, many = (len(fit_toxicity(examples, labels, max_terms=bound, steps=1).terms) for bound in (1000, 100_000))
+    assert 0 < few <= 500 < many
