@@ -101,7 +101,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _retransform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the cleaning rules to the stored tables again."""
-    retransform(_warehouse(spark, args), args.day)
+    retransform(_warehouse(spark, args), args.day, afresh=args.afresh)
 
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,9 +156,11 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     command(_preview, "--catalog", "--root", "--database", "--landing", "--download")
     command(_schemas, "--catalog", "--root", "--landing", "--download")
     command(_backfill, *_TABLE_OPTIONS).add_argument("--history", required=True, help="a folder of raw tables")
-    command(_retransform, *_TABLE_OPTIONS)
     command(_inventory, "--root", "--database")
 
+    rerun = command(_retransform, *_TABLE_OPTIONS)
+    rerun.add_argument("--afresh", action="store_true", help="do not go on from where a stopped run ended")
+
     analyses = command(_analyse, *_TABLE_OPTIONS)
     analyses.add_argument("--only", nargs="+", metavar="NAME", help="the analyses to run (default: all)")
     analyses.add_argument("--cities", nargs="+", metavar="CITY", help="the cities to look at (default: all)")

@@ -10,14 +10,29 @@ from datetime import date
 from staylake.datasets import DATASETS, Dataset
 from staylake.jobs.concurrency import for_each_dataset
 from staylake.operators.cleaning import clean_again, stamp
+from staylake.sources.tables import BYTES_PER_COMMIT
 from staylake.sources.warehouse import Warehouse
 
 
-def retransform(warehouse: Warehouse, processed_date: date, datasets: Sequence[Dataset] = DATASETS) -> None:
-    """Replace each table by its own rows, cleaned without a shuffle. After any stop it is wholly old or wholly new."""
+def retransform(
+    warehouse: Warehouse,
+    processed_date: date,
+    datasets: Sequence[Dataset] = DATASETS,
+    *,
+    afresh: bool = False,
+    bytes_per_commit: int = BYTES_PER_COMMIT,
+) -> None:
+    """Replace each table by its own rows, cleaned without a shuffle. After any stop it is wholly old or wholly new.
+
+    Args:
+        afresh: ignore what a stopped run with the same `processed_date` has finished, as after a change of rules.
+        bytes_per_commit: about how much of a table one write covers, and so how much of it a stop can lose.
+    """
+    job = "" if afresh else f"retransform {processed_date}"
 
     def rewrite(dataset: Dataset) -> None:
         table = warehouse.table(dataset.name)
-        table.rewrite(stamp(clean_again(table.read(), dataset), dataset, processed_date))
+        cleaned = stamp(clean_again(table.read(), dataset), dataset, processed_date)
+        table.rewrite(cleaned, job=job, bytes_per_commit=bytes_per_commit)
 
     for_each_dataset(warehouse.spark, datasets, rewrite)

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.storage import materialise
+from staylake.storage import materialise, release
 
 _ENDS = ("source", "target")
 
@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     passes = []
     while not remaining.isEmpty():
         leaders = materialise(_choose_leaders(remaining, list(within), seed=len(passes)))
-        remaining = materialise(_simplified(_between_leaders(remaining, leaders, within), within))
+        contracted = materialise(_simplified(_between_leaders(remaining, leaders, within), within))
+        release(remaining)
+        remaining = contracted
         passes.append(leaders)
 
     labels = remaining.limit(0).toDF(*within, "node", "component")

@@ -1,7 +1,7 @@
 """Replace a folder of data so that a stop at any point leaves its old or its new rows readable."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -24,9 +24,16 @@ class ReplaceableFolder:
         self.path = f"{root}/{name}"
 
     @contextmanager
-    def replacement(self) -> Iterator[str]:
-        """A new path to write to. It becomes the folder if the block succeeds, and is discarded otherwise."""
+    def replacement(self, steps: Sequence[Callable[[str], None]] = (), job: str = "") -> Iterator[str]:
+        """A new path to write to. It becomes the folder if the block succeeds, and is discarded otherwise.
+
+        Before the block, each of the `steps` writes further content to a path of its own. What a step has finished
+        outlasts a stop, and the next replacement with the same `job` name takes it over.
+        """
         self.recover()
+        work = f"{self._versions}/steps-{job or uuid.uuid4().hex}"
+        resumed = bool(steps) and storage.exists(self._spark, work)
+        outputs = [self._run_once(step, f"{work}/{number}") for number, step in enumerate(steps)]
         version = uuid.uuid4().hex
         draft, replaced = self._paths_of(version)
         try:
@@ -34,7 +41,13 @@ class ReplaceableFolder:
         except Exception:
             storage.remove(self._spark, draft)
             raise
-        storage.write_text(self._spark, f"{draft}/{_OWN_MARK}", "")
+        for receipt, output in outputs:
+            storage.write_text(self._spark, receipt, "")
+            storage.move_into(self._spark, output, draft)
+        if not resumed:
+            storage.write_text(self._spark, f"{draft}/{_OWN_MARK}", "")
+            if steps:
+                storage.remove(self._spark, work)
         if storage.exists(self._spark, self.path):
             storage.write_text(self._spark, f"{self._versions}/last_replaced", version)
             storage.rename(self._spark, self.path, replaced)
@@ -56,5 +69,15 @@ class ReplaceableFolder:
         if (found := self.readable_path()) != self.path:
             storage.rename(self._spark, found, self.path)
 
+    def _run_once(self, step: Callable[[str], None], folder: str) -> tuple[str, str]:
+        """The paths of a step's receipt and output. The receipt names the attempt that was finished, if any."""
+        receipt = f"{folder}/finished"
+        attempt = storage.exists(self._spark, receipt) and storage.read_text(self._spark, receipt)
+        if not (attempt and storage.exists(self._spark, f"{folder}/{attempt}")):
+            attempt = uuid.uuid4().hex
+            step(f"{folder}/{attempt}")
+            storage.write_text(self._spark, receipt, attempt)
+        return receipt, f"{folder}/{attempt}"
+
     def _paths_of(self, version: str) -> tuple[str, str]:
         return f"{self._versions}/draft-{version}", f"{self._versions}/replaced-{version}"

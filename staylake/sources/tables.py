@@ -1,7 +1,9 @@
 """Partitioned Parquet tables in Spark's catalog, written one partition at a time."""
 
+import hashlib
 import re
 from collections.abc import Collection, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from staylake.functions.predicates import is_one_of
 from staylake.sources.file_layout import regroup
 from staylake.sources.replacing import ReplaceableFolder
 
+BYTES_PER_COMMIT = 1 << 40
+
 _COLUMNS_FILE = "_columns"
 # The characters that Spark and Hive write as percent escapes in the name of a partition folder.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -73,13 +77,24 @@ class PartitionedTable:
             aligned = regroup(aligned, self.partition_by)
         aligned.write.insertInto(self.name, overwrite=True)
 
-    def rewrite(self, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame, *, job: str = "", bytes_per_commit: int = BYTES_PER_COMMIT) -> None:
         """Replace the table by a projection of all its own rows, which may rename or retype columns.
 
         Rows, columns and marks are written aside and take effect together, so a stop leaves the old table or the new.
+        One write covers whole partitions with about `bytes_per_commit` in all. If the projection has a `job` name,
+        a restart under that name skips the finished writes, unless the table has changed meanwhile.
         """
-        with self._folder.replacement() as draft:
-            rows.write.partitionBy(*self.partition_by).parquet(draft)
+        groups = storage.size_of(self._spark, self.location) // bytes_per_commit + 1
+
+        def write(group: int, path: str) -> None:
+            chosen = rows.where(F.pmod(F.xxhash64(*self.partition_by), groups) == group)
+            chosen.write.partitionBy(*self.partition_by).parquet(path)
+
+        if job and groups > 1:
+            facts = [job, str(groups), _definitions(rows.schema), *sorted(self.read().inputFiles())]
+            job = hashlib.sha256("\n".join(facts).encode()).hexdigest()
+        with self._folder.replacement([partial(write, group) for group in range(groups - 1)], job) as draft:
+            write(groups - 1, draft)
             storage.write_text(self._spark, f"{draft}/{_COLUMNS_FILE}", _definitions(rows.schema))
             self._copy_marks(draft)
             # The table is external, so this drops its entry in the catalog and none of its files.

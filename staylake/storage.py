@@ -2,14 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import closing
+from contextvars import ContextVar
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder of each table that `materialise` returned, and all those of the step that `run_step` is running.
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
+
 
 @dataclass(frozen=True)
 class StoredFile:
@@ -57,9 +64,32 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the files tell Spark their true size, so it can plan the next join by it.
     """
-    folder = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(rows.sparkSession)
+    _step_folders.get([]).append(folder)
+    rows.write.parquet(f"{folder}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _table_folders[stored] = folder
+    return stored
+
+
+def release(table: DataFrame) -> None:
+    """Free a table that `materialise` returned, once nothing will read it again. Any other table is left alone."""
+    if folder := _table_folders.pop(table, None):
+        remove(table.sparkSession, folder)
+
+
+def run_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialise the result of `step(*arguments)`, and free the intermediate tables that it made on the way."""
+    folders = []
+    token = _step_folders.set(folders)
+    try:
+        rows = step(*arguments)
+    finally:
+        _step_folders.reset(token)
+    result = materialise(rows)
+    for folder in folders:
+        remove(result.sparkSession, folder)
+    return result
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
@@ -85,12 +115,27 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Cannot rename {path} to {new_path}.")
 
 
+def move_into(spark: SparkSession, folder: str, target: str) -> None:
+    """Move what one write put into a folder below the target, beside what other writes put there."""
+    if not exists(spark, target):
+        rename(spark, folder, target)
+        return
+    for name in set(names_in(spark, folder)) - {"_SUCCESS"}:
+        move_into(spark, f"{folder}/{name}", f"{target}/{name}")
+
+
 def remove(spark: SparkSession, own_folder: str) -> None:
     """Delete a folder that this run has made."""
     file_system, location = _locate(spark, own_folder)
     file_system.delete(location, True)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of all that lies directly in a folder, hidden files included."""
     file_system, location = _locate(spark, folder)

@@ -103,6 +103,30 @@ def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_step_frees_its_own_intermediate_tables_and_nothing_else(spark, tmp_path):
+    def is_stored(table):
+        return all(storage.exists(spark, file) for file in table.inputFiles())
+
+    def doubled(numbers):
+        made.append(storage.materialise(numbers.withColumn("id", 2 * F.col("id"))))
+        return made[-1]
+
+    def quadrupled(numbers):
+        made.append(storage.run_step(doubled, numbers))
+        return doubled(made[-1])
+
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, made = spark.read.parquet(f"{tmp_path}/given"), []
+    earlier = storage.materialise(given)
+    result = storage.run_step(quadrupled, earlier)
+    assert [is_stored(table) for table in (earlier, *made)] == [True, False, False, False]
+
+    for table in (given, earlier, result.select("id")):
+        storage.release(table)
+    assert is_stored(given) and not is_stored(earlier)
+    assert rows_of(result) == [(0,), (4,), (8,)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -141,6 +165,42 @@ def test_a_rewrite_that_stops_leaves_the_old_table_or_the_new(spark, step, call)
     assert rows_of(reopened.read()) == ROWS
 
 
+def rewrite_in_groups(spark, table, attempt: str, job: str = "relabel") -> None:
+    """Note in every row which attempt wrote it, in four groups of partitions."""
+    quarter = storage.size_of(spark, table.location) * 2 // 7
+    table.rewrite(table.read().withColumn("attempt", F.lit(attempt)), job=job, bytes_per_commit=quarter)
+
+
+@pytest.mark.parametrize(
+    ("step", "call", "change", "groups_kept"),
+    [
+        ("write_text", 3, None, [0, 1]),
+        ("write_text", 4, None, [0, 1, 2]),
+        ("rename", 1, None, [1, 2]),
+        ("write_text", 3, "job", []),
+        ("write_text", 3, "table", []),
+    ],
+)
+def test_a_stopped_rewrite_goes_on_from_its_finished_groups(spark, step, call, change, groups_kept):
+    rows = [*ROWS, *((id, f"city {id % 3}", f"2025-01-{id}") for id in range(10, 26))]
+    table = Warehouse(spark).table("listings")
+    table.overwrite_partitions(local_table(spark, rows, SCHEMA))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_at(patch, step, call)
+        rewrite_in_groups(spark, table, "first")
+    assert rows_of(table.read()) == rows
+
+    if change == "table":
+        rows[0] = (0, *rows[0][1:])
+        table.overwrite_partitions(local_table(spark, rows[:1], SCHEMA))
+    rewrite_in_groups(spark, table, "second", job="other" if change == "job" else "relabel")
+
+    grouped = table.read().withColumn("group", F.pmod(F.xxhash64("city", "snapshot_date"), 4))
+    assert rows_of(grouped, "id", "city", "snapshot_date") == rows
+    expected = {(group, "first" if group in groups_kept else "second") for group in range(4)}
+    assert set(rows_of(grouped, "group", "attempt")) == expected
+
+
 @pytest.mark.parametrize(("step", "call"), STOPS)
 def test_a_save_that_stops_leaves_the_old_result_or_the_new(spark, step, call):
     store = ResultStore(spark)
