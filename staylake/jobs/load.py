@@ -20,13 +20,13 @@ from staylake.operators.cleaning import clean, stamp
 from staylake.operators.small_tables import local_table
 from staylake.operators.snapshots import snapshot_filter
 from staylake.sources.catalog import file_requests
-from staylake.sources.csv_files import LandedFile, list_parts, read_records, readable_files
+from staylake.sources.csv_files import LandedFile, list_parts, read_records, readable_files, release_pieces
+from staylake.sources.tables import BYTES_PER_COMMIT
 from staylake.sources.warehouse import Warehouse
 from staylake.storage import StoredFile
 
 log = logging.getLogger(__name__)
 
-BYTES_PER_COMMIT = 1 << 40
 _PARTITION = ("dataset", *SNAPSHOT_KEYS)
 
 # Files by the city and snapshot date that they hold.
@@ -70,6 +70,12 @@ class Delivery:
         self._checked |= dict.fromkeys(unchecked) | readable_files(self._spark, unchecked)
         return {path: self._checked[path] for path in paths if self._checked[path]}
 
+    def _release(self, files: Collection[LandedFile]) -> None:
+        """Free the scratch copies of files that have been loaded."""
+        for path, file in list(self._checked.items()):
+            if file in files:
+                self._checked[path] = release_pieces(self._spark, file)
+
     def readable_by_url(self) -> dict[str, LandedFile]:
         """The requested files that exist and are intact, by URL."""
         readable = self._readable({row.path for row in self._wanted})
@@ -149,8 +155,11 @@ class Delivery:
             log.info("%s: %d delivered files are to be loaded", dataset.name, len(pending))
             for snapshot in files.keys() - pending.keys():
                 table.mark(snapshot, _file_receipt(files[snapshot].parts))
+            waiting = set(pending)
             for group in _in_groups(pending, bytes_per_commit):
                 _commit(group, dataset, warehouse, processed_date)
+                waiting -= group.keys()
+                self._release(set(files.values()) - {files[snapshot] for snapshot in waiting})
 
         for_each_dataset(self._spark, self.datasets, load_dataset)
 

@@ -10,7 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote
@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from staylake.operators.small_tables import local_table
 from staylake.sources.file_tasks import check_file, for_each_file
-from staylake.storage import StoredFile, as_uri, list_files, reader_names, scratch_folder
+from staylake.storage import StoredFile, as_uri, list_files, reader_names, remove, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +51,7 @@ class LandedFile:
     line_end: str
     has_records: bool
     fingerprints: tuple[str, ...]
+    scratch_folders: tuple[str, ...]
 
     @property
     def size(self) -> int:
@@ -98,10 +99,18 @@ def readable_files(
         if len(layouts) == 1 and None not in layouts:
             has_records, fingerprints = any(row.has_records for row in found), tuple(row.fingerprint for row in found)
             pieces = tuple(piece for part in parts for piece in pieces_of(part))
-            readable[path] = LandedFile(tuple(parts), pieces, *layouts.pop(), has_records, fingerprints)
+            cut_into = tuple(folders[part] for part in parts if part in folders)
+            readable[path] = LandedFile(tuple(parts), pieces, *layouts.pop(), has_records, fingerprints, cut_into)
     return readable
 
 
+def release_pieces(spark: SparkSession, file: LandedFile) -> LandedFile:
+    """Free the pieces that the check cut a file into. The file that is returned is read from its own parts."""
+    for folder in file.scratch_folders:
+        remove(spark, folder)
+    return replace(file, pieces=tuple(Piece(part.path, part.uri) for part in file.parts), scratch_folders=())
+
+
 def read_records(
     spark: SparkSession,
     files: Sequence[LabelledFile],

@@ -2,12 +2,14 @@
 
 import io
 from datetime import date
+from functools import partial
 from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
 
 from staylake import CALENDAR, LISTINGS, REVIEWS, Warehouse
+from staylake.jobs import load
 from staylake.jobs.download import download_catalog
 from staylake.jobs.inventory import extra_column_usage
 from staylake.jobs.load import Delivery, UnreadableFiles, load_catalog
@@ -233,6 +235,28 @@ def test_a_preview_sees_changes_in_extra_columns(spark, tmp_path):
     assert rows_of(preview_changes(delivery, warehouse)) == [("calendar", "alder", MARCH, 1, 2, 2)]
 
 
+def test_cut_pieces_are_freed_once_no_commit_needs_them(spark, tmp_path, monkeypatch):
+    def commit_and_count(*arguments):
+        cut_files.append(len(list(scratch.iterdir())))
+        commit(*arguments)
+
+    scratch, cut_files, commit = tmp_path / "scratch", [], load._commit
+    scratch.mkdir()
+    monkeypatch.setattr(csv_files, "scratch_folder", lambda _: str(scratch))
+    monkeypatch.setattr(load, "readable_files", partial(csv_files.readable_files, bytes_per_task=500))
+    monkeypatch.setattr(load, "_commit", commit_and_count)
+    text = "listing_id\n" + "".join(f"{number}\n" for number in range(2000))
+    alder, birch = (publish(tmp_path, city, MARCH, text) for city in ("alder", "birch"))
+    # Cedar shares its file with birch, and alder's is asked for twice, so the report reads it again.
+    delivery = Delivery(catalog_from_mapping(spark, {"cities": [alder, alder, birch, {**birch, "name": "cedar"}]}))
+    warehouse = Warehouse(spark)
+
+    delivery.load(warehouse, DAY, bytes_per_commit=1)
+
+    assert max(cut_files) == 2 and min(cut_files) < 2 and not list(scratch.iterdir())
+    assert rows_of(delivery.report(warehouse), "status", "row_count") == [("loaded", 2000)] * 3 + [("replaced", 2000)]
+
+
 def test_finished_files_are_not_unpacked_on_a_later_day_or_after_a_retransform(spark, tmp_path, monkeypatch):
     write_gzip(tmp_path / "site" / MARCH / "data" / "listings.csv.gz", "id\n1\n")
     catalog = local_table(spark, [(1, MARCH, "alder", f"{tmp_path}/site", ["listings.csv.gz"])], CATALOG_SCHEMA)
