@@ -3,8 +3,9 @@
 1. Every item gets a window size close to its own length. Documents slide windows of these sizes in strides and
    items word by word, so a copy of an item always holds a window that equals one of the item's.
 2. Multi-index hashing finds all pairs of windows whose SimHash fingerprints lie within the radius: they differ
-   in at most radius // blocks bits of some block (Norouzi, Punjani and Fleet, 2012). The index lists each
-   item block with all such variants, and is broadcast. No window of the corpus is shuffled.
+   in at most radius // blocks bits of some block (Norouzi, Punjani and Fleet, 2012). The index of the items'
+   blocks is broadcast, so no window of the corpus is shuffled. A small index lists all such variants of a block.
+   A large one lists the block alone, and each window of the corpus asks for the variants. Both find the same.
 3. The passage around each hit is compared with the item by the exact weight of the shingles they share.
 
 Only Spark's own functions run on the executors.
@@ -136,34 +137,50 @@ def _candidate_passages(texts: DataFrame, items: DataFrame, matching: Matching)
 
     item_windows = _windows(sized, dict.fromkeys(strides, 1)).where(F.col("size") == F.col("own_size"))
     item_windows = materialise(item_windows.withColumn("length", F.size("words")).drop("words"))
+    count = item_windows.count()
     flips = [
         sum(1 << place for place in places)
-        for count in range(matching.radius // _BLOCKS + 1)
-        for places in combinations(range(_BLOCK_BITS), count)
+        for bits in range(matching.radius // _BLOCKS + 1)
+        for places in combinations(range(_BLOCK_BITS), bits)
     ]
-    variants = F.transform(_block_keys(), lambda key: F.transform(F.lit(flips), lambda flip: key.bitwiseXOR(flip)))
-    index = item_windows.select(
-        "item",
-        "length",
-        F.col("start").alias("offset"),
-        F.col("fingerprint").alias("item_fingerprint"),
-        F.explode(F.flatten(variants)).alias("block"),
-    )
-    parts = math.ceil(item_windows.count() * _BLOCKS * len(flips) / matching.max_index_rows)
+    variants_fit = count * _BLOCKS * len(flips) <= matching.max_index_rows
+    index_flips, probe_flips = (flips, [0]) if variants_fit else ([0], flips)
+    parts = math.ceil(count * _BLOCKS / matching.max_index_rows)
 
-    probes = _windows(texts, strides).withColumn("block", F.explode(_block_keys()))
-    is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= matching.radius
+    probes = _with_blocks(_windows(texts, strides), probe_flips)
     # The passage is where the item would lie, with room on both sides for inserted words.
     room = F.ceil(F.col("length") * (1 - matching.threshold)).cast("int")
     first = F.greatest(F.col("start") - F.col("offset") - room, F.lit(0))
     passage = F.slice("words", first + 1, F.col("length") + 2 * room)
-    found = (
-        probes.join(F.broadcast(index.where(F.pmod(F.xxhash64("item", "offset"), parts) == part)), "block")
-        .where(is_near)
-        .select("key", "item", passage.alias("words"))
-        for part in range(parts)
+    found = []
+    for part in range(parts):
+        indexed = item_windows.where(F.pmod(F.xxhash64("item", "start"), parts) == part)
+        hits = _near_windows(probes, indexed, index_flips, matching.radius)
+        found.append(materialise(hits.select("key", "item", passage.alias("words"))))
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _with_blocks(windows: DataFrame, flips: list[int]) -> DataFrame:
+    """A row for each `block` of a window's fingerprint, with each of the given sets of bits flipped."""
+    blocks = windows.withColumn("block", F.explode(_block_keys())).withColumn("flip", F.explode(F.lit(flips)))
+    return blocks.withColumn("block", F.col("block").bitwiseXOR(F.col("flip")))
+
+
+def _near_windows(probes: DataFrame, item_windows: DataFrame, flips: list[int], radius: int) -> DataFrame:
+    """Add to each probe the `item`, `length` and `offset` of every item window within the radius.
+
+    A block's fingerprints lie side by side in one array, so the many that are too far cost no lookup each.
+    """
+    index = _with_blocks(item_windows, flips).groupBy("block").agg(F.collect_set("fingerprint").alias("members"))
+    owners = item_windows.select(
+        "size", F.col("fingerprint").alias("member"), "item", "length", F.col("start").alias("offset")
+    )
+    return (
+        probes.join(F.broadcast(index), "block")
+        .withColumn("member", F.explode("members"))
+        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("member"))) <= radius)
+        .join(F.broadcast(owners), ["size", "member"])
     )
-    return reduce(DataFrame.union, map(materialise, found)).distinct()
 
 
 def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:

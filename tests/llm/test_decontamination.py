@@ -44,11 +44,13 @@ def test_the_sample_is_flagged_as_by_comparing_all_shingles(spark, medium_dir):
     assert rows_of(benchmark_contamination(spark, medium_dir), "doc_id", "n_items") == expected
 
 
-def test_copies_of_any_length_are_found_at_every_offset_with_the_index_in_parts(spark):
+@pytest.mark.parametrize("index_rows", [12_000, 500])
+def test_copies_of_any_length_are_found_at_every_offset_with_a_large_index(spark, index_rows):
     items = [prose(length, length) for length in (5, 6, 8, 9, 10, 16, 22, 23, 35, 48, 73, 200)]
     planted = [(item, offset) for item in range(len(items)) for offset in range(13)]
     texts = [f"{prose(-1, offset)} {items[item].upper().replace(' ', ',  ')}" for item, offset in planted]
-    flagged = flag_contaminated(documents(spark, texts), benchmark_of(spark, items), Matching(max_index_rows=12_000))
+    matching = Matching(max_index_rows=index_rows)
+    flagged = flag_contaminated(documents(spark, texts), benchmark_of(spark, items), matching)
     assert rows_of(flagged) == [(doc_id, True, 1, item, 1.0) for doc_id, (item, _) in enumerate(planted)]
 
 
@@ -61,7 +63,9 @@ def test_edited_copies_are_found_and_scattered_halves_are_not(spark):
         changed = words[:at] + [["other"], [words[at], "extra"], []][index % 3] + words[at + 1 :]
         edited.append(" ".join([prose(1000 + index, index), *changed, prose(1, 20)]))
         scattered.append(" ".join([*words[: len(words) // 2], prose(2, 200), *words[len(words) // 2 :]]))
-    flagged = flag_contaminated(documents(spark, edited + scattered), benchmark_of(spark, map(" ".join, items)))
+    docs, benchmark = documents(spark, edited + scattered), benchmark_of(spark, map(" ".join, items))
+    flagged = flag_contaminated(docs, benchmark)
+    assert rows_of(flag_contaminated(docs, benchmark, Matching(max_index_rows=20_000))) == rows_of(flagged)
     found = rows_of(flagged.where("contaminated"), "doc_id", "item_id", "similarity")
     assert len(found) >= 0.95 * len(items)
     for doc_id, item_id, similarity in found:
