@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from staylake.llm import burrows_wheeler, minimizers
 from staylake.llm.corpus import read_table, row_key, whole_text
-from staylake.llm.staging import prompt_shuffle_cleanup
+from staylake.llm.staging import once_per_key, prompt_shuffle_cleanup
 from staylake.llm.words import let
-from staylake.storage import materialise
+from staylake.storage import materialise, run_step
 
 MIN_REPEAT_BYTES = 200
 BUCKET_BYTES = 1 << 20
@@ -52,8 +52,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES, *, bucket_by
         raise ValueError("A repeat needs at least one byte.")
     texts = docs.select("doc_id", row_key().alias("key"), whole_text().cast("binary").alias("data"))
     with prompt_shuffle_cleanup(docs.sparkSession):
-        spans = _repeated_spans(texts, length, math.ceil(length / 4), bucket_bytes)
-        removed = materialise(spans.groupBy("key").agg(_union_of(F.collect_set("span")).alias("removed")))
+        removed = run_step(_removed_spans, texts, length, bucket_bytes)
     return (
         texts.join(removed, "key", "left")
         .withColumn("removed", F.coalesce("removed", F.array()))
@@ -61,9 +60,15 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES, *, bucket_by
     )
 
 
+def _removed_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
+    """The `key` of each text that has a repeat, with its maximal `removed` spans."""
+    spans = _repeated_spans(texts, length, math.ceil(length / 4), bucket_bytes)
+    return spans.groupBy("key").agg(_union_of(F.collect_set("span")).alias("removed"))
+
+
 def _repeated_spans(texts: DataFrame, length: int, anchor_length: int, bucket_bytes: int) -> DataFrame:
     """The `key` of a text with each `span` of its `data` that repeats. Spans may overlap."""
-    places = _shared_fragments(texts, length, anchor_length)
+    places = run_step(_shared_fragments, texts, length, anchor_length)
     example = F.min(F.struct("key", "start", "length")).alias("example")
     distinct = materialise(places.groupBy(_FRAGMENT).agg(F.count("*").alias("copies"), example))
 
@@ -95,7 +100,7 @@ def _shared_fragments(texts: DataFrame, length: int, anchor_length: int) -> Data
     cut = texts.withColumn("cuts", minimizers.fragments(F.col("data"), length, anchor_length))
     places = materialise(cut.select("key", F.inline(let(F.col("data"), with_digests))))
     shared = materialise(places.groupBy("anchor").agg(F.sum("sightings").alias("n")).where("n > 1").drop("n"))
-    return materialise(places.drop("sightings").join(shared, "anchor", "left_semi"))
+    return places.drop("sightings").join(shared, "anchor", "left_semi")
 
 
 def _with_data(distinct: DataFrame, texts: DataFrame) -> DataFrame:
@@ -109,7 +114,7 @@ def _with_data(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("wanted", fetch)
 
     wanted = distinct.groupBy(F.col("example.key").alias("key")).agg(F.collect_list(F.struct("*")).alias("wanted"))
-    sources = texts.select("key", "data").dropDuplicates(["key"])
+    sources = once_per_key(texts.select("key", "data"), texts)
     return sources.join(wanted, "key").select(F.inline(let(F.col("data"), cut_out)))
 
 

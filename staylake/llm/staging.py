@@ -18,10 +18,23 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Store a table of short rows, and mark it for broadcast if a count shows that it has few.
 
-    A larger one takes part in an ordinary join, in which adaptive execution splits hot keys.
+    A larger one is shuffled into a hash join, which does not sort the texts on its other side. Adaptive execution
+    splits the hot keys there.
     """
     stored = materialise(rows)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("shuffle_hash")
+
+
+def once_per_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One of the rows for each `key`. `keys` has each of their keys at least as often, and is counted first.
+
+    Spark drops duplicates of long rows by sorting them all twice. Here only those that do repeat are sorted.
+    """
+    repeated = lookup_table(keys.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    if repeated.isEmpty():
+        return rows
+    single, copies = (rows.join(repeated, "key", how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.dropDuplicates(["key"]))
 
 
 @contextmanager
