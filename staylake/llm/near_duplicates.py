@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.llm.corpus import keyed, read_table, row_key, whole_text
+from staylake.llm.staging import once_per_key
 from staylake.llm.words import lower_ascii, shingle_hashes, spaced_words
 from staylake.operators.components import connected_components
 from staylake.storage import materialise
@@ -48,10 +49,15 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each component, with all its columns: the one with the least id, even if it is repeated."""
-    members = _components(_fingerprinted(docs, shingle_words), max_distance)
-    kept = members.groupBy("component").agg(F.min("first")["key"].alias("key"))
-    return keyed(docs).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    """Exactly one row of each component, with all its columns: the one with the least id, even if it is repeated.
+
+    Keys alone decide what stays. Texts are grouped only where a kept row is repeated in both id and text.
+    """
+    prints = _fingerprinted(docs, shingle_words)
+    firsts = _components(prints, max_distance).groupBy("component").agg(F.min("first")["key"].alias("key"))
+    # The kept keys grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    kept = keyed(docs).join(materialise(firsts.select("key")).hint("shuffle_hash"), "key", "left_semi")
+    return once_per_key(kept, prints).select("row.*")
 
 
 def simhash(hashes: Column) -> Column:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from staylake.llm import staging
 from staylake.llm.corpus import read_table
 from staylake.llm.near_duplicates import close_pairs, drop_near_duplicates, group_near_duplicates, near_duplicate_groups
 from staylake.operators.small_tables import local_table
@@ -48,12 +49,22 @@ def test_only_ascii_case_and_spacing_are_ignored(spark):
     assert [component for _, _, component in found[:8]] == [0, 0, 2, 3, 4, 5, 5, 5]
 
 
-def test_one_row_of_each_group_stays_whatever_its_id(spark):
+@pytest.mark.parametrize("broadcast_rows", [staging.BROADCAST_ROWS, 0])
+def test_one_row_of_each_group_stays_whatever_its_id(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(staging, "BROADCAST_ROWS", broadcast_rows)
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
     assert_columns_kept(kept, docs)
     assert rows_of(kept, "doc_id") == [(None,), (-(2**63),), (1,), (5,), (5,), (2**63 - 1,)]
 
 
+def test_texts_are_not_sorted_and_kept_keys_are_not_broadcast(spark, capsys):
+    kept = drop_near_duplicates(documents(spark, ["one two three"] * 20 + ["four five six"]))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Broadcast" not in plan
+    assert rows_of(kept, "doc_id") == [(0,), (20,)]
+
+
 def test_no_documents_give_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
