@@ -12,7 +12,7 @@ from staylake.llm.mixing import mix_sources
 from staylake.llm.near_duplicates import drop_near_duplicates
 from staylake.llm.sharding import shard_documents
 from staylake.llm.toxicity import corpus_toxicity_model, drop_toxic
-from staylake.storage import materialise
+from staylake.storage import release, run_step
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and read again by the next.
+
+    What a stage stored is freed as soon as nothing needs it, so copies of the corpus do not pile up.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        kept = run_step(stage, spark, docs, sf_dir)
+        release(docs)
+        docs = kept
     return docs
