@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from staylake.llm.corpus import read_table
 from staylake.operators.small_tables import local_table
-from staylake.storage import materialise
+from staylake.storage import materialise, names_in, shared_folder
 from tests.llm.samples import assert_columns_kept, odd_rows, prose, with_clashing_columns, with_ids
 
 ITEM = prose(-5000, 30)
@@ -44,8 +44,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables, tmp_pa
     assert set(sharded.shard) == set(range(8)) and (sharded.groupby("text").shard.nunique() == 1).all()
 
 
-def test_an_empty_corpus_gives_empty_shards(spark, tables, tmp_path):
+def test_an_empty_corpus_gives_empty_shards_and_only_they_stay_stored(spark, tables, tmp_path):
     for name, table in tables.items():
         table.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    stored_before = len(names_in(spark, shared_folder(spark)))
     result = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(names_in(spark, shared_folder(spark))) == stored_before + 1
+    assert len(list(tmp_path.glob("*.parquet"))) == len(tables)
     assert (result.columns, result.count()) == ([*tables["documents"].columns, "shard", "slot"], 0)
