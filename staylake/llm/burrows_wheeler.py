@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 _TERMINATOR = -1
+_KEY_LIMIT = 1 << 63
 
 
 class Transform(NamedTuple):
@@ -66,30 +67,37 @@ def merge(shards: Sequence[Transform], depth: int) -> Merged:
     Rows with equal prefixes form a block. A round splits each block by the blocks of its rows' successors (Holt
     and McMillan, "Merging of multi-string BWTs", 2014), and the last round in which two neighbours stay together
     bounds their common prefix (Egidi and Manzini, 2017). Looking as far ahead as the prefixes are long doubles
-    the depth, so 200 bytes take nine rounds. A shard's rows keep their order: a round only merges sorted runs.
+    the depth, so 200 bytes take seven rounds. A shard's rows keep their order: a round only merges sorted runs.
     """
     first_bytes, successor, starts = _links(shards)
     is_end = first_bytes == _TERMINATOR
-    keys = np.where(is_end, np.cumsum(is_end) - 1, first_bytes.astype(np.int64) + len(starts))
-    common = np.zeros(len(keys) - 1, np.int32)
-    block = np.empty(len(keys), np.int32)
+    symbols = np.where(is_end, np.cumsum(is_end) - 1, first_bytes.astype(np.int64) + len(starts))
+    common = np.zeros(len(symbols) - 1, np.min_scalar_type(depth))
+    block = np.empty(len(symbols), np.int32)
+    numbers = np.zeros(len(symbols), np.int32)
 
     def refine(keys: np.ndarray, reached: int) -> np.ndarray:
         interleave = np.argsort(keys, kind="stable")
-        ordered = keys[interleave]
+        ordered = keys.take(interleave)
         parted = ordered[1:] != ordered[:-1]
-        np.putmask(common, ~parted, reached)
-        block[interleave] = np.cumsum(np.concatenate(([False], parted)), dtype=np.int32)
+        np.maximum(common, ~parted * common.dtype.type(reached), out=common)
+        np.cumsum(parted.astype(np.int32), out=numbers[1:])
+        block[interleave] = numbers
         return interleave
 
-    reached, leap = 1, successor
-    interleave = refine(keys, reached)
+    reached, leap = 1, successor.astype(np.int32)
+    interleave = refine(symbols, reached)
     for digit in f"{depth:b}"[1:]:
-        reached *= 2
-        interleave, leap = refine(block.astype(np.int64) << 32 | block[leap], reached), leap[leap]
+        blocks = int(numbers[-1]) + 1
+        keys, leap, reached = block * np.int64(blocks) + block.take(leap), leap.take(leap), 2 * reached
         if digit == "1":
-            reached += 1
-            interleave, leap = refine(keys << 32 | block[successor], reached), leap[successor]
+            # One more byte goes in front. It joins the same round, unless the keys would outgrow 63 bits.
+            span = blocks**2
+            if span * (len(starts) + 256) >= _KEY_LIMIT:
+                refine(keys, reached)
+                keys, span = block, len(block)
+            keys, leap, reached = symbols * span + keys.take(successor), leap.take(successor), reached + 1
+        interleave = refine(keys, reached)
     return Merged(interleave, common, successor, starts)
 
 

@@ -50,11 +50,14 @@ def test_a_transform_holds_the_byte_before_each_sorted_suffix(strings):
         assert preceding[row] == strings[number][at - 1] if at else starts[number] == row
 
 
+@pytest.mark.parametrize("key_limit", [burrows_wheeler._KEY_LIMIT, 0])
 @given(st.lists(STRINGS, min_size=1, max_size=3), st.integers(1, 45))
 @settings(deadline=None)
-def test_a_merge_orders_all_suffixes_and_bounds_their_common_prefixes(shards, depth):
+def test_a_merge_orders_all_suffixes_and_bounds_their_common_prefixes(key_limit, shards, depth):
     prefixes = [suffix[:depth] for strings in shards for suffix, _, _ in sorted_suffixes(strings)]
-    merged = burrows_wheeler.merge([burrows_wheeler.transform(strings) for strings in shards], depth)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(burrows_wheeler, "_KEY_LIMIT", key_limit)
+        merged = burrows_wheeler.merge([burrows_wheeler.transform(strings) for strings in shards], depth)
     ordered = [prefixes[row] for row in merged.interleave]
     assert ordered == sorted(prefixes)
     for row, common in enumerate(merged.common):
