@@ -8,9 +8,12 @@ for in a book, where a sketch of fixed size would keep none of it.
 Only Spark's own functions run on the executors.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.llm.corpus import row_key
 from staylake.llm.words import let, plain_words, shingle_hashes
 
 SHINGLE_WORDS = 5
@@ -23,6 +26,49 @@ def fingerprint_documents(docs: DataFrame, fraction: float = FRACTION, shingle_w
     return sketched.withColumn("estimated_shingles", F.size("sketch") / fraction)
 
 
+def compare_texts(
+    rows: DataFrame, others: Sequence[str], fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """How much of each row's `text` lies in other text columns of that row, such as later revisions.
+
+    The result has all given columns as `row`, the text's `sketch`, and in `others` a field for each other column
+    with its own `sketch` and the text's `containment` in it. Null texts count as empty. Needs no shuffle.
+    """
+    own, *theirs = (scaled_sketch(F.col(name), fraction, shingle_words) for name in ("text", *others))
+    sketched = rows.select(F.struct("*").alias("row"), own.alias("sketch"), F.array(*theirs).alias("theirs"))
+
+    def comparison(other: Column) -> Column:
+        return F.struct(other.alias("sketch"), containment(F.col("sketch"), other).alias("containment"))
+
+    compared = (comparison(F.col("theirs")[at]).alias(name) for at, name in enumerate(others))
+    return sketched.select("row", "sketch", F.struct(*compared).alias("others"))
+
+
+def corpus_sketch(docs: DataFrame, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The merged sketch of all texts. It would fit no array, so it has a row per `hash`.
+
+    The union of two such tables is the sketch of both corpora. Null, empty and repeated texts add nothing.
+    """
+    return docs.select(F.explode(scaled_sketch(F.col("text"), fraction, shingle_words)).alias("hash")).distinct()
+
+
+def containment_in_corpus(
+    docs: DataFrame, corpus: DataFrame, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Per row its `doc_id` and its `containment` in a `corpus_sketch` of the same or a greater fraction.
+
+    A text with an empty sketch, such as a null or empty one, gets 0. Only hashes are shuffled, and a hash that
+    many documents share still meets a single row of the corpus.
+    """
+    hashes = docs.select(
+        row_key().alias("key"), F.explode(scaled_sketch(F.col("text"), fraction, shingle_words)).alias("hash")
+    )
+    known = corpus.select("hash").distinct().withColumn("known", F.lit(1))
+    shares = hashes.join(known, "hash", "left").groupBy("key").agg(F.avg(F.zeroifnull("known")).alias("share"))
+    rows = docs.select("doc_id", row_key().alias("key")).join(shares, "key", "left")
+    return rows.select("doc_id", F.zeroifnull("share").alias("containment"))
+
+
 def scaled_sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The distinct shingle hashes of a text in the lowest `fraction` of the 64-bit range, ascending.
 

@@ -6,9 +6,20 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from staylake.llm.fingerprints import as_hex, containment, fingerprint_documents, merge_sketches, rescale, scaled_sketch
+from staylake.llm.fingerprints import (
+    as_hex,
+    compare_texts,
+    containment,
+    containment_in_corpus,
+    corpus_sketch,
+    fingerprint_documents,
+    merge_sketches,
+    rescale,
+    scaled_sketch,
+)
 from staylake.operators.small_tables import local_table
-from tests.llm.samples import odd_documents, odd_rows, prose
+from tests.comparison import rows_of
+from tests.llm.samples import assert_columns_kept, documents, odd_documents, odd_rows, prose
 
 
 def sketch_by_hand(text, scale=8):
@@ -18,6 +29,11 @@ def sketch_by_hand(text, scale=8):
     return sorted(value for value in hashes if value < 2**64 // scale - 2**63)
 
 
+def share_by_hand(text, hashes):
+    own = sketch_by_hand(text)
+    return len(set(own) & set(hashes)) / max(len(own), 1)
+
+
 def of_pairs(spark, pairs, expression):
     table = local_table(spark, pairs, "first string, second string")
     sketches = [scaled_sketch(F.col(name)) for name in table.columns]
@@ -46,3 +62,45 @@ def test_sketches_merge_and_rescale_without_their_texts(spark):
     found = of_pairs(spark, [pair], lambda *sketches: as_hex(rescale(merge_sketches(*sketches), 1 / 32)))
     expected = sorted({value for text in pair for value in sketch_by_hand(text, scale=32)})
     assert found == ["".join(f"{value % 2**64:016x}" for value in expected)]
+
+
+def test_odd_rows_are_compared_with_each_of_their_other_texts(spark):
+    revision = f"{prose(5, 40)} {prose(7, 9000)}"
+    rows = odd_documents(spark).withColumns({"sketch": F.lit(revision), "others": F.lit(None).cast("string")})
+    compared = compare_texts(rows, ["sketch", "others"])
+    assert_columns_kept(compared.select("row.*"), rows)
+    found = compared.collect()
+    assert len(found) == len(odd_rows())
+    for row, sketch, (revised, absent) in found:
+        assert sketch == sketch_by_hand(row.text)
+        assert revised == (sketch_by_hand(revision), share_by_hand(row.text, revised.sketch))
+        assert absent == ([], not sketch)
+    assert compare_texts(rows.limit(0), ["sketch"]).collect() == []
+
+
+def test_each_compared_text_is_sketched_once_and_not_shuffled(spark, capsys):
+    rows = spark.range(3).select(F.hex("id").alias("text"), F.bin("id").alias("draft"))
+    compare_texts(rows, ["draft"]).select("sketch", "others.draft.*").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_extract_all") == 2 and "Exchange" not in plan
+
+
+def test_a_text_pieced_together_from_a_corpus_lies_in_its_merged_sketch(spark):
+    books = [prose(5, 3000), prose(7, 10_000), prose(7, 10_000), None]
+    hashes = {value for book in books for value in sketch_by_hand(book)}
+    merged = corpus_sketch(documents(spark, books[:2])).union(corpus_sketch(documents(spark, books[2:])))
+    assert {row.hash for row in merged.collect()} == hashes
+
+    pieced, fresh = f"{prose(5, 400)} {prose(7, 400)}", prose(8, 800)
+    found = rows_of(containment_in_corpus(documents(spark, [pieced, fresh]), merged))
+    assert found == [(0, pytest.approx(1, abs=0.03)), (1, 0)]
+
+    found = rows_of(containment_in_corpus(odd_documents(spark), merged))
+    expected = [(doc_id, share_by_hand(text, hashes)) for doc_id, text in odd_rows()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_nothing_lies_in_an_empty_corpus(spark):
+    docs = documents(spark, [prose(1, 99)])
+    assert rows_of(containment_in_corpus(docs, corpus_sketch(docs.limit(0)))) == [(0, 0)]
+    assert containment_in_corpus(docs.limit(0), corpus_sketch(docs)).collect() == []
