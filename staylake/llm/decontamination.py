@@ -29,6 +29,8 @@ from staylake.storage import materialise
 _STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12}
 _BLOCKS, _BLOCK_BITS = 4, 16
 _SHORT_WORD_BYTES = 3
+# A longer passage is not copied with each of its many hits, but fetched once afterwards.
+_CARRIED_WORDS = 512
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAU
     """Each document's row `key` with every `item_id` that it contains, and their `similarity`.
 
     `benchmark` has `item_id` and `text`. Case, punctuation and spacing do not count. An item with fewer words
-    than a shingle, such as a null or empty one, is no evidence of a leak and matches nothing.
+    than a shingle, such as a null or empty one, is no evidence of a leak and matches nothing. Items and
+    documents of any length are compared whole.
     """
     words = plain_words(whole_text()).alias("words")
     named = benchmark.select("item_id", words).withColumn("item", F.xxhash64("words"))
@@ -116,13 +119,15 @@ def _window_size(length: Column, matching: Matching) -> Column:
     return F.greatest(*(F.when(excerpt >= size + stride, size) for size, stride in _STRIDES.items()))
 
 
+def _block_of(bits: Column, place: int) -> Column:
+    return F.shiftrightunsigned(bits, place * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
+
+
 def _block_keys() -> Column:
     """A number for each block of a window's fingerprint, made of the window's size, the block's place and its bits."""
     return F.array(
         *(
-            F.shiftleft(F.col("size") * _BLOCKS + place, _BLOCK_BITS).bitwiseOR(
-                F.shiftrightunsigned("fingerprint", place * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
-            )
+            F.shiftleft(F.col("size") * _BLOCKS + place, _BLOCK_BITS).bitwiseOR(_block_of(F.col("fingerprint"), place))
             for place in range(_BLOCKS)
         )
     )
@@ -150,14 +155,25 @@ def _candidate_passages(texts: DataFrame, items: DataFrame, matching: Matching)
     probes = _with_blocks(_windows(texts, strides), probe_flips)
     # The passage is where the item would lie, with room on both sides for inserted words.
     room = F.ceil(F.col("length") * (1 - matching.threshold)).cast("int")
-    first = F.greatest(F.col("start") - F.col("offset") - room, F.lit(0))
-    passage = F.slice("words", first + 1, F.col("length") + 2 * room)
+    first = F.greatest(F.col("start") - F.col("offset") - room, F.lit(0)) + 1
+    carried = F.when(F.col("span") <= _CARRIED_WORDS, F.slice("words", "first", "span"))
     found = []
     for part in range(parts):
         indexed = item_windows.where(F.pmod(F.xxhash64("item", "start"), parts) == part)
         hits = _near_windows(probes, indexed, index_flips, matching.radius)
-        found.append(materialise(hits.select("key", "item", passage.alias("words"))))
-    return reduce(DataFrame.union, found).distinct()
+        placed = hits.withColumns({"first": first, "span": F.col("length") + 2 * room})
+        found.append(materialise(placed.select("key", "item", "first", "span", carried.alias("words"))))
+    return _with_long_passages(reduce(DataFrame.union, found), texts).distinct()
+
+
+def _with_long_passages(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """`key`, `item` and `words` of all hits. Only for those that carry no words are the texts read again."""
+    is_long = F.col("span") > _CARRIED_WORDS
+    passages = hits.where(~is_long).select("key", "item", "words")
+    if hits.where(is_long).isEmpty():
+        return passages
+    wanted = lookup_table(hits.where(is_long).drop("words").distinct())
+    return passages.union(texts.join(wanted, "key").select("key", "item", F.slice("words", "first", "span")))
 
 
 def _with_blocks(windows: DataFrame, flips: list[int]) -> DataFrame:
@@ -170,7 +186,11 @@ def _near_windows(probes: DataFrame, item_windows: DataFrame, flips: list[int],
     """Add to each probe the `item`, `length` and `offset` of every item window within the radius.
 
     A block's fingerprints lie side by side in one array, so the many that are too far cost no lookup each.
+    Two windows that meet in several blocks count only in the first of them.
     """
+    differing = F.col("fingerprint").bitwiseXOR(F.col("member"))
+    meetings = (F.when(F.bit_count(_block_of(differing, at)) <= radius // _BLOCKS, at) for at in range(_BLOCKS))
+    is_first_meeting = F.shiftright("block", _BLOCK_BITS) % _BLOCKS == F.coalesce(*meetings)
     index = _with_blocks(item_windows, flips).groupBy("block").agg(F.collect_set("fingerprint").alias("members"))
     owners = item_windows.select(
         "size", F.col("fingerprint").alias("member"), "item", "length", F.col("start").alias("offset")
@@ -178,7 +198,7 @@ def _near_windows(probes: DataFrame, item_windows: DataFrame, flips: list[int],
     return (
         probes.join(F.broadcast(index), "block")
         .withColumn("member", F.explode("members"))
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("member"))) <= radius)
+        .where((F.bit_count(differing) <= radius) & is_first_meeting)
         .join(F.broadcast(owners), ["size", "member"])
     )
 
@@ -193,8 +213,10 @@ def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) ->
     item_shingles = items.select("item", shingle)
     rarity = item_shingles.groupBy("shingle").agg(F.ceil(10**9 / F.count("*")).alias("weight"))
     weights = lookup_table(item_shingles.join(rarity, "shingle"))
+    # Beside the explosion, the whole passage would be hashed again for each of its shingles.
+    named = passages.withColumn("passage", F.xxhash64("words"))
     return (
-        passages.select("key", "item", F.xxhash64("words").alias("passage"), shingle)
+        named.select("key", "item", "passage", shingle)
         .join(weights, ["item", "shingle"])
         .groupBy("key", "item", "passage")
         .agg(F.sum("weight").alias("shared"))

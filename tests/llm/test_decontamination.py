@@ -10,6 +10,7 @@ from staylake.llm.corpus import read_table
 from staylake.llm.decontamination import Matching, benchmark_contamination, drop_contaminated, flag_contaminated
 from staylake.llm.window_simhash import window_fingerprints
 from staylake.operators.small_tables import local_table
+from staylake.storage import shared_folder, size_of
 from tests.comparison import rows_of
 from tests.llm.samples import assert_columns_kept, documents, odd_documents, prose
 
@@ -73,6 +74,18 @@ def test_edited_copies_are_found_and_scattered_halves_are_not(spark):
         assert (doc_id, similarity) == (item_id, pytest.approx(len(wanted & shingles(edited[item_id])) / len(wanted)))
 
 
+def test_a_very_long_item_is_compared_whole_but_not_stored_with_every_hit(spark):
+    book, question = prose(1, 20_004), prose(2, 30)
+    words = book.split()
+    abridged = " ".join(words[:9000] + words[10_000:])
+    texts = [f"{question} {book}", abridged, " ".join(words[:15_000])]
+    stored_before = size_of(spark, shared_folder(spark))
+    flagged = flag_contaminated(documents(spark, texts), benchmark_of(spark, [book, question]))
+    share = len(shingles(abridged) & shingles(book)) / 20_000
+    assert rows_of(flagged) == [(0, True, 2, 0, 1.0), (1, True, 1, 0, pytest.approx(share)), (2, False, 0, None, 0.0)]
+    assert size_of(spark, shared_folder(spark)) - stored_before < 10 * len(book)
+
+
 def test_a_template_that_many_items_share_weighs_little(spark):
     template = prose(1, 40)
     items = [f"{template} {prose(10 + index, 6)}" for index in range(20)]
