@@ -60,13 +60,11 @@ def containment_in_corpus(
     A text with an empty sketch, such as a null or empty one, gets 0. Only hashes are shuffled, and a hash that
     many documents share still meets a single row of the corpus.
     """
-    hashes = docs.select(
-        row_key().alias("key"), F.explode(scaled_sketch(F.col("text"), fraction, shingle_words)).alias("hash")
-    )
+    texts = docs.select("doc_id", row_key().alias("key"), "text")
+    hashes = texts.select("key", F.explode(scaled_sketch(F.col("text"), fraction, shingle_words)).alias("hash"))
     known = corpus.select("hash").distinct().withColumn("known", F.lit(1))
     shares = hashes.join(known, "hash", "left").groupBy("key").agg(F.avg(F.zeroifnull("known")).alias("share"))
-    rows = docs.select("doc_id", row_key().alias("key")).join(shares, "key", "left")
-    return rows.select("doc_id", F.zeroifnull("share").alias("containment"))
+    return texts.join(shares, "key", "left").select("doc_id", F.zeroifnull("share").alias("containment"))
 
 
 def scaled_sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
