@@ -1,12 +1,10 @@
 """Find the documents that contain a benchmark item, word for word or lightly edited.
 
-1. Every item gets a window size close to its own length. Documents slide windows of these sizes in strides and
-   items word by word, so a copy of an item always holds a window that equals one of the item's.
-2. Multi-index hashing finds all pairs of windows whose SimHash fingerprints lie within the radius: they differ
-   in at most radius // blocks bits of some block (Norouzi, Punjani and Fleet, 2012). The index of the items'
-   blocks is broadcast, so no window of the corpus is shuffled. A small index lists all such variants of a block.
-   A large one lists the block alone, and each window of the corpus asks for the variants. Both find the same.
-3. The passage around each hit is compared with the item by the exact weight of the shingles they share.
+1. An item's heaviest shingles are its anchors: so many that all the others together stay below the threshold. Every
+   copy therefore holds an anchor, wherever it was edited (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+2. The shingle at every word of every document is looked up among the anchors. Their index is broadcast, so the
+   search shuffles nothing but its hits.
+3. Every passage around a hit is compared with the item by the exact weight of the shingles they share.
 
 Only Spark's own functions run on the executors.
 """
@@ -14,22 +12,16 @@ Only Spark's own functions run on the executors.
 import math
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.llm.corpus import keyed, read_table, row_key, whole_text
 from staylake.llm.staging import lookup_table
-from staylake.llm.window_simhash import window_fingerprints
 from staylake.llm.words import plain_words
 from staylake.storage import materialise
 
-# Window sizes in words, each with its stride through the documents.
-_STRIDES = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12}
-_BLOCKS, _BLOCK_BITS = 4, 16
-_SHORT_WORD_BYTES = 3
-# A longer passage is not copied with each of its many hits, but fetched once afterwards.
+# The words around a longer passage are not copied with each of its many hits, but fetched once afterwards.
 _CARRIED_WORDS = 512
 
 
@@ -38,13 +30,13 @@ class Matching:
     """When a passage counts as a copy of an item.
 
     Its similarity is the share of the item's shingles that it has, by weight, and must reach `threshold`. A
-    shingle that n different items have weighs 1/n, so a shared template proves little. `radius` is the greatest
-    Hamming distance of a candidate. An index of more than `max_index_rows` is searched in parts of about that size.
+    shingle that n different items have weighs 1/n, so a shared template proves little. A passage is as long as the
+    item, with room for inserted words of 1 - `threshold` of that length on both sides. An index of more than
+    `max_index_rows` is searched in parts of about that size.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 7
     max_index_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
@@ -95,132 +87,78 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAU
     words = plain_words(whole_text()).alias("words")
     named = benchmark.select("item_id", words).withColumn("item", F.xxhash64("words"))
     named = materialise(named.where(F.size("words") >= matching.shingle_words).distinct())
-    items = named.select("item", "words").distinct()
-    passages = _candidate_passages(docs.select(row_key().alias("key"), words), items, matching)
-    similarities = _similarities(passages, items, matching.shingle_words)
+    weights = materialise(_weighted_shingles(named.select("item", "words").distinct(), matching))
+    regions = _candidate_regions(docs.select(row_key().alias("key"), words), weights, matching)
+    similarities = _similarities(regions, weights, matching.shingle_words)
     leaks = similarities.where(F.col("similarity") >= matching.threshold).join(named.select("item", "item_id"), "item")
     return leaks.select("key", "item_id", "similarity")
 
 
-def _windows(texts: DataFrame, strides: dict[int, int]) -> DataFrame:
-    """Fingerprint windows of `words`. A short word is hashed with the next, lest five "the" decide all bits."""
+def _with_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """A row for each shingle of `words`, which adds its `start` and its hash as `shingle`."""
+    last_start = F.size("words") - shingle_words
+    starts = texts.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
+    return starts.withColumn("shingle", F.xxhash64(F.slice("words", F.col("start") + 1, shingle_words)))
 
-    def feature(word: Column, at: Column) -> Column:
-        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", at + 1)))
-
-    followed = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0)))
-    return window_fingerprints(texts.withColumn("features", F.transform(followed, feature)), strides).drop("features")
-
-
-def _window_size(length: Column, matching: Matching) -> Column:
-    """The widest window that fits, at any offset, into the shortest excerpt of an item that counts as a copy."""
-    overlap = matching.shingle_words - 1
-    excerpt = F.ceil((length - overlap) * matching.threshold) + overlap
-    return F.greatest(*(F.when(excerpt >= size + stride, size) for size, stride in _STRIDES.items()))
-
-
-def _block_of(bits: Column, place: int) -> Column:
-    return F.shiftrightunsigned(bits, place * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
 
+def _weighted_shingles(items: DataFrame, matching: Matching) -> DataFrame:
+    """Per `item` and `shingle` its `weight` and `is_anchor`, with the item's `total` weight and passage `span`."""
+    room = F.ceil(F.size("words") * (1 - matching.threshold)).cast("int")
+    spanned = items.withColumn("span", F.size("words") + 2 * room)
+    shingles = _with_shingles(spanned, matching.shingle_words).select("item", "span", "shingle").distinct()
+    # Whole-number weights add up to the same in any order.
+    rarity = shingles.groupBy("shingle").agg(F.ceil(10**9 / F.count("*")).alias("weight"))
+    item = Window.partitionBy("item")
+    with_lighter = F.sum("weight").over(item.orderBy("weight", "shingle"))
+    weighted = shingles.join(rarity, "shingle").withColumn("total", F.sum("weight").over(item))
+    return weighted.withColumn("is_anchor", with_lighter / F.col("total") >= matching.threshold)
 
-def _block_keys() -> Column:
-    """A number for each block of a window's fingerprint, made of the window's size, the block's place and its bits."""
-    return F.array(
-        *(
-            F.shiftleft(F.col("size") * _BLOCKS + place, _BLOCK_BITS).bitwiseOR(_block_of(F.col("fingerprint"), place))
-            for place in range(_BLOCKS)
-        )
-    )
 
+def _candidate_regions(texts: DataFrame, weights: DataFrame, matching: Matching) -> DataFrame:
+    """`key`, `item`, `first` word and `words` of regions that hold every passage with one of the item's anchors.
 
-def _candidate_passages(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """`key`, `item` and the `words` of each passage that has a window within the radius of one of the item's."""
-    sized = items.withColumn("own_size", _window_size(F.size("words"), matching))
-    strides = {size: _STRIDES[size] for (size,) in sorted(sized.select("own_size").distinct().collect())}
-    if not strides:
-        return texts.select("key", F.lit(0).cast("long").alias("item"), "words").limit(0)
-
-    item_windows = _windows(sized, dict.fromkeys(strides, 1)).where(F.col("size") == F.col("own_size"))
-    item_windows = materialise(item_windows.withColumn("length", F.size("words")).drop("words"))
-    count = item_windows.count()
-    flips = [
-        sum(1 << place for place in places)
-        for bits in range(matching.radius // _BLOCKS + 1)
-        for places in combinations(range(_BLOCK_BITS), bits)
-    ]
-    variants_fit = count * _BLOCKS * len(flips) <= matching.max_index_rows
-    index_flips, probe_flips = (flips, [0]) if variants_fit else ([0], flips)
-    parts = math.ceil(count * _BLOCKS / matching.max_index_rows)
-
-    probes = _with_blocks(_windows(texts, strides), probe_flips)
-    # The passage is where the item would lie, with room on both sides for inserted words.
-    room = F.ceil(F.col("length") * (1 - matching.threshold)).cast("int")
-    first = F.greatest(F.col("start") - F.col("offset") - room, F.lit(0)) + 1
-    carried = F.when(F.col("span") <= _CARRIED_WORDS, F.slice("words", "first", "span"))
+    A text is cut into pieces as long as a passage. A region is a piece with a hit and the two beside it.
+    """
+    anchors = weights.where("is_anchor").select("item", "span", "shingle")
+    parts = max(math.ceil(anchors.count() / matching.max_index_rows), 1)
+    probes = _with_shingles(texts, matching.shingle_words)
+    first = F.greatest(F.col("start") - F.col("start") % F.col("span") - F.col("span"), F.lit(0)) + 1
+    region = F.slice("words", "first", 3 * F.col("span"))
+    is_long = F.col("span") > _CARRIED_WORDS
     found = []
     for part in range(parts):
-        indexed = item_windows.where(F.pmod(F.xxhash64("item", "start"), parts) == part)
-        hits = _near_windows(probes, indexed, index_flips, matching.radius)
-        placed = hits.withColumns({"first": first, "span": F.col("length") + 2 * room})
-        found.append(materialise(placed.select("key", "item", "first", "span", carried.alias("words"))))
-    return _with_long_passages(reduce(DataFrame.union, found), texts).distinct()
-
-
-def _with_long_passages(hits: DataFrame, texts: DataFrame) -> DataFrame:
-    """`key`, `item` and `words` of all hits. Only for those that carry no words are the texts read again."""
-    is_long = F.col("span") > _CARRIED_WORDS
-    passages = hits.where(~is_long).select("key", "item", "words")
+        index = anchors.where(F.pmod(F.xxhash64("item", "shingle"), parts) == part)
+        placed = probes.join(F.broadcast(index), "shingle").withColumn("first", first)
+        carried = placed.select("key", "item", "first", "span", F.when(~is_long, region).alias("words"))
+        found.append(materialise(carried.distinct()))
+    hits = reduce(DataFrame.union, found)
+    regions = hits.where(~is_long).drop("span")
     if hits.where(is_long).isEmpty():
-        return passages
+        return regions
     wanted = lookup_table(hits.where(is_long).drop("words").distinct())
-    return passages.union(texts.join(wanted, "key").select("key", "item", F.slice("words", "first", "span")))
-
+    return regions.union(texts.join(wanted, "key").select("key", "item", "first", region))
 
-def _with_blocks(windows: DataFrame, flips: list[int]) -> DataFrame:
-    """A row for each `block` of a window's fingerprint, with each of the given sets of bits flipped."""
-    blocks = windows.withColumn("block", F.explode(_block_keys())).withColumn("flip", F.explode(F.lit(flips)))
-    return blocks.withColumn("block", F.col("block").bitwiseXOR(F.col("flip")))
 
+def _similarities(regions: DataFrame, weights: DataFrame, shingle_words: int) -> DataFrame:
+    """Per `key` and `item`, the greatest share of the item's shingle weight that one passage holds.
 
-def _near_windows(probes: DataFrame, item_windows: DataFrame, flips: list[int], radius: int) -> DataFrame:
-    """Add to each probe the `item`, `length` and `offset` of every item window within the radius.
-
-    A block's fingerprints lie side by side in one array, so the many that are too far cost no lookup each.
-    Two windows that meet in several blocks count only in the first of them.
+    As a passage slides along the text, a shingle adds its weight when it enters and takes it away when it leaves.
+    A repeat enters only once the one before it has left, so nothing counts twice, even where regions overlap.
     """
-    differing = F.col("fingerprint").bitwiseXOR(F.col("member"))
-    meetings = (F.when(F.bit_count(_block_of(differing, at)) <= radius // _BLOCKS, at) for at in range(_BLOCKS))
-    is_first_meeting = F.shiftright("block", _BLOCK_BITS) % _BLOCKS == F.coalesce(*meetings)
-    index = _with_blocks(item_windows, flips).groupBy("block").agg(F.collect_set("fingerprint").alias("members"))
-    owners = item_windows.select(
-        "size", F.col("fingerprint").alias("member"), "item", "length", F.col("start").alias("offset")
-    )
-    return (
-        probes.join(F.broadcast(index), "block")
-        .withColumn("member", F.explode("members"))
-        .where((F.bit_count(differing) <= radius) & is_first_meeting)
-        .join(F.broadcast(owners), ["size", "member"])
+    shared = (
+        _with_shingles(regions, shingle_words)
+        .join(lookup_table(weights), ["item", "shingle"])
+        .select("key", "item", "shingle", "weight", "total", "span", (F.col("first") + F.col("start")).alias("place"))
+        .repartition("key", "item")
     )
-
-
-def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """Per `key` and `item`, the greatest share of the item's shingle weight that one passage holds."""
-    starts = F.slice("words", 1, F.greatest(F.size("words") - shingle_words + 1, F.lit(0)))
-    hashes = F.transform(starts, lambda _, at: F.xxhash64(F.slice("words", at + 1, shingle_words)))
-    shingle = F.explode(F.array_distinct(hashes)).alias("shingle")
-
-    # Whole-number weights add up to the same in any order.
-    item_shingles = items.select("item", shingle)
-    rarity = item_shingles.groupBy("shingle").agg(F.ceil(10**9 / F.count("*")).alias("weight"))
-    weights = lookup_table(item_shingles.join(rarity, "shingle"))
-    # Beside the explosion, the whole passage would be hashed again for each of its shingles.
-    named = passages.withColumn("passage", F.xxhash64("words"))
+    previous = F.lag("place").over(Window.partitionBy("key", "item", "shingle").orderBy("place"))
+    entry = F.greatest(previous + 1, F.col("place") + shingle_words - F.col("span"))
+    enters = F.struct(F.col("entry").alias("passage"), F.col("weight").alias("change"))
+    leaves = F.struct((F.col("place") + 1).alias("passage"), (-F.col("weight")).alias("change"))
     return (
-        named.select("key", "item", "passage", shingle)
-        .join(weights, ["item", "shingle"])
-        .groupBy("key", "item", "passage")
-        .agg(F.sum("weight").alias("shared"))
-        .join(weights.groupBy("item").agg(F.sum("weight").alias("total")), "item")
+        shared.withColumn("entry", entry)
+        .select("key", "item", "total", F.inline(F.array(enters, leaves)))
+        .withColumn("held", F.sum("change").over(Window.partitionBy("key", "item").orderBy("passage")))
         .groupBy("key", "item")
-        .agg(F.max(F.col("shared") / F.col("total")).alias("similarity"))
+        .agg(F.max(F.col("held") / F.col("total")).alias("similarity"))
     )

@@ -1,7 +1,9 @@
 """Window fingerprints and benchmark leaks against counting by hand."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +26,30 @@ def shingles(text):
     return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
 
 
+def leaks_by_hand(texts, items):
+    """The number of items and the best similarity of each leaking text, from every passage that it has."""
+    wanted = [shingles(item) for item in items]
+    weight = {shingle: math.ceil(10**9 / n) for shingle, n in Counter(s for own in wanted for s in own).items()}
+    lengths = [len(re.findall(r"[^\W_]+", item)) for item in items]
+    for doc_id, text in enumerate(texts):
+        words, held, shares = re.findall(r"[^\W_]+", text), shingles(text), []
+        for own, length in zip(wanted, lengths, strict=True):
+            if own & held:
+                span = length + 2 * math.ceil(length / 5)
+                passages = (shingles(" ".join(words[at : at + span])) for at in range(max(len(words) - span, 0) + 1))
+                shares.append(max(sum(map(weight.get, own & part)) for part in passages) / sum(map(weight.get, own)))
+        if count := sum(share >= 0.8 for share in shares):
+            yield doc_id, count, max(shares)
+
+
+def assert_flagged_as_by_hand(spark, texts, items):
+    flagged = flag_contaminated(documents(spark, texts), benchmark_of(spark, items)).where("contaminated")
+    found, expected = rows_of(flagged, "doc_id", "n_items", "similarity"), list(leaks_by_hand(texts, items))
+    assert 0 < len(expected) < len(texts)
+    assert len(found) == len(expected)
+    assert found == expected
+
+
 def test_a_window_has_the_majority_of_each_bit(spark):
     draw = random.Random(1)
     hashes = [draw.randrange(-(2**63), 2**63) for _ in range(60)]
@@ -74,6 +100,32 @@ def test_edited_copies_are_found_and_scattered_halves_are_not(spark):
         assert (doc_id, similarity) == (item_id, pytest.approx(len(wanted & shingles(edited[item_id])) / len(wanted)))
 
 
+def test_no_copy_with_an_edited_middle_is_lost(spark, large_dir):
+    items = [row.text for row in read_table(spark, large_dir, "benchmark").collect()]
+    # The edits are made up for the test: words in the middle of each item are replaced, dropped or inserted.
+    texts = []
+    for words in map(str.split, items):
+        for dropped, added in [(2, 2), (3, 3), (5, 5), (3, 0), (0, 3), (0, 6)]:
+            at = (len(words) - dropped) // 2
+            edited = [*words[:at], prose(len(texts), added), *words[at + dropped :]]
+            texts.append(" ".join([prose(1, len(texts) % 13), *edited, prose(2, 9)]))
+    assert_flagged_as_by_hand(spark, texts, items)
+
+
+def test_templated_and_repetitive_items_are_judged_by_their_best_passage(spark):
+    draw = random.Random(3)
+    items = [f"{prose(1, 30)} {prose(10 + index, 2 + index)}" for index in range(12)]
+    items += [f"{prose(30 + index, 3 + index)} " * 4 + prose(50 + index, 12) for index in range(8)]
+    items += [prose(70 + length, length) for length in (5, 6, 9, 14, 24, 40, 400)]
+    # The edits are made up for the test: each copy is torn apart or loses a word, and follows a stray beginning.
+    texts = []
+    for words in map(str.split, items * 8):
+        at, gap = draw.randrange(len(words)), prose(len(texts) + 500, draw.randrange(len(words) // 2))
+        torn = [*words[:at], gap, *words[at + draw.randrange(2) :]]
+        texts.append(" ".join([*words[: len(words) // 3], prose(2, draw.randrange(150)), *torn]))
+    assert_flagged_as_by_hand(spark, texts, items)
+
+
 def test_a_very_long_item_is_compared_whole_but_not_stored_with_every_hit(spark):
     book, question = prose(1, 20_004), prose(2, 30)
     words = book.split()
