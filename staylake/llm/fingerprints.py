@@ -32,15 +32,21 @@ def compare_texts(
     """How much of each row's `text` lies in other text columns of that row, such as later revisions.
 
     The result has all given columns as `row`, the text's `sketch`, and in `others` a field for each other column
-    with its own `sketch` and the text's `containment` in it. Null texts count as empty. Needs no shuffle.
+    with its own `sketch` and the text's `containment` in it. A text with an empty sketch gets its `exact_containment`.
+    Null texts count as empty. Needs no shuffle.
     """
-    own, *theirs = (scaled_sketch(F.col(name), fraction, shingle_words) for name in ("text", *others))
-    sketched = rows.select(F.struct("*").alias("row"), own.alias("sketch"), F.array(*theirs).alias("theirs"))
-
-    def comparison(other: Column) -> Column:
-        return F.struct(other.alias("sketch"), containment(F.col("sketch"), other).alias("containment"))
-
-    compared = (comparison(F.col("theirs")[at]).alias(name) for at, name in enumerate(others))
+    own, *theirs = (_all_hashes(F.col(name), shingle_words) for name in ("text", *others))
+    hashed = rows.select(F.struct("*").alias("row"), own.alias("own"), F.array(*theirs).alias("theirs"))
+    sketches = F.array(*(_sketch(F.col("theirs")[at], fraction) for at in range(len(others))))
+    sketched = hashed.withColumns({"sketch": _sketch(F.col("own"), fraction), "sketches": sketches})
+
+    def comparison(at: int, name: str) -> Column:
+        other = F.col("sketches")[at]
+        exact = _exact_share(F.col("own"), F.col("theirs")[at], F.col("row.text"), F.col(f"row.{name}"))
+        share = F.coalesce(containment(F.col("sketch"), other), exact)
+        return F.struct(other.alias("sketch"), share.alias("containment"))
+
+    compared = (comparison(at, name).alias(name) for at, name in enumerate(others))
     return sketched.select("row", "sketch", F.struct(*compared).alias("others"))
 
 
@@ -72,7 +78,14 @@ def scaled_sketch(text: Column, fraction: float = FRACTION, shingle_words: int =
 
     Case, punctuation and spacing do not count. A null or empty text has an empty sketch, as a short one may.
     """
-    hashes = let(plain_words(F.coalesce(text, F.lit(""))), lambda words: shingle_hashes(words, shingle_words))
+    return _sketch(_all_hashes(text, shingle_words), fraction)
+
+
+def _all_hashes(text: Column, shingle_words: int) -> Column:
+    return let(plain_words(F.coalesce(text, F.lit(""))), lambda words: shingle_hashes(words, shingle_words))
+
+
+def _sketch(hashes: Column, fraction: float) -> Column:
     return F.sort_array(F.array_distinct(rescale(hashes, fraction)))
 
 
@@ -92,10 +105,23 @@ def merge_sketches(*sketches: Column) -> Column:
 def containment(part: Column, whole: Column) -> Column:
     """From two sketches, the estimated share of the first text's shingles that the second has too.
 
-    An empty sketch is no evidence of overlap: it gives 1 beside another empty one, and 0 otherwise.
+    It is null if the first sketch is empty, as that of a short or repetitive text may be. Use `exact_containment` then.
     """
-    share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(share, (F.size(whole) == 0).cast("double"))
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+
+
+def exact_containment(text: Column, other: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """From two texts, the share of the first one's distinct shingles that the second has too.
+
+    A text without words gives 1 beside an equal text, and 0 otherwise. Null texts count as empty.
+    """
+    return _exact_share(_all_hashes(text, shingle_words), _all_hashes(other, shingle_words), text, other)
+
+
+def _exact_share(hashes: Column, other_hashes: Column, text: Column, other: Column) -> Column:
+    is_equal = F.coalesce(text, F.lit("")) == F.coalesce(other, F.lit(""))
+    share = let(F.array_distinct(hashes), lambda own: containment(own, other_hashes))
+    return F.coalesce(share, is_equal.cast("double"))
 
 
 def as_hex(sketch: Column) -> Column:

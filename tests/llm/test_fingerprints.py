@@ -53,8 +53,17 @@ def test_containment_holds_between_very_unequal_texts(spark):
     assert of_pairs(spark, pairs, containment) == [1, pytest.approx(0.01, abs=0.004), pytest.approx(0.5, abs=0.15), 0]
 
 
-def test_an_empty_sketch_lies_only_in_another_empty_one(spark):
-    assert of_pairs(spark, [(None, ""), ("", prose(1, 99)), (prose(1, 99), None)], containment) == [1, 0, 0]
+def test_an_empty_sketch_gives_no_estimate(spark):
+    assert of_pairs(spark, [(None, ""), ("", prose(1, 99)), (prose(1, 99), None)], containment) == [None, None, 0]
+
+
+def test_a_text_with_an_empty_sketch_is_compared_by_all_its_shingles(spark):
+    short, unrelated, *_ = (text for seed in range(20) if not sketch_by_hand(text := prose(seed, 8)))
+    cases = [(short, unrelated, 0), (short, " ".join(short.split()[:6]), 0.5), (short, f"{prose(1, 99)} {short}", 1)]
+    cases += [(short, short, 1), (short, None, 0), ("?!", "?!", 1), ("?!", "...", 0)]
+    cases += [(None, "", 1), ("", prose(1, 99), 0), (prose(1, 99), None, 0)]
+    rows = local_table(spark, [case[:2] for case in cases], "text string, draft string")
+    assert [(*row, others.draft.containment) for row, _, others in compare_texts(rows, ["draft"]).collect()] == cases
 
 
 def test_sketches_merge_and_rescale_without_their_texts(spark):
@@ -74,7 +83,7 @@ def test_odd_rows_are_compared_with_each_of_their_other_texts(spark):
     for row, sketch, (revised, absent) in found:
         assert sketch == sketch_by_hand(row.text)
         assert revised == (sketch_by_hand(revision), share_by_hand(row.text, revised.sketch))
-        assert absent == ([], not sketch)
+        assert absent == ([], not row.text)
     assert compare_texts(rows.limit(0), ["sketch"]).collect() == []
 
 
