@@ -31,11 +31,12 @@ class Mixture:
 
     The weights are flattened until their entropy reaches `target_entropy`, as a share of that of equal weights,
     or until a source would be read more than `max_epochs` times. The budget is `budget_share` of all tokens.
+    By default it is the whole corpus, so a source loses documents only if its weight is below its share.
     """
 
     target_entropy: float = 0.98
     max_epochs: float = 4.0
-    budget_share: float = 0.8
+    budget_share: float = 1.0
     seed: int = 0
 
     def __post_init__(self) -> None:

@@ -9,7 +9,7 @@ from staylake.llm.corpus import read_table
 from staylake.llm.mixing import Mixture, draw_mixture, mix_sources, source_budgets, temperature_mix
 from staylake.operators.small_tables import local_table
 from tests.comparison import rows_of
-from tests.llm.samples import assert_columns_kept, odd_documents
+from tests.llm.samples import assert_columns_kept, documents, odd_documents, prose
 
 
 def budgets(spark, tokens, mixture):
@@ -36,6 +36,12 @@ def test_shares_that_are_even_enough_stay(spark):
     assert (found.exponent[0], list(found.budget)) == (1, [250, 250, 260])
 
 
+def test_even_sources_keep_every_document_once(spark):
+    docs = documents(spark, [prose(seed, 10 + seed % 7) for seed in range(90)])
+    mixed = mix_sources(docs.withColumn("source", F.col("doc_id") % 3))
+    assert rows_of(mixed, "doc_id", "text") == rows_of(docs)
+
+
 def test_an_unreachable_budget_is_refused():
     with pytest.raises(ValueError):
         Mixture(budget_share=3, max_epochs=2)
@@ -78,5 +84,5 @@ def test_every_source_of_the_sample_meets_its_budget(spark, medium_dir):
     words = docs.text.map(lambda text: len(text.encode().split())).groupby(docs.source)
     drawn = temperature_mix(spark, medium_dir).toPandas()
     raised = words.sum() ** drawn.exponent[0]
-    missed = drawn.groupby("source").n_tokens.sum() - raised / raised.sum() * 0.8 * words.sum().sum()
+    missed = drawn.groupby("source").n_tokens.sum() - raised / raised.sum() * words.sum().sum()
     assert (missed.abs() <= words.max() / 2 + 1).all()
