@@ -7,6 +7,7 @@ the package and travels with the task, so executors need no copy of the library.
 import csv
 import gzip
 import http.client
+import io
 import re
 import shutil
 import sys
@@ -85,7 +86,7 @@ def check_file(uri: str, pieces_uri: str | None, text_bytes: int) -> dict:
         with _unpacked(uri) as text:
             first_line = text.readline(_BLOCK_BYTES)
             cutter = _Cutter(pieces_uri, first_line, text_bytes)
-            while block := text.read(text_bytes if pieces_uri else _BLOCK_BYTES):
+            while block := text.read(min(text_bytes, _BLOCK_BYTES) if pieces_uri else _BLOCK_BYTES):
                 has_records = has_records or bool(block.strip(b"\r\n"))
                 checksum = zlib.crc32(block, checksum)
                 cutter.add(block)
@@ -107,34 +108,54 @@ def check_file(uri: str, pieces_uri: str | None, text_bytes: int) -> dict:
 class _Cutter:
     """Writes blocks of CSV text as gzip files of whole records, each with the header, and lists them in `pieces`.
 
+    Text is packed as it arrives, so only the packed piece and the unfinished record are held.
     A stray quote makes it uncertain where records end. Then the cutting is given up, and `pieces` is None.
     """
 
-    def __init__(self, folder_uri: str | None, header: bytes, longest_record: int):
-        self._folder_uri, self._header, self._longest_record = folder_uri, header, longest_record
-        self._rest = b""
+    def __init__(self, folder_uri: str | None, header: bytes, text_bytes: int):
+        self._folder_uri, self._header, self._text_bytes = folder_uri, header, text_bytes
+        self._rest, self._taken = b"", 0
+        self._packed = io.BytesIO()
+        self._packer: gzip.GzipFile | None = None
         self.pieces: list[str] | None = [] if folder_uri else None
 
     def add(self, block: bytes) -> None:
         """Take the next block. An empty one ends the text."""
         if self.pieces is None:
             return
-        pending = self._rest + block
-        end = _end_of_last_record(pending) if block else len(pending)
-        records, self._rest = pending[:end], pending[end:]
-        if len(self._rest) > self._longest_record or not _WELL_QUOTED.fullmatch(records):
+        end = _end_of_last_record(block, self._rest.count(b'"'))
+        if end or not block:
+            records, self._rest = self._rest + block[:end], block[end:]
+        else:
+            records, self._rest = b"", self._rest + block
+        if len(self._rest) > self._text_bytes or not _WELL_QUOTED.fullmatch(records):
             self.pieces = None
-        elif records:
-            self.pieces.append(f"piece-{len(self.pieces):06d}.csv.gz")
-            with new_file(f"{self._folder_uri}/{self.pieces[-1]}") as stored:
-                stored.write(gzip.compress(self._header + records, compresslevel=1))
-
-
-def _end_of_last_record(text: bytes) -> int:
+            return
+        if records:
+            self._pack(records)
+        self._taken += len(block)
+        if self._packer and (self._taken >= self._text_bytes or not block):
+            self._store_piece()
+
+    def _pack(self, records: bytes) -> None:
+        if not self._packer:
+            self._packer = gzip.GzipFile(fileobj=self._packed, mode="wb", compresslevel=1)
+            self._packer.write(self._header)
+        self._packer.write(records)
+
+    def _store_piece(self) -> None:
+        self._packer.close()
+        self.pieces.append(f"piece-{len(self.pieces):06d}.csv.gz")
+        with new_file(f"{self._folder_uri}/{self.pieces[-1]}") as stored:
+            stored.write(self._packed.getvalue())
+        self._packed, self._packer, self._taken = io.BytesIO(), None, 0
+
+
+def _end_of_last_record(text: bytes, earlier_quotes: int) -> int:
     """The position after the last line break that has an even number of quotes before it, or 0."""
     end = text.rfind(b"\n") + 1
-    quotes = text.count(b'"', 0, end)
-    while quotes % 2:
+    quotes = earlier_quotes + text.count(b'"', 0, end)
+    while end and quotes % 2:
         start = text.rfind(b"\n", 0, end - 1) + 1
         quotes, end = quotes - text.count(b'"', start, end), start
     return end

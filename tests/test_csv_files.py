@@ -1,6 +1,7 @@
 """Reading gzip CSV files. Their contents, the corrupted ones included, are made up."""
 
 import gzip
+import tracemalloc
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staylake.sources.csv_files import read_records, readable_files
+from staylake.sources.file_tasks import check_file
 from staylake.sources.schema_inference import infer_schemas
 from tests.comparison import rows_of
 from tests.made_up import csv_text, write_gzip
@@ -92,6 +94,23 @@ def test_a_large_file_is_parsed_by_several_tasks_and_no_record_is_torn(spark, tm
     assert records.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_file_is_cut_without_holding_the_text_of_a_piece(tmp_path):
+    short, longer_than_a_block = '1,"a\n' + "b" * 200 + '"\n', '2,"' + ("c" * 99 + "\n") * 25_000 + '"\n'
+    body = short * 150_000 + longer_than_a_block + short * 50_000
+    write_gzip(tmp_path / "a.csv.gz", "id,text\n" + body)
+
+    tracemalloc.start()
+    try:
+        found = check_file((tmp_path / "a.csv.gz").as_uri(), (tmp_path / "pieces").as_uri(), 32 << 20)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert peak < 16 << 20
+    pieces = [gzip.decompress((tmp_path / "pieces" / name).read_bytes()).decode() for name in found["pieces"]]
+    assert pieces == ["id,text\n" + short * 150_000, "id,text\n" + longer_than_a_block + short * 50_000]
+
+
 @pytest.mark.parametrize("strays", [1, 2])
 def test_a_large_file_with_stray_quotes_is_left_whole(spark, tmp_path, strays):
     text = "id,text\n" + '0,a 5" nail\n' * strays + "".join(f'{number},"a\nb"\n' for number in range(2_000))
