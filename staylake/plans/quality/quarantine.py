@@ -7,7 +7,7 @@ from staylake import storage
 from staylake.datasets import CALENDAR, LISTINGS, SNAPSHOT_KEYS
 from staylake.functions.money import above_zero
 from staylake.operators.cleaning import clean
-from staylake.sources.file_layout import is_clustered, regroup
+from staylake.sources.file_layout import is_clustered, regroup, unsorted_writes
 from staylake.sources.raw_history import RawHistory
 from staylake.sources.replacing import ReplaceableFolder
 
@@ -61,7 +61,7 @@ def screen_calendar(
         screened = regroup(screened, SNAPSHOT_KEYS)
 
     folder = ReplaceableFolder(screened.sparkSession, root, "screened/calendar")
-    with folder.replacement() as draft:
+    with folder.replacement() as draft, unsorted_writes(screened.sparkSession):
         screened.write.partitionBy("outcome", *SNAPSHOT_KEYS).parquet(draft)
     stored = screened.sparkSession.read.schema(screened.schema).parquet(folder.path)
     return stored.where(F.col("outcome") == "quarantine").select("raw.*", "reason")
