@@ -21,6 +21,14 @@ def plan_of_last_write(spark) -> str:
     return next(plan for plan in plans if "WriteFiles" in plan)
 
 
+def test_a_table_is_rewritten_without_a_sort(spark):
+    table, rows = Warehouse(spark).table("things", ["city"]), numbers_by_city(spark, 3)
+    table.overwrite_partitions(rows)
+    table.rewrite(table.read())
+    assert "Sort" not in plan_of_last_write(spark)
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_write_settings_last_until_the_last_write_ends_even_if_it_fails(spark):
     with pytest.raises(OSError, match="disk full"), unsorted_writes(spark):
         with unsorted_writes(spark):
