@@ -1,10 +1,12 @@
 """Partitioned writes that neither sort nor shuffle more than they must."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from staylake import Warehouse
-from staylake.sources.file_layout import unsorted_writes
+from staylake.sources.file_layout import is_clustered, unsorted_writes
 from tests.comparison import rows_of
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -52,3 +54,13 @@ def test_partitions_are_stored_without_sorting_all_rows(spark, clustered, cities
     table.overwrite_partitions(rows, clustered=clustered)
     assert "Sort" not in plan_of_last_write(spark)
     assert rows_of(table.read()) == rows_of(rows)
+
+
+@pytest.mark.parametrize("mixed", [False, True])
+def test_sorted_rows_in_many_small_files_need_no_shuffle(spark, tmp_path, mixed):
+    for number in range(400):
+        cities = range(100) if mixed else [number // 4] * 100
+        # Sizes vary, so that a task's files are not neighbours.
+        padding = {"padding": "x" * 100 * (number % 4)}
+        pq.write_table(pa.table({"city": cities}, metadata=padding), tmp_path / f"{number:03d}.parquet")
+    assert is_clustered(spark.read.parquet(str(tmp_path)), ["city"]) is not mixed
