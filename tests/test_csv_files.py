@@ -108,7 +108,8 @@ def test_a_file_is_cut_without_holding_the_text_of_a_piece(tmp_path):
 
     assert peak < 16 << 20
     pieces = [gzip.decompress((tmp_path / "pieces" / name).read_bytes()).decode() for name in found["pieces"]]
-    assert pieces == ["id,text\n" + short * 150_000, "id,text\n" + longer_than_a_block + short * 50_000]
+    cut = body.rindex('"\n', 0, 32 << 20) + 2
+    assert pieces == ["id,text\n" + body[:cut], "id,text\n" + body[cut:]]
 
 
 @pytest.mark.parametrize("strays", [1, 2])
