@@ -7,7 +7,6 @@ the package and travels with the task, so executors need no copy of the library.
 import csv
 import gzip
 import http.client
-import io
 import re
 import shutil
 import sys
@@ -15,7 +14,7 @@ import urllib.request
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 import pyarrow.fs
@@ -83,9 +82,9 @@ def check_file(uri: str, pieces_uri: str | None, text_bytes: int) -> dict:
     """
     has_records, checksum = False, 0
     try:
-        with _unpacked(uri) as text:
+        with _unpacked(uri) as text, ExitStack() as open_piece:
             first_line = text.readline(_BLOCK_BYTES)
-            cutter = _Cutter(pieces_uri, first_line, text_bytes)
+            cutter = _Cutter(pieces_uri, first_line, text_bytes, open_piece)
             while block := text.read(min(text_bytes, _BLOCK_BYTES) if pieces_uri else _BLOCK_BYTES):
                 has_records = has_records or bool(block.strip(b"\r\n"))
                 checksum = zlib.crc32(block, checksum)
@@ -108,14 +107,15 @@ def check_file(uri: str, pieces_uri: str | None, text_bytes: int) -> dict:
 class _Cutter:
     """Writes blocks of CSV text as gzip files of whole records, each with the header, and lists them in `pieces`.
 
-    Text is packed as it arrives, so only the packed piece and the unfinished record are held.
+    Text is packed and stored as it arrives, so only the unfinished record is held. The file that is being written
+    belongs to `open_piece`, which discards it if the text breaks off.
     A stray quote makes it uncertain where records end. Then the cutting is given up, and `pieces` is None.
     """
 
-    def __init__(self, folder_uri: str | None, header: bytes, text_bytes: int):
+    def __init__(self, folder_uri: str | None, header: bytes, text_bytes: int, open_piece: ExitStack):
         self._folder_uri, self._header, self._text_bytes = folder_uri, header, text_bytes
         self._rest, self._taken = b"", 0
-        self._packed = io.BytesIO()
+        self._open_piece = open_piece
         self._packer: gzip.GzipFile | None = None
         self.pieces: list[str] | None = [] if folder_uri else None
 
@@ -135,21 +135,17 @@ class _Cutter:
             self._pack(records)
         self._taken += len(block)
         if self._packer and (self._taken >= self._text_bytes or not block):
-            self._store_piece()
+            self._open_piece.close()
+            self._packer, self._taken = None, 0
 
     def _pack(self, records: bytes) -> None:
         if not self._packer:
-            self._packer = gzip.GzipFile(fileobj=self._packed, mode="wb", compresslevel=1)
+            self.pieces.append(f"piece-{len(self.pieces):06d}.csv.gz")
+            stored = self._open_piece.enter_context(new_file(f"{self._folder_uri}/{self.pieces[-1]}"))
+            self._packer = self._open_piece.enter_context(gzip.GzipFile(fileobj=stored, mode="wb", compresslevel=1))
             self._packer.write(self._header)
         self._packer.write(records)
 
-    def _store_piece(self) -> None:
-        self._packer.close()
-        self.pieces.append(f"piece-{len(self.pieces):06d}.csv.gz")
-        with new_file(f"{self._folder_uri}/{self.pieces[-1]}") as stored:
-            stored.write(self._packed.getvalue())
-        self._packed, self._packer, self._taken = io.BytesIO(), None, 0
-
 
 def _end_of_last_record(text: bytes, earlier_quotes: int) -> int:
     """The position after the last line break that has an even number of quotes before it, or 0."""

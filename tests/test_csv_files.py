@@ -1,6 +1,7 @@
 """Reading gzip CSV files. Their contents, the corrupted ones included, are made up."""
 
 import gzip
+import random
 import tracemalloc
 
 import pytest
@@ -112,6 +113,28 @@ def test_a_file_is_cut_without_holding_the_text_of_a_piece(tmp_path):
     assert pieces == ["id,text\n" + body[:cut], "id,text\n" + body[cut:]]
 
 
+def test_a_file_is_cut_without_holding_a_packed_piece(tmp_path):
+    text = "code\n" + random.Random(1).randbytes(12 << 20).hex("\n", 50) + "\n"
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text.encode(), compresslevel=1))
+
+    tracemalloc.start()
+    try:
+        found = check_file((tmp_path / "a.csv.gz").as_uri(), (tmp_path / "pieces").as_uri(), 32 << 20)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert peak < 8 << 20
+    assert [gzip.decompress((tmp_path / "pieces" / name).read_bytes()).decode() for name in found["pieces"]] == [text]
+
+
+def test_a_file_that_breaks_off_leaves_no_unfinished_piece(tmp_path):
+    path = tmp_path / "a.csv.gz"
+    path.write_bytes(gzip.compress(b"id\n" + b"1\n" * (2 << 20))[:-20])
+    assert check_file(path.as_uri(), (tmp_path / "pieces").as_uri(), 32 << 20) == {"uri": path.as_uri()}
+    assert not list(tmp_path.glob("pieces/*"))
+
+
 @pytest.mark.parametrize("strays", [1, 2])
 def test_a_large_file_with_stray_quotes_is_left_whole(spark, tmp_path, strays):
     text = "id,text\n" + '0,a 5" nail\n' * strays + "".join(f'{number},"a\nb"\n' for number in range(2_000))
