@@ -1,23 +1,25 @@
 """A dry run of the load job: what a delivery would change in the stored tables."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.datasets import PROCESSED_DATE, SNAPSHOT_KEYS, Dataset
+from staylake.functions.predicates import is_one_of
 from staylake.jobs.load import Delivery, read_cleaned
 from staylake.sources.warehouse import Warehouse
 
 
-def _digests(rows: DataFrame, dataset: Dataset, is_delivered: bool) -> DataFrame:
+def _digests(rows: DataFrame, dataset: Dataset, replaced: Collection[tuple[str, str]], is_delivered: bool) -> DataFrame:
     # Nulls are left out, so a column that one side lacks equals one that is empty.
     compared = sorted(set(rows.columns) - {PROCESSED_DATE} if dataset.stamped else rows.columns)
     content = F.to_json(F.struct(*compared), {"ignoreNullFields": "true"})
     return rows.select(
         F.lit(dataset.name).alias("dataset"),
         *SNAPSHOT_KEYS,
-        F.unhex(F.md5(content)).alias("digest"),
+        F.when(is_one_of(SNAPSHOT_KEYS, replaced), F.unhex(F.md5(content))).alias("digest"),
         F.lit(is_delivered).alias("is_delivered"),
     )
 
@@ -26,14 +28,16 @@ def preview_changes(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     """Per partition that the delivery would replace or create, the rows that it would keep, add and remove.
 
     No table is written. Rows are compared by a digest of all columns but the day of processing, so a changed
-    row counts as one removed and one added. Copies of a row count one by one.
+    row counts as one removed and one added. Copies of a row count one by one. The rows of a new partition have
+    nothing to be compared with, so only their number is shuffled.
     """
     sides = []
     for dataset in delivery.datasets:
         files, table = delivery.files_to_load(dataset), warehouse.table(dataset.name)
-        sides.append(_digests(read_cleaned(warehouse.spark, files, dataset), dataset, is_delivered=True))
-        if table.exists():
-            sides.append(_digests(table.read_partitions(files.keys()), dataset, is_delivered=False))
+        replaced = files.keys() & map(tuple, table.partitions().collect()) if table.exists() else set()
+        sides.append(_digests(read_cleaned(warehouse.spark, files, dataset), dataset, replaced, is_delivered=True))
+        if replaced:
+            sides.append(_digests(table.read_partitions(replaced), dataset, replaced, is_delivered=False))
 
     delivered, stored = F.count_if("is_delivered"), F.count_if(~F.col("is_delivered"))
     kept = F.least(delivered, stored)

@@ -235,6 +235,28 @@ def test_a_preview_sees_changes_in_extra_columns(spark, tmp_path):
     assert rows_of(preview_changes(delivery, warehouse)) == [("calendar", "alder", MARCH, 1, 2, 2)]
 
 
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_a_preview_does_not_shuffle_the_rows_of_a_new_partition(spark, tmp_path):
+    warehouse, city = Warehouse(spark), "birch & co=1"
+    load_calendars(warehouse, publish(tmp_path / "old", city, MARCH, "listing_id\n1\n2\n"))
+    entries = [
+        publish(tmp_path, city, MARCH, "listing_id\n2\n3\n"),
+        publish(tmp_path, city, APRIL, "listing_id\n" + "".join(f"{number}\n" for number in range(50_000))),
+    ]
+    delivery, before = Delivery(catalog_from_mapping(spark, {"cities": entries})), shuffled_bytes(spark)
+
+    assert rows_of(preview_changes(delivery, warehouse)) == [
+        ("calendar", city, MARCH, 1, 1, 1),
+        ("calendar", city, APRIL, 0, 50_000, 0),
+    ]
+    assert 0 < shuffled_bytes(spark) - before < 50_000
+
+
 def test_cut_pieces_are_freed_once_no_commit_needs_them(spark, tmp_path, monkeypatch):
     def commit_and_count(*arguments):
         cut_files.append(len(list(scratch.iterdir())))
