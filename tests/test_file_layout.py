@@ -5,7 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from staylake import Warehouse
+from staylake import CALENDAR, RawHistory, Warehouse
+from staylake.defaults import REPORTING_DAY
+from staylake.jobs.backfill import backfill
 from staylake.sources.file_layout import is_clustered, unsorted_writes
 from tests.comparison import rows_of
 
@@ -64,3 +66,23 @@ def test_sorted_rows_in_many_small_files_need_no_shuffle(spark, tmp_path, mixed)
         padding = {"padding": "x" * 100 * (number % 4)}
         pq.write_table(pa.table({"city": cities}, metadata=padding), tmp_path / f"{number:03d}.parquet")
     assert is_clustered(spark.read.parquet(str(tmp_path)), ["city"]) is not mixed
+
+
+def test_a_history_exported_in_batches_of_listings_is_stored_without_a_shuffle(spark, tmp_path):
+    nights = spark.range(0, 100_000, numPartitions=2).select(
+        F.col("id").alias("listing_id"),
+        (F.col("id") % 40).cast("string").alias("city"),
+        F.lit("2025-03-01").alias("snapshot_date"),
+    )
+    nights.write.parquet(str(tmp_path / "raw_calendar.parquet"))
+    warehouse = Warehouse(spark)
+
+    backfill(RawHistory(spark, str(tmp_path)), warehouse, REPORTING_DAY, [CALENDAR])
+
+    assert "Exchange" not in plan_of_last_write(spark)
+    assert rows_of(warehouse.history(CALENDAR), *nights.columns) == rows_of(nights)
+
+
+def test_rows_of_more_partitions_than_a_task_can_keep_open_need_a_shuffle(spark):
+    numbers = spark.range(0, 1_000_000, numPartitions=2)
+    assert not is_clustered(numbers.withColumn("city", F.col("id") % 200), ["city"])
