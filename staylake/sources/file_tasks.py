@@ -107,14 +107,15 @@ def check_file(uri: str, pieces_uri: str | None, text_bytes: int) -> dict:
 class _Cutter:
     """Writes blocks of CSV text as gzip files of whole records, each with the header, and lists them in `pieces`.
 
-    Text is packed and stored as it arrives, so only the unfinished record is held. The file that is being written
+    Text is packed and stored as it arrives, so not even an unfinished record is held. The file that is being written
     belongs to `open_piece`, which discards it if the text breaks off.
     A stray quote makes it uncertain where records end. Then the cutting is given up, and `pieces` is None.
     """
 
     def __init__(self, folder_uri: str | None, header: bytes, text_bytes: int, open_piece: ExitStack):
         self._folder_uri, self._header, self._text_bytes = folder_uri, header, text_bytes
-        self._rest, self._taken = b"", 0
+        self._taken, self._unfinished = 0, 0
+        self._in_quotes, self._last_byte = False, b""
         self._open_piece = open_piece
         self._packer: gzip.GzipFile | None = None
         self.pieces: list[str] | None = [] if folder_uri else None
@@ -123,28 +124,38 @@ class _Cutter:
         """Take the next block. An empty one ends the text."""
         if self.pieces is None:
             return
-        end = _end_of_last_record(block, self._rest.count(b'"'))
-        if end or not block:
-            records, self._rest = self._rest + block[:end], block[end:]
-        else:
-            records, self._rest = b"", self._rest + block
-        if len(self._rest) > self._text_bytes or not _WELL_QUOTED.fullmatch(records):
+        end = _end_of_last_record(block, self._in_quotes)
+        self._unfinished = len(block) - end if end else self._unfinished + len(block)
+        if self._unfinished > self._text_bytes or not self._follow_quotes(block):
             self.pieces = None
             return
-        if records:
-            self._pack(records)
+        self._pack(block[:end])
         self._taken += len(block)
-        if self._packer and (self._taken >= self._text_bytes or not block):
+        if not block or (end and self._taken >= self._text_bytes):
             self._open_piece.close()
             self._packer, self._taken = None, 0
+        self._pack(block[end:])
 
-    def _pack(self, records: bytes) -> None:
+    def _follow_quotes(self, block: bytes) -> bool:
+        """Whether the text is still well quoted. A field that crosses an edge of the block gets a quote there."""
+        if self._in_quotes:
+            before = b'"'
+        else:
+            before = b'""' if self._last_byte == b'"' else self._last_byte
+        self._in_quotes ^= block.count(b'"') % 2 == 1
+        self._last_byte = block[-1:]
+        after = b'"' if self._in_quotes and block else b""
+        return bool(_WELL_QUOTED.fullmatch(b"".join((before, block, after))))
+
+    def _pack(self, text: bytes) -> None:
+        if not text:
+            return
         if not self._packer:
             self.pieces.append(f"piece-{len(self.pieces):06d}.csv.gz")
             stored = self._open_piece.enter_context(new_file(f"{self._folder_uri}/{self.pieces[-1]}"))
             self._packer = self._open_piece.enter_context(gzip.GzipFile(fileobj=stored, mode="wb", compresslevel=1))
             self._packer.write(self._header)
-        self._packer.write(records)
+        self._packer.write(text)
 
 
 def _end_of_last_record(text: bytes, earlier_quotes: int) -> int:

@@ -128,6 +128,44 @@ def test_a_file_is_cut_without_holding_a_packed_piece(tmp_path):
     assert [gzip.decompress((tmp_path / "pieces" / name).read_bytes()).decode() for name in found["pieces"]] == [text]
 
 
+@pytest.mark.parametrize(("start", "end"), [(b'0,"', b'"\n'), (b'0,"', b""), (b'0,a 5" nail\n', b"")])
+def test_the_text_after_an_open_quote_is_not_held(tmp_path, start, end):
+    text = b"id,text\n" + start + b"1,abcdefg\n" * 1_200_000 + end
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text, compresslevel=1))
+
+    tracemalloc.start()
+    try:
+        found = check_file((tmp_path / "a.csv.gz").as_uri(), (tmp_path / "pieces").as_uri(), 32 << 20)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert peak < 8 << 20
+    assert found["header"] == ["id", "text"]
+    if end:
+        assert [gzip.decompress((tmp_path / "pieces" / name).read_bytes()) for name in found["pieces"]] == [text]
+    else:
+        assert found["pieces"] is None
+
+
+@pytest.mark.parametrize(
+    ("record", "is_sound"),
+    [(b'"a""\n",""\r\n', True), (b'"""","\n"\n', True), (b'a"b",c\n', False), (b'"a"b,c\n', False)],
+)
+def test_quotes_are_judged_alike_wherever_a_block_ends(tmp_path, record, is_sound):
+    for shift in range(16):
+        records, folder = [b"x" * shift + b",\n", record, b"1,2"], tmp_path / str(shift)
+        (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"a,b\n" + b"".join(records)))
+
+        names = check_file((tmp_path / "a.csv.gz").as_uri(), folder.as_uri(), 18)["pieces"]
+
+        assert (names is not None) == is_sound
+        if is_sound:
+            pieces = [gzip.decompress((folder / name).read_bytes()).removeprefix(b"a,b\n") for name in names]
+            assert b"".join(pieces) == b"".join(records)
+            assert all(piece.endswith(tuple(records)) for piece in pieces)
+
+
 def test_a_file_that_breaks_off_leaves_no_unfinished_piece(tmp_path):
     path = tmp_path / "a.csv.gz"
     path.write_bytes(gzip.compress(b"id\n" + b"1\n" * (2 << 20))[:-20])
