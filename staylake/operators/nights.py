merge_calendar_nights: shuffle nights in blocks of 32 days

Symptom: Merging a calendar of 21 MB shuffled 254 MB.
Evidence: Every shuffled row repeats its city, listing and snapshot for at most 16 nights; the last batch alone sent 798,188 such rows into its first shuffle.
Fix: The merge packs 32 nights to a row, which is all that the day mask holds. Reports keep blocks of 16, since some of them pack several arrays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 1048 s, shuffle 2.63 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.50 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 4474 -> 4174 s, shuffle 15.65 -> 8.40 GB, spill 0.13 -> 0.22 GB, read 3.69 -> 2.93 GB, longest task 54 -> 50 s, peak JVM execution memory of a task 919 -> 872 MB; with hot keys, at 1 GB of input CPU 1066 -> 917 s, shuffle 3.61 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.64 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -16,6 +16,8 @@ from staylake.datasets import SNAPSHOT_KEYS
 from staylake.operators.snapshots import snapshot_sequence
 
 DAYS_PER_BLOCK = 16
+# A mask of days is a 32-bit integer.
+MOST_DAYS_PER_BLOCK = 32
 
 
 def is_booked() -> Column:
@@ -23,23 +25,34 @@ def is_booked() -> Column:
     return ~F.col("available")
 
 
-def pack_nights(calendar: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+def pack_nights(
+    calendar: DataFrame, keys: Sequence[str], block_days: int = DAYS_PER_BLOCK, **values: Column
+) -> DataFrame:
     """One row per key and block of days, with each day's least non-null `values`.
 
     `block` is the block's first day, and bit n of `days` says whether its nth day has rows. A flag becomes two
     such masks, of the days on which it is `known` and on which it is `unset`. Other values become arrays.
     Rows without a date or with a null key are left out.
+
+    Longer blocks repeat the keys less often, but each array costs one aggregate per day of the block.
     """
-    offset = F.pmod(F.unix_date("calendar_date"), DAYS_PER_BLOCK)
+    if not 0 < block_days <= MOST_DAYS_PER_BLOCK:
+        raise ValueError(f"A block holds 1 to {MOST_DAYS_PER_BLOCK} days, not {block_days}.")
+    offset = F.pmod(F.unix_date("calendar_date"), block_days)
     rows = calendar.withColumns({**values, "block": F.date_sub("calendar_date", offset), "day_offset": offset})
     types = dict(rows.dtypes)
-    packed = [(_as_masks if types[name] == "boolean" else _as_array)(name).alias(name) for name in values]
+    packed = [
+        (_as_masks(name) if types[name] == "boolean" else _as_array(name, block_days)).alias(name) for name in values
+    ]
     blocks = rows.dropna(subset=list(keys)).groupBy(*keys, "block").agg(_days_with("true").alias("days"), *packed)
     return blocks.where(F.col("days") != 0)
 
 
-def unpack_nights(blocks: DataFrame) -> DataFrame:
-    """One row per day in `days`, with its `calendar_date` and its own of every packed value."""
+def unpack_nights(blocks: DataFrame, block_days: int = DAYS_PER_BLOCK) -> DataFrame:
+    """One row per day in `days`, with its `calendar_date` and its own of every packed value.
+
+    `block_days` is the length that the blocks were packed with.
+    """
     offset = F.col("day_offset")
 
     def of_the_day(field: StructField) -> Column:
@@ -50,7 +63,7 @@ def unpack_nights(blocks: DataFrame) -> DataFrame:
 
     values = [of_the_day(field).alias(field.name) for field in blocks.drop("block", "days").schema]
     return (
-        blocks.withColumn("day_offset", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_BLOCK - 1))))
+        blocks.withColumn("day_offset", F.explode(F.sequence(F.lit(0), F.lit(block_days - 1))))
         .where(F.bit_get("days", offset) == 1)
         .select(*values, F.date_add("block", offset).alias("calendar_date"))
     )
@@ -89,6 +102,6 @@ def _as_masks(flag: str) -> Column:
     return F.struct(_days_with(f"{flag} IS NOT NULL").alias("known"), _days_with(f"NOT {flag}").alias("unset"))
 
 
-def _as_array(name: str) -> Column:
-    slots = (f"min({name}) FILTER (WHERE day_offset = {day})" for day in range(DAYS_PER_BLOCK))
+def _as_array(name: str, block_days: int) -> Column:
+    slots = (f"min({name}) FILTER (WHERE day_offset = {day})" for day in range(block_days))
     return F.expr(f"array({', '.join(slots)})")

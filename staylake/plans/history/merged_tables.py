@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staylake.datasets import CALENDAR, LISTINGS, REVIEWS
 from staylake.functions.text import clean_text
 from staylake.operators.cleaning import apply_types
-from staylake.operators.nights import is_booked, pack_nights, unpack_nights
+from staylake.operators.nights import MOST_DAYS_PER_BLOCK, is_booked, pack_nights, unpack_nights
 from staylake.operators.small_tables import broadcast_if_small
 from staylake.operators.snapshots import snapshot_batches
 from staylake.sources.file_layout import regroup
@@ -119,11 +119,13 @@ def merge_calendar_batch(table: PartitionedTable, calendar: DataFrame) -> None:
     newest_first = Window.partitionBy("listing_id", "block", "city").orderBy(F.desc("last_snapshot"))
 
     def combine(rows: DataFrame) -> DataFrame:
-        blocks = pack_nights(rows, ["city", "listing_id", "last_snapshot"], booked=is_booked(), price=F.col("price"))
+        blocks = pack_nights(
+            rows, ["city", "listing_id", "last_snapshot"], MOST_DAYS_PER_BLOCK, booked=is_booked(), price=F.col("price")
+        )
         shown_later = F.zeroifnull(F.bit_or("days").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)))
         winning = blocks.withColumn("days", F.col("days").bitwiseAND(F.bitwise_not(shown_later)))
         by_year = regroup(_with_stay_year(winning.where(F.col("days") != 0), "block"), NIGHT_PARTITIONS)
-        nights = _with_stay_year(unpack_nights(by_year), "calendar_date")
+        nights = _with_stay_year(unpack_nights(by_year, MOST_DAYS_PER_BLOCK), "calendar_date")
         return nights.select(*key, (~F.col("booked")).alias("available"), "price", "last_snapshot")
 
     changes = _with_stay_year(calendar, "calendar_date").withColumnRenamed("snapshot_date", "last_snapshot")

@@ -1,14 +1,17 @@
 """Merged tables do not depend on the order of their batches, or on repeats of them. All rows are made up."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from staylake import CALENDAR, LISTINGS, REVIEWS, RawHistory, Warehouse
+from staylake.operators.nights import pack_nights
 from staylake.plans.history import merged_tables as merged
 from staylake.sources.tables import PartitionedTable
 from staylake.specs import specification
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.made_up import listing, review, write_history
+from tests.made_up import listing, night, review, write_history
 
 MERGES = {
     merged.upsert_current_listings: (RawHistory.history, LISTINGS, merged.merge_listing_batch),
@@ -48,3 +51,52 @@ def test_a_review_that_moves_to_another_city_is_kept_once(spark, tmp_path):
     rows = [review(1, city="alder", snapshot_date="2025-01-01"), review(1, city="birch", snapshot_date="2025-02-01")]
     reviews = merged.merge_reviews(spark, write_history(tmp_path, reviews=rows))
     assert rows_of(reviews, "id", "city", "first_snapshot") == [(1, "birch", "2025-01-01")]
+
+
+def test_nights_are_merged_in_blocks_of_a_month(spark, tmp_path, monkeypatch):
+    def counted(*arguments, **values):
+        blocks = pack_nights(*arguments, **values)
+        counts.append(blocks.count())
+        return blocks
+
+    counts = []
+    monkeypatch.setattr(merged, "pack_nights", counted)
+    year = [night(1, str(date(2025, 3, 1) + timedelta(offset))) for offset in range(365)]
+    assert merged.merge_calendar_nights(spark, write_history(tmp_path, calendar=year)).count() == 365
+    assert counts in ([12], [13])
+
+
+def test_a_block_longer_than_its_mask_is_refused(spark):
+    with pytest.raises(ValueError, match="1 to 32 days"):
+        pack_nights(spark.range(1), [], 33)
+
+
+def test_every_day_of_a_block_takes_its_newest_snapshot(spark, tmp_path):
+    days = [date(1969, 11, 1) + timedelta(offset) for offset in range(140)]
+    old = [night(1, str(day), "t", price=f"${day.day}", snapshot_date="2025-01-01") for day in days]
+    new = [night(1, str(day), "f", snapshot_date="2025-02-01") for day in days[::3]]
+
+    nights = merged.merge_calendar_nights(spark, write_history(tmp_path, calendar=old + new))
+
+    assert rows_of(nights, "calendar_date", "available", "price", "last_snapshot") == [
+        (day, False, None, "2025-02-01") if day in days[::3] else (day, True, day.day, "2025-01-01") for day in days
+    ]
+
+
+def test_nights_with_null_keys_are_left_out_and_repeated_ones_collapse(spark, tmp_path):
+    rows = [
+        night(1, "2025-03-02", "f", price="$5"),
+        night(1, "2025-03-02", "T", price="$7"),
+        night(1, "2025-03-02", None),
+        night(1, "2025-03-03", None, price=""),
+        night(1, "2025-03-03", "t", price="$1", snapshot_date="2025-02-01"),
+        night(1, None),
+        night(1, "2025-3-4"),
+        night(None, "2025-03-05"),
+        night(1, "2025-03-06", city=None),
+    ]
+    nights = merged.merge_calendar_nights(spark, write_history(tmp_path, calendar=rows * 2))
+    assert rows_of(nights) == [
+        ("alder", 1, date(2025, 3, 2), True, 5.0, "2025-03-01"),
+        ("alder", 1, date(2025, 3, 3), None, None, "2025-03-01"),
+    ]
