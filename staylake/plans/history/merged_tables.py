merge_calendar_nights: pick and store nights after one shuffle

Symptom: Each batch wrote its packed nights to three shuffles, 204 MB in all for a calendar of 21 MB.
Evidence: The last batch wrote 31 MB to pack the nights, 34 MB to find each night's newest snapshot and 30 MB to group them into files.
Fix: One shuffle by ranges of city, listing and block serves both the window and the write. regroup takes split_by for this, so a large city still spreads over many tasks and a small one stays in few files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 1048 s, shuffle 2.63 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.50 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 4474 -> 4174 s, shuffle 15.65 -> 8.40 GB, spill 0.13 -> 0.22 GB, read 3.69 -> 2.93 GB, longest task 54 -> 50 s, peak JVM execution memory of a task 919 -> 872 MB; with hot keys, at 1 GB of input CPU 1066 -> 917 s, shuffle 3.61 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.64 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -116,16 +116,17 @@ def merge_calendar_batch(table: PartitionedTable, calendar: DataFrame) -> None:
     partitioned by `NIGHT_PARTITIONS`, so a batch leaves the years before its snapshots alone.
     """
     key = [*NIGHT_PARTITIONS, "listing_id", "calendar_date"]
-    newest_first = Window.partitionBy("listing_id", "block", "city").orderBy(F.desc("last_snapshot"))
+    newest_first = Window.partitionBy("city", "listing_id", "block").orderBy(F.desc("last_snapshot"))
 
     def combine(rows: DataFrame) -> DataFrame:
         blocks = pack_nights(
             rows, ["city", "listing_id", "last_snapshot"], MOST_DAYS_PER_BLOCK, booked=is_booked(), price=F.col("price")
         )
+        # One shuffle serves both the window and the write, and spreads a large city over many tasks.
+        by_listing = regroup(blocks, ["city"], split_by=["listing_id", "block"])
         shown_later = F.zeroifnull(F.bit_or("days").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)))
-        winning = blocks.withColumn("days", F.col("days").bitwiseAND(F.bitwise_not(shown_later)))
-        by_year = regroup(_with_stay_year(winning.where(F.col("days") != 0), "block"), NIGHT_PARTITIONS)
-        nights = _with_stay_year(unpack_nights(by_year, MOST_DAYS_PER_BLOCK), "calendar_date")
+        winning = by_listing.withColumn("days", F.col("days").bitwiseAND(F.bitwise_not(shown_later)))
+        nights = _with_stay_year(unpack_nights(winning.where(F.col("days") != 0), MOST_DAYS_PER_BLOCK), "calendar_date")
         return nights.select(*key, (~F.col("booked")).alias("available"), "price", "last_snapshot")
 
     changes = _with_stay_year(calendar, "calendar_date").withColumnRenamed("snapshot_date", "last_snapshot")

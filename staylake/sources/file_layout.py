@@ -49,8 +49,14 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(name)
 
 
-def regroup(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring the rows of each partition together. Spark splits a partition that is too large for one task."""
+def regroup(rows: DataFrame, partition_by: Sequence[str], *, split_by: Sequence[str] = ()) -> DataFrame:
+    """Bring the rows of each partition together. Spark splits a partition that is too large for one task.
+
+    With `split_by`, it splits only between values of these columns, so that a window over them needs no shuffle
+    of its own. To find even ranges, Spark then computes the last stage of `rows` twice.
+    """
+    if split_by:
+        return rows.repartitionByRange(*partition_by, *split_by)
     return rows.hint("rebalance", *partition_by)
 
 

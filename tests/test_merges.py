@@ -12,6 +12,7 @@ from staylake.sources.tables import PartitionedTable
 from staylake.specs import specification
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.made_up import listing, night, review, write_history
+from tests.test_file_layout import plan_of_last_write
 
 MERGES = {
     merged.upsert_current_listings: (RawHistory.history, LISTINGS, merged.merge_listing_batch),
@@ -100,3 +101,30 @@ def test_nights_with_null_keys_are_left_out_and_repeated_ones_collapse(spark, tm
         ("alder", 1, date(2025, 3, 2), True, 5.0, "2025-03-01"),
         ("alder", 1, date(2025, 3, 3), None, None, "2025-03-01"),
     ]
+
+
+def test_a_batch_of_nights_is_shuffled_once_to_pack_it_and_once_to_merge_and_store_it(spark, tmp_path):
+    rows = [night(1, "2025-03-02", snapshot_date=snapshot) for snapshot in ("2025-02-01", "2025-03-01")]
+    merged.merge_calendar_nights(spark, write_history(tmp_path, calendar=rows))
+    assert plan_of_last_write(spark).partition("== Initial Plan ==")[0].count("Exchange") == 2
+
+
+def test_a_large_city_is_merged_by_many_tasks_and_small_ones_stay_in_few_files(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 10, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    number, is_newer = F.col("id") % 4_000, F.col("id") >= 4_000
+    calendar = spark.range(8_000).select(
+        F.when(number % 2 == 0, "large").otherwise((number % 40).cast("string")).alias("city"),
+        number.alias("listing_id"),
+        F.date_add(F.lit(date(2025, 3, 2)), (number % 90).cast("int")).alias("calendar_date"),
+        is_newer.alias("available"),
+        F.lit(80.0).alias("price"),
+        F.when(is_newer, "2025-03-01").otherwise("2025-02-01").alias("snapshot_date"),
+    )
+    table = Warehouse(spark).table("merged", merged.NIGHT_PARTITIONS)
+
+    merged.merge_calendar_batch(table, calendar)
+
+    sizes = [size for (size,) in rows_of(table.read().groupBy(F.input_file_name()).count(), "count")]
+    assert max(sizes) < 800
+    assert len(sizes) < 21 + 10
+    assert rows_of(table.read(), "listing_id", "available") == [(id, True) for id in range(4_000)]
